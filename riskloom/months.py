@@ -1,0 +1,17 @@
+"""Calendar arithmetic for run dates and training windows."""
+
+from calendar import monthrange
+from datetime import date
+
+
+def add_months(day: date, months: int) -> date:
+    """Move by calendar months, cutting the day back only where the month is shorter."""
+    year, month = divmod(day.year * 12 + day.month - 1 + months, 12)
+    return date(year, month + 1, min(day.day, monthrange(year, month + 1)[1]))
+
+
+def month_starts(first: date, last: date) -> list[date]:
+    """Every first of a month from ``first`` to ``last``, both inclusive."""
+    span = (last.year - first.year) * 12 + last.month - first.month
+    starts = (add_months(first.replace(day=1), offset) for offset in range(span + 1))
+    return [start for start in starts if start >= first]

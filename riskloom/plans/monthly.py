@@ -1,0 +1,183 @@
+"""The monthly schedule: snapshots, feature and label stores, training, scoring, monitoring and actions.
+
+Each step handles all of its outstanding months in one pass, so catching up two years reads a feed
+once rather than twenty-four times.
+"""
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field
+from datetime import date
+from functools import partial, reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from riskloom.config import Thresholds, TrainingConfig
+from riskloom.lake.bronze import ingest_snapshots
+from riskloom.lake.feature_store import run_feature_store
+from riskloom.lake.labels import run_label_store
+from riskloom.lake.layout import Lake
+from riskloom.lake.loan_types import LoanTypes
+from riskloom.lake.silver import run_silver
+from riskloom.models.inference import predictions_of, run_monthly_backfill, run_monthly_inference
+from riskloom.models.monthly_training import registry_of, train_monthly
+from riskloom.monitoring.actions import record_actions
+from riskloom.monitoring.history import MetricsHistory, compare_latest, metric_trends, run_monthly_monitoring
+from riskloom.months import month_starts
+from riskloom.operators.frames import local_frame, named
+from riskloom.schemas import ATTRIBUTES, CLICKSTREAM, FEEDS, FINANCIALS, LOANS, Feed
+from riskloom.session import concurrently
+from riskloom.sources.csv_feeds import read_csv
+from riskloom.sources.progress import Progress
+from riskloom.sources.snapshots import SnapshotTable
+from riskloom.sources.tables import replace_tables
+
+LAYERS = ("bronze", "silver", "gold")
+
+# The default windows need labels for applications up to May 2024, and labels take six months.
+FIRST_TRAINING_DATE = date(2024, 12, 1)
+
+
+def _once(lake: Lake, step: str, run_dates: Sequence[date], job: Callable[..., object]) -> list[date]:
+    """Run ``job`` on those run dates that the step has not finished, and return them."""
+    progress = Progress(lake.spark, lake.path("progress"))
+    pending = progress.pending(step, run_dates)
+    if pending:
+        job(*pending)
+        progress.finish(step, pending)
+    return pending
+
+
+def catch_up(lake: Lake, source_dir: str, first: date, last: date, through: str = LAYERS[-1]) -> dict[str, list[date]]:
+    """Take the CSV feeds up to the layer ``through`` for every first of a month from ``first`` to ``last``.
+
+    Finished months are skipped and half-written ones completed. Returns the dates each step worked on.
+    """
+    run_dates, layers, worked = month_starts(first, last), LAYERS[: LAYERS.index(through) + 1], {}
+
+    def step(layer: str, table: str, job: Callable[..., object]) -> None:
+        if layer in layers:
+            worked[f"{layer}/{table}"] = _once(lake, f"{layer}/{table}", run_dates, job)
+
+    def ingest(feed: Feed, *dates: date) -> None:
+        ingest_snapshots(lake, source_dir, feed, *dates)
+        if feed is FINANCIALS:
+            # Fitted on the whole feed, so the columns do not depend on which months ran first.
+            LoanTypes.of_lake(lake, read_csv(lake.spark, source_dir, feed.name))
+
+    def refine(feed: Feed) -> None:
+        step("bronze", feed.name, partial(ingest, feed))
+        step("silver", feed.name, partial(run_silver, lake, feed))
+
+    concurrently(lake.spark, [partial(refine, feed) for feed in FEEDS])
+    stores = {"label_store": run_label_store, "feature_store": run_feature_store}
+    concurrently(lake.spark, [partial(step, "gold", name, partial(job, lake)) for name, job in stores.items()])
+    return worked
+
+
+def _by_run_date(lake: Lake, first: date, last: date, facts: Sequence[DataFrame]) -> DataFrame:
+    calendar = local_frame(lake.spark, [(day,) for day in month_starts(first, last)], "run_date date")
+    return reduce(lambda report, more: report.join(more, "run_date", "left"), facts, calendar)
+
+
+def _facts(rows: DataFrame, day: str, **aggregates: Column) -> DataFrame:
+    return rows.groupBy(F.col(day).alias("run_date")).agg(*named(aggregates))
+
+
+def stored_counts(lake: Lake, first: date, last: date) -> DataFrame:
+    """For each run date, its rows in every stored silver and gold table."""
+    tables = {
+        "loan_rows": lake.silver(LOANS),
+        "attribute_rows": lake.silver(ATTRIBUTES),
+        "financial_rows": lake.silver(FINANCIALS),
+        "quarantined_rows": lake.quarantine(FINANCIALS),
+        "clickstream_rows": lake.silver(CLICKSTREAM),
+        "feature_rows": lake.feature_store,
+        "label_rows": lake.label_store,
+    }
+    stored = dict(zip(tables, concurrently(lake.spark, [partial(SnapshotTable.read, table) for table in tables.values()])))
+    stored["default_rows"] = stored["label_rows"].where(F.col("label") == 1)
+    tagged = reduce(DataFrame.union, (rows.select("snapshot_date", F.lit(name).alias("table")) for name, rows in stored.items()))
+    counts = _facts(tagged, "snapshot_date", **{name: F.count_if(F.col("table") == name) for name in stored})
+    return _by_run_date(lake, first, last, [counts]).fillna(0)
+
+
+@dataclass(frozen=True)
+class Lifecycle:
+    """The full monthly schedule over one lake. Running it again does only what is still open."""
+
+    lake: Lake
+    source_dir: str
+    config: TrainingConfig = field(default_factory=TrainingConfig.load)
+    thresholds: Thresholds = field(default_factory=Thresholds.load)
+    first_training_date: date = FIRST_TRAINING_DATE
+    backfill_months: int = 8
+
+    def run(self, first: date, last: date) -> dict[str, list[date]]:
+        """Run every month from ``first`` to ``last`` and return the dates each step worked on.
+
+        Months with models run one after the other, since each scores with what it has just trained.
+        """
+        worked = catch_up(self.lake, self.source_dir, first, last)
+        model_ids = list(self.config.models)
+        steps = {
+            "train": partial(train_monthly, self.lake, config=self.config),
+            "score": partial(run_monthly_inference, self.lake, model_ids=model_ids),
+            "backfill": partial(run_monthly_backfill, self.lake, months=self.backfill_months, model_ids=model_ids),
+            "monitor": self._monitor,
+            "act": self._act,
+        }
+        worked |= {name: [] for name in steps}
+        for run_date in month_starts(max(first, self.first_training_date), last):
+            for name, job in steps.items():
+                worked[name] += _once(self.lake, name, [run_date], job)
+        return worked
+
+    def _monitor(self, run_date: date) -> None:
+        if predictions_of(self.lake).table.exists():
+            run_monthly_monitoring(self.lake, run_date)
+
+    def _act(self, run_date: date) -> None:
+        history = MetricsHistory.of_lake(self.lake)
+        if history.json.exists():
+            record_actions(history, registry_of(self.lake).versions(), self.thresholds)
+            metrics = history.read()
+            reports = {"metric_trends": metric_trends(metrics), "model_comparison": compare_latest(metrics, self.thresholds)}
+            replace_tables(reports, self.lake.path("reports", str(run_date)))
+
+    def report(self, first: date, last: date) -> DataFrame:
+        """One row per run date and model, read from what is stored; null where a step did not take place."""
+        lake, history, registry = self.lake, MetricsHistory.of_lake(self.lake), registry_of(self.lake)
+        stores = [
+            _facts(lake.feature_store.read(), "snapshot_date", feature_rows=F.count("*")),
+            _facts(lake.label_store.read(), "snapshot_date", label_rows=F.count("*")),
+        ]
+        months = _by_run_date(lake, first, last, stores)
+        report = months.withColumn("model_id", F.explode(F.lit(list(self.config.models))))
+
+        def add(stored: bool, read: Callable[[], DataFrame], day: str, **facts: tuple[Column, str]) -> DataFrame:
+            if not stored:
+                return report.withColumns({name: F.lit(None).cast(kind) for name, (_, kind) in facts.items()})
+            found = read().groupBy(F.col(day).alias("run_date"), "model_id")
+            return report.join(found.agg(*(fact.alias(name) for name, (fact, _) in facts.items())), ["run_date", "model_id"], "left")
+
+        report = add(
+            any(map(registry.newest, self.config.models)),
+            registry.versions,
+            "snapshot_date",
+            trained_version=(F.max("version_id"), "bigint"),
+            oot_roc_auc=(F.max_by("oot_roc_auc", "version_id"), "double"),
+        )
+        predictions = predictions_of(lake)
+        report = add(predictions.table.exists(), predictions.read, "inference_date", prediction_rows=(F.count("*"), "bigint"))
+        report = add(
+            history.json.exists(),
+            history.read,
+            "snapshot_month",
+            monitored_samples=(F.max("total_samples"), "bigint"),
+            roc_auc=(F.max("roc_auc"), "double"),
+            accuracy=(F.max("accuracy"), "double"),
+        )
+        report = add(history.decisions.exists(), history.decisions.read, "snapshot_month", action=(F.max("action"), "string"))
+        counted = ["feature_rows", "label_rows", "prediction_rows", "monitored_samples"]
+        return report.fillna(0, counted).select("run_date", "model_id", *report.drop("run_date", "model_id").columns)
