@@ -13,7 +13,9 @@ def statements(*more_folders: Path) -> dict[str, str]:
     """Every relation as one self-contained statement over the input tables, by name."""
     folders = (Path(__file__).parent, *more_folders)
     texts = {path.stem: path.read_text(encoding="utf-8") for folder in folders for path in folder.rglob("*.sql")}
-    uses = {name: re.findall(r"\w+", " ".join(re.findall(r"^-- uses:(.*)", text, re.M))) for name, text in texts.items()}
+    uses = {
+        name: re.findall(r"\w+", " ".join(re.findall(r"^-- uses:(.*)", text, re.M))) for name, text in texts.items()
+    }
 
     def needed_by(name: str) -> dict[str, list[str]]:
         graph = {name: uses[name]}
@@ -22,7 +24,9 @@ def statements(*more_folders: Path) -> dict[str, str]:
         return graph
 
     def statement(name: str) -> str:
-        relations = ",\n".join(f"{each} AS (\n{texts[each]})" for each in TopologicalSorter(needed_by(name)).static_order())
+        relations = ",\n".join(
+            f"{each} AS (\n{texts[each]})" for each in TopologicalSorter(needed_by(name)).static_order()
+        )
         return f"WITH {relations}\nSELECT * FROM {name}"
 
     return {name: statement(name) for name in texts}

@@ -1,8 +1,20 @@
-"""Calendar arithmetic for run dates and training windows."""
+"""The lender's calendar, and month arithmetic for run dates and training windows.
+
+Jobs take their dates as arguments and never ask the clock, so that reruns agree. These are the defaults.
+"""
 
 from calendar import monthrange
 from datetime import date
 
+# There are no records before this day.
+FIRST_VALID_DATE = date(2020, 1, 1)
+# The day the feeds were extracted; later dates in them are invalid.
+EXTRACT_DATE = date(2024, 12, 31)
+# The last monthly run that the extract covers.
+LATEST_RUN_DATE = EXTRACT_DATE.replace(day=1)
+# What came before this day is the baseline that later scores and features are compared with.
+LIVE_SINCE = date(2024, 1, 1)
+
 
 def add_months(day: date, months: int) -> date:
     """Move by calendar months, cutting the day back only where the month is shorter."""

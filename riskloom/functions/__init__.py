@@ -1 +1,5 @@
-"""Column expressions. Everything here is built from Spark's own functions and runs in the JVM."""
+"""Column expressions. Everything here is built from Spark's own functions and runs in the JVM.
+
+What is applied to dozens of columns at a time is written in Spark SQL: building the same
+expressions call by call takes seconds of traffic between Python and the JVM for every plan.
+"""

@@ -1,10 +1,9 @@
-"""Credit measures and model encodings, as named columns over the typed feeds."""
+"""Credit measures and model encodings, as named SQL expressions over the typed feeds."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from collections.abc import Sequence
 
 from riskloom.functions.parsing import duration_months
-from riskloom.functions.validity import holds, indicator
+from riskloom.functions.sql import literal
 
 # Professionals, managers, executives and technicians.
 PMET_OCCUPATIONS = (
@@ -21,95 +20,69 @@ PMET_OCCUPATIONS = (
     "JOURNALIST",
 )
 
+IS_PMET = f"if(occupation IN ({', '.join(map(literal, PMET_OCCUPATIONS))}), 1, 0)"
+
+# Impossible ages are replaced by typical ones. Merely unlikely ages, such as 120, stay.
+PLAUSIBLE_AGE = "CASE WHEN age < 0 THEN 18 WHEN age > 150 THEN 65 ELSE age END"
+
 # Arrears worth more than a century of instalments are a typing error. They count as a century,
 # which keeps the dates in range and the loan in default.
-MAX_MISSED_INSTALLMENTS = 1200
-
-MAX_HISTORY_MONTHS = 600
-
-
-def delinquency() -> dict[str, Column]:
-    """How many instalments a ledger row's arrears amount to, since when, and for how many days."""
-    due, day = F.col("due_amt"), F.col("snapshot_date")
-    owed = F.coalesce(F.when(due > 0, F.col("overdue_amt") / due), F.lit(0.0))
-    limit = F.lit(MAX_MISSED_INSTALLMENTS)
-    missed = F.ceil(F.greatest(F.least(owed, limit), -limit)).cast("int")
-    return {
-        "installments_missed": missed,
-        "first_missed_date": F.when(missed > 0, F.add_months(day, -missed)),
-        "dpd": F.datediff(day, F.add_months(day, -F.greatest(missed, F.lit(0)))),
-    }
-
-
-def plausible_age(age: Column) -> Column:
-    """Replace impossible ages by typical ones. Merely unlikely ages, such as 120, stay."""
-    return F.when(age < 0, 18).when(age > 150, 65).otherwise(age)
-
-
-def is_pmet(occupation: Column) -> Column:
-    """1 if the normalised occupation is a professional one."""
-    return indicator(occupation.isin(*PMET_OCCUPATIONS))
-
-
-def affordability() -> dict[str, Column]:
-    """Instalments, savings and debt against income. A ratio is null only where its divisor is 0."""
-    salary = F.col("monthly_inhand_salary")
-    instalments, invested = F.col("total_emi_per_month"), F.col("amount_invested_monthly")
-    return {
-        "dti": F.try_divide(instalments, salary),
-        "savings_ratio": F.try_divide(invested, salary),
-        "debt_to_annual_income": F.try_divide("outstanding_debt", "annual_income"),
-        "monthly_surplus": salary - instalments - invested,
-    }
-
-
-def salary_burden() -> dict[str, Column]:
-    """Debt and instalments against a salary that must be positive, and what is left of it."""
-    salary, instalments = F.col("monthly_inhand_salary"), F.col("total_emi_per_month")
-    earned = F.when(salary > 0, salary)
-    return {
-        "debt_to_salary": F.col("outstanding_debt") / earned,
-        "emi_to_salary": instalments / earned,
-        "repayment_ability": salary - instalments,
-    }
-
-
-def exposure() -> dict[str, Column]:
-    """How many credit products a customer holds, and how far delays extend across the loans."""
-    accounts, cards, loans = (
-        F.col(name).cast("bigint") for name in ("num_bank_accounts", "num_credit_card", "num_of_loan")
-    )
-    credit_items = F.zeroifnull(accounts) + F.zeroifnull(cards)
-    any_known = F.coalesce(accounts, cards, loans).isNotNull()
-    return {
-        "num_fin_pdts": F.when(any_known, credit_items + F.zeroifnull(loans)),
-        "loans_per_credit_item": F.when(credit_items > 0, loans / credit_items),
-        "loan_extent": F.col("delay_from_due_date") * loans,
-    }
-
-
-def credit_history() -> dict[str, Column]:
-    """Length of the credit history in months, and whether that is believable."""
-    months = duration_months(F.col("credit_history_age"))
-    return {
-        "credit_history_months": months,
-        "valid_credit_history": holds(months.between(0, MAX_HISTORY_MONTHS)),
-    }
-
-
-def payment_codes() -> dict[str, Column]:
-    """The three normalised financial categories as small integers; anything unknown is 0."""
-    behaviour = F.col("payment_behaviour")
-    return {
-        "spending_level": indicator(behaviour.contains("HIGH_SPENT")),
-        "value_size": F.when(behaviour.contains("LARGE_VALUE"), 2).otherwise(
-            indicator(behaviour.contains("MEDIUM_VALUE"))
-        ),
-        **one_hot(F.col("payment_of_min_amount"), "payment_min", ("YES", "NM")),
-        **one_hot(F.col("credit_mix"), "credit_mix", ("GOOD", "STANDARD", "BAD")),
-    }
-
-
-def one_hot(category: Column, prefix: str, levels: tuple[str, ...]) -> dict[str, Column]:
+_OWED = "coalesce(if(due_amt > 0, overdue_amt / due_amt, NULL), 0D)"
+_MISSED = f"int(ceil(greatest(least({_OWED}, 1200D), -1200D)))"
+
+# How many instalments a ledger row's arrears amount to, since when, and for how many days.
+DELINQUENCY = {
+    "installments_missed": _MISSED,
+    "first_missed_date": f"if({_MISSED} > 0, add_months(snapshot_date, -{_MISSED}), NULL)",
+    "dpd": f"datediff(snapshot_date, add_months(snapshot_date, -greatest({_MISSED}, 0)))",
+}
+
+# Instalments, savings and debt against income. A ratio is null only where its divisor is 0.
+AFFORDABILITY = {
+    "dti": "try_divide(total_emi_per_month, monthly_inhand_salary)",
+    "savings_ratio": "try_divide(amount_invested_monthly, monthly_inhand_salary)",
+    "debt_to_annual_income": "try_divide(outstanding_debt, annual_income)",
+}
+
+MONTHLY_SURPLUS = "monthly_inhand_salary - total_emi_per_month - amount_invested_monthly"
+
+# Debt and instalments against a salary that must be positive, and what is left of the salary.
+SALARY_BURDEN = {
+    "debt_to_salary": "if(monthly_inhand_salary > 0, outstanding_debt / monthly_inhand_salary, NULL)",
+    "emi_to_salary": "if(monthly_inhand_salary > 0, total_emi_per_month / monthly_inhand_salary, NULL)",
+    "repayment_ability": "monthly_inhand_salary - total_emi_per_month",
+}
+
+_CREDIT_ITEMS = "(coalesce(num_bank_accounts, 0L) + coalesce(num_credit_card, 0L))"
+_NO_COUNT_KNOWN = "coalesce(num_bank_accounts, num_credit_card, num_of_loan) IS NULL"
+
+# How many credit products a customer holds, and how far delays extend across the loans.
+EXPOSURE = {
+    "num_fin_pdts": f"if({_NO_COUNT_KNOWN}, NULL, {_CREDIT_ITEMS} + coalesce(num_of_loan, 0))",
+    "loans_per_credit_item": f"if({_CREDIT_ITEMS} > 0, num_of_loan / {_CREDIT_ITEMS}, NULL)",
+    "loan_extent": "bigint(delay_from_due_date) * num_of_loan",
+}
+
+# Length of the credit history, and whether that is believable: fifty years at most.
+CREDIT_HISTORY = {
+    "credit_history_months": duration_months("credit_history_age"),
+    "valid_credit_history": f"coalesce({duration_months('credit_history_age')} <= 600, false)",
+}
+
+
+def one_hot(category: str, prefix: str, levels: Sequence[str]) -> dict[str, str]:
     """One 0/1 column per level. The levels are fixed, so the schema never depends on the data."""
-    return {f"{prefix}_{level.lower()}": indicator(category == level) for level in levels}
+    return {f"{prefix}_{level.lower()}": f"if({category} = {literal(level)}, 1, 0)" for level in levels}
+
+
+# The three normalised financial categories as small integers; anything unknown is 0.
+PAYMENT_CODES = {
+    "spending_level": "if(contains(payment_behaviour, 'HIGH_SPENT'), 1, 0)",
+    "value_size": """CASE
+        WHEN contains(payment_behaviour, 'LARGE_VALUE') THEN 2
+        WHEN contains(payment_behaviour, 'MEDIUM_VALUE') THEN 1
+        ELSE 0
+    END""",
+    **one_hot("payment_of_min_amount", "payment_min", ("YES", "NM")),
+    **one_hot("credit_mix", "credit_mix", ("GOOD", "STANDARD", "BAD")),
+}

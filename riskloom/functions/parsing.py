@@ -1,10 +1,12 @@
-"""Reading numbers, dates and categories out of feed text. Unreadable text gives null, never an error."""
+"""Reading numbers, dates and categories out of feed text. Unreadable text gives null, never an error.
+
+Each function takes a column name or any SQL expression and returns SQL, for ``selectExpr`` or ``expr``.
+"""
 
 import string
 from collections.abc import Sequence
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from riskloom.functions.sql import literal
 
 # What the source systems write in place of a missing category.
 OCCUPATION_PLACEHOLDERS = ("_______", "_")
@@ -13,118 +15,115 @@ CATEGORY_PLACEHOLDERS = ("_______", "_", "NM", "!@9#%8")
 # Characters that only dress a number up.
 _FORMATTING = "_,$" + string.whitespace
 # Spark's cast would accept these in "1e3", "NaN", "5d" or as padding; the feeds do not.
-_NEVER_IN_A_NUMBER = string.ascii_letters + "".join(
-    chr(code) for code in range(32) if chr(code) not in _FORMATTING
-)
+_NEVER_IN_A_NUMBER = string.ascii_letters + "".join(chr(code) for code in range(32) if chr(code) not in _FORMATTING)
 
-_YEAR = r"(?!0000)\d{4}"
-_ISO_DATE = rf"\A{_YEAR}-\d\d-\d\d\z"
-_DAY_FIRST_DATE = rf"\A\d\d?/\d\d?/(?:{_YEAR}|\d\d)\z"
+_ISO_DATE = literal(r"\A(?!0000)\d{4}-\d\d-\d\d\z")
+_DAY_FIRST_DATE = literal(r"\A\d\d?/\d\d?/(?!0000)\d\d(?:\d\d)?\z")
 
 
-def number(text: Column) -> Column:
+def number(text: str) -> str:
     """A double from text such as ``$1,250.50`` or ``__37__``: a sign, digits and at most one point.
 
     One ``translate`` drops the formatting and spoils everything else the cast would let through.
-    It is several times cheaper than a regular expression, and the feeds are mostly numbers.
+    It is several times cheaper than regular expressions, and the feeds are mostly numbers.
     """
-    spoiled = "#" * len(_NEVER_IN_A_NUMBER)
-    return F.translate(text, _NEVER_IN_A_NUMBER + _FORMATTING, spoiled).try_cast("double")
+    found, put = literal(_NEVER_IN_A_NUMBER + _FORMATTING), literal("#" * len(_NEVER_IN_A_NUMBER))
+    return f"try_cast(translate({text}, {found}, {put}) AS double)"
 
 
-def whole(text: Column) -> Column:
-    """A :func:`number` cut toward zero; null beyond 32 bits."""
-    return number(text).try_cast("int")
+def whole(text: str) -> str:
+    """A :func:`number` cut toward zero; null beyond 32 bits. Bare digits take a short cut."""
+    bare = f"trim(LEADING '1234567890-' FROM {text}) = ''"
+    return f"if({bare}, try_cast({text} AS int), try_cast({number(text)} AS int))"
 
 
-def feed_date(text: Column) -> Column:
+def feed_date(text: str) -> str:
     """A date written ``d/M/yyyy``, ``d/M/yy`` (year 20yy) or ``yyyy-MM-dd``, outer spaces ignored."""
-    text = F.trim(text)
-    day = F.substring_index(text, "/", 1)
-    month = F.substring_index(F.substring_index(text, "/", 2), "/", -1)
-    year = F.lpad(F.substring_index(text, "/", -1), 4, "20")
-    return (
-        F.when(text.rlike(_DAY_FIRST_DATE), F.concat_ws("-", year, month, day))
-        .when(text.rlike(_ISO_DATE), text)
-        .try_cast("date")
-    )
-
-
-def iso_date(text: Column) -> Column:
+    text = f"trim({text})"
+    day = f"substring_index({text}, '/', 1)"
+    month = f"substring_index(substring_index({text}, '/', 2), '/', -1)"
+    year = f"lpad(substring_index({text}, '/', -1), 4, '20')"
+    return f"""try_cast(CASE
+        WHEN {text} RLIKE {_DAY_FIRST_DATE} THEN concat_ws('-', {year}, {month}, {day})
+        WHEN {text} RLIKE {_ISO_DATE} THEN {text}
+    END AS date)"""
+
+
+def iso_date(text: str) -> str:
     """A date written exactly ``yyyy-MM-dd``."""
-    return F.when(text.rlike(_ISO_DATE), text).try_cast("date")
+    return f"try_cast(if({text} RLIKE {_ISO_DATE}, {text}, NULL) AS date)"
 
 
-def date_format_name(text: Column, parsed: Column) -> Column:
-    """Which form ``text`` is in, given the date that :func:`feed_date` read from it."""
-    text = F.trim(text)
-    return (
-        F.when(text.isNull() | (text == ""), "missing")
-        .when(parsed.isNull(), "unreadable")
-        .when(text.contains("-"), "yyyy-MM-dd")
-        .when(F.substring(text, -3, 1) == "/", "d/M/yy")
-        .otherwise("d/M/yyyy")
-    )
+def date_format_name(text: str) -> str:
+    """The form in which :func:`feed_date` reads the text, or ``missing`` or ``unreadable``."""
+    return f"""CASE
+        WHEN coalesce(trim({text}), '') = '' THEN 'missing'
+        WHEN {feed_date(text)} IS NULL THEN 'unreadable'
+        WHEN contains({text}, '-') THEN 'yyyy-MM-dd'
+        WHEN trim({text}) LIKE '%/__' THEN 'd/M/yy'
+        ELSE 'd/M/yyyy'
+    END"""
 
 
-def value_kind(text: Column) -> Column:
+def value_kind(text: str) -> str:
     """What uncleaned text looks like: ``missing``, ``whole``, ``decimal``, ``date`` or ``other``."""
-    return (
-        F.when(text.isNull() | (text == ""), "missing")
-        .when(text.rlike(r"\A[+-]?\d++\z"), "whole")
-        .when(text.rlike(r"\A[+-]?(?:\d++\.\d*+|\.\d++)\z"), "decimal")
-        .when(iso_date(text).isNotNull(), "date")
-        .otherwise("other")
-    )
+    return rf"""CASE
+        WHEN coalesce({text}, '') = '' THEN 'missing'
+        WHEN {text} RLIKE r'\A[+-]?\d++\z' THEN 'whole'
+        WHEN {text} RLIKE r'\A[+-]?(?:\d++\.\d*+|\.\d++)\z' THEN 'decimal'
+        WHEN {iso_date(text)} IS NOT NULL THEN 'date'
+        ELSE 'other'
+    END"""
 
 
-def salvage_unsigned_whole(text: Column) -> Column:
+def salvage_unsigned_whole(text: str) -> str:
     """Whatever digits the text holds, read as one integer: ``-500`` is 500 and ``7.0`` is 70."""
-    return F.regexp_replace(text, "[^0-9]", "").try_cast("int")
+    return f"try_cast(regexp_replace({text}, '[^0-9]', '') AS int)"
 
 
-def salvage_unsigned_number(text: Column) -> Column:
+def salvage_unsigned_number(text: str) -> str:
     """Whatever digits and point the text holds: ``80 USD`` is 80 and ``-3.5`` is 3.5."""
-    return F.regexp_replace(text, "[^0-9.]", "").try_cast("double")
+    return f"try_cast(regexp_replace({text}, '[^0-9.]', '') AS double)"
 
 
-def salvage_signed_whole(text: Column) -> Column:
-    """Whatever digits and minus the text holds: ``-12_`` is -12 and ``12-7`` is null."""
-    return F.regexp_replace(text, "[^0-9-]", "").try_cast("int")
+def salvage_signed_whole(text: str) -> str:
+    """Whatever digits and minus the text holds: ``-12_`` is -12 and ``12-7`` is null.
+
+    Text that is an integer already, as nearly all of it is, skips the pattern.
+    """
+    return f"coalesce(try_cast({text} AS int), try_cast(regexp_replace({text}, '[^0-9-]', '') AS int))"
 
 
-def null_placeholders(text: Column, placeholders: Sequence[str]) -> Column:
+def null_placeholders(text: str, placeholders: Sequence[str]) -> str:
     """Null where the trimmed text is a placeholder, otherwise the text untouched."""
-    return F.when(~F.trim(text).isin(*placeholders), text)
+    return f"if(trim({text}) IN ({', '.join(map(literal, placeholders))}), NULL, {text})"
 
 
-def normalize_category(text: Column) -> Column:
+def normalize_category(text: str) -> str:
     """Trimmed and upper-cased, so that stray case and spaces make no new category."""
-    return F.upper(F.trim(text))
+    return f"upper(trim({text}))"
 
 
-def duration_months(text: Column, plural_only: bool = False) -> Column:
+def duration_months(text: str, plural_only: bool = False) -> str:
     """Months in a phrase such as ``7 Years and 1 Month``; a missing half counts 0.
 
     Null text gives null. With ``plural_only``, the form that the feature table uses, only
     ``Years`` and ``Months`` are read and null text gives 0.
     """
 
-    def figure(unit: str) -> Column:
-        pattern = rf"(?<!\d)(\d++)\s++{unit}{'s' if plural_only else ''}"
-        digits = F.concat(F.lit("0"), F.regexp_extract(text, pattern, 1))
-        return F.coalesce(digits.try_cast("int"), F.lit(0)).cast("bigint")
+    def figure(unit: str) -> str:
+        pattern = literal(rf"(?<!\d)(\d++)\s++{unit}{'s' if plural_only else ''}")
+        return f"coalesce(try_cast('0' || regexp_extract({text}, {pattern}, 1) AS int), 0)"
 
-    months = 12 * figure("Year") + figure("Month")
-    return months if plural_only else F.when(text.isNotNull(), months)
+    months = f"(12L * {figure('Year')} + {figure('Month')})"
+    return months if plural_only else f"if({text} IS NULL, NULL, {months})"
 
 
-def loan_cohort(loan_id: Column) -> Column:
+def loan_cohort(loan_id: str) -> str:
     """The ``yyyy_MM_dd`` that a loan id ends in; null if it has no such ending."""
-    ending = F.substring(loan_id, -11, 11)
-    return F.when(ending.rlike(r"\A_\d{4}_\d\d_\d\d\z"), F.substring(loan_id, -10, 10))
+    return rf"if(right({loan_id}, 11) RLIKE r'\A_\d{{4}}_\d\d_\d\d\z', right({loan_id}, 10), NULL)"
 
 
-def cohort_date(cohort: Column) -> Column:
+def cohort_date(cohort: str) -> str:
     """The day that a :func:`loan_cohort` names; null if there is no such day."""
-    return iso_date(F.translate(cohort, "_", "-"))
+    return iso_date(f"replace({cohort}, '_', '-')")

@@ -1,40 +1,17 @@
-"""Predicates on typed values. Null gives null; rules treat that as a failure."""
+"""What makes an id or a date valid, as SQL conditions. Null gives null, which never passes a filter."""
 
 from datetime import date
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from riskloom.dates import EXTRACT_DATE, FIRST_VALID_DATE
 
-# The lender has no records before the first day. The second is the default for ``as_of``, the day
-# the feeds were extracted; it is an argument rather than the clock so that reruns agree.
-FIRST_VALID_DATE = date(2020, 1, 1)
-EXTRACT_DATE = date(2024, 12, 31)
 
+def is_customer_id(text: str) -> str:
+    return rf"({text} RLIKE r'\ACUS_0x[0-9A-Fa-f]+\z')"
 
-def is_customer_id(text: Column) -> Column:
-    return text.rlike(r"\ACUS_0x[0-9A-Fa-f]+\z")
 
+def is_ssn(text: str) -> str:
+    return rf"({text} RLIKE r'\A\d{{3}}-\d{{2}}-\d{{4}}\z')"
 
-def is_ssn(text: Column) -> Column:
-    return text.rlike(r"\A\d{3}-\d{2}-\d{4}\z")
 
-
-def is_valid_date(day: Column, as_of: date = EXTRACT_DATE) -> Column:
-    """From ``FIRST_VALID_DATE`` to ``as_of``, both inclusive.
-
-    ``day`` is mentioned once because a filter repeats the parsing behind it for every mention.
-    """
-    valid_days = (as_of - FIRST_VALID_DATE).days + 1
-    if valid_days < 1:
-        raise ValueError(f"as_of must not lie before {FIRST_VALID_DATE}")
-    return F.floor(F.datediff(day, F.lit(FIRST_VALID_DATE)) / valid_days) == 0
-
-
-def holds(condition: Column) -> Column:
-    """The condition, false where it is null."""
-    return F.coalesce(condition, F.lit(False))
-
-
-def indicator(condition: Column) -> Column:
-    """1 where the condition holds, otherwise 0."""
-    return holds(condition).cast("int")
+def is_valid_date(day: str, as_of: date = EXTRACT_DATE) -> str:
+    return f"({day} BETWEEN DATE '{FIRST_VALID_DATE}' AND DATE '{as_of}')"

@@ -8,15 +8,12 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.validity import EXTRACT_DATE, is_valid_date
+from riskloom.dates import EXTRACT_DATE
 from riskloom.lake.ledger import PREDICTION_MOB, SNAPSHOT_KEY
+from riskloom.operators.casting import validly_dated
 from riskloom.operators.temporal import as_of_join, history_join, sums_before
 
 
-def validly_dated(rows: DataFrame, as_of: date = EXTRACT_DATE) -> DataFrame:
-    return rows.where(is_valid_date(F.col("snapshot_date"), as_of))
-
-
 def with_click_history(
     loans: DataFrame, clicks: DataFrame, measure: str = "fe_10", as_of: date = EXTRACT_DATE
 ) -> DataFrame:
@@ -24,12 +21,11 @@ def with_click_history(
 
     The measure is a whole number, so its sums are exact and the variance suffers no cancellation.
     """
-    value = F.col(measure).cast("bigint")
     addends = {
-        "_rows": F.lit(1),
-        "_count": value.isNotNull().cast("int"),
-        "_sum": value,
-        "_squares": (value * value).cast("decimal(19,0)"),
+        "_rows": "1",
+        "_count": f"int({measure} IS NOT NULL)",
+        "_sum": measure,
+        "_squares": f"cast(bigint({measure}) * {measure} AS decimal(19, 0))",
     }
     summed = sums_before(loans, "customer_id", "loan_start_date", validly_dated(clicks, as_of), addends)
     count, total = F.col("_count"), F.col("_sum")
@@ -58,5 +54,7 @@ def with_financials_at_prediction(loans: DataFrame, financials: DataFrame, as_of
 def with_attribute_history(applications: DataFrame, attributes: DataFrame, as_of: date = EXTRACT_DATE) -> DataFrame:
     """One row per application and attribute snapshot that existed by then, without name and ssn."""
     history = validly_dated(attributes, as_of).select("customer_id", "snapshot_date", "age", "occupation")
-    joined = history_join(applications.select(*SNAPSHOT_KEY), "customer_id", "snapshot_date", history, "attributes_date")
+    joined = history_join(
+        applications.select(*SNAPSHOT_KEY), "customer_id", "snapshot_date", history, "attributes_date"
+    )
     return joined.select(*SNAPSHOT_KEY, "attributes_date", "age", "occupation")

@@ -3,17 +3,19 @@
 import logging
 from collections.abc import Mapping, Sequence
 from datetime import date
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.errors import MissingInputError
 from riskloom.functions.parsing import feed_date
+from riskloom.functions.sql import literal, quoted
 from riskloom.lake.layout import Lake
-from riskloom.operators.frames import local_frame, stack
+from riskloom.operators.casting import parsed_once
+from riskloom.operators.frames import local_frame
 from riskloom.schemas import FEEDS, Feed
-from riskloom.session import concurrently
+from riskloom.session import for_each
 from riskloom.sources.csv_feeds import read_csv, read_declared_csv
 from riskloom.sources.tables import replace_table
 
@@ -35,24 +37,21 @@ def ingest_feeds(
             if not skip_missing:
                 raise
             log.warning("skipped: %s", missing)
-    writes = [partial(replace_table, rows, bronze_dir, name, "gzip") for name, rows in delivered.items()]
-    return dict(zip(delivered, concurrently(spark, writes)))
+    return for_each(spark, delivered, lambda name: replace_table(delivered[name], bronze_dir, name, "gzip"))
 
 
 def describe_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Control totals for each column of each text table, to reconcile a load with its source."""
 
-    def totals(feed: str, column: str) -> dict[str, object]:
-        return {
-            "feed": feed,
-            "column_name": column,
-            "row_count": F.count("*"),
-            "filled_count": F.count(column),
-            "total_chars": F.coalesce(F.sum(F.length(column)), F.lit(0)),
-        }
+    def totals(feed: str, rows: DataFrame) -> DataFrame:
+        entries = ", ".join(
+            f"{literal(name)}, count(*), count({quoted(name)}), coalesce(sum(length({quoted(name)})), 0)"
+            for name in rows.columns
+        )
+        counts = f"stack({len(rows.columns)}, {entries}) AS (column_name, row_count, filled_count, total_chars)"
+        return rows.selectExpr(f"{literal(feed)} AS feed", counts)
 
-    described = [rows.select(stack(totals(feed, column) for column in rows.columns)) for feed, rows in tables.items()]
-    return reduce(DataFrame.unionByName, described)
+    return reduce(DataFrame.unionByName, (totals(feed, rows) for feed, rows in tables.items()))
 
 
 def ingest_snapshots(
@@ -64,7 +63,7 @@ def ingest_snapshots(
     """
     rows = read_csv(lake.spark, source_dir, feed.name)
     if date_column in rows.columns:
-        rows = rows.withColumn("run_date", feed_date(F.col(date_column)))
+        rows = parsed_once(rows.withColumn("run_date", F.expr(feed_date(date_column))), "run_date")
         rows = rows.withColumn(date_column, F.col("run_date").cast("string"))
     else:
         rows = rows.withColumn("run_date", F.explode(F.lit(list(snapshot_dates))))

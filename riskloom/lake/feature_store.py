@@ -1,26 +1,25 @@
 """Gold by snapshot: what was known about each borrower on the day of application."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from riskloom.dates import EXTRACT_DATE
 from riskloom.errors import MissingInputError
 from riskloom.functions import credit
-from riskloom.functions.validity import EXTRACT_DATE
 from riskloom.lake.layout import Lake
 from riskloom.lake.ledger import SNAPSHOT_KEY, applications
 from riskloom.lake.loan_types import LoanTypes
 from riskloom.lake.silver import to_silver
-from riskloom.operators.frames import local_frame, named
+from riskloom.operators.frames import local_frame
 from riskloom.operators.joins import splittable_join
 from riskloom.operators.latest import greatest_per_key
 from riskloom.operators.temporal import as_of_join, sums_in_lookback
-from riskloom.schemas import ATTRIBUTES, CLICK_MEASURES, CLICKSTREAM, FINANCIALS, LOANS, Feed
-from riskloom.session import concurrently
+from riskloom.schemas import ATTRIBUTES, CLICK_MEASURES, CLICKSTREAM, FEEDS, FINANCIALS, LOANS, Feed
+from riskloom.session import concurrently, for_each
 from riskloom.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -28,27 +27,27 @@ log = logging.getLogger(__name__)
 LOOKBACK_DAYS = 180
 
 # Of several financial rows on one day, the one greatest in these columns wins.
-_CORE_FINANCIALS = sorted([*FINANCIALS.columns_of("int", "double"), "debt_to_salary", "emi_to_salary", "repayment_ability"])
-_FURTHER_FINANCIALS = ("num_fin_pdts", "loans_per_credit_item", "loan_extent", "credit_history_months")
+_CORE_FINANCIALS = sorted([*FINANCIALS.columns_of("int", "double"), *credit.SALARY_BURDEN])
 
 
 def application_features(silver: Mapping[Feed, DataFrame], as_of: date = EXTRACT_DATE) -> DataFrame:
     """One row of numeric features per application. Names, ssns and raw categories stay behind."""
-    attributes = silver[ATTRIBUTES].select(
-        "customer_id", "snapshot_date", "age_capped", credit.is_pmet(F.col("occupation")).alias("is_pmet")
+    attributes = silver[ATTRIBUTES].selectExpr(
+        "customer_id", "snapshot_date", "age_capped", f"{credit.IS_PMET} AS is_pmet"
     )
-    financials = silver[FINANCIALS].select(
+    financials = silver[FINANCIALS].selectExpr(
         "customer_id",
         "snapshot_date",
         *_CORE_FINANCIALS,
-        *_FURTHER_FINANCIALS,
+        *credit.EXPOSURE,
+        "credit_history_months",
         *sorted(name for name in silver[FINANCIALS].columns if name.startswith("has_")),
-        *named(credit.payment_codes()),
+        *(f"{code} AS {name}" for name, code in credit.PAYMENT_CODES.items()),
     )
     histories = {"attributes": attributes, "financials": financials}
     spine = applications(silver[LOANS], as_of)
     known = as_of_join(spine, "customer_id", "snapshot_date", histories)
-    addends = {"clicks": F.lit(1), **{measure: F.col(measure) for measure in CLICK_MEASURES}}
+    addends = {"clicks": "1", **{measure: measure for measure in CLICK_MEASURES}}
     summed = sums_in_lookback(known, "customer_id", "snapshot_date", silver[CLICKSTREAM], addends, LOOKBACK_DAYS)
     return summed.selectExpr(
         *spine.columns,
@@ -58,28 +57,35 @@ def application_features(silver: Mapping[Feed, DataFrame], as_of: date = EXTRACT
     )
 
 
-def _known_by(lake: Lake, feed: Feed, since: date | None, until: date) -> DataFrame:
-    """Stored silver rows with all of the feed's columns; a feed or column never delivered is empty."""
-    table = lake.silver(feed)
-    stored = table.read(since=since, until=until) if table.exists() else None
-    if stored is not None and set(feed.columns) <= set(stored.columns):
-        return stored
+def _with_all_columns(lake: Lake, feed: Feed, rows: DataFrame | None) -> DataFrame:
+    """Silver rows as if the whole feed had been delivered: no rows for a missing feed, nulls for a missing column."""
+    if rows is not None and set(feed.columns) <= set(rows.columns):
+        return rows
     log.warning("building features without some or all of %s", feed.name)
     blank = to_silver(local_frame(lake.spark, [], feed.text_schema), feed, LoanTypes.of_lake(lake), lake.as_of)
-    return blank if stored is None else blank.unionByName(stored, allowMissingColumns=True)
+    return blank if rows is None else blank.unionByName(rows, allowMissingColumns=True)
+
+
+def store_features(lake: Lake, silver: Mapping[Feed, DataFrame], snapshot_dates: Sequence[date] | None = None) -> None:
+    """Replace the feature store's snapshots of these dates, or of all. Only the ledger is required."""
+    if LOANS not in silver:
+        raise MissingInputError(f"the feature store in {lake.root} cannot be built without {LOANS.name}")
+    complete = {feed: _with_all_columns(lake, feed, silver.get(feed)) for feed in FEEDS}
+    lake.feature_store.replace(application_features(complete, lake.as_of), snapshot_dates)
 
 
 def run_feature_store(lake: Lake, *snapshot_dates: date) -> None:
-    """Rebuild the feature store's snapshots of these dates from silver. Only the ledger is required."""
+    """Rebuild the feature store's snapshots of these dates, reading only the silver snapshots they depend on."""
     first, last = min(snapshot_dates), max(snapshot_dates)
-    reads = {
-        LOANS: partial(lake.silver(LOANS).read, snapshot_dates),
-        ATTRIBUTES: partial(_known_by, lake, ATTRIBUTES, None, last),
-        FINANCIALS: partial(_known_by, lake, FINANCIALS, None, last),
-        CLICKSTREAM: partial(_known_by, lake, CLICKSTREAM, first - timedelta(LOOKBACK_DAYS), last),
+    needed = {
+        LOANS: {"dates": snapshot_dates},
+        ATTRIBUTES: {"until": last},
+        FINANCIALS: {"until": last},
+        CLICKSTREAM: {"since": first - timedelta(LOOKBACK_DAYS), "until": last},
     }
-    silver = dict(zip(reads, concurrently(lake.spark, reads.values())))
-    lake.feature_store.replace(application_features(silver, lake.as_of), snapshot_dates)
+    stored = [feed for feed in FEEDS if lake.silver(feed).exists()]
+    silver = for_each(lake.spark, stored, lambda feed: lake.silver(feed).read(**needed[feed]))
+    store_features(lake, silver, snapshot_dates)
 
 
 def feature_names(features: DataFrame) -> list[str]:
@@ -100,6 +106,7 @@ def training_set(lake: Lake, run_date: date, worst_label_only: bool = False) ->
         outcomes = greatest_per_key(outcomes, ["loan_id", "customer_id"], ["label"])
     matched = materialize(splittable_join(features, outcomes, ["loan_id", "customer_id"]))
     if matched.isEmpty():
-        lacking = "features" if features.isEmpty() else "labels" if labels.isEmpty() else "loans with features and a label"
+        empty = [name for name, rows in (("features", features), ("labels", labels)) if rows.isEmpty()]
+        lacking = empty[0] if empty else "loans with features and a label"
         raise MissingInputError(f"there are no {lacking} up to {run_date} in {lake.root}")
     return matched

@@ -4,22 +4,23 @@ from collections.abc import Mapping
 from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.dates import EXTRACT_DATE
 from riskloom.functions import credit
 from riskloom.functions.parsing import duration_months
-from riskloom.functions.validity import EXTRACT_DATE
-from riskloom.lake.borrowers import validly_dated, with_click_history
+from riskloom.lake.borrowers import with_click_history
 from riskloom.lake.imputation import fill_nulls
 from riskloom.lake.labels import OverdueWindow, overdue_labels
 from riskloom.lake.ledger import LOAN_KEY
+from riskloom.operators.casting import validly_dated
 from riskloom.operators.joins import splittable_join
 from riskloom.operators.quantiles import lower_medians
 from riskloom.operators.temporal import as_of_join
-from riskloom.schemas import ATTRIBUTES, CLICKSTREAM, FEEDS, FINANCIALS, LOANS, Feed
+from riskloom.schemas import ATTRIBUTES, CLICKSTREAM, FINANCIALS, LOANS, Feed
 from riskloom.session import concurrently
-from riskloom.sources.tables import read_table, replace_table
+from riskloom.sources.tables import read_feeds, replace_table
 
 LABEL_TABLE = "loan_labels"
 FEATURE_TABLE = "labelled_loans"
@@ -55,28 +56,29 @@ _REPORTED_FIGURES = (
     "amount_invested_monthly",
 )
 
+_PERSONAL = {"age": "age", "occupation": "occupation"}
+_FINANCIAL = {
+    **{name: name for name in (*_REPORTED_FIGURES, "credit_mix")},
+    **{name: credit.AFFORDABILITY[name] for name in ("dti", "savings_ratio")},
+    "credit_history_months": f"try_cast({duration_months('credit_history_age', plural_only=True)} AS int)",
+}
 
-def _history(rows: DataFrame, numbers: tuple[str, ...], features: Mapping[str, Column], as_of: date) -> DataFrame:
+
+def _history(rows: DataFrame, numbers: tuple[str, ...], features: Mapping[str, str], as_of: date) -> DataFrame:
     """Dated features from median-filled numbers, in name order, which is how same-day ties are broken."""
     filled = validly_dated(fill_nulls(rows, lower_medians(rows, numbers)), as_of)
-    return filled.select("customer_id", "snapshot_date", *(features[name].alias(name) for name in sorted(features)))
+    return filled.selectExpr(
+        "customer_id", "snapshot_date", *(f"{features[name]} AS {name}" for name in sorted(features))
+    )
 
 
 def feature_table(labels: DataFrame, silver: Mapping[Feed, DataFrame], as_of: date = EXTRACT_DATE) -> DataFrame:
     """Give labelled loans their features. Loans without an application or attributes drop out."""
-    ratios = credit.affordability()
-    personal = {name: F.col(name) for name in ("age", "occupation")}
-    financial = {
-        **{name: F.col(name) for name in (*_REPORTED_FIGURES, "credit_mix")},
-        "credit_history_months": duration_months(F.col("credit_history_age"), plural_only=True).try_cast("int"),
-        "dti": ratios["dti"],
-        "savings_ratio": ratios["savings_ratio"],
-    }
     attributes, financials = concurrently(
         labels.sparkSession,
         [
-            partial(_history, silver[ATTRIBUTES], ("age",), personal, as_of),
-            partial(_history, silver[FINANCIALS], (*_REPORTED_FIGURES, "total_emi_per_month"), financial, as_of),
+            partial(_history, silver[ATTRIBUTES], ("age",), _PERSONAL, as_of),
+            partial(_history, silver[FINANCIALS], (*_REPORTED_FIGURES, "total_emi_per_month"), _FINANCIAL, as_of),
         ],
     )
     terms = (
@@ -88,7 +90,7 @@ def feature_table(labels: DataFrame, silver: Mapping[Feed, DataFrame], as_of: da
     with_clicks = with_click_history(labels, silver[CLICKSTREAM], as_of=as_of)
     histories = {"attributes": attributes, "financials": financials}
     known = as_of_join(with_clicks, "customer_id", "prediction_date", histories).dropna(subset="attributes")
-    origins = {**dict.fromkeys(personal, "attributes."), **dict.fromkeys(financial, "financials.")}
+    origins = {**dict.fromkeys(_PERSONAL, "attributes."), **dict.fromkeys(_FINANCIAL, "financials.")}
     return splittable_join(known, terms, ["loan_id"]).select(*(origins.get(name, "") + name for name in COLUMNS))
 
 
@@ -107,6 +109,6 @@ def refresh_gold(
     as_of: date = EXTRACT_DATE,
 ) -> DataFrame:
     """Replace the label and feature tables from the silver tables; return the stored feature table."""
-    silver = dict(zip(FEEDS, concurrently(spark, [partial(read_table, spark, silver_dir, feed.name) for feed in FEEDS])))
+    silver = read_feeds(spark, silver_dir)
     labels = refresh_labels(silver[LOANS], gold_dir, window, as_of)
     return replace_table(feature_table(labels, silver, as_of), gold_dir, FEATURE_TABLE)

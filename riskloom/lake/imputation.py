@@ -20,7 +20,9 @@ def fill_nulls(rows: DataFrame, values: Mapping[str, float | None]) -> DataFrame
 def _impute_table(rows: DataFrame, columns: Sequence[str], folder: str, name: str, relative_error: float) -> DataFrame:
     accuracy = round(1 / relative_error)
     sketches = [
-        F.struct(F.count(column).alias("filled"), F.percentile_approx(column, 0.5, accuracy).cast("double").alias("median"))
+        F.struct(
+            F.count(column).alias("filled"), F.percentile_approx(column, 0.5, accuracy).cast("double").alias("median")
+        )
         for column in columns
     ]
     found = dict(zip(columns, rows.agg(*sketches).first()))

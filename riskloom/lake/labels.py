@@ -6,10 +6,12 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.dates import EXTRACT_DATE
+from riskloom.functions.metrics import holds
 from riskloom.functions.periods import month_of
-from riskloom.functions.validity import EXTRACT_DATE, holds, indicator
 from riskloom.lake.layout import Lake
 from riskloom.lake.ledger import LOAN_KEY, PREDICTION_MOB, SNAPSHOT_KEY, distinct_loans
+from riskloom.operators.casting import validly_dated
 from riskloom.operators.frames import stack
 from riskloom.operators.joins import splittable_join
 from riskloom.schemas import LOANS
@@ -62,7 +64,7 @@ def overdue_labels(ledger: DataFrame, window: OverdueWindow = OverdueWindow(), a
         *LOAN_KEY,
         F.add_months("loan_start_date", window.first).alias("prediction_date"),
         F.add_months("loan_start_date", window.last).alias("observation_date"),
-        indicator(F.col("defaulted")).alias("label"),
+        holds(F.col("defaulted")).cast("int").alias("label"),
         holds(F.col("last_installment") >= window.last).alias("is_mature"),
     )
 
@@ -76,7 +78,7 @@ def _worst_reports(silver_loans: DataFrame, definition: PastDue) -> DataFrame:
 def past_due_labels(silver_loans: DataFrame, definition: PastDue = PastDue()) -> DataFrame:
     """Label the loans that have reached the month observed, dated by the day they reached it."""
     return _worst_reports(silver_loans, definition).select(
-        *SNAPSHOT_KEY, indicator(definition.breached).alias("label"), F.lit(definition.name).alias("label_def")
+        *SNAPSHOT_KEY, definition.breached.cast("int").alias("label"), F.lit(definition.name).alias("label_def")
     )
 
 
@@ -86,11 +88,13 @@ def run_label_store(lake: Lake, *snapshot_dates: date, dpd: int = 30, mob: int =
     lake.label_store.replace(past_due_labels(loans, PastDue(dpd, mob)), snapshot_dates)
 
 
-def default_rates_by_vintage(silver_loans: DataFrame, definition: PastDue = PastDue()) -> DataFrame:
+def default_rates_by_vintage(
+    silver_loans: DataFrame, definition: PastDue = PastDue(), as_of: date = EXTRACT_DATE
+) -> DataFrame:
     """For each month of origination, how many loans have matured and what share of them defaulted."""
     outcome = F.col("defaulted")
     return (
-        silver_loans.where(F.col("loan_id").isNotNull() & F.col("valid_loan_start_date"))
+        validly_dated(silver_loans.where(F.col("loan_id").isNotNull()), as_of, "loan_start_date")
         .groupBy(*LOAN_KEY)
         .agg(F.max(F.when(definition.observed, definition.breached)).alias("defaulted"))
         .groupBy(month_of("loan_start_date").alias("origination_month"))

@@ -5,9 +5,10 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
-from riskloom.functions.validity import EXTRACT_DATE
+from riskloom.dates import EXTRACT_DATE
 from riskloom.schemas import CLICKSTREAM, Feed
 from riskloom.sources import files
+from riskloom.sources.progress import Progress
 from riskloom.sources.scratch import scratch_folder
 from riskloom.sources.snapshots import SnapshotTable
 
@@ -28,6 +29,10 @@ class Lake:
     def path(self, *parts: str) -> str:
         return files.join(self.root, *parts)
 
+    @property
+    def progress(self) -> Progress:
+        return Progress(self.spark, self.path("progress"))
+
     def bronze(self, feed: Feed) -> SnapshotTable:
         return SnapshotTable(self.spark, self.path("bronze", feed.name), "run_date", file_format="csv")
 

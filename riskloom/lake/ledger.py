@@ -3,12 +3,13 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.dates import EXTRACT_DATE
 from riskloom.functions.periods import month_of
-from riskloom.functions.validity import EXTRACT_DATE, is_customer_id, is_valid_date
-from riskloom.operators.casting import apply_schema
+from riskloom.functions.validity import is_customer_id
+from riskloom.operators.casting import apply_schema, validly_dated
 from riskloom.schemas import LOANS
 from riskloom.sources.snapshots import SnapshotTable
 
@@ -18,23 +19,18 @@ SNAPSHOT_KEY = ("loan_id", "customer_id", "snapshot_date")
 # A running loan is assessed once its third instalment is known.
 PREDICTION_MOB = 3
 
-
-def is_identified() -> Column:
-    """Whether a ledger row names its loan and a valid customer."""
-    return F.col("loan_id").isNotNull() & is_customer_id(F.col("customer_id"))
+_IDENTIFIED = f"loan_id IS NOT NULL AND {is_customer_id('customer_id')}"
 
 
 def distinct_loans(ledger: DataFrame, as_of: date = EXTRACT_DATE) -> DataFrame:
     """One row per loan, customer and valid start date."""
-    started = is_valid_date(F.col("loan_start_date"), as_of)
-    return ledger.where(is_identified() & started).select(*LOAN_KEY).distinct()
+    return validly_dated(ledger.where(_IDENTIFIED), as_of, "loan_start_date").select(*LOAN_KEY).distinct()
 
 
 def applications(ledger: DataFrame, as_of: date = EXTRACT_DATE) -> DataFrame:
     """One row per loan, customer and valid day at month 0, with the amount and term applied for."""
-    dated = is_valid_date(F.col("snapshot_date"), as_of)
     return (
-        ledger.where((F.col("installment_num") == 0) & is_identified() & dated)
+        validly_dated(ledger.where(f"installment_num = 0 AND {_IDENTIFIED}"), as_of)
         .groupBy(*SNAPSHOT_KEY)
         .agg(F.max("loan_amt").alias("loan_amt"), F.max("tenure").alias("tenure"))
     )
@@ -47,7 +43,7 @@ def repayments_before(ledger: DataFrame, mob: int = PREDICTION_MOB) -> DataFrame
     """
     paid, due = F.col("total_paid"), F.col("total_due")
     return (
-        ledger.where(F.col("installment_num").isin(*range(mob)) & is_identified())
+        ledger.where(F.col("installment_num").isin(*range(mob)) & F.expr(_IDENTIFIED))
         .groupBy("loan_id", "customer_id")
         .agg(
             F.count("*").alias("row_count"),
@@ -68,8 +64,8 @@ class MonthlyLedger:
 
     def load(self, raw: DataFrame, months: Sequence[date] | None = None) -> None:
         """Replace these months, or every month in the feed, with the feed's rows."""
-        valid = is_customer_id(F.col("customer_id")) & is_valid_date(F.col("snapshot_date"), self.as_of)
-        self.table.replace(apply_schema(raw, LOANS).where(valid), months)
+        known_customers = apply_schema(raw, LOANS).where(is_customer_id("customer_id"))
+        self.table.replace(validly_dated(known_customers, self.as_of), months)
 
     def summary(self) -> DataFrame:
         """Rows, loans and overdue rows of each stored month."""

@@ -3,18 +3,16 @@
 import re
 from collections import defaultdict
 from dataclasses import dataclass
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.validity import indicator
+from riskloom.functions.sql import literal
 from riskloom.lake.layout import Lake
 from riskloom.operators.frames import collect_bounded, local_frame, stack
 from riskloom.sources import files
 
-ANY_LOAN = "has_any_loan"
+_ANY_LOAN = {"has_any_loan": "if(trim(type_of_loan) NOT IN ('', 'Not Specified'), 1, 0)"}
 
 # Every term becomes a column of every row, so a longer vocabulary points to a broken feed.
 MAX_TERMS = 10_000
@@ -54,30 +52,24 @@ class LoanTypes:
             files.write_json(lake.spark, path, fitted.terms)
         return fitted
 
-    def indicators(self) -> dict[str, Column]:
-        """A 0/1 ``has_`` column per term, and ``has_any_loan``. Terms spelt alike share a column."""
+    def indicators(self) -> dict[str, str]:
+        """SQL for a 0/1 ``has_`` column per term, and ``has_any_loan``. Terms spelt alike share a column."""
         mentions = defaultdict(list)
-        for term, mentioned in self._mentions().items():
-            mentions[column_name(term)].append(mentioned)
-        return {**{name: indicator(reduce(or_, each)) for name, each in mentions.items()}, ANY_LOAN: _any_loan()}
-
-    def multi_hot(self) -> dict[str, Column]:
-        """The compact form: one character per term, and the terms present joined by ``|``."""
-        mentions = self._mentions()
-        return {
-            "multi_hot": F.concat_ws("", *(F.when(found, "1").otherwise("0") for found in mentions.values())),
-            "loan_types": F.concat_ws("|", *(F.when(found, term) for term, found in mentions.items())),
-            ANY_LOAN: _any_loan(),
-        }
-
-    def _mentions(self) -> dict[str, Column]:
-        """Whether each term occurs as whole words. The plain search spares most rows the pattern."""
-        text = F.col("type_of_loan")
-        return {term: text.contains(term) & text.rlike(rf"(?<!\w){re.escape(term)}(?!\w)") for term in self.terms}
-
-
-def _any_loan() -> Column:
-    return indicator(~F.trim("type_of_loan").isin("", "Not Specified"))
+        for term in self.terms:
+            mentions[column_name(term)].append(_mentions(term))
+        return {name: f"if({' OR '.join(each)}, 1, 0)" for name, each in mentions.items()} | _ANY_LOAN
+
+    def multi_hot(self) -> dict[str, str]:
+        """SQL for the compact form: one character per term, and the terms present joined by ``|``."""
+        bits = "".join(f", if({_mentions(term)}, '1', '0')" for term in self.terms)
+        names = "".join(f", if({_mentions(term)}, {literal(term)}, NULL)" for term in self.terms)
+        return {"multi_hot": f"concat_ws(''{bits})", "loan_types": f"concat_ws('|'{names})"} | _ANY_LOAN
+
+
+def _mentions(term: str) -> str:
+    """Whether the term occurs as whole words. The plain search spares most rows the pattern."""
+    pattern = rf"(?<!\w){re.escape(term)}(?!\w)"
+    return f"(contains(type_of_loan, {literal(term)}) AND type_of_loan RLIKE {literal(pattern)})"
 
 
 def indicator_coverage(snapshots: DataFrame, period: str) -> DataFrame:

@@ -7,8 +7,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.dates import EXTRACT_DATE
 from riskloom.functions.parsing import date_format_name, feed_date, value_kind
-from riskloom.functions.validity import EXTRACT_DATE, is_valid_date
+from riskloom.functions.sql import quoted
+from riskloom.functions.validity import is_valid_date
 from riskloom.operators.frames import local_frame
 from riskloom.schemas import Feed
 
@@ -16,21 +18,25 @@ VALUE_KINDS = ("missing", "whole", "decimal", "date", "other")
 
 
 def _cells(rows: DataFrame, feed: str, columns: list[str]) -> DataFrame:
-    quoted = [f"`{name.replace('`', '``')}`" for name in columns]
-    return rows.unpivot([], quoted, "column_name", "text").withColumn("feed", F.lit(feed))
+    return rows.unpivot([], list(map(quoted, columns)), "column_name", "text").withColumn("feed", F.lit(feed))
 
 
 def infer_column_types(feeds: Mapping[str, DataFrame]) -> DataFrame:
     """The narrowest type that fits every value of each text column, with the counts behind it."""
     spark = next(iter(feeds.values())).sparkSession
     cells = reduce(DataFrame.unionByName, (_cells(rows, name, rows.columns) for name, rows in feeds.items()))
-    kinds = cells.groupBy("feed", "column_name", value_kind(F.col("text")).alias("kind")).count()
+    kinds = cells.groupBy("feed", "column_name", F.expr(value_kind("text")).alias("kind")).count()
     # Lets the columns of an empty feed appear too.
     zeros = [(name, column, "missing", 0) for name, rows in feeds.items() for column in rows.columns]
     counts = (
         kinds.unionByName(local_frame(spark, zeros, "feed string, column_name string, kind string, count bigint"))
         .groupBy("feed", "column_name")
-        .agg(*(F.sum(F.when(F.col("kind") == kind, F.col("count")).otherwise(0)).alias(f"{kind}_count") for kind in VALUE_KINDS))
+        .agg(
+            *(
+                F.sum(F.when(F.col("kind") == kind, F.col("count")).otherwise(0)).alias(f"{kind}_count")
+                for kind in VALUE_KINDS
+            )
+        )
     )
     wholes, decimals, dates, others = (F.col(f"{kind}_count") for kind in VALUE_KINDS[1:])
     present = wholes + decimals + dates + others
@@ -50,16 +56,16 @@ def audit_dates(feeds: Mapping[Feed, DataFrame], as_of: date = EXTRACT_DATE) ->
     Dates repeat heavily, so each distinct text is counted first and then parsed only once.
     """
     cells = [_cells(rows, feed.name, feed.columns_of("date")) for feed, rows in feeds.items()]
-    text, day, count = F.col("text"), F.col("day"), F.col("count")
+    day, count = F.col("day"), F.col("count")
     return (
         reduce(DataFrame.unionByName, cells)
         .groupBy("feed", "column_name", "text")
         .count()
-        .withColumn("day", feed_date(text))
-        .groupBy("feed", "column_name", date_format_name(text, day).alias("date_format"))
+        .withColumn("day", F.expr(feed_date("text")))
+        .groupBy("feed", "column_name", F.expr(date_format_name("text")).alias("date_format"))
         .agg(
             F.sum(count).alias("row_count"),
-            F.sum(F.when(is_valid_date(day, as_of), count).otherwise(0)).alias("valid_count"),
+            F.sum(F.when(F.expr(is_valid_date("day", as_of)), count).otherwise(0)).alias("valid_count"),
             F.min(day).alias("min_date"),
             F.max(day).alias("max_date"),
         )

@@ -4,28 +4,30 @@ Each takes a session and that folder. Jobs store their output under the shared s
 return what they stored; call the functions they use to choose folders and settings yourself.
 """
 
-from datetime import date
-from functools import partial
-
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.dates import LATEST_RUN_DATE
 from riskloom.functions import credit
 from riskloom.functions.parsing import duration_months
-from riskloom.lake import borrowers, labels, ledger, profiling, refresh, salvage, silver
-from riskloom.lake.feature_store import application_features, training_set
+from riskloom.lake import borrowers, direct, labels, ledger, profiling, refresh, salvage, silver
+from riskloom.lake.feature_store import training_set
 from riskloom.lake.feature_table import refresh_gold, refresh_labels
 from riskloom.lake.imputation import impute_feeds
 from riskloom.lake.layout import Lake
 from riskloom.lake.loan_types import LoanTypes
 from riskloom.operators.casting import apply_schema
-from riskloom.operators.frames import named
-from riskloom.schemas import ATTRIBUTES, CLICK_MEASURES, CLICKSTREAM, FEEDS, FINANCIAL_CATEGORIES, FINANCIALS, LOANS, Feed
-from riskloom.session import concurrently
+from riskloom.schemas import (
+    ATTRIBUTES,
+    CLICK_MEASURES,
+    CLICKSTREAM,
+    FEEDS,
+    FINANCIAL_CATEGORIES,
+    FINANCIALS,
+    LOANS,
+    Feed,
+)
 from riskloom.sources.scratch import scratch_folder
-from riskloom.sources.tables import read_declared, read_table
-
-LATEST_RUN_DATE = date(2024, 12, 1)
+from riskloom.sources.tables import read_declared, read_table, spread
 
 
 def _raw(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
@@ -36,41 +38,16 @@ def _typed(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     return apply_schema(_raw(spark, data_dir, feed), feed)
 
 
-def _per_snapshot(financials: DataFrame, columns: dict[str, Column]) -> DataFrame:
-    return financials.select("customer_id", "snapshot_date", *named(columns))
+def _per_snapshot(financials: DataFrame, columns: dict[str, str]) -> DataFrame:
+    return financials.selectExpr("customer_id", "snapshot_date", *(f"{sql} AS {name}" for name, sql in columns.items()))
 
 
 def _stored_silver(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     lake = Lake.temporary(spark)
-    silver.store_silver(lake, feed, read_table(spark, data_dir, feed.name))
+    silver.store_silver(lake, feed, spread(read_table(spark, data_dir, feed.name)))
     return lake.silver(feed).read()
 
 
-def current_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of the label store, straight from the raw ledger."""
-    return labels.past_due_labels(silver.to_silver(_raw(spark, data_dir, LOANS), LOANS))
-
-
-def _store_labels(lake: Lake, data_dir: str) -> None:
-    lake.label_store.replace(current_labels(lake.spark, data_dir))
-
-
-def _store_features(lake: Lake, data_dir: str) -> None:
-    def refined(feed: Feed) -> DataFrame:
-        raw = _raw(lake.spark, data_dir, feed)
-        return silver.to_silver(raw, feed, LoanTypes.fit(raw))
-
-    feeds = concurrently(lake.spark, [partial(refined, feed) for feed in FEEDS])
-    lake.feature_store.replace(application_features(dict(zip(FEEDS, feeds))))
-
-
-def gold_lake(spark: SparkSession, data_dir: str) -> Lake:
-    """A scratch lake whose feature and label stores cover every day of the raw feeds."""
-    lake = Lake.temporary(spark)
-    concurrently(spark, [partial(store, lake, data_dir) for store in (_store_features, _store_labels)])
-    return lake
-
-
 def feed_date_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of the feeds' dates come in each format, and how many are valid."""
     return profiling.audit_dates({feed: _raw(spark, data_dir, feed) for feed in FEEDS})
@@ -78,7 +55,7 @@ def feed_date_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows break each silver rule, and what that rule does with them."""
-    return silver.rule_audit({feed: _raw(spark, data_dir, feed) for feed in FEEDS})
+    return silver.rule_audit({feed: spread(_raw(spark, data_dir, feed)) for feed in FEEDS})
 
 
 def financials_digit_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,31 +65,29 @@ def financials_digit_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clickstream_signed_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
     """The behaviour measures salvaged as signed integers."""
-    return salvage.salvage_clickstream(_raw(spark, data_dir, CLICKSTREAM))
+    return salvage.salvage_clickstream(spread(_raw(spark, data_dir, CLICKSTREAM)))
 
 
 def credit_history_parsing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each snapshot's credit history phrase in months, read both leniently and in plurals only."""
-    history, phrase = credit.credit_history(), F.col("credit_history_age")
     columns = {
-        "credit_history_age": phrase,
-        "history_months": history["credit_history_months"],
-        "months_plural_only": duration_months(phrase, plural_only=True),
-        "valid_history": history["valid_credit_history"],
+        "credit_history_age": "credit_history_age",
+        "history_months": credit.CREDIT_HISTORY["credit_history_months"],
+        "months_plural_only": duration_months("credit_history_age", plural_only=True),
+        "valid_history": credit.CREDIT_HISTORY["valid_credit_history"],
     }
     return _per_snapshot(_typed(spark, data_dir, FINANCIALS), columns)
 
 
 def affordability_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Debt burden, savings and surplus of each financial snapshot."""
-    ratios = credit.affordability()
-    surplus = {"monthly_surplus": ratios.pop("monthly_surplus")}
-    return _per_snapshot(_typed(spark, data_dir, FINANCIALS), ratios | credit.salary_burden() | surplus)
+    measures = {**credit.AFFORDABILITY, **credit.SALARY_BURDEN, "monthly_surplus": credit.MONTHLY_SURPLUS}
+    return _per_snapshot(_typed(spark, data_dir, FINANCIALS), measures)
 
 
 def credit_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credit products held and the extent of delays in each financial snapshot."""
-    return _per_snapshot(_typed(spark, data_dir, FINANCIALS), credit.exposure())
+    return _per_snapshot(_typed(spark, data_dir, FINANCIALS), credit.EXPOSURE)
 
 
 def loan_type_multi_hot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +98,7 @@ def loan_type_multi_hot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payment_category_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payment behaviour, minimum-payment habit and credit mix of each snapshot as model inputs."""
-    return _per_snapshot(silver.normalize_categories(_typed(spark, data_dir, FINANCIALS)), credit.payment_codes())
+    return _per_snapshot(silver.normalize_categories(_typed(spark, data_dir, FINANCIALS)), credit.PAYMENT_CODES)
 
 
 def financial_median_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,7 +154,14 @@ def silver_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_financials(spark: SparkSession, data_dir: str) -> DataFrame:
     """The financial snapshots that were neither dropped nor quarantined, with their flags."""
-    flagged = ("annual_income", "monthly_salary", "credit_utilization", "interest_rate", "outstanding_debt", "monthly_balance")
+    flagged = (
+        "annual_income",
+        "monthly_salary",
+        "credit_utilization",
+        "interest_rate",
+        "outstanding_debt",
+        "monthly_balance",
+    )
     return _stored_silver(spark, data_dir, FINANCIALS).select(
         "customer_id",
         "snapshot_date",
@@ -195,7 +177,9 @@ def financials_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     lake, raw = Lake.temporary(spark), _raw(spark, data_dir, FINANCIALS)
     for _ in range(2):
         silver.quarantine_feed(lake, FINANCIALS, raw)
-    return lake.quarantine(FINANCIALS).read().select("customer_id", "snapshot_date", "rule", "rejected_value", "rejected_text")
+    return lake.quarantine(FINANCIALS).read().select(
+        "customer_id", "snapshot_date", "rule", "rejected_value", "rejected_text"
+    )
 
 
 def gold_overdue_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -213,14 +197,14 @@ def gold_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_label_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labels that mark a loan as defaulted if it is 30 days past due at month 6."""
     lake = Lake.temporary(spark)
-    _store_labels(lake, data_dir)
+    direct.fill_label_store(lake, data_dir)
     return lake.label_store.read()
 
 
 def gold_feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main features of each application, as known on that day."""
     lake = Lake.temporary(spark)
-    _store_features(lake, data_dir)
+    direct.fill_feature_store(lake, data_dir)
     return lake.feature_store.read().select(
         *ledger.SNAPSHOT_KEY,
         "age_capped",
@@ -237,7 +221,7 @@ def gold_feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_set_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys, label and headline features of the training set of the latest monthly run."""
-    return training_set(gold_lake(spark, data_dir), LATEST_RUN_DATE).select(
+    return training_set(direct.gold_lake(spark, data_dir), LATEST_RUN_DATE).select(
         *ledger.SNAPSHOT_KEY,
         "label_date",
         "label",

@@ -1,20 +1,19 @@
 """Silver by full refresh: type every feed, then remove each doubtful customer from all of them."""
 
-from collections.abc import Mapping
-from functools import partial, reduce
-from operator import or_
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.metrics import share
 from riskloom.functions.parsing import CATEGORY_PLACEHOLDERS, OCCUPATION_PLACEHOLDERS, null_placeholders
-from riskloom.functions.validity import holds, indicator, is_ssn
+from riskloom.functions.sql import expressions
+from riskloom.functions.validity import is_ssn
 from riskloom.operators.casting import apply_schema
 from riskloom.operators.frames import named, stack
-from riskloom.schemas import ATTRIBUTES, FEEDS, FINANCIAL_CATEGORIES, FINANCIALS, LOANS, Feed
-from riskloom.session import concurrently
-from riskloom.sources.tables import read_table, replace_table, replace_tables
+from riskloom.schemas import ATTRIBUTES, FINANCIAL_CATEGORIES, FINANCIALS, LOANS, Feed
+from riskloom.sources.tables import read_feeds, replace_table, replace_tables, spread
 
 FLAGGED_TABLE = "flagged_customers"
 
@@ -24,24 +23,21 @@ _PLACEHOLDERS = {"occupation": OCCUPATION_PLACEHOLDERS, **dict.fromkeys(FINANCIA
 def clean_feed(raw: DataFrame, feed: Feed) -> DataFrame:
     """Declared types, and null in place of placeholder categories. Every row stays."""
     categories = {
-        name: null_placeholders(F.col(name), placeholders)
+        name: null_placeholders(name, placeholders)
         for name, placeholders in _PLACEHOLDERS.items()
         if name in raw.columns
     }
-    return apply_schema(raw, feed).withColumns(categories)
+    return apply_schema(raw, feed).withColumns(expressions(categories))
 
 
-def _quality_issues(flag_missing_age: bool) -> dict[Feed, dict[str, Column]]:
-    def any_negative(*amounts: str) -> Column:
-        return F.least(*amounts) < 0
-
+def _quality_issues(flag_missing_age: bool) -> dict[Feed, dict[str, str]]:
     return {
         ATTRIBUTES: {
-            "age_flag": F.coalesce(~F.col("age").between(18, 100), F.lit(flag_missing_age)),
-            "ssn_flag": ~holds(is_ssn(F.trim("ssn"))),
+            "age_flag": f"coalesce(age NOT BETWEEN 18 AND 100, {flag_missing_age})",
+            "ssn_flag": f"{is_ssn('trim(ssn)')} IS NOT TRUE",
         },
-        FINANCIALS: {"financials_flag": any_negative("annual_income", "monthly_inhand_salary", "outstanding_debt")},
-        LOANS: {"loan_flag": any_negative("loan_amt", "due_amt", "paid_amt", "overdue_amt")},
+        FINANCIALS: {"financials_flag": "least(annual_income, monthly_inhand_salary, outstanding_debt) < 0"},
+        LOANS: {"loan_flag": "least(loan_amt, due_amt, paid_amt, overdue_amt) < 0"},
     }
 
 
@@ -54,11 +50,13 @@ def flag_customers(typed: Mapping[Feed, DataFrame], flag_missing_age: bool = Fal
     flags = [flag for checks in issues.values() for flag in checks]
     offences = [
         typed[feed]
-        .where(F.col("customer_id").isNotNull() & reduce(or_, checks.values()))
-        .select("customer_id", *(indicator(checks.get(flag, F.lit(False))).alias(flag) for flag in flags))
+        .where(f"customer_id IS NOT NULL AND ({' OR '.join(checks.values())})")
+        .selectExpr("customer_id", *(f"if({checks.get(flag, 'false')}, 1, 0) AS {flag}" for flag in flags))
         for feed, checks in issues.items()
     ]
-    return reduce(DataFrame.unionByName, offences).groupBy("customer_id").agg(*named({flag: F.max(flag) for flag in flags}))
+    return reduce(DataFrame.unionByName, offences).groupBy("customer_id").agg(
+        *named({flag: F.max(flag) for flag in flags})
+    )
 
 
 def remove_customers(rows: DataFrame, customers: DataFrame) -> DataFrame:
@@ -73,16 +71,24 @@ def refresh_silver(
 
     The job reads bronze only, so running it again after a stop leaves the same tables.
     """
-    bronze = concurrently(spark, [partial(read_table, spark, bronze_dir, feed.name) for feed in FEEDS])
-    cleaned = {feed: clean_feed(raw, feed) for feed, raw in zip(FEEDS, bronze)}
-    flagged = replace_table(flag_customers(cleaned, flag_missing_age), silver_dir, FLAGGED_TABLE)
-    before = {feed.name: rows for feed, rows in cleaned.items()}
-    after = replace_tables({name: remove_customers(rows, flagged) for name, rows in before.items()}, silver_dir)
-    return removal_audit(before, after, flagged)
-
+    before = read_feeds(spark, bronze_dir)
+    flagged = flag_customers({feed: clean_feed(raw, feed) for feed, raw in before.items()}, flag_missing_age)
+    flagged = replace_table(flagged, silver_dir, FLAGGED_TABLE)
+    kept = {feed.name: remove_customers(clean_feed(spread(raw), feed), flagged) for feed, raw in before.items()}
+    after = replace_tables(kept, silver_dir)
+    return removal_audit({feed.name: raw for feed, raw in before.items()}, after, flagged)
+
+
+def removal_audit(
+    before: Mapping[str, DataFrame],
+    after: Mapping[str, DataFrame],
+    flagged: DataFrame,
+    customer_tables: Sequence[str] | None = None,
+) -> DataFrame:
+    """Rows before and after the removal for each table, and the share of customers flagged.
 
-def removal_audit(before: Mapping[str, DataFrame], after: Mapping[str, DataFrame], flagged: DataFrame) -> DataFrame:
-    """Rows before and after the removal for each table, and the share of their customers flagged."""
+    Customers are counted in ``customer_tables``, by default in all tables.
+    """
 
     def counted(rows: DataFrame, what: str) -> DataFrame:
         return rows.agg(F.count("*").alias("count")).withColumn("what", F.lit(what))
@@ -90,7 +96,7 @@ def removal_audit(before: Mapping[str, DataFrame], after: Mapping[str, DataFrame
     def count_of(what: str) -> Column:
         return F.max(F.when(F.col("what") == what, F.col("count")))
 
-    customers = reduce(DataFrame.union, (rows.select("customer_id") for rows in before.values()))
+    customers = reduce(DataFrame.union, (before[name].select("customer_id") for name in customer_tables or before))
     counts = [
         counted(customers.dropna().distinct(), "customers"),
         counted(flagged, "flagged"),

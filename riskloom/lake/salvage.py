@@ -1,7 +1,6 @@
 """Lenient readers that recover a number from almost any text, at the price of misreading some."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from riskloom.functions.parsing import (
     CATEGORY_PLACEHOLDERS,
@@ -36,19 +35,19 @@ FINANCIAL_AMOUNTS = (
 
 def salvage_financials(raw: DataFrame) -> DataFrame:
     """Unsigned numbers from whatever digits the text holds; placeholder categories become null."""
-    return raw.select(
+    return raw.selectExpr(
         "customer_id",
-        feed_date(F.col("snapshot_date")).alias("snapshot_date"),
-        *(salvage_unsigned_whole(F.col(name)).alias(name) for name in FINANCIAL_COUNTS),
-        *(salvage_unsigned_number(F.col(name)).alias(name) for name in FINANCIAL_AMOUNTS),
-        *(null_placeholders(F.col(name), CATEGORY_PLACEHOLDERS).alias(name) for name in FINANCIAL_CATEGORIES),
+        f"{feed_date('snapshot_date')} AS snapshot_date",
+        *(f"{salvage_unsigned_whole(name)} AS {name}" for name in FINANCIAL_COUNTS),
+        *(f"{salvage_unsigned_number(name)} AS {name}" for name in FINANCIAL_AMOUNTS),
+        *(f"{null_placeholders(name, CATEGORY_PLACEHOLDERS)} AS {name}" for name in FINANCIAL_CATEGORIES),
     )
 
 
 def salvage_clickstream(raw: DataFrame) -> DataFrame:
     """Signed integers from whatever digits and minus the behaviour measures hold."""
-    return raw.select(
+    return raw.selectExpr(
         "customer_id",
-        feed_date(F.col("snapshot_date")).alias("snapshot_date"),
-        *(salvage_signed_whole(F.col(name)).alias(name) for name in CLICK_MEASURES),
+        f"{feed_date('snapshot_date')} AS snapshot_date",
+        *(f"{salvage_signed_whole(name)} AS {name}" for name in CLICK_MEASURES),
     )

@@ -4,192 +4,160 @@ The ledger and the financials are strict, because money is decided on them: a ro
 customer and date is dropped. Attributes and clicks are lenient, and keep every row with flags.
 """
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.dates import EXTRACT_DATE
 from riskloom.functions import credit
 from riskloom.functions.parsing import normalize_category
-from riskloom.functions.validity import EXTRACT_DATE, is_customer_id, is_ssn, is_valid_date
+from riskloom.functions.sql import expressions
+from riskloom.functions.validity import is_customer_id, is_ssn, is_valid_date
 from riskloom.lake.layout import Lake
 from riskloom.lake.loan_types import LoanTypes
 from riskloom.operators.casting import apply_schema, original
-from riskloom.operators.frames import stack
-from riskloom.operators.validation import (
-    RULE,
-    OnInvalid,
-    Rule,
-    Validation,
-    above,
-    at_least,
-    null_or_within,
-    one_of,
-    within,
-)
+from riskloom.operators.validation import RULE, OnInvalid, Rule, Validation
 from riskloom.schemas import ATTRIBUTES, CLICK_MEASURES, CLICKSTREAM, FINANCIAL_CATEGORIES, FINANCIALS, LOANS, Feed
-
-PAYMENT_BEHAVIOURS = tuple(
-    f"{level}_SPENT_{size}_VALUE_PAYMENTS" for level in ("HIGH", "LOW") for size in ("SMALL", "MEDIUM", "LARGE")
-)
+from riskloom.session import concurrently
 
 _STRICT_FEEDS = (LOANS, FINANCIALS)
 
 _VALUE_RULES = {
     LOANS: (
-        Rule("loan_amt", above(0)),
-        *(Rule(amount, at_least(0)) for amount in ("due_amt", "paid_amt", "overdue_amt", "balance")),
+        Rule("loan_amt", "loan_amt > 0"),
+        *(Rule(amount, f"{amount} >= 0") for amount in ("due_amt", "paid_amt", "overdue_amt", "balance")),
     ),
-    ATTRIBUTES: (Rule("age", within(18, 100)), Rule("ssn", is_ssn)),
+    ATTRIBUTES: (Rule("age", "age BETWEEN 18 AND 100"), Rule("ssn", is_ssn("ssn"))),
     FINANCIALS: (
-        Rule("annual_income", null_or_within(1_000, 10_000_000), OnInvalid.QUARANTINE),
-        Rule("monthly_inhand_salary", null_or_within(100, 1_000_000), OnInvalid.QUARANTINE),
-        Rule("annual_income", at_least(10_000)),
-        Rule("monthly_inhand_salary", within(1_000, 100_000), flag="valid_monthly_salary"),
-        Rule("credit_utilization_ratio", within(0, 1), flag="valid_credit_utilization"),
-        Rule("interest_rate", within(0, 100)),
-        Rule("outstanding_debt", at_least(0)),
-        Rule("monthly_balance", at_least(0)),
-        Rule("total_emi_per_month", at_least(0), OnInvalid.DEFAULT, default=0.0),
-        Rule("amount_invested_monthly", at_least(0), OnInvalid.DEFAULT, default=0.0),
-        Rule("credit_mix", one_of("BAD", "GOOD", "STANDARD")),
-        Rule("payment_of_min_amount", one_of("YES", "NO")),
-        Rule("payment_behaviour", one_of(*PAYMENT_BEHAVIOURS)),
+        Rule("annual_income", "(annual_income BETWEEN 1e3 AND 1e7) IS NOT FALSE", OnInvalid.QUARANTINE),
+        Rule("monthly_inhand_salary", "(monthly_inhand_salary BETWEEN 1e2 AND 1e6) IS NOT FALSE", OnInvalid.QUARANTINE),
+        Rule("annual_income", "annual_income >= 1e4"),
+        Rule("monthly_inhand_salary", "monthly_inhand_salary BETWEEN 1e3 AND 1e5", flag="valid_monthly_salary"),
+        Rule("credit_utilization_ratio", "credit_utilization_ratio BETWEEN 0 AND 1", flag="valid_credit_utilization"),
+        Rule("interest_rate", "interest_rate BETWEEN 0 AND 100"),
+        Rule("outstanding_debt", "outstanding_debt >= 0"),
+        Rule("monthly_balance", "monthly_balance >= 0"),
+        Rule("total_emi_per_month", "total_emi_per_month >= 0", OnInvalid.DEFAULT),
+        Rule("amount_invested_monthly", "amount_invested_monthly >= 0", OnInvalid.DEFAULT),
+        Rule("credit_mix", "credit_mix IN ('BAD', 'GOOD', 'STANDARD')"),
+        Rule("payment_of_min_amount", "payment_of_min_amount IN ('YES', 'NO')"),
+        Rule(
+            "payment_behaviour", r"payment_behaviour RLIKE r'\A(HIGH|LOW)_SPENT_(SMALL|MEDIUM|LARGE)_VALUE_PAYMENTS\z'"
+        ),
     ),
-    CLICKSTREAM: tuple(Rule(measure, at_least(0), OnInvalid.DEFAULT, default=0) for measure in CLICK_MEASURES),
+    CLICKSTREAM: tuple(Rule(measure, f"{measure} >= 0", OnInvalid.DEFAULT) for measure in CLICK_MEASURES),
 }
 
-
-@dataclass(frozen=True)
-class _Derived:
-    """Columns that are added if the feed has everything they are computed from."""
-
-    needs: tuple[str, ...]
-    columns: Callable[[], dict[str, Column]]
-
-
-def _defaulted_measures() -> dict[str, Column]:
-    return {"defaulted_count": sum((~F.col(f"valid_{name}")).cast("int") for name in CLICK_MEASURES)}
-
-
-def _derived_columns(feed: Feed, loan_types: LoanTypes) -> tuple[_Derived, ...]:
-    return {
-        LOANS: (
-            _Derived(("installment_num",), lambda: {"mob": F.col("installment_num")}),
-            _Derived(("due_amt", "overdue_amt", "snapshot_date"), credit.delinquency),
-        ),
-        ATTRIBUTES: (_Derived(("age",), lambda: {"age_capped": credit.plausible_age(F.col("age"))}),),
-        FINANCIALS: (
-            _Derived(("monthly_inhand_salary", "total_emi_per_month", "outstanding_debt"), credit.salary_burden),
-            _Derived(("num_bank_accounts", "num_credit_card", "num_of_loan", "delay_from_due_date"), credit.exposure),
-            _Derived(("credit_history_age",), credit.credit_history),
-            _Derived(("type_of_loan",), loan_types.indicators),
-        ),
-        CLICKSTREAM: (_Derived(CLICK_MEASURES, _defaulted_measures),),
-    }[feed]
+# Each feed's derived columns, keyed by the columns they are computed from.
+_DERIVED = {
+    LOANS: {
+        ("installment_num",): {"mob": "installment_num"},
+        ("due_amt", "overdue_amt", "snapshot_date"): credit.DELINQUENCY,
+    },
+    ATTRIBUTES: {("age",): {"age_capped": credit.PLAUSIBLE_AGE}},
+    FINANCIALS: {
+        ("monthly_inhand_salary", "total_emi_per_month", "outstanding_debt"): credit.SALARY_BURDEN,
+        ("num_bank_accounts", "num_credit_card", "num_of_loan", "delay_from_due_date"): credit.EXPOSURE,
+        ("credit_history_age",): credit.CREDIT_HISTORY,
+    },
+    CLICKSTREAM: {CLICK_MEASURES: {"defaulted_count": " + ".join(f"int(NOT valid_{name})" for name in CLICK_MEASURES)}},
+}
 
 
 def rules_for(feed: Feed, as_of: date = EXTRACT_DATE) -> list[Rule]:
     """The feed's rules: those on its customer and dates, then those on its values."""
     strict = feed in _STRICT_FEEDS
-    valid_date = partial(is_valid_date, as_of=as_of)
     return [
-        Rule("customer_id", is_customer_id, OnInvalid.DROP if strict else OnInvalid.FLAG),
-        Rule("snapshot_date", valid_date, OnInvalid.DROP if strict else OnInvalid.NULL),
-        *(Rule(column, valid_date) for column in feed.columns_of("date") if column != "snapshot_date"),
+        Rule("customer_id", is_customer_id("customer_id"), OnInvalid.DROP if strict else OnInvalid.FLAG),
+        Rule("snapshot_date", is_valid_date("snapshot_date", as_of), OnInvalid.DROP if strict else OnInvalid.NULL),
+        *(Rule(name, is_valid_date(name, as_of)) for name in feed.columns_of("date") if name != "snapshot_date"),
         *_VALUE_RULES[feed],
     ]
 
 
 def normalize_categories(rows: DataFrame) -> DataFrame:
     """Trim and upper-case the categories present. A bare ``_`` is how the feed says no credit mix."""
-    texts = {name: F.col(name) for name in ("occupation", *FINANCIAL_CATEGORIES)}
-    texts["credit_mix"] = F.nullif("credit_mix", F.lit("_"))
-    return rows.withColumns({name: normalize_category(text) for name, text in texts.items() if name in rows.columns})
+    texts = {name: name for name in ("occupation", *FINANCIAL_CATEGORIES)} | {"credit_mix": "nullif(credit_mix, '_')"}
+    return rows.withColumns(
+        expressions({name: normalize_category(texts[name]) for name in rows.columns if name in texts})
+    )
 
 
 def validate_feed(
     raw: DataFrame, feed: Feed, as_of: date = EXTRACT_DATE, rules: Sequence[Rule] | None = None
 ) -> Validation:
     """Type a feed, keeping each number's text for audit, and put it under its rules or under ``rules``."""
-    typed = normalize_categories(apply_schema(raw, feed, keep_originals=True))
+    typed = normalize_categories(apply_schema(raw, feed, keep_originals=True, filtered_on="snapshot_date"))
     return Validation(typed, rules_for(feed, as_of) if rules is None else rules)
 
 
 def derive(kept: DataFrame, feed: Feed, loan_types: LoanTypes = LoanTypes()) -> DataFrame:
-    """Add the feed's derived columns to its validated rows."""
+    """Add those of the feed's derived columns whose inputs the validated rows have."""
     columns = {}
-    for derived in _derived_columns(feed, loan_types):
-        if set(derived.needs) <= set(kept.columns):
-            columns |= derived.columns()
-    return kept.withColumns(columns)
+    for inputs, derived in {**_DERIVED[feed], ("type_of_loan",): loan_types.indicators()}.items():
+        if set(inputs) <= set(kept.columns):
+            columns |= derived
+    return kept.withColumns(expressions(columns))
 
 
-def to_silver(
-    raw: DataFrame, feed: Feed, loan_types: LoanTypes = LoanTypes(), as_of: date = EXTRACT_DATE
-) -> DataFrame:
+def to_silver(raw: DataFrame, feed: Feed, loan_types: LoanTypes = LoanTypes(), as_of: date = EXTRACT_DATE) -> DataFrame:
     """A feed's silver rows, without storing anything."""
     return derive(validate_feed(raw, feed, as_of).kept(), feed, loan_types)
 
 
 def rejected_rows(validation: Validation) -> DataFrame:
     """Whole quarantined rows, with the number that broke the rule and the text it was read from."""
-    rows = validation.quarantined()
-
-    def of_broken_rule(pick: Callable[[str], str]) -> Column:
-        columns = [rule.column for rule in validation.rules(OnInvalid.QUARANTINE)]
-        return F.coalesce(*(F.when(F.col(RULE) == column, F.col(pick(column))) for column in columns))
+    columns = [rule.column for rule in validation.rules(OnInvalid.QUARANTINE)]
+    values = " ".join(f"WHEN '{name}' THEN {name}" for name in columns)
+    texts = " ".join(f"WHEN '{name}' THEN {original(name)}" for name in columns)
+    evidence = {"rejected_value": f"CASE {RULE} {values} END", "rejected_text": f"CASE {RULE} {texts} END"}
+    return validation.quarantined().withColumns(expressions(evidence))
 
-    return rows.withColumns({"rejected_value": of_broken_rule(str), "rejected_text": of_broken_rule(original)})
 
-
-def quarantine_feed(
-    lake: Lake, feed: Feed, raw: DataFrame, snapshot_dates: Sequence[date] | None = None
-) -> DataFrame:
+def quarantine_feed(lake: Lake, feed: Feed, raw: DataFrame, snapshot_dates: Sequence[date] | None = None) -> DataFrame:
     """Store the rows that the feed's rules set aside, by rule and snapshot, and hand on the kept rows.
 
     Snapshots are replaced rather than appended to, so a rerun quarantines nothing twice.
     """
     validation = validate_feed(raw, feed, lake.as_of)
+    _store_rejected(lake, feed, validation, snapshot_dates)
+    return validation.kept()
+
+
+def _store_rejected(lake: Lake, feed: Feed, validation: Validation, snapshot_dates: Sequence[date] | None) -> None:
     if validation.rules(OnInvalid.QUARANTINE):
         lake.quarantine(feed).replace(rejected_rows(validation), snapshot_dates)
-    return validation.kept()
 
 
 def store_silver(lake: Lake, feed: Feed, raw: DataFrame, snapshot_dates: Sequence[date] | None = None) -> None:
     """Replace the silver and quarantine snapshots of these dates, or of all dates in ``raw``."""
-    loan_types = LoanTypes.of_lake(lake, raw) if feed is FINANCIALS else LoanTypes()
-    kept = quarantine_feed(lake, feed, raw, snapshot_dates)
-    lake.silver(feed).replace(derive(kept, feed, loan_types), snapshot_dates)
+    validation = validate_feed(raw, feed, lake.as_of)
+
+    def store_kept() -> None:
+        loan_types = LoanTypes.of_lake(lake, raw) if feed is FINANCIALS else LoanTypes()
+        lake.silver(feed).replace(derive(validation.kept(), feed, loan_types), snapshot_dates)
+
+    concurrently(lake.spark, [store_kept, partial(_store_rejected, lake, feed, validation, snapshot_dates)])
 
 
 def run_silver(lake: Lake, feed: Feed, *snapshot_dates: date) -> None:
-    """Rebuild a feed's silver snapshots of these dates from the lake's bronze snapshots."""
-    bronze = lake.bronze(feed).read()
-    sources = bronze.where(lake.silver(feed).covers(snapshot_dates, F.col("run_date")))
-    store_silver(lake, feed, sources.drop("run_date"), snapshot_dates)
+    """Rebuild a feed's silver snapshots of these dates from the lake's bronze snapshots.
 
+    A feed that came without dates is dated by the run that ingested it.
+    """
+    bronze = lake.bronze(feed).read().where(lake.silver(feed).covers(snapshot_dates, "run_date"))
+    if "snapshot_date" not in bronze.columns:
+        bronze = bronze.withColumn("snapshot_date", F.col("run_date").cast("string"))
+    store_silver(lake, feed, bronze.drop("run_date"), snapshot_dates)
 
-def rule_audit(feeds: dict[Feed, DataFrame], as_of: date = EXTRACT_DATE) -> DataFrame:
-    """How many rows of each raw feed break each of its rules, in one scan per feed."""
 
-    def audit(feed: Feed, raw: DataFrame) -> DataFrame:
-        validation = validate_feed(raw, feed, as_of)
-        return validation.rows.select(
-            stack(
-                {
-                    "feed": feed.name,
-                    "column_name": rule.column,
-                    "on_invalid": rule.on_invalid.name.lower(),
-                    "row_count": F.count("*"),
-                    "invalid_count": F.count_if(~rule.passes),
-                }
-                for rule in validation.rules(*OnInvalid)
-            )
-        )
-
-    audits = reduce(DataFrame.unionByName, (audit(feed, raw) for feed, raw in feeds.items()))
-    return audits.withColumn("invalid_rate", F.try_divide("invalid_count", "row_count"))
+def rule_audit(feeds: Mapping[Feed, DataFrame], as_of: date = EXTRACT_DATE) -> DataFrame:
+    """How many rows of each raw feed break each of its rules, in one scan per feed."""
+    audits = (
+        validate_feed(raw, feed, as_of).audit().select(F.lit(feed.name).alias("feed"), "*")
+        for feed, raw in feeds.items()
+    )
+    return reduce(DataFrame.unionByName, audits)

@@ -43,7 +43,7 @@ class Logistic(ModelSpec):
     balanced: bool = True
     c: float = 1.0
     max_iterations: int = 1000
-    tolerance: float = 1e-10
+    tolerance: float = 1e-7
 
     def estimator(self, train_rows: int) -> Estimator:
         # MLlib averages the loss instead of summing it, so the penalty shrinks with the rows.

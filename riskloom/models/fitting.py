@@ -26,9 +26,6 @@ IMPORTANCE_TABLE = "feature_importances"
 _MIN_ROWS_PER_TASK = 5_000
 _MAX_ROWS_PER_TASK = 500_000
 
-# Tells MLlib that there are two classes even if the rows show only one.
-_BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-
 
 @dataclass(frozen=True, eq=False)
 class FittedModel:
@@ -94,7 +91,7 @@ def fit_models(
         preprocessor.vectorize(train)
         .repartition(max(busy, math.ceil(rows / _MAX_ROWS_PER_TASK)), *keys)
         .sortWithinPartitions(*keys)
-        .select("features", F.col("label").alias("label", metadata=_BINARY_LABEL), balanced_weight(counts).alias("weight"))
+        .select("features", "label", balanced_weight(counts).alias("weight"))
     )
 
     def fit(spec: ModelSpec) -> FittedModel:
@@ -124,6 +121,7 @@ def score(rows: DataFrame, models: Sequence[tuple[Mapping[str, object], FittedMo
             classifier.predictionCol: "",
         }
         scored = classifier.transform(scored, wiring)
-        outcomes.append({**identity, "prediction_proba": vector_to_array(F.col(chances))[1]})
+        # A forest that never saw a default has no second entry.
+        outcomes.append({**identity, "prediction_proba": F.zeroifnull(F.get(vector_to_array(F.col(chances)), 1))})
     predicted = (F.col("prediction_proba") > 0.5).cast("int")
     return scored.select(*rows.columns, stack(outcomes)).withColumn("prediction_label", predicted)

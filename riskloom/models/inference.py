@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from riskloom.lake.feature_table import FEATURE_TABLE
 from riskloom.lake.layout import Lake
-from riskloom.models.fitting import score
+from riskloom.models.fitting import FittedModel, score
 from riskloom.models.linear import current_linear_models, score_linear
 from riskloom.models.monthly_training import registry_of
 from riskloom.models.predictions import PredictionStore, backfill
@@ -58,7 +58,7 @@ def predictions_of(lake: Lake) -> PredictionStore:
     return PredictionStore(lake.spark, lake.path("gold", "predictions"))
 
 
-def _reload(lake: Lake, model_ids: Sequence[str]):
+def _reload(lake: Lake, model_ids: Sequence[str]) -> list[tuple[dict[str, object], FittedModel]]:
     """Identity and model of each one's newest version; nothing unless all of them are stored."""
     versions = [registry_of(lake).newest(model_id) for model_id in model_ids]
     if untrained := [model_id for model_id, version in zip(model_ids, versions) if version is None]:
@@ -85,7 +85,9 @@ def run_monthly_inference(lake: Lake, *snapshot_dates: date, model_ids: Sequence
     return bool(models)
 
 
-def run_monthly_backfill(lake: Lake, run_date: date, months: int = 8, model_ids: Sequence[str] = MONTHLY_MODELS) -> None:
+def run_monthly_backfill(
+    lake: Lake, run_date: date, months: int = 8, model_ids: Sequence[str] = MONTHLY_MODELS
+) -> None:
     """Give newly trained models predictions for recent months, so that monitoring need not wait."""
     models = _reload(lake, model_ids)
     if models:

@@ -4,24 +4,22 @@ A model's few weights become constants of one column expression, so scoring is a
 no join, no shuffle, and the same code for batches and streams.
 """
 
-import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import add
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.errors import MissingInputError
+from riskloom.functions.sql import literal
 from riskloom.models.estimators import Logistic
-from riskloom.models.preprocessing import Scale, numeric_columns
-from riskloom.operators.frames import collect_bounded, stack
+from riskloom.models.preprocessing import Scale, align_features, numeric_columns
+from riskloom.operators.frames import collect_bounded
 from riskloom.operators.latest import greatest_per_key
 from riskloom.schemas import NUMERIC_FEATURES
 from riskloom.sources.tables import read_declared
 
-log = logging.getLogger(__name__)
+_REASON = "struct<negated: double, feature_name: string, was_filled: boolean>"
 
 
 def newest_versions(versions: DataFrame) -> DataFrame:
@@ -35,9 +33,6 @@ class Term:
     weight: float
     scale: Scale
 
-    def contribution(self, value: Column) -> Column:
-        return self.weight * self.scale.centred(value) / self.scale.std_value
-
 
 @dataclass(frozen=True)
 class LinearModel:
@@ -50,45 +45,47 @@ class LinearModel:
 
     def absent_features(self, loans: DataFrame) -> list[str]:
         """The model's features that ``loans`` cannot supply; their stored fill values stand in."""
-        usable = numeric_columns(loans).intersection(NUMERIC_FEATURES)
+        usable = numeric_columns(_feature_columns(loans))
         return [term.feature for term in self.terms if term.feature not in usable]
 
-    def inputs(self, loans: DataFrame) -> list[Column]:
-        """The value of each term's feature."""
-        absent = self.absent_features(loans)
-        if absent:
-            log.warning("%s uses fill values for absent features: %s", self.model_id, ", ".join(absent))
-        return [(F.lit(None) if term.feature in absent else F.col(term.feature)).cast("double") for term in self.terms]
-
-    def log_odds(self, loans: DataFrame) -> Column:
-        return self._total([term.contribution(value) for term, value in zip(self.terms, self.inputs(loans))])
+    def log_odds(self, loans: DataFrame) -> str:
+        """SQL for a loan's log odds of default."""
+        return self._total(self._inputs(loans))
 
     def reasons(self, loans: DataFrame, count: int = 3) -> DataFrame:
         """For each loan predicted to default, the ``count`` features that raised its score most."""
-        inputs = self.inputs(loans)
-        contributions = [term.contribution(value) for term, value in zip(self.terms, inputs)]
-        candidates = F.array(
-            *(
-                F.struct(-contribution, F.lit(term.feature), value.isNull())
-                for term, value, contribution in zip(self.terms, inputs, contributions)
-            )
-        ).cast("array<struct<negated: double, feature_name: string, was_filled: boolean>>")
-        strongest = F.posexplode(F.slice(F.sort_array(candidates), 1, count)).alias("place", "reason")
+        inputs = self._inputs(loans)
+        # Negated, so that one ascending sort gives falling contributions with ties by name.
+        candidates = ", ".join(
+            f"struct({term.scale.standardized(value, -term.weight)}, {literal(term.feature)}, {value} IS NULL)"
+            for term, value in inputs.items()
+        )
+        typed = f"cast(array({candidates}) AS array<{_REASON}>)"
         return (
-            loans.where(self._total(contributions) > 0)
-            .select("loan_id", strongest)
-            .where(F.col("reason.negated") < 0)
-            .select(
+            loans.where(f"{self._total(inputs)} > 0")
+            .selectExpr("loan_id", f"posexplode(slice(sort_array({typed}), 1, {count})) AS (place, reason)")
+            .where("reason.negated < 0")
+            .selectExpr(
                 "loan_id",
-                (F.col("place") + 1).alias("reason_rank"),
+                "place + 1 AS reason_rank",
                 "reason.feature_name",
-                (-F.col("reason.negated")).alias("contribution"),
+                "-reason.negated AS contribution",
                 "reason.was_filled",
             )
         )
 
-    def _total(self, contributions: Sequence[Column]) -> Column:
-        return self.intercept + reduce(add, contributions, F.lit(0.0))
+    def _inputs(self, loans: DataFrame) -> dict[Term, str]:
+        values = align_features(_feature_columns(loans), [term.feature for term in self.terms])
+        return {term: values[term.feature] for term in self.terms}
+
+    def _total(self, inputs: Mapping[Term, str]) -> str:
+        contributions = " + ".join(term.scale.standardized(value, term.weight) for term, value in inputs.items())
+        return f"({literal(self.intercept)} + ({contributions or 0}))"
+
+
+def _feature_columns(loans: DataFrame) -> DataFrame:
+    """Only declared features may feed a score, whatever else a stored weight happens to name."""
+    return loans.selectExpr(*(name for name in NUMERIC_FEATURES if name in loans.columns))
 
 
 def current_linear_models(spark: SparkSession, model_dir: str) -> list[LinearModel]:
@@ -112,15 +109,11 @@ def current_linear_models(spark: SparkSession, model_dir: str) -> list[LinearMod
 
 def score_linear(loans: DataFrame, models: Sequence[LinearModel]) -> DataFrame:
     """One row per loan and model, with the model's identity, the chance of default and the verdict."""
-    scores = stack(
-        {
-            "model_id": model.model_id,
-            "model_type": Logistic.model_type,
-            "version_id": F.lit(model.version_id).cast("bigint"),
-            "_log_odds": model.log_odds(loans),
-        }
+    entries = ", ".join(
+        f"{literal(model.model_id)}, '{Logistic.model_type}', {model.version_id}L, {model.log_odds(loans)}"
         for model in models
     )
+    scores = F.expr(f"stack({len(models)}, {entries}) AS (model_id, model_type, version_id, _log_odds)")
     log_odds = F.col("_log_odds")
     outcome = {"prediction_proba": 1 / (1 + F.exp(-log_odds)), "prediction_label": (log_odds > 0).cast("int")}
     return loans.select("*", scores).withColumns(outcome).drop("_log_odds")

@@ -1,11 +1,8 @@
 """Training the monthly models from the feature and label stores, on windows that follow time."""
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 from datetime import date
-from functools import partial
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.config import TrainingConfig
@@ -17,34 +14,28 @@ from riskloom.models.evaluation import evaluate_splits, window_metadata
 from riskloom.models.fitting import fit_models, score
 from riskloom.models.registry import ModelRegistry, ModelVersion
 from riskloom.operators.frames import collect_bounded
-from riskloom.operators.splits import window_of
-from riskloom.session import concurrently
+from riskloom.operators.splits import temporal_split
+from riskloom.session import for_each
 from riskloom.sources.scratch import materialize
 
 SPLIT_PREDICTIONS = "split_predictions"
 
 
-@dataclass(frozen=True)
-class MonthlyTraining:
-    versions: Mapping[str, ModelVersion]
-
-    def predictions(self, model_id: str) -> DataFrame:
-        """The model's scores for the loans of every window, with their split and label."""
-        return self.versions[model_id].table(SPLIT_PREDICTIONS)
-
-
 def registry_of(lake: Lake) -> ModelRegistry:
     return ModelRegistry(lake.spark, lake.path("models"))
 
 
 def train_monthly(
     lake: Lake, snapshot_date: date, config: TrainingConfig, model_ids: Sequence[str] | None = None
-) -> MonthlyTraining:
-    """Fit the configured models, or those named, on what was known by ``snapshot_date``, and store them."""
+) -> dict[str, ModelVersion]:
+    """Fit the configured models, or those named, on what was known by ``snapshot_date``, and store them.
+
+    Each version keeps its scores for the loans of every window in the table ``split_predictions``.
+    """
     model_ids = list(model_ids or config.models)
     windows = config.windows(snapshot_date)
     labelled = training_set(lake, snapshot_date, worst_label_only=True)
-    loans = labelled.withColumn("split", window_of(F.col("snapshot_date"), windows)).dropna(subset="split")
+    loans = temporal_split(labelled, "snapshot_date", windows)
     present = collect_bounded(loans.select("split", "label_def").distinct(), "splits and label definitions")
     for needed in ("train", "validation"):
         if all(row.split != needed for row in present):
@@ -54,7 +45,9 @@ def train_monthly(
     train = loans.where(F.col("split") == "train")
     models = dict(zip(model_ids, fit_models(train, SNAPSHOT_KEY, specs, feature_names(labelled))))
     scored = score(loans, [({"model_id": model_id}, model) for model_id, model in models.items()])
-    scored = materialize(scored.select(*SNAPSHOT_KEY, "model_id", "split", "label", "prediction_proba", "prediction_label"))
+    scored = materialize(
+        scored.select(*SNAPSHOT_KEY, "model_id", "split", "label", "prediction_proba", "prediction_label")
+    )
     results = evaluate_splits(scored, "model_id")
 
     def register(model_id: str) -> ModelVersion:
@@ -66,4 +59,4 @@ def train_monthly(
         own_scores = scored.where(F.col("model_id") == model_id).drop("model_id")
         return registry_of(lake).register(model_id, models[model_id], metadata, {SPLIT_PREDICTIONS: own_scores})
 
-    return MonthlyTraining(dict(zip(model_ids, concurrently(lake.spark, [partial(register, each) for each in model_ids]))))
+    return for_each(lake.spark, model_ids, register)

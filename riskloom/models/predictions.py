@@ -9,8 +9,8 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.dates import add_months, month_starts
 from riskloom.functions.periods import month_of
-from riskloom.months import add_months, month_starts
 from riskloom.operators.frames import collect_bounded
 from riskloom.operators.latest import greatest_per_key
 from riskloom.sources.snapshots import SnapshotTable
@@ -18,6 +18,8 @@ from riskloom.sources.snapshots import SnapshotTable
 KEY = ("model_id", "loan_id", "customer_id", "inference_date")
 COLUMNS = (*KEY, "model_type", "version_id", "prediction_proba", "prediction_label", "inference_timestamp")
 
+Scorer = Callable[[DataFrame], DataFrame]
+
 
 def newest_scores(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Of the runs and reruns of each key, the latest; of simultaneous ones, the highest score."""
@@ -25,11 +27,14 @@ def newest_scores(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 class PredictionStore:
+    """Predictions in a folder per model and day, or per model and month if ``monthly``."""
+
     def __init__(self, spark: SparkSession, path: str, monthly: bool = False):
         self.table = SnapshotTable(spark, path, "inference_date", monthly, split_by="model_id")
 
-    def read(self, dates: Sequence[date] | None = None) -> DataFrame:
-        return self.table.read(dates)
+    def read(self, dates: Sequence[date] | None = None, since: date | None = None) -> DataFrame:
+        # A folder name cannot tell empty text from null, and a model id is never null.
+        return self.table.read(dates, since).fillna({"model_id": ""})
 
     def publish(self, predictions: DataFrame) -> None:
         """Replace the models' days, or months, that ``predictions`` cover, and no others."""
@@ -44,7 +49,7 @@ class PredictionStore:
         rows = delivery.dropna(subset="loan_id")
         if self.table.exists():
             touched = collect_bounded(rows.select("model_id", "inference_date").distinct(), "model days", 1_000_000)
-            stored = self.read([day for _, day in touched]).where(self._among(touched))
+            stored = self.read(sorted({day for _, day in touched})).where(self._among(touched))
             rows = stored.unionByName(rows, allowMissingColumns=True)
         self.publish(newest_scores(rows, KEY))
 
@@ -55,7 +60,7 @@ class PredictionStore:
         wanted = month_starts(add_months(run_date.replace(day=1), 1 - months), run_date)
         present = set()
         if self.table.exists():
-            stored = self.table.read(since=wanted[0]).select("model_id", month_of("inference_date")).distinct()
+            stored = self.read(since=wanted[0]).select("model_id", month_of("inference_date")).distinct()
             present = set(map(tuple, collect_bounded(stored, "model months")))
         gaps = {model_id: [month for month in wanted if (model_id, month) not in present] for model_id in model_ids}
         return {model_id: lacking for model_id, lacking in gaps.items() if lacking}
@@ -64,14 +69,13 @@ class PredictionStore:
         days_of = defaultdict(set)
         for model_id, day in model_days:
             days_of[model_id].add(day)
-        day = F.col("inference_date")
-        matches = ((F.col("model_id") == model_id) & self.table.covers(days, day) for model_id, days in days_of.items())
+        matches = (
+            (F.col("model_id") == model_id) & self.table.covers(days, "inference_date")
+            for model_id, days in days_of.items()
+        )
         return reduce(or_, matches, F.lit(False))
 
 
-Scorer = Callable[[DataFrame], DataFrame]
-
-
 def backfill(
     store: PredictionStore, loans: DataFrame, models: Mapping[str, Scorer], run_date: date, months: int = 8
 ) -> DataFrame:
@@ -93,4 +97,4 @@ def backfill(
         return added
     store.publish(added)
     in_any_gap = reduce(or_, ((F.col("model_id") == model_id) & due(model_id) for model_id in gaps))
-    return store.table.read(since=min(map(min, gaps.values()))).where(in_any_gap)
+    return store.read(since=min(map(min, gaps.values()))).where(in_any_gap)

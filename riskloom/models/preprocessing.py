@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
 
+from riskloom.functions.sql import literal, quoted
 from riskloom.operators.frames import collect_bounded, local_frame, long_form
 from riskloom.operators.numbering import number_rows
 from riskloom.operators.quantiles import median, prepare_median
@@ -28,13 +29,12 @@ def numeric_columns(rows: DataFrame) -> set[str]:
     return {field.name for field in rows.schema if isinstance(field.dataType, (NumericType, BooleanType))}
 
 
-def align_features(rows: DataFrame, names: Sequence[str]) -> dict[str, Column]:
-    """The named features as doubles. One that is absent or not numeric is reported and taken as null."""
+def align_features(rows: DataFrame, names: Sequence[str]) -> dict[str, str]:
+    """SQL for each named feature as a double. One that is absent or not numeric is reported and taken as null."""
     usable = numeric_columns(rows)
     if absent := [name for name in names if name not in usable]:
         log.warning("features absent or not numeric, taken as null: %s", ", ".join(absent))
-    nothing = F.lit(None).cast("double")
-    return {name: F.nanvl(F.col(name).cast("double"), nothing) if name in usable else nothing for name in names}
+    return {name: f"nanvl(double({quoted(name)}), NULL)" if name in usable else "double(NULL)" for name in names}
 
 
 @dataclass(frozen=True)
@@ -56,8 +56,10 @@ class Scale:
             return cls(seen.middle, seen.middle, 1.0)
         return cls(seen.middle, seen.mean + (1 - present) * gap, math.sqrt(variance))
 
-    def centred(self, value: Column) -> Column:
-        return F.coalesce(value, F.lit(self.fill_value)) - self.mean_value
+    def standardized(self, value: str, weight: float = 1.0) -> str:
+        """SQL for ``weight * (value - mean) / deviation``, with the fill value in place of null."""
+        centred = f"(coalesce({value}, {literal(self.fill_value)}) - {literal(self.mean_value)})"
+        return f"({literal(weight)} * {centred} / {literal(self.std_value)})"
 
 
 @dataclass(frozen=True)
@@ -84,14 +86,16 @@ class Standardizer:
                 F.max("value").alias("high"),
             )
         )
-        found = {seen.name: Scale.after_filling(seen) for seen in collect_bounded(statistics, "features") if seen.filled}
+        found = {
+            seen.name: Scale.after_filling(seen) for seen in collect_bounded(statistics, "features") if seen.filled
+        }
         return cls({name: found.get(name) for name in features})
 
-    def columns(self, rows: DataFrame) -> dict[str, Column]:
+    def columns(self, rows: DataFrame) -> dict[str, str]:
+        """SQL for each standardised feature of ``rows``."""
         values = align_features(rows, list(self.scales))
         return {
-            name: scale.centred(values[name]) / scale.std_value if scale else F.lit(None).cast("double")
-            for name, scale in self.scales.items()
+            name: scale.standardized(values[name]) if scale else "double(NULL)" for name, scale in self.scales.items()
         }
 
     def save(self, spark: SparkSession, folder: str) -> None:
@@ -119,7 +123,9 @@ class CategoryCodes:
     def fit(cls, train: DataFrame, features: Sequence[str]) -> "CategoryCodes":
         if not features:
             return cls()
-        unknown = local_frame(train.sparkSession, [(name, UNKNOWN) for name in features], "feature string, value string")
+        unknown = local_frame(
+            train.sparkSession, [(name, UNKNOWN) for name in features], "feature string, value string"
+        )
         values = train.unpivot([], list(features), "feature", "value").dropna().union(unknown).distinct()
         codes = number_rows(values, ["feature"], "value", "code")
         return cls(tuple(features), materialize(codes.withColumn("code", F.col("code").cast("int"))))
@@ -169,9 +175,9 @@ class Preprocessor:
     def vectorize(self, rows: DataFrame, output: str = "features") -> DataFrame:
         """Add the input vector. A feature that training never saw a value of is 0 in it."""
         scaled = self.standardizer.columns(rows)
-        numbers = [scaled[name] if scale else F.lit(0.0) for name, scale in self.standardizer.scales.items()]
+        numbers = [scaled[name] if scale else "0D" for name, scale in self.standardizer.scales.items()]
         codes = [f"{name}_code" for name in self.categories.features]
-        vector = array_to_vector(F.array(*numbers, *(F.col(code).cast("double") for code in codes)))
+        vector = array_to_vector(F.expr(f"array({', '.join([*numbers, *codes])})"))
         return self.categories.encode(rows).withColumn(output, vector).drop(*codes)
 
     def save(self, spark: SparkSession, folder: str) -> None:

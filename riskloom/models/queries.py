@@ -8,13 +8,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.config import WINDOW_MODES, TrainingConfig
-from riskloom.functions.validity import holds
-from riskloom.lake.queries import LATEST_RUN_DATE, gold_lake
+from riskloom.dates import LATEST_RUN_DATE, LIVE_SINCE
+from riskloom.functions.metrics import holds
+from riskloom.functions.sql import expressions
+from riskloom.lake.direct import gold_lake
 from riskloom.models import inference, retraining, selection
 from riskloom.models.estimators import Forest, Logistic
 from riskloom.models.fitting import IMPORTANCE_TABLE, fit_models
 from riskloom.models.linear import current_linear_models, score_linear
-from riskloom.models.monthly_training import train_monthly
+from riskloom.models.monthly_training import SPLIT_PREDICTIONS, train_monthly
 from riskloom.models.predictions import KEY, PredictionStore, backfill
 from riskloom.models.preprocessing import CategoryCodes, Standardizer, balanced_weight, feature_profile, label_counts
 from riskloom.models.registry import ModelRegistry
@@ -26,8 +28,6 @@ from riskloom.sources.tables import read_declared, replace_table
 
 log = logging.getLogger(__name__)
 
-# Loans before this day are the past that models learn from.
-LIVE_SINCE = date(2024, 1, 1)
 QUARTERLY_RUN_DATES = (date(2024, 6, 1), date(2024, 9, 1), date(2024, 12, 1))
 
 
@@ -80,7 +80,7 @@ def impute_and_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
     loans, in_train = _loans(spark, data_dir), _in_train_window()
     standardizer = Standardizer.fit(loans.where(in_train), NUMERIC_FEATURES)
     standardizer.save(spark, scratch_folder(spark, "scales"))
-    return loans.select("loan_id", holds(in_train).alias("is_train"), *named(standardizer.columns(loans)))
+    return loans.select("loan_id", holds(in_train).alias("is_train"), *named(expressions(standardizer.columns(loans))))
 
 
 def training_feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,8 +122,8 @@ def quarterly_rolling_retrain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _train_monthly(spark: SparkSession, data_dir: str, model_id: str) -> DataFrame:
-    training = train_monthly(gold_lake(spark, data_dir), LATEST_RUN_DATE, TrainingConfig.load(), [model_id])
-    return training.predictions(model_id)
+    versions = train_monthly(gold_lake(spark, data_dir), LATEST_RUN_DATE, TrainingConfig.load(), [model_id])
+    return versions[model_id].table(SPLIT_PREDICTIONS)
 
 
 def monthly_train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,7 +153,9 @@ def inference_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scores added to the prediction log for the recent months that a linear model skipped."""
     store = PredictionStore(spark, scratch_folder(spark, "predictions"), monthly=True)
     store.publish(read_declared(spark, data_dir, "model_predictions"))
-    scorers = {model.model_id: partial(score_linear, models=[model]) for model in current_linear_models(spark, data_dir)}
+    scorers = {
+        model.model_id: partial(score_linear, models=[model]) for model in current_linear_models(spark, data_dir)
+    }
     loans = _loans(spark, data_dir).withColumnRenamed("prediction_date", "inference_date")
     return backfill(store, loans, scorers, LATEST_RUN_DATE).select(
         "model_id", "loan_id", "customer_id", "version_id", "inference_date", "prediction_proba", "prediction_label"

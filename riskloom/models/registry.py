@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from riskloom.errors import MissingInputError
 from riskloom.models.fitting import FittedModel
+from riskloom.operators.frames import local_frame
 from riskloom.schemas import TABLE_SCHEMAS
 from riskloom.session import concurrently
 from riskloom.sources import files
@@ -53,12 +54,14 @@ class ModelRegistry:
     root: str
 
     def register(
-        self, model_id: str, model: FittedModel, metadata: Mapping[str, object], tables: Mapping[str, DataFrame] = {}
+        self, model_id: str, model: FittedModel, metadata: Mapping[str, object], tables: Mapping[
+            str, DataFrame
+        ] | None = None
     ) -> ModelVersion:
         """Store a new version with its metadata and any accompanying tables."""
         version_id = max(self._numbers(model_id), default=0) + 1
         folder = self._folder(model_id, version_id)
-        writes = [partial(replace_table, rows, folder, name) for name, rows in tables.items()]
+        writes = [partial(replace_table, rows, folder, name) for name, rows in (tables or {}).items()]
         concurrently(self.spark, [partial(model.save, self.spark, folder), *writes])
         record = {
             "model_id": model_id,
@@ -87,8 +90,10 @@ class ModelRegistry:
 
     def versions(self) -> DataFrame:
         """All versions as a ``model_versions`` table, which is what the governance reports read."""
-        records = files.join(self.root, "*", "versions", "*", _METADATA)
-        return self.spark.read.json(records, TABLE_SCHEMAS["model_versions"], multiLine=True)
+        schema = TABLE_SCHEMAS["model_versions"]
+        if not any(map(self.newest, files.children(self.spark, self.root))):
+            return local_frame(self.spark, [], schema)
+        return self.spark.read.json(files.join(self.root, "*", "versions", "*", _METADATA), schema, multiLine=True)
 
     def promote(self, model_id: str, version_id: int) -> None:
         """Put a version into production. Promoting an earlier version is a rollback."""

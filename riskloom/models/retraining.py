@@ -1,6 +1,6 @@
 """Choosing between logistic models over time: tuning on validation, and promotion out of time."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import partial
 
@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from riskloom.config import TrainingConfig
 from riskloom.models.estimators import Logistic
-from riskloom.models.evaluation import evaluate_splits, highest, window_metadata
-from riskloom.models.fitting import fit_models, score
+from riskloom.models.evaluation import SplitResult, evaluate_splits, highest, window_metadata
+from riskloom.models.fitting import FittedModel, fit_models, score
 from riskloom.models.registry import ModelRegistry
 from riskloom.operators.frames import local_frame
-from riskloom.operators.splits import SplitWindow, window_of
+from riskloom.operators.splits import SplitWindow, temporal_split
 from riskloom.schemas import NUMERIC_FEATURES
 from riskloom.session import concurrently
 
@@ -25,10 +25,10 @@ _SAMPLE_COUNTS = "train_samples bigint, val_samples bigint, test_samples bigint"
 
 
 def _split(loans: DataFrame, windows: Sequence[SplitWindow]) -> DataFrame:
-    return loans.withColumn("split", window_of(F.col("prediction_date"), windows)).dropna(subset="split")
+    return temporal_split(loans, "prediction_date", windows)
 
 
-def _fit(split: DataFrame, specs: Sequence[Logistic]):
+def _fit(split: DataFrame, specs: Sequence[Logistic]) -> list[FittedModel]:
     return fit_models(split.where(F.col("split") == "train"), ["loan_id"], specs, NUMERIC_FEATURES)
 
 
@@ -64,28 +64,40 @@ def rolling_retrain(
 ) -> DataFrame:
     """At each run date store a candidate fitted on rolling windows, and promote it if it is clearly better.
 
-    Candidate and production model are compared on the run's out-of-time loans. Candidates do not
-    depend on each other, so they are fitted side by side; only the promotions go in order.
+    Candidate and production model are compared on the run's last out-of-time window. Any earlier
+    candidate may be in production by then, so each is measured there. That lets all runs be fitted
+    and evaluated side by side; only the promotions go in order.
     """
-    run_dates = sorted(run_dates)
-    windows = [config.windows(run_date, "relative") for run_date in run_dates]
-    splits = [_split(loans, each) for each in windows]
-    fitted = concurrently(loans.sparkSession, [partial(_fit, split, [Logistic()]) for split in splits])
+    spark, run_dates = loans.sparkSession, sorted(run_dates)
+    windows = {run_date: config.windows(run_date, "relative") for run_date in run_dates}
+    splits = {run_date: _split(loans, windows[run_date]) for run_date in run_dates}
+    fitted = concurrently(spark, [partial(_fit, split, [Logistic()]) for split in splits.values()])
     incumbent = registry.production(ROLLING_MODEL)
-    production = incumbent.load() if incumbent else None
-    rows = []
-    for run_date, run_windows, split, (candidate,) in zip(run_dates, windows, splits, fitted):
-        rivals = {"candidate": candidate, "production": production}
-        results = evaluate_splits(score(split, [({"role": role}, model) for role, model in rivals.items() if model]), "role")
-        own = {window.name: results["candidate", window.name] for window in run_windows}
-        new_auc, old_auc = (results[role, run_windows[-1].name].roc_auc for role in rivals)
-        promoted = production is None or (None not in (new_auc, old_auc) and round(new_auc - old_auc, 9) >= min_gain)
-        metadata = {"snapshot_date": run_date, "production_auc": old_auc, **window_metadata(run_windows, own)}
-        version = registry.register(ROLLING_MODEL, candidate, metadata)
+    models = {"incumbent": incumbent.load()} if incumbent else {}
+    models |= {str(run_date): model for run_date, (model,) in zip(run_dates, fitted)}
+
+    def evaluate(run_date: date) -> Mapping[tuple[str, str], SplitResult]:
+        entrants = [({"model": name}, model) for name, model in models.items()]
+        place = list(models).index(str(run_date))
+        scored = score(splits[run_date], [entrants[place]])
+        if place:
+            out_of_time = _split(loans, windows[run_date][-1:])
+            scored = scored.unionByName(score(out_of_time, entrants[:place]))
+        return evaluate_splits(scored, "model")
+
+    production, rows = "incumbent" if incumbent else None, []
+    for run_date, results in zip(run_dates, concurrently(spark, [partial(evaluate, each) for each in run_dates])):
+        candidate, last = str(run_date), windows[run_date][-1].name
+        own = {window.name: results[candidate, window.name] for window in windows[run_date]}
+        new_auc, old_auc = results[candidate, last].roc_auc, results[production, last].roc_auc
+        clearly_better = None not in (new_auc, old_auc) and round(new_auc - old_auc, 9) >= min_gain
+        promoted = production is None or clearly_better
+        metadata = {"snapshot_date": run_date, "production_auc": old_auc, **window_metadata(windows[run_date], own)}
+        version = registry.register(ROLLING_MODEL, models[candidate], metadata)
         if promoted:
             registry.promote(ROLLING_MODEL, version.version_id)
             production = candidate
-        samples = (own[name].samples for name in ("train", "validation", "test", run_windows[-1].name))
+        samples = (own[name].samples for name in ("train", "validation", "test", last))
         rows.append((run_date, *samples, new_auc, old_auc, promoted))
     figures = "oot_samples bigint, candidate_auc double, production_auc double, promoted boolean"
-    return local_frame(loans.sparkSession, rows, f"run_date date, {_SAMPLE_COUNTS}, {figures}")
+    return local_frame(spark, rows, f"run_date date, {_SAMPLE_COUNTS}, {figures}")

@@ -22,7 +22,8 @@ BEST_MODEL = "best_model"
 TEST_PREDICTIONS = "test_predictions"
 CANDIDATES = (Logistic(), Forest(), Boosting())
 
-_LEADERBOARD = "model_name string, train_samples bigint, test_samples bigint, train_auc double, test_auc double, is_best boolean"
+_LEADERBOARD = """
+    model_name string, train_samples bigint, test_samples bigint, train_auc double, test_auc double, is_best boolean"""
 
 
 @dataclass(frozen=True)
@@ -35,7 +36,7 @@ def train_and_register(
     loans: DataFrame,
     registry: ModelRegistry,
     candidates: Sequence[ModelSpec] = CANDIDATES,
-    notes: Mapping[str, object] = {},
+    notes: Mapping[str, object] | None = None,
 ) -> Selection:
     """Fit the candidates on 80% of each class and store the best on the rest; the first wins ties.
 
@@ -60,7 +61,7 @@ def train_and_register(
     best = highest([(standing["test_auc"],) for standing in standings])
     held_out = scored.where((F.col("candidate") == best) & (F.col("split") == "test")).drop("candidate", "split")
     aucs = {f"{name}_roc_auc": results[best, name].roc_auc for name in ("train", "test")}
-    metadata = {**standings[best], **aucs, "candidates": standings, **notes}
+    metadata = {**standings[best], **aucs, "candidates": standings, **(notes or {})}
     winner = registry.register(BEST_MODEL, models[best], metadata, {TEST_PREDICTIONS: held_out})
     rows = [(*standing.values(), place == best) for place, standing in enumerate(standings)]
     return Selection(winner, local_frame(loans.sparkSession, rows, _LEADERBOARD))
@@ -70,4 +71,6 @@ def run_training(
     spark: SparkSession, feature_dir: str, model_dir: str, candidates: Sequence[ModelSpec] = CANDIDATES
 ) -> Selection:
     """Train on the feature table in ``feature_dir`` and add the winner to the registry in ``model_dir``."""
-    return train_and_register(read_table(spark, feature_dir, FEATURE_TABLE), ModelRegistry(spark, model_dir), candidates)
+    return train_and_register(
+        read_table(spark, feature_dir, FEATURE_TABLE), ModelRegistry(spark, model_dir), candidates
+    )

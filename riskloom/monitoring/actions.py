@@ -53,12 +53,18 @@ def decide(metrics: DataFrame, versions: DataFrame, thresholds: Thresholds) -> D
         F.lit(list(grades)),
         F.array(
             *(
-                F.struct(grade["metric_value"].alias("value"), grade["status"].alias("status"), grade["priority"].alias("priority"))
+                F.struct(
+                    grade["metric_value"].alias("value"),
+                    grade["status"].alias("status"),
+                    grade["priority"].alias("priority"),
+                )
                 for grade in grades.values()
             )
         ),
     )
-    deciding = [name for name, limits in thresholds.metrics.items() if limits.priority in thresholds.deciding_priorities]
+    deciding = [
+        name for name, limits in thresholds.metrics.items() if limits.priority in thresholds.deciding_priorities
+    ]
 
     def verdict(status: str, action: str) -> Column:
         alerts = F.filter(F.lit(deciding), lambda name: F.col("metric_summary")[name]["status"] == status)
@@ -73,7 +79,9 @@ def decide(metrics: DataFrame, versions: DataFrame, thresholds: Thresholds) -> D
     )
 
 
-def record_actions(history: MetricsHistory, versions: DataFrame, thresholds: Thresholds, model_id: str | None = None) -> DataFrame:
+def record_actions(
+    history: MetricsHistory, versions: DataFrame, thresholds: Thresholds, model_id: str | None = None
+) -> DataFrame:
     """Decide on the newest stored metrics of one model, or of each, and store the decisions as JSON."""
     stored = history.read()
     if model_id is not None:

@@ -45,9 +45,13 @@ def curve_grids(pairs: DataFrame) -> dict[str, DataFrame]:
 
 
 def _best_so_far(cells: DataFrame, axis: str, direction: Column, rate: str) -> DataFrame:
-    grid = cells.select(*_MODEL).distinct().select("*", F.explode(F.sequence(F.lit(0), F.lit(100))).alias(axis), F.lit(0.0).alias(rate))
+    grid = cells.select(*_MODEL).distinct().select(
+        "*", F.explode(F.sequence(F.lit(0), F.lit(100))).alias(axis), F.lit(0.0).alias(rate)
+    )
     best = F.max(rate).over(Window.partitionBy("model_id").orderBy(direction))
-    return grid.unionByName(cells.select(grid.columns)).select("model_id", axis, best.alias(rate), *_MODEL[1:]).distinct()
+    return grid.unionByName(cells.select(grid.columns)).select(
+        "model_id", axis, best.alias(rate), *_MODEL[1:]
+    ).distinct()
 
 
 def publish_dashboard(pairs: DataFrame, report_dir: str) -> dict[str, DataFrame]:

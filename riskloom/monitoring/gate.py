@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.dates import LIVE_SINCE
 from riskloom.errors import MissingInputError
 from riskloom.functions.metrics import PSI_CRITICAL, drift_status, names_that_hold, settled
 from riskloom.monitoring.outcomes import with_outcomes
@@ -18,9 +19,6 @@ from riskloom.sources.tables import read_declared, replace_table
 
 RECORD_TABLE = "model_monitoring"
 
-# Scores before this day are the baseline that later ones are compared with.
-LIVE_SINCE = date(2024, 1, 1)
-
 
 @dataclass(frozen=True)
 class GateLimits:
@@ -32,8 +30,12 @@ class GateLimits:
 
 def read_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """The folder's predictions with their labels, joined once for the several reports that read them."""
-    pairs = with_outcomes(read_declared(spark, folder, "model_predictions"), read_declared(spark, folder, "labelled_loans"))
-    return materialize(pairs.select("model_id", "inference_date", "inference_month", SCORE, "prediction_label", "label"))
+    pairs = with_outcomes(
+        read_declared(spark, folder, "model_predictions"), read_declared(spark, folder, "labelled_loans")
+    )
+    return materialize(
+        pairs.select("model_id", "inference_date", "inference_month", SCORE, "prediction_label", "label")
+    )
 
 
 def monitoring_record(pairs: DataFrame, live_since: date = LIVE_SINCE) -> DataFrame:
@@ -49,7 +51,9 @@ def monitoring_record(pairs: DataFrame, live_since: date = LIVE_SINCE) -> DataFr
             F.current_timestamp().alias("monitored_at"),
             "total_samples",
             F.struct(*METRICS).alias("overall_metrics"),
-            F.array(F.array("true_negatives", "false_positives"), F.array("false_negatives", "true_positives")).alias("confusion_matrix"),
+            F.array(
+                F.array("true_negatives", "false_positives"), F.array("false_negatives", "true_positives")
+            ).alias("confusion_matrix"),
             "psi",
             drift_status(settled("psi")).alias("drift_status"),
         )
@@ -71,7 +75,9 @@ def retrain_decision(record: DataFrame, limits: GateLimits = GateLimits()) -> Da
     )
 
 
-def monitor(pairs: DataFrame, output_dir: str, live_since: date = LIVE_SINCE, limits: GateLimits = GateLimits()) -> DataFrame:
+def monitor(
+    pairs: DataFrame, output_dir: str, live_since: date = LIVE_SINCE, limits: GateLimits = GateLimits()
+) -> DataFrame:
     """Store the monitoring record and the monthly performance table; decide from the stored record."""
     record, _ = concurrently(
         pairs.sparkSession,
@@ -84,7 +90,11 @@ def monitor(pairs: DataFrame, output_dir: str, live_since: date = LIVE_SINCE, li
 
 
 def run_daily_monitoring(
-    spark: SparkSession, predictions_dir: str, output_dir: str, live_since: date = LIVE_SINCE, limits: GateLimits = GateLimits()
+    spark: SparkSession,
+    predictions_dir: str,
+    output_dir: str,
+    live_since: date = LIVE_SINCE,
+    limits: GateLimits = GateLimits(),
 ) -> DataFrame:
     """Monitor the ``model_predictions`` of a folder against its ``labelled_loans``."""
     if read_declared(spark, predictions_dir, "model_predictions").isEmpty():

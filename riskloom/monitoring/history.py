@@ -1,34 +1,20 @@
-"""The monthly monitoring job, the history of metrics it leaves, and reports over that history."""
+"""The stored history of monthly metrics, and reports over it."""
 
-import logging
 from collections.abc import Sequence
-from datetime import date
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.config import Thresholds
 from riskloom.errors import MissingInputError
-from riskloom.functions.metrics import settled
-from riskloom.functions.periods import month_of
-from riskloom.functions.validity import holds
+from riskloom.functions.metrics import holds, settled
 from riskloom.lake.layout import Lake
-from riskloom.models.inference import predictions_of
-from riskloom.monitoring.outcomes import MATURITY_MONTHS, matured_pairs
-from riskloom.monitoring.performance import METRICS
-from riskloom.monitoring.scores import summarize
-from riskloom.operators.classification import CONFUSION_CELLS, performance
-from riskloom.operators.frames import collect_bounded, pin, stack
-from riskloom.session import concurrently
+from riskloom.operators.frames import pin, stack
+from riskloom.session import for_each
 from riskloom.sources import files
-from riskloom.sources.scratch import materialize
 from riskloom.sources.snapshots import SnapshotTable
 
-log = logging.getLogger(__name__)
-
 KEY = ("model_id", "snapshot_month")
-MEASURES = ("total_samples", *CONFUSION_CELLS, *METRICS, "mean_proba", "median_proba", "std_proba", "min_proba", "max_proba")
 HEADLINE_METRICS = ("roc_auc", "accuracy", "f1_score")
 
 
@@ -38,7 +24,7 @@ class ModelMonthTable:
     def __init__(self, spark: SparkSession, path: str, file_format: str):
         self._table = SnapshotTable(spark, path, "month", split_by="model", file_format=file_format)
 
-    def exists(self) -> bool:
+    def has_records(self) -> bool:
         return bool(files.children(self._table.spark, self._table.path))
 
     def replace(self, records: DataFrame) -> None:
@@ -64,55 +50,14 @@ class MetricsHistory:
 
     def record(self, metrics: DataFrame) -> None:
         """Replace the models' months that ``metrics`` cover, and no others."""
-        concurrently(self.spark, [partial(table.replace, metrics) for table in (self.parquet, self.json)])
+        for_each(self.spark, (self.parquet, self.json), lambda table: table.replace(metrics))
 
     def read(self) -> DataFrame:
-        if not self.json.exists():
+        if not self.json.has_records():
             raise MissingInputError(f"no monitoring history is stored in {self.folder}")
         return self.json.read()
 
 
-def monitor_months(
-    labels: DataFrame, predictions: DataFrame, history: MetricsHistory, snapshot_dates: Sequence[date] | None = None
-) -> tuple[DataFrame, DataFrame]:
-    """Measure the predictions whose labels matured in the months of these dates, or in any month.
-
-    Records the metrics and returns them, together with the model-months whose predictions matched no
-    label. A month for which a model has no predictions of the right age is skipped.
-    """
-    matures_in = F.add_months(month_of("inference_date"), MATURITY_MONTHS)
-    if snapshot_dates is not None:
-        months = [day.replace(day=1) for day in snapshot_dates]
-        labels = labels.where(month_of("snapshot_date").isin(months))
-        predictions = predictions.where(matures_in.isin(months))
-    pairs = materialize(matured_pairs(labels, predictions).drop("loan_id", "customer_id", "inference_timestamp"))
-    lineage = pairs.groupBy(*KEY).agg(
-        F.max("model_type").alias("model_type"),
-        F.sort_array(F.collect_set("inference_date")).alias("prediction_snapshots"),
-        F.sort_array(F.collect_set("snapshot_date")).alias("label_snapshots"),
-        F.current_timestamp().alias("monitored_at"),
-    )
-    due = predictions.select("model_id", matures_in.alias("snapshot_month")).distinct()
-    if snapshot_dates is None:
-        due = due.where(F.col("snapshot_month") <= labels.select(F.max("snapshot_date")).scalar())
-
-    def measure() -> DataFrame:
-        measured = performance(pairs, KEY).join(summarize(pairs, KEY), list(KEY)).select(*KEY, *MEASURES)
-        return pin(measured.join(lineage, list(KEY)))
-
-    metrics, due = concurrently(history.spark, [measure, partial(pin, due)])
-    history.record(metrics)
-    unmatched = due.join(metrics, list(KEY), "left_anti")
-    for model_id, month in collect_bounded(unmatched, "model months"):
-        log.warning("no label of %s matches the predictions that %s made for it", month, model_id)
-    return metrics, unmatched
-
-
-def run_monthly_monitoring(lake: Lake, *snapshot_dates: date) -> tuple[DataFrame, DataFrame]:
-    """Monitor the lake's predictions against the labels that matured in the months of these dates."""
-    return monitor_months(lake.label_store.read(), predictions_of(lake).read(), MetricsHistory.of_lake(lake), snapshot_dates)
-
-
 def metric_trends(history: DataFrame, metrics: Sequence[str] = HEADLINE_METRICS) -> DataFrame:
     """How each metric of each model moved from its first monitored month to its last."""
     month, change = F.col("snapshot_month"), settled("metric_change")
@@ -127,11 +72,12 @@ def metric_trends(history: DataFrame, metrics: Sequence[str] = HEADLINE_METRICS)
         }
         for name in metrics
     )
+    direction = F.when(change > 0, "Improving").when(change < 0, "Degrading").when(change == 0, "Stable")
     return (
         history.groupBy("model_id")
         .agg(ends)
         .withColumn("metric_change", F.col("last_metric") - F.col("first_metric"))
-        .withColumn("direction", F.when(change > 0, "Improving").when(change < 0, "Degrading").when(change == 0, "Stable"))
+        .withColumn("direction", direction)
     )
 
 

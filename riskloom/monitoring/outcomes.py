@@ -40,11 +40,18 @@ def matured_pairs(labels: DataFrame, predictions: DataFrame, lag: int = MATURITY
 
 def cohort_coverage(predictions: DataFrame) -> DataFrame:
     """The origination cohorts in each batch of predictions, read from the dates in its loan ids."""
-    cohort = F.coalesce(loan_cohort(F.col("loan_id")), F.lit("none")).alias("cohort")
+    cohort = F.expr(f"coalesce({loan_cohort('loan_id')}, 'none') AS cohort")
     return (
         predictions.groupBy("model_id", "inference_date", cohort)
         .agg(F.count("*").alias("row_count"), F.count_distinct("loan_id").alias("loan_count"))
-        .select("model_id", "inference_date", "cohort", cohort_date(F.col("cohort")).alias("start_date"), "row_count", "loan_count")
+        .select(
+            "model_id",
+            "inference_date",
+            "cohort",
+            F.expr(cohort_date("cohort")).alias("start_date"),
+            "row_count",
+            "loan_count",
+        )
     )
 
 
@@ -65,8 +72,12 @@ def match_batches(labels: DataFrame, predictions: DataFrame, output_dir: str, la
     """
     labels = materialize(labels.select(*SNAPSHOT_KEY, "label"))
     batches = pin(predictions.select("model_id", "inference_date").distinct())
-    cohorts = labels.select("snapshot_date", cohort_date(loan_cohort(F.col("loan_id"))).alias("start")).distinct()
-    fallbacks = {"offset": F.add_months("snapshot_date", -lag), "loan_id": F.col("start"), "same_day": F.col("snapshot_date")}
+    cohorts = labels.select("snapshot_date", F.expr(loan_cohort("loan_id")).alias("cohort")).distinct()
+    fallbacks = {
+        "offset": F.add_months("snapshot_date", -lag),
+        "loan_id": F.expr(cohort_date("cohort")),
+        "same_day": F.col("snapshot_date"),
+    }
     candidates = stack(
         {"preference": preference, "inference_date": day, "match_rule": rule}
         for preference, (rule, day) in enumerate(fallbacks.items())
@@ -79,7 +90,15 @@ def match_batches(labels: DataFrame, predictions: DataFrame, output_dir: str, la
         .select("model_id", "snapshot_date", "batch.inference_date", "batch.match_rule")
     )
     joined = splittable_join(predictions.join(chosen, ["model_id", "inference_date"]), labels, SNAPSHOT_KEY)
-    columns = ("model_id", *SNAPSHOT_KEY, "inference_date", "match_rule", "label", "prediction_proba", "prediction_label")
+    columns = (
+        "model_id",
+        *SNAPSHOT_KEY,
+        "inference_date",
+        "match_rule",
+        "label",
+        "prediction_proba",
+        "prediction_label",
+    )
     matches = replace_table(joined.select(*columns), output_dir, "matched_predictions")
 
     slot = ["model_id", "snapshot_date"]

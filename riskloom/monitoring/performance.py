@@ -132,7 +132,11 @@ def disparity(pairs: DataFrame) -> DataFrame:
     )
     groups = (
         pairs.groupBy("model_id", decade, "occupation")
-        .agg(F.count("*").alias("sample_count"), F.sum("prediction_label").alias("flagged"), F.sum("label").alias("defaulted"))
+        .agg(
+            F.count("*").alias("sample_count"),
+            F.sum("prediction_label").alias("flagged"),
+            F.sum("label").alias("defaulted"),
+        )
         .select("model_id", *totals, memberships)
         .groupBy("model_id", "dimension", "group_name")
         .agg(*(F.sum(name).alias(name) for name in totals))

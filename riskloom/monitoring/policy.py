@@ -6,8 +6,7 @@ from operator import and_, or_
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.functions.metrics import relative_drop, settled
-from riskloom.functions.validity import holds
+from riskloom.functions.metrics import holds, relative_drop, settled
 from riskloom.models.linear import newest_versions
 from riskloom.monitoring.performance import MODEL_MONTH
 
@@ -29,7 +28,11 @@ def stability(monthly: DataFrame) -> DataFrame:
     steady = settled("std_auc") < UNSTABLE_AUC_DEVIATION
     return (
         monthly.groupBy("model_id")
-        .agg(F.count("roc_auc").alias("month_count"), F.avg("roc_auc").alias("mean_auc"), F.stddev_samp("roc_auc").alias("std_auc"))
+        .agg(
+            F.count("roc_auc").alias("month_count"),
+            F.avg("roc_auc").alias("mean_auc"),
+            F.stddev_samp("roc_auc").alias("std_auc"),
+        )
         .withColumn("stability", F.when(steady, "STABLE").otherwise("UNSTABLE"))
     )
 
@@ -62,7 +65,9 @@ def rollback_advice(monthly: DataFrame, versions: DataFrame) -> DataFrame:
     baselines = newest_versions(versions).select("model_id", F.col("oot_roc_auc").alias("baseline_auc"))
     medium, high, critical = SEVERITY_STEPS
     drop = settled("auc_drop")
-    severity = F.when(drop < medium, "low").when(drop < high, "medium").when(drop <= critical, "high").when(drop > critical, "critical")
+    severity = F.when(drop < medium, "low").when(drop < high, "medium").when(drop <= critical, "high").when(
+        drop > critical, "critical"
+    )
     return (
         monthly.select(*MODEL_MONTH, "roc_auc")
         .join(baselines, "model_id", "left")

@@ -4,11 +4,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.config import Thresholds, TrainingConfig
-from riskloom.lake.queries import current_labels
-from riskloom.monitoring import actions, dashboard, features, gate, history, outcomes, performance, policy, rivals, scores, versions
+from riskloom.dates import LIVE_SINCE
+from riskloom.lake.direct import current_labels
+from riskloom.monitoring import (
+    actions,
+    dashboard,
+    features,
+    gate,
+    history,
+    monthly,
+    outcomes,
+    performance,
+    policy,
+    rivals,
+    scores,
+    versions,
+)
 from riskloom.operators import classification
 from riskloom.schemas import CATEGORY_FEATURES, NUMERIC_FEATURES
-from riskloom.sources.scratch import scratch_folder
+from riskloom.sources.scratch import materialize, scratch_folder
 from riskloom.sources.tables import read_declared, replace_table
 
 
@@ -28,7 +42,7 @@ def _pairs(spark: SparkSession, data_dir: str, *loan_columns: str) -> DataFrame:
     return outcomes.with_outcomes(_predictions(spark, data_dir), _loans(spark, data_dir), *loan_columns)
 
 
-def _monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+def _monthly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return performance.monthly_metrics(_pairs(spark, data_dir))
 
 
@@ -39,8 +53,8 @@ def _matched(spark: SparkSession, data_dir: str) -> outcomes.BatchMatch:
 
 def _monitor_every_month(spark: SparkSession, data_dir: str) -> tuple[history.MetricsHistory, DataFrame]:
     stored = history.MetricsHistory(spark, scratch_folder(spark, "monitoring"))
-    metrics, _ = history.monitor_months(current_labels(spark, data_dir), _predictions(spark, data_dir), stored)
-    return stored, metrics
+    labels = materialize(current_labels(spark, data_dir))
+    return stored, monthly.monitor_months(labels, _predictions(spark, data_dir), stored).metrics
 
 
 def score_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +89,7 @@ def champion_challenger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly distribution shift of every numeric feature against the training period."""
-    return features.monthly_drift(_loans(spark, data_dir), NUMERIC_FEATURES, gate.LIVE_SINCE)
+    return features.monthly_drift(_loans(spark, data_dir), NUMERIC_FEATURES, LIVE_SINCE)
 
 
 def feature_null_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +99,9 @@ def feature_null_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table of each model's default rates, metrics and AUC by month."""
-    return replace_table(_monthly(spark, data_dir), scratch_folder(spark, "monitoring"), performance.MONTHLY_TABLE)
+    return replace_table(
+        _monthly_metrics(spark, data_dir), scratch_folder(spark, "monitoring"), performance.MONTHLY_TABLE
+    )
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,27 +146,29 @@ def performance_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def auc_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each model's monthly AUC is stable."""
-    return policy.stability(_monthly(spark, data_dir))
+    return policy.stability(_monthly_metrics(spark, data_dir))
 
 
 def health_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's monthly red, yellow or green light."""
-    return policy.health(_monthly(spark, data_dir))
+    return policy.health(_monthly_metrics(spark, data_dir))
 
 
 def consecutive_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The months in which a model has been off for two months running and is due a refresh."""
-    return policy.sustained_breaches(_monthly(spark, data_dir))
+    return policy.sustained_breaches(_monthly_metrics(spark, data_dir))
 
 
 def rollback_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's AUC drop from the training baseline, and whether to roll the model back."""
-    return policy.rollback_advice(_monthly(spark, data_dir), _versions(spark, data_dir))
+    return policy.rollback_advice(_monthly_metrics(spark, data_dir), _versions(spark, data_dir))
 
 
 def threshold_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every monthly metric graded against its limits and its training baseline."""
-    return actions.grade_metrics(_monthly(spark, data_dir), "inference_month", _versions(spark, data_dir), Thresholds.load())
+    return actions.grade_metrics(
+        _monthly_metrics(spark, data_dir), "inference_month", _versions(spark, data_dir), Thresholds.load()
+    )
 
 
 def loan_id_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,7 +189,7 @@ def unmatched_label_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_model_monitoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's newly matured labels against the predictions made six months earlier."""
     _, metrics = _monitor_every_month(spark, data_dir)
-    return metrics.select(*history.KEY, *history.MEASURES)
+    return metrics.select(*history.KEY, *monthly.MEASURES)
 
 
 def monitoring_history_trend(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from riskloom.functions.metrics import settled
 from riskloom.functions.periods import month_of
 from riskloom.models.predictions import newest_scores
 from riskloom.operators.classification import SCORE, performance
+from riskloom.operators.joins import splittable_join
 
 # The AUC points by which a challenger has to differ from the champion to be called better or worse.
 CLEAR_MARGIN = 0.02
@@ -27,7 +28,13 @@ def head_to_head(predictions: DataFrame, loans: DataFrame, margin: float = CLEAR
         _one_score_per(predictions, "loan_id", "model_id")
         .join(loans.select("loan_id", "label"), "loan_id")
         .withColumn("scorers", F.collect_list("model_id").over(Window.partitionBy("loan_id")))
-        .select(F.col("model_id").alias("champion_id"), F.explode("scorers").alias("challenger_id"), SCORE, "prediction_label", "label")
+        .select(
+            F.col("model_id").alias("champion_id"),
+            F.explode("scorers").alias("challenger_id"),
+            SCORE,
+            "prediction_label",
+            "label",
+        )
         .where(F.col("champion_id") != F.col("challenger_id"))
     )
     sides = ("champion_id", "challenger_id")
@@ -43,21 +50,21 @@ def head_to_head(predictions: DataFrame, loans: DataFrame, margin: float = CLEAR
             F.coalesce(F.lead("roc_auc").over(pair), F.lag("roc_auc").over(pair)).alias("challenger_auc"),
         )
         .withColumn("auc_gain", F.col("challenger_auc") - F.col("champion_auc"))
-        .withColumn("decision", F.when(gain > margin, "proceed").when(gain < -margin, "investigate").when(gain.isNotNull(), "review"))
+        .withColumn(
+            "decision",
+            F.when(gain > margin, "proceed").when(gain < -margin, "investigate").when(gain.isNotNull(), "review"),
+        )
     )
 
 
 def agreement(predictions: DataFrame) -> DataFrame:
     """Month by month, how alike every two models scored the same loan on the same day."""
-    verdict = F.struct("model_id", F.col(SCORE).alias("score"), (F.col("prediction_label") == 1).alias("flags"))
-    gap = F.abs(F.col("a.score") - F.col("b.score"))
-    a_flags, b_flags = F.col("a.flags"), F.col("b.flags")
+    kept = _one_score_per(predictions, "loan_id", "inference_date", "model_id")
+    gap = F.abs(F.col(f"a.{SCORE}") - F.col(f"b.{SCORE}"))
+    a_flags, b_flags = F.col("a.prediction_label") == 1, F.col("b.prediction_label") == 1
     return (
-        _one_score_per(predictions, "loan_id", "inference_date", "model_id")
-        .groupBy("loan_id", "inference_date")
-        .agg(F.sort_array(F.collect_list(verdict)).alias("verdicts"))
-        .select("inference_date", "verdicts", F.posexplode("verdicts").alias("place", "a"))
-        .withColumn("b", F.explode(F.slice("verdicts", F.col("place") + 2, F.size("verdicts"))))
+        splittable_join(kept.alias("a"), kept.alias("b"), ["loan_id", "inference_date"])
+        .where(F.col("a.model_id") < F.col("b.model_id"))
         .groupBy(
             F.col("a.model_id").alias("model_a"),
             F.col("b.model_id").alias("model_b"),

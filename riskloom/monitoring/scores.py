@@ -3,11 +3,10 @@
 from collections.abc import Sequence
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.functions.metrics import settled
-from riskloom.functions.validity import holds
+from riskloom.functions.metrics import holds, settled
 from riskloom.monitoring.outcomes import by_month
 from riskloom.monitoring.performance import MODEL_MONTH
 from riskloom.operators.classification import SCORE
@@ -22,8 +21,8 @@ MAX_MEAN_SHIFT = 0.15
 MAX_STD_SHIFT = 0.20
 
 
-def summarize(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Count, predicted defaults, and the exact mean, median, deviation and range of each group's scores."""
+def summarize(predictions: DataFrame, by: Sequence[str], *more: Column) -> DataFrame:
+    """Count, predicted defaults and exact distribution of each group's scores, plus any ``more`` aggregates."""
     return (
         prepare_median(predictions, by, SCORE)
         .groupBy(*by)
@@ -36,6 +35,7 @@ def summarize(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
             F.stddev_pop(SCORE).alias("std_proba"),
             F.min(SCORE).alias("min_proba"),
             F.max(SCORE).alias("max_proba"),
+            *more,
         )
     )
 
@@ -62,9 +62,13 @@ def monthly_psi(predictions: DataFrame) -> DataFrame:
     return population_stability(by_month(predictions), ["model_id"], "inference_month", SCORE).drop("value_count")
 
 
-def moment_drift(predictions: DataFrame, mean_limit: float = MAX_MEAN_SHIFT, std_limit: float = MAX_STD_SHIFT) -> DataFrame:
+def moment_drift(
+    predictions: DataFrame, mean_limit: float = MAX_MEAN_SHIFT, std_limit: float = MAX_STD_SHIFT
+) -> DataFrame:
     """How far each month's mean and deviation have moved from those of the model's first month."""
-    moments = by_month(predictions).groupBy(*MODEL_MONTH).agg(F.avg(SCORE).alias("mean_proba"), F.stddev_pop(SCORE).alias("std_proba"))
+    moments = by_month(predictions).groupBy(*MODEL_MONTH).agg(
+        F.avg(SCORE).alias("mean_proba"), F.stddev_pop(SCORE).alias("std_proba")
+    )
     in_time = Window.partitionBy("model_id").orderBy("inference_month")
     shifts, drifts = {}, {}
     for moment, limit in (("mean", mean_limit), ("std", std_limit)):

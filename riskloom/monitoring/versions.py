@@ -3,8 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.functions.metrics import settled
-from riskloom.functions.validity import holds
+from riskloom.functions.metrics import holds, settled
 from riskloom.models.linear import newest_versions
 from riskloom.operators.frames import named, stack
 
@@ -29,7 +28,10 @@ def run_winners(versions: DataFrame, min_validation_samples: int = 100) -> DataF
         versions.select("snapshot_date", "version_id", "model_id", contests)
         .dropna(subset="winning_auc")
         .groupBy("snapshot_date", "criterion")
-        .agg(F.min_by(F.struct("version_id", "model_id", "winning_auc"), placing).alias("winner"), F.count("*").alias("candidate_count"))
+        .agg(
+            F.min_by(F.struct("version_id", "model_id", "winning_auc"), placing).alias("winner"),
+            F.count("*").alias("candidate_count"),
+        )
         .select("snapshot_date", "criterion", "winner.*", "candidate_count")
     )
 
@@ -39,7 +41,9 @@ def leading_features(versions: DataFrame, weights: DataFrame, count: int = 20) -
     influence = Window.partitionBy("model_id").orderBy(F.abs("weight").desc(), "feature_name")
     return (
         weights.join(newest_versions(versions).select("model_id", "version_id"), "version_id")
-        .select("model_id", F.row_number().over(influence).alias("feature_rank"), "version_id", "feature_name", "weight")
+        .select(
+            "model_id", F.row_number().over(influence).alias("feature_rank"), "version_id", "feature_name", "weight"
+        )
         .where(F.col("feature_rank") <= count)
     )
 
@@ -58,13 +62,17 @@ def out_of_time_trend(versions: DataFrame) -> DataFrame:
     overall = settled(F.last(auc).over(throughout) - F.first(auc).over(throughout))
     findings = {
         "degradation": degradation,
-        "degradation_level": F.when(degradation > 0.05, "significant").when(degradation > 0.02, "moderate").otherwise("stable"),
+        "degradation_level": F.when(
+            degradation > 0.05, "significant"
+        ).when(degradation > 0.02, "moderate").otherwise("stable"),
         "auc_step": step,
         "step_direction": movement(step, (0.01, "down"), (0.01, "up"), "flat"),
         "overall_trend": movement(overall, (0.05, "degrading"), (0.02, "improving"), "stable"),
     }
     return (
-        versions.select("version_id", "model_id", "val_roc_auc", F.posexplode("oot_period_aucs").alias("place", "oot_auc"))
+        versions.select(
+            "version_id", "model_id", "val_roc_auc", F.posexplode("oot_period_aucs").alias("place", "oot_auc")
+        )
         .dropna(subset="oot_auc")
         .select("version_id", (F.col("place") + 1).alias("oot_period"), "model_id", auc, *named(findings))
     )

@@ -1,9 +1,14 @@
 """Giving a feed's text its declared types."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.dates import EXTRACT_DATE
 from riskloom.functions.parsing import feed_date, number, whole
+from riskloom.functions.sql import expressions
+from riskloom.functions.validity import is_valid_date
 from riskloom.schemas import Feed
 
 _READERS = {"int": whole, "double": number, "date": feed_date}
@@ -14,12 +19,29 @@ def original(column: str) -> str:
     return f"{column}_original"
 
 
-def apply_schema(raw: DataFrame, feed: Feed, keep_originals: bool = False) -> DataFrame:
-    """Parse the feed's numbers and dates. Absent columns are skipped and unknown ones pass through."""
-    present = {name: declared for name, declared in feed.columns.items() if name in raw.columns}
-    columns = {
-        name: _READERS[declared](F.col(name)) for name, declared in present.items() if declared in _READERS
-    }
+def apply_schema(raw: DataFrame, feed: Feed, keep_originals: bool = False, filtered_on: str | None = None) -> DataFrame:
+    """Parse the feed's numbers and dates. Absent columns are skipped and unknown ones pass through.
+
+    The column ``filtered_on`` is parsed first and once, so rows that it rules out cost nothing more.
+    """
+    present = raw.columns
+    columns = {name: _READERS[feed.columns[name]](name) for name in feed.columns_of(*_READERS) if name in present}
+    if filtered_on in columns:
+        raw = parsed_once(raw.withColumn(filtered_on, F.expr(columns.pop(filtered_on))), filtered_on)
     if keep_originals:
-        columns |= {original(name): F.col(name) for name in feed.columns_of("int", "double") if name in present}
-    return raw.withColumns(columns)
+        columns |= {original(name): name for name in feed.columns_of("int", "double") if name in present}
+    return raw.withColumns(expressions(columns))
+
+
+def parsed_once(rows: DataFrame, column: str) -> DataFrame:
+    """The same rows, with ``column`` computed before any later filter on it.
+
+    Spark pushes a filter down by copying the expression behind a column into every mention of it, so
+    a range check and a join would parse one date four times. It pushes nothing past an ``explode``.
+    """
+    return rows.withColumn(column, F.explode(F.array(column)))
+
+
+def validly_dated(rows: DataFrame, as_of: date = EXTRACT_DATE, column: str = "snapshot_date") -> DataFrame:
+    """The rows whose date is valid."""
+    return parsed_once(rows, column).where(is_valid_date(column, as_of))

@@ -1,6 +1,7 @@
 """Reshaping, and small results whose size is checked before they leave the cluster."""
 
 from collections.abc import Iterable, Mapping, Sequence
+from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from riskloom.errors import TooLargeError
+from riskloom.functions.sql import quoted
 from riskloom.sources.scratch import materialize
 
 SMALL_ROWS = 50_000
@@ -18,15 +20,22 @@ def named(columns: Mapping[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
+def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of all frames, columns matched by name; a column that a frame lacks is null in its rows."""
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), frames)
+
+
 def stack(records: Iterable[Mapping[str, object]]) -> Column:
-    """One output row per record for every input row. Record values are columns or constants."""
-    structs = [F.struct(*(F.lit(value).alias(name) for name, value in record.items())) for record in records]
-    return F.inline(F.array(*structs))
+    """One output row per record for every input row. Values are columns or constants, alike in type."""
+    records = list(records)
+    values = [record[name] for record in records for name in records[0]]
+    columns = [value if isinstance(value, Column) else F.lit(value) for value in values]
+    return F.stack(F.lit(len(records)), *columns).alias(*records[0])
 
 
 def long_form(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One (``name``, ``value``) row per numeric column, so that one plan serves any number of them."""
-    doubles = rows.selectExpr(*keep, *(f"try_cast(`{name}` AS double) AS `{name}`" for name in columns))
+    doubles = rows.selectExpr(*keep, *(f"try_cast({name} AS double) AS {name}" for name in map(quoted, columns)))
     return doubles.unpivot(list(keep), None, "name", "value")
 
 

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.operators.frames import if_small
@@ -25,6 +25,11 @@ def splittable_join(rows: DataFrame, other: DataFrame, on: Sequence[str], how: s
     return hashed_rows.join(hashed_other, [_KEY_HASH, *on], how).drop(_KEY_HASH)
 
 
+def same_key(left: str, right: str) -> Column:
+    """Equality of two keys for a hand-written join condition, splittable in the same way."""
+    return (F.xxhash64(left) == F.xxhash64(right)) & (F.col(left) == F.col(right))
+
+
 def lookup_table(summary: DataFrame) -> DataFrame:
     """Compute a per-group summary for :func:`attach`: broadcast if checked to be small, else stored."""
     small = if_small(summary)

@@ -10,7 +10,8 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
     """Each key's row with the greatest ``order`` columns, nulls lowest; other columns break ties.
 
     Being an aggregate, it thins out a hot key before the shuffle and never depends on row order.
+    Spark sorts for it, which is much quicker on a leading hash than on ids with a common prefix.
     """
     others = [name for name in rows.columns if name not in (*keys, *order)]
-    winners = rows.groupBy(*keys).agg(F.max(F.struct(*order, *others)).alias("winner"))
+    winners = rows.groupBy(F.xxhash64(*keys), *keys).agg(F.max(F.struct(*order, *others)).alias("winner"))
     return winners.select(*keys, "winner.*").select(rows.columns)

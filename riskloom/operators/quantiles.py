@@ -19,6 +19,7 @@ MAX_VALUES_IN_RANGE = 250_000
 
 _CLAMPED = "_near_median"
 _STEPS = 1000
+_FRACTIONS = ",".join(str(step / _STEPS) for step in range(_STEPS + 1))
 # The sketch errs by at most half a step; the range is widened by this many steps on either side.
 _SAFETY_STEPS = 2
 
@@ -53,12 +54,11 @@ def prepare_median(
 def _narrow(bracketed: DataFrame, by: Sequence[str], value: Column) -> DataFrame:
     """A tighter range for each group, and a bound on the values that lie strictly inside it."""
     inside = F.when((value > F.col("_low")) & (value < F.col("_high")), value)
-    fractions = F.expr(f"array({', '.join(f'{step / _STEPS}D' for step in range(_STEPS + 1))})")
     sketched = bracketed.groupBy(*by, "_low", "_high").agg(
         F.count(value).alias("_total"),
         F.count_if(value <= F.col("_low")).alias("_below"),
         F.count(inside).alias("_inside"),
-        F.percentile_approx(inside, fractions, 2 * _STEPS).alias("_marks"),
+        F.percentile_approx(inside, F.split(F.lit(_FRACTIONS), ",").cast("array<double>"), 2 * _STEPS).alias("_marks"),
     )
     total, below, count = F.col("_total"), F.col("_below"), F.col("_inside")
 

@@ -8,7 +8,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.months import add_months
+from riskloom.dates import add_months
 from riskloom.operators.frames import stack
 from riskloom.operators.joins import attach, lookup_table
 
@@ -72,6 +72,13 @@ def window_of(day: Column, windows: Sequence[SplitWindow]) -> Column:
     return F.coalesce(*(F.when(day.between(window.start, window.end), window.name) for window in windows))
 
 
+def temporal_split(rows: DataFrame, dated_by: str, windows: Sequence[SplitWindow]) -> DataFrame:
+    """The rows that fall into a window, with its name in ``split``. The overall range reaches the scan."""
+    day = F.col(dated_by)
+    covered = rows.where(day.between(min(each.start for each in windows), max(each.end for each in windows)))
+    return covered.withColumn("split", window_of(day, windows)).where(F.col("split").isNotNull())
+
+
 def window_summary(rows: DataFrame, split: str, windows: Sequence[SplitWindow]) -> DataFrame:
     """Size and default rate of every window, empty ones too. ``split`` names each row's window."""
 

@@ -50,7 +50,9 @@ def population_stability(
         _shares("_bin", bins).alias("_shares"),
         _shares("_own_bin", bins).alias("_own_shares"),
     )
-    compared = histograms.withColumns({"_expected": of_baseline("_shares"), "_own_expected": of_baseline("_own_shares")})
+    compared = histograms.withColumns(
+        {"_expected": of_baseline("_shares"), "_own_expected": of_baseline("_own_shares")}
+    )
     return compared.select(
         *cohort,
         "value_count",

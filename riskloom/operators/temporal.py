@@ -5,13 +5,13 @@ shuffle. Whatever share of the rows a key holds, from then on it has at most one
 """
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.operators.frames import named
-from riskloom.operators.joins import splittable_join
+from riskloom.operators.frames import named, union_by_name
+from riskloom.operators.joins import same_key, splittable_join
+from riskloom.operators.latest import greatest_per_key
 
 DATED_BY = "snapshot_date"
 
@@ -20,8 +20,12 @@ def _cutoffs(spine: DataFrame, key: str, cutoff: str) -> DataFrame:
     return spine.select(key, cutoff).distinct()
 
 
-def _daily(history: DataFrame, key: str, aggregates: Mapping[str, Column]) -> DataFrame:
-    return history.groupBy(key, F.col(DATED_BY).alias("_day")).agg(*named(aggregates))
+def _sums(addends: Mapping[str, str]) -> list[Column]:
+    return [F.expr(f"sum({addend}) AS {name}") for name, addend in addends.items()]
+
+
+def _daily_sums(events: DataFrame, key: str, addends: Mapping[str, str]) -> DataFrame:
+    return events.groupBy(key, F.col(DATED_BY).alias("_day")).agg(*_sums(addends))
 
 
 def _read_at_cutoffs(
@@ -34,7 +38,7 @@ def _read_at_cutoffs(
 ) -> DataFrame:
     """Walk each key's days and cut-offs in order, and read running aggregates at the cut-offs."""
     marks = _cutoffs(spine, key, cutoff).withColumn("_day", F.col(cutoff))
-    timeline = reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), dailies, marks)
+    timeline = union_by_name([marks, *dailies])
     is_cutoff = F.col(cutoff).isNotNull()
     so_far = (
         Window.partitionBy(key)
@@ -54,7 +58,11 @@ def as_of_join(spine: DataFrame, key: str, cutoff: str, histories: Mapping[str,
     if not histories:
         return spine
     dailies = [
-        _daily(history, key, {name: F.max(F.struct(*history.drop(key).columns))})
+        greatest_per_key(
+            history.select(key, F.col(DATED_BY).alias("_day"), F.struct(*history.drop(key).columns).alias(name)),
+            [key, "_day"],
+            [name],
+        )
         for name, history in histories.items()
     ]
     in_force = {name: F.last(name, ignorenulls=True) for name in histories}
@@ -63,36 +71,43 @@ def as_of_join(spine: DataFrame, key: str, cutoff: str, histories: Mapping[str,
 
 
 def sums_before(
-    spine: DataFrame, key: str, cutoff: str, events: DataFrame, addends: Mapping[str, Column]
+    spine: DataFrame, key: str, cutoff: str, events: DataFrame, addends: Mapping[str, str]
 ) -> DataFrame:
-    """Add the sum of each addend over the key's events strictly before the cut-off; null if none."""
-    daily = _daily(events, key, {name: F.sum(addend) for name, addend in addends.items()})
+    """Add the sum of each SQL addend over the key's events strictly before the cut-off; null if none."""
+    daily = _daily_sums(events, key, addends)
     running = {name: F.sum(name) for name in addends}
     totals = _read_at_cutoffs(spine, key, cutoff, [daily], running, include_cutoff_day=False)
     return splittable_join(spine, totals, [key, cutoff], "left")
 
 
 def sums_in_lookback(
-    spine: DataFrame, key: str, cutoff: str, events: DataFrame, addends: Mapping[str, Column], days: int
+    spine: DataFrame, key: str, cutoff: str, events: DataFrame, addends: Mapping[str, str], days: int
 ) -> DataFrame:
-    """Add the sum of each addend over the key's events 0 to ``days`` days before the cut-off.
+    """Add the sum of each SQL addend over the key's events 0 to ``days`` days before the cut-off.
 
     Time is cut into blocks as long as the look-back. A cut-off meets only the two blocks that its
-    look-back can touch, so the range join is an equi-join whatever the length of the history.
+    look-back can touch, so the range join is an equi-join whatever the length of the history. Most
+    events lie in no look-back, and leave in a semi-join before any of their values is computed.
     """
 
     def block(day: Column) -> Column:
         return F.floor(F.unix_date(day) / (days + 1))
 
-    daily = _daily(events, key, {name: F.sum(addend) for name, addend in addends.items()})
     touched = F.sequence(block(F.date_sub(cutoff, days)), block(F.col(cutoff)))
+    lookbacks = _cutoffs(spine, key, cutoff).select(
+        F.col(key).alias("_key"), F.col(cutoff).alias("_cutoff"), F.explode(touched).alias("_block")
+    )
+
+    def looked_back_on(day: Column) -> Column:
+        same_block = same_key(key, "_key") & (block(day) == F.col("_block"))
+        return same_block & F.datediff("_cutoff", day).between(0, days)
+
+    relevant = events.join(lookbacks, looked_back_on(F.col(DATED_BY)), "left_semi")
     totals = (
-        _cutoffs(spine, key, cutoff)
-        .withColumn("_block", F.explode(touched))
-        .join(daily.withColumn("_block", block(F.col("_day"))), [key, "_block"])
-        .where(F.datediff(cutoff, "_day").between(0, days))
-        .groupBy(key, cutoff)
-        .agg(*named({name: F.sum(name) for name in addends}))
+        _daily_sums(relevant, key, addends)
+        .join(lookbacks, looked_back_on(F.col("_day")))
+        .groupBy(key, F.col("_cutoff").alias(cutoff))
+        .agg(*_sums({name: name for name in addends}))
     )
     return splittable_join(spine, totals, [key, cutoff], "left")
 

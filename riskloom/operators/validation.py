@@ -1,13 +1,13 @@
 """Column rules and what happens to the rows that break them. Nothing here shuffles."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from enum import Enum
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.validity import holds
+from riskloom.functions.sql import expressions, literal
 
 RULE = "rule"
 
@@ -22,40 +22,20 @@ class OnInvalid(Enum):
 
 @dataclass(frozen=True)
 class Rule:
-    """``check`` says whether a value of ``column`` is valid; a null answer means that it is not.
+    """A value of ``column`` is valid if the SQL ``condition`` is true; null counts as false.
 
     Rules that keep the row record their verdict in ``flag``, by default ``valid_<column>``.
     """
 
     column: str
-    check: Callable[[Column], Column]
+    condition: str
     on_invalid: OnInvalid = OnInvalid.FLAG
     flag: str | None = None
-    default: object = None
+    default: str = "0"
 
     @property
-    def passes(self) -> Column:
-        return holds(self.check(F.col(self.column)))
-
-
-def above(limit: float) -> Callable[[Column], Column]:
-    return lambda value: value > limit
-
-
-def at_least(limit: float) -> Callable[[Column], Column]:
-    return lambda value: value >= limit
-
-
-def within(low: float, high: float) -> Callable[[Column], Column]:
-    return lambda value: value.between(low, high)
-
-
-def null_or_within(low: float, high: float) -> Callable[[Column], Column]:
-    return lambda value: F.coalesce(value.between(low, high), F.lit(True))
-
-
-def one_of(*allowed: str) -> Callable[[Column], Column]:
-    return lambda value: value.isin(*allowed)
+    def passes(self) -> str:
+        return f"(({self.condition}) IS TRUE)"
 
 
 class Validation:
@@ -66,38 +46,44 @@ class Validation:
     """
 
     def __init__(self, rows: DataFrame, rules: Sequence[Rule]):
-        self.rows = rows
+        self._rows = rows
         self._rules = [rule for rule in rules if rule.column in rows.columns]
 
+    def rules(self, *kinds: OnInvalid) -> list[Rule]:
+        """The rules of these kinds that apply to the rows."""
+        return [rule for rule in self._rules if rule.on_invalid in kinds]
+
     def dropped(self) -> DataFrame:
         """Discarded rows, with the column of the first rule they broke in ``rule``."""
-        return self._breaking(self.rows, OnInvalid.DROP)
+        return self._breaking(OnInvalid.DROP)
 
     def quarantined(self) -> DataFrame:
         """Whole rows set aside, with the column of the first rule they broke in ``rule``."""
-        return self._passing(self._breaking(self.rows, OnInvalid.QUARANTINE), OnInvalid.DROP)
+        return self._breaking(OnInvalid.QUARANTINE).where(self._all_pass(OnInvalid.DROP))
 
     def kept(self) -> DataFrame:
         """The remaining rows, with their flags and repaired values."""
         columns = {}
         for rule in self.rules(OnInvalid.FLAG, OnInvalid.DEFAULT, OnInvalid.NULL):
-            passes = rule.passes
-            columns[rule.flag or f"valid_{rule.column}"] = passes
+            columns[rule.flag or f"valid_{rule.column}"] = rule.passes
             if rule.on_invalid is not OnInvalid.FLAG:
-                fallback = rule.default if rule.on_invalid is OnInvalid.DEFAULT else None
-                columns[rule.column] = F.when(passes, F.col(rule.column)).otherwise(fallback)
-        return self._passing(self.rows, OnInvalid.DROP, OnInvalid.QUARANTINE).withColumns(columns)
-
-    def rules(self, *kinds: OnInvalid) -> list[Rule]:
-        """The rules of these kinds that apply to the rows."""
-        return [rule for rule in self._rules if rule.on_invalid in kinds]
-
-    def _passing(self, rows: DataFrame, *kinds: OnInvalid) -> DataFrame:
-        for rule in self.rules(*kinds):
-            rows = rows.where(rule.passes)
-        return rows
-
-    def _breaking(self, rows: DataFrame, kind: OnInvalid) -> DataFrame:
-        broken = [F.when(~rule.passes, rule.column) for rule in self.rules(kind)]
-        first_broken = F.coalesce(*broken, F.lit(None).cast("string"))
-        return rows.withColumn(RULE, first_broken).where(F.col(RULE).isNotNull())
+                fallback = rule.default if rule.on_invalid is OnInvalid.DEFAULT else "NULL"
+                columns[rule.column] = f"if({rule.condition}, {rule.column}, {fallback})"
+        return self._rows.where(self._all_pass(OnInvalid.DROP, OnInvalid.QUARANTINE)).withColumns(expressions(columns))
+
+    def audit(self) -> DataFrame:
+        """One row per rule: how many of all rows break it, whatever other rules they break."""
+        entries = ", ".join(
+            f"{literal(rule.column)}, '{rule.on_invalid.name.lower()}', count(*), count_if(NOT {rule.passes})"
+            for rule in self._rules
+        )
+        counts = f"stack({len(self._rules)}, {entries}) AS (column_name, on_invalid, row_count, invalid_count)"
+        return self._rows.selectExpr(counts).withColumn("invalid_rate", F.try_divide("invalid_count", "row_count"))
+
+    def _all_pass(self, *kinds: OnInvalid) -> str:
+        return " AND ".join(rule.passes for rule in self.rules(*kinds)) or "true"
+
+    def _breaking(self, kind: OnInvalid) -> DataFrame:
+        broken = [f"if({rule.passes}, NULL, {literal(rule.column)})" for rule in self.rules(kind)]
+        first_broken = F.expr(f"coalesce({', '.join([*broken, 'string(NULL)'])})")
+        return self._rows.where(f"NOT ({self._all_pass(kind)})").withColumn(RULE, first_broken)

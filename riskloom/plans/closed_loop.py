@@ -8,16 +8,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.lake.feature_table import FEATURE_TABLE
+from riskloom.lake.ledger import LOAN_KEY
 from riskloom.models.fitting import score
 from riskloom.models.predictions import COLUMNS
 from riskloom.models.registry import ModelVersion
-from riskloom.models.selection import BEST_MODEL, train_and_register
+from riskloom.models.selection import BEST_MODEL, TEST_PREDICTIONS, train_and_register
 from riskloom.monitoring.dashboard import publish_dashboard
 from riskloom.monitoring.gate import GateLimits, monitor
 from riskloom.monitoring.outcomes import by_month
 from riskloom.operators.frames import pin
 from riskloom.plans.weekly import WeeklyRun
 from riskloom.session import concurrently
+from riskloom.sources.scratch import materialize
 from riskloom.sources.tables import read_table, replace_table
 
 
@@ -64,13 +66,19 @@ def _train(weekly: WeeklyRun, loans: DataFrame, as_of: date) -> ModelVersion:
 def _review(weekly: WeeklyRun, loans: DataFrame, version: ModelVersion, day: date, limits: GateLimits) -> DataFrame:
     """Publish the version's scores, monitoring record and dashboard, and return the gate's decision.
 
-    Drift compares the scores of loans that came after training with those of the loans before.
+    Every loan is scored, but those the version was fitted on would flatter it. It is judged on its
+    held-out loans and on the loans that came after training, and drift compares these two.
     """
     scored = score(_observed_by(loans, day), [(version.identity, version.load())]).withColumns(
         {"inference_date": F.col("prediction_date"), "inference_timestamp": F.current_timestamp()}
     )
-    pairs = by_month(replace_table(scored.select(*COLUMNS, "label"), weekly.folder("gold"), "model_predictions"))
+    published = replace_table(
+        scored.select(*COLUMNS, "loan_start_date", "label"), weekly.folder("gold"), "model_predictions"
+    )
     live_since = date.fromisoformat(version.metadata["live_since"])
+    held_out = published.join(version.table(TEST_PREDICTIONS), list(LOAN_KEY), "left_semi")
+    unseen = published.where(F.col("inference_date") >= live_since).unionByName(held_out)
+    pairs = materialize(by_month(unseen.drop(*LOAN_KEY)))
     decision, _ = concurrently(
         weekly.spark,
         [
@@ -78,7 +86,13 @@ def _review(weekly: WeeklyRun, loans: DataFrame, version: ModelVersion, day: dat
             lambda: publish_dashboard(pairs, weekly.folder("report")),
         ],
     )
-    recorded = {"version_id": "bigint", "trained_as_of": "date", "model_name": "string", "train_samples": "bigint", "test_auc": "double"}
+    recorded = {
+        "version_id": "bigint",
+        "trained_as_of": "date",
+        "model_name": "string",
+        "train_samples": "bigint",
+        "test_auc": "double",
+    }
     return decision.drop("model_id").select(
         F.lit(day).alias("review_date"),
         *(F.lit(version.metadata[name]).cast(kind).alias(name) for name, kind in recorded.items()),

@@ -3,23 +3,22 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.dates import EXTRACT_DATE
 from riskloom.errors import MissingInputError
-from riskloom.functions.validity import EXTRACT_DATE
 from riskloom.lake.bronze import ingest_feeds
 from riskloom.lake.feature_table import FEATURE_TABLE, refresh_gold
 from riskloom.lake.refresh import refresh_silver
 from riskloom.models.estimators import ModelSpec
 from riskloom.models.registry import ModelRegistry
 from riskloom.models.selection import BEST_MODEL, CANDIDATES, run_training
-from riskloom.schemas import FEEDS
+from riskloom.operators.frames import union_by_name
 from riskloom.sources import files
 from riskloom.sources.progress import Progress
-from riskloom.sources.tables import read_table
+from riskloom.sources.tables import read_feeds, read_table
 
 STAGES = ("bronze", "silver", "gold", "models")
 
@@ -48,24 +47,21 @@ class WeeklyRun:
         """Run the stages up to ``through`` that this run has not finished yet, and return their names."""
         bronze, silver, gold, models = map(self.folder, STAGES)
         jobs = {
-            "bronze": lambda: ingest_feeds(self.spark, self.source_dir, bronze),
-            "silver": lambda: refresh_silver(self.spark, bronze, silver),
-            "gold": lambda: refresh_gold(self.spark, silver, gold, as_of=self.run_date),
-            "models": lambda: run_training(self.spark, gold, models, self.candidates),
+            "bronze": lambda _: ingest_feeds(self.spark, self.source_dir, bronze),
+            "silver": lambda _: refresh_silver(self.spark, bronze, silver),
+            "gold": lambda run_date: refresh_gold(self.spark, silver, gold, as_of=run_date),
+            "models": lambda _: run_training(self.spark, gold, models, self.candidates),
         }
         progress = Progress(self.spark, self.folder("progress"))
-        due = [stage for stage in STAGES[: STAGES.index(through) + 1] if progress.pending(stage, [self.run_date])]
-        for stage in due:
-            jobs[stage]()
-            progress.finish(stage, [self.run_date])
-        return due
+        stages = STAGES[: STAGES.index(through) + 1]
+        return [stage for stage in stages if progress.run_pending(stage, [self.run_date], jobs[stage])]
 
     def summary(self) -> DataFrame:
         """One row: the sizes of the stored silver and gold tables, and how the stored winner did."""
         winner = self.registry.newest(BEST_MODEL)
         if winner is None:
             raise MissingInputError(f"no model has been trained in {self.root} yet")
-        silver = reduce(DataFrame.union, (read_table(self.spark, self.folder("silver"), feed.name).select() for feed in FEEDS))
+        silver = union_by_name(rows.select() for rows in read_feeds(self.spark, self.folder("silver")).values())
         recorded = {"train_samples": "bigint", "test_samples": "bigint", "model_name": "string", "test_auc": "double"}
         return (
             read_table(self.spark, self.folder("gold"), FEATURE_TABLE)

@@ -1,19 +1,26 @@
 """Starting a Spark session, and sharing one between independent jobs."""
 
 import threading
-from collections.abc import Callable, Iterable, Iterator
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+K = TypeVar("K")
 T = TypeVar("T")
 
+# The JVM never compiles a longer method, so parsing a wide feed in one would run interpreted.
+TUNING_DEFAULTS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 # Results are the same under any settings. Adaptive execution is what splits hot join keys and
 # hot snapshots over many tasks, so it should stay on.
 RECOMMENDED_SETTINGS = {
+    **TUNING_DEFAULTS,
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
@@ -26,7 +33,7 @@ RECOMMENDED_SETTINGS = {
 MAX_CONCURRENT_JOBS = 8
 
 
-def start_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+def start_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Leave ``master`` out under ``spark-submit``."""
     builder = SparkSession.builder.appName("riskloom")
     builder = builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
@@ -41,25 +48,31 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
         return [future.result() for future in futures]
 
 
-_borrowers: dict[tuple[int, str], int] = {}
-_borrowers_lock = threading.Lock()
+def for_each(spark: SparkSession, items: Iterable[K], action: Callable[[K], T]) -> dict[K, T]:
+    """Run one action for every item, :func:`concurrently`, and return the results by item."""
+    items = list(items)
+    return dict(zip(items, concurrently(spark, [partial(action, item) for item in items])))
+
+
+_tuning_lock = threading.Lock()
+_tuning_users: Counter[tuple[int, str]] = Counter()
 
 
 @contextmanager
-def default_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Give a tuning setting a value inside the block, unless the session's owner has chosen one."""
-    slot = (id(spark), key)
-    with _borrowers_lock:
-        borrowed = slot in _borrowers or spark.conf.get(key, None) is None
-        if borrowed:
-            _borrowers[slot] = _borrowers.get(slot, 0) + 1
-            spark.conf.set(key, value)
+def tuned(spark: SparkSession, more_defaults: Mapping[str, str] | None = None) -> Iterator[None]:
+    """Apply tuning defaults inside the block only, and only those that the session's owner has not set."""
+    defaults = {**TUNING_DEFAULTS, **(more_defaults or {})}
+    with _tuning_lock:
+        borrowed = [key for key in defaults if _tuning_users[id(spark), key] or spark.conf.get(key, None) is None]
+        for key in borrowed:
+            _tuning_users[id(spark), key] += 1
+            spark.conf.set(key, defaults[key])
     try:
         yield
     finally:
-        if borrowed:
-            with _borrowers_lock:
-                _borrowers[slot] -= 1
-                if not _borrowers[slot]:
-                    del _borrowers[slot]
+        with _tuning_lock:
+            for key in borrowed:
+                _tuning_users[id(spark), key] -= 1
+                if not _tuning_users[id(spark), key]:
+                    del _tuning_users[id(spark), key]
                     spark.conf.unset(key)

@@ -1,9 +1,10 @@
 """Header CSV. The feed ``name`` of a folder is ``<folder>/<name>.csv``, one file or a folder of files.
 
-Values may hold line breaks, so Spark cannot split a file: deliver a large feed as many files.
+Spark cannot split a file whose values hold line breaks, so deliver such a feed as many files.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 
 from riskloom.errors import MissingInputError
 from riskloom.schemas import Feed
@@ -18,6 +19,8 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+LARGE_FILE_BYTES = 128 * 2**20
+
 
 def csv_path(folder: str, name: str) -> str:
     return files.join(folder, f"{name}.csv")
@@ -30,16 +33,29 @@ def _existing_path(spark: SparkSession, folder: str, name: str) -> str:
     return path
 
 
+def _reader(spark: SparkSession, path: str) -> DataFrameReader:
+    """A reader that splits large files wherever that is safe.
+
+    A value spans lines only if some line has an odd number of quotes. Looking for one is a cheap
+    scan that does split, and it is skipped when the files are small enough to be read whole.
+    """
+    reader = spark.read.options(**CSV_OPTIONS, enforceSchema="false")
+    if files.mean_file_size(spark, path) <= LARGE_FILE_BYTES:
+        return reader
+    open_quotes = spark.read.text(path).where(F.regexp_count("value", F.lit('"')).bitwiseAND(1) == 1)
+    return reader.option("multiLine", not open_quotes.isEmpty())
+
+
 def read_declared_csv(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
     """A feed under its declared all-text schema. A file with another header fails the read."""
-    reader = spark.read.options(**CSV_OPTIONS, enforceSchema="false").schema(feed.text_schema)
-    return reader.csv(_existing_path(spark, folder, feed.name))
+    path = _existing_path(spark, folder, feed.name)
+    return _reader(spark, path).csv(path, feed.text_schema)
 
 
 def read_csv(spark: SparkSession, folder: str, name: str, infer_types: bool = False) -> DataFrame:
     """A feed with the columns its header names, in lower case: text, or the types Spark infers."""
-    reader = spark.read.options(**CSV_OPTIONS, enforceSchema="false", inferSchema=infer_types)
-    rows = reader.csv(_existing_path(spark, folder, name))
+    path = _existing_path(spark, folder, name)
+    rows = _reader(spark, path).csv(path, inferSchema=infer_types)
     return rows.toDF(*(column.lower() for column in rows.columns))
 
 

@@ -29,6 +29,13 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def mean_file_size(spark: SparkSession, path: str) -> float:
+    """Bytes per file under ``path``, which may itself be a file."""
+    system, location = _resolve(spark, path)
+    summary = system.getContentSummary(location)
+    return summary.getLength() / max(summary.getFileCount(), 1)
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     system, location = _resolve(spark, path)
     stream = system.open(location)

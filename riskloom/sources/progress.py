@@ -1,6 +1,6 @@
 """A record of finished steps, so that a stopped run resumes instead of starting over."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -20,10 +20,12 @@ class Progress:
     spark: SparkSession
     folder: str
 
-    def pending(self, step: str, run_dates: Sequence[date]) -> list[date]:
-        entries = files.read_journal(self.spark, files.join(self.folder, step))
-        finished = {date.fromisoformat(day) for entry in entries for day in entry}
-        return [run_date for run_date in run_dates if run_date not in finished]
-
-    def finish(self, step: str, run_dates: Sequence[date]) -> None:
-        files.append_journal(self.spark, files.join(self.folder, step), list(run_dates))
+    def run_pending(self, step: str, run_dates: Sequence[date], job: Callable[..., object]) -> list[date]:
+        """Call ``job`` once with all the run dates that the step has not finished, and return them."""
+        journal = files.join(self.folder, step)
+        finished = {date.fromisoformat(day) for entry in files.read_journal(self.spark, journal) for day in entry}
+        pending = [run_date for run_date in run_dates if run_date not in finished]
+        if pending:
+            job(*pending)
+            files.append_journal(self.spark, journal, pending)
+        return pending

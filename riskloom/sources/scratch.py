@@ -6,6 +6,7 @@ import threading
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.errors import MissingInputError
+from riskloom.session import tuned
 from riskloom.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -39,11 +40,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = files.join(scratch_folder(spark, "table"), "rows")
-    rows.write.parquet(path)
+    with tuned(spark):
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Cut lineage reliably while keeping partitions and row order, as iterative training needs."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    with tuned(rows.sparkSession):
+        return rows.checkpoint()

@@ -1,6 +1,6 @@
 """Tables that are stored, read and replaced one dated snapshot at a time."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -10,7 +10,8 @@ from pyspark.sql.types import StructType
 
 from riskloom.errors import MissingInputError
 from riskloom.functions.periods import month_of
-from riskloom.session import default_setting
+from riskloom.functions.sql import quoted
+from riskloom.session import tuned
 from riskloom.sources import files
 from riskloom.sources.csv_feeds import CSV_OPTIONS
 
@@ -36,9 +37,9 @@ class SnapshotTable:
     def exists(self) -> bool:
         return bool(files.children(self.spark, self._schema_journal))
 
-    def covers(self, dates: Sequence[date], day: Column) -> Column:
-        """Whether ``day`` belongs to the snapshot of one of ``dates``."""
-        return (month_of(day) if self.monthly else day).isin(self._snapshots(dates))
+    def covers(self, dates: Iterable[date], day: str) -> Column:
+        """Whether the column ``day`` belongs to the snapshot of one of ``dates``."""
+        return self._among(f"trunc({day}, 'month')" if self.monthly else day, dates)
 
     def read(
         self, dates: Sequence[date] | None = None, since: date | None = None, until: date | None = None
@@ -48,16 +49,16 @@ class SnapshotTable:
         if schema is None:
             raise MissingInputError(f"nothing is stored in {self.path}")
         cores = self.spark.sparkContext.defaultParallelism
-        with default_setting(self.spark, _LISTING_TASKS, str(cores)):
+        with tuned(self.spark, {_LISTING_TASKS: str(cores)}):
             rows = self.spark.read.load(self.path, self.file_format, schema, **self._options)
         folder, day = F.col(self._folder_column), F.col(self.date_column)
         if dates is not None:
-            rows = rows.where(folder.isin(self._snapshots(dates)))
+            rows = rows.where(self._among(self._folder_column, dates))
         if since:
             rows = rows.where((folder >= self._snapshots([since])[0]) & (day >= since))
         if until:
             rows = rows.where((folder <= until) & (day <= until))
-        return rows.selectExpr(*(f"`{name}`" for name in schema.names if name != _MONTH))
+        return rows.selectExpr(*(quoted(name) for name in schema.names if name != _MONTH))
 
     def replace(self, rows: DataFrame, dates: Sequence[date] | None = None) -> None:
         """Replace the snapshots that ``rows`` hold and leave all others untouched.
@@ -66,7 +67,7 @@ class SnapshotTable:
         snapshot that no longer has any row is emptied.
         """
         if dates is not None:
-            rows = rows.where(self.covers(dates, F.col(self.date_column)))
+            rows = rows.where(self.covers(dates, self.date_column))
         if self.monthly:
             rows = rows.withColumn(_MONTH, month_of(self.date_column))
         rows = self._align_with_stored(rows)
@@ -74,7 +75,7 @@ class SnapshotTable:
         partitions = [name for name in (self.split_by, self._folder_column) if name]
         # Rebalancing splits a hot snapshot over many tasks and gives a small one a single file.
         # Opening a file costs the same however little goes in, so small tasks are worth keeping.
-        with default_setting(rows.sparkSession, _SMALLEST_TASK, "1k"):
+        with tuned(rows.sparkSession, {_SMALLEST_TASK: "1k"}):
             rows.hint("rebalance", *partitions).write.save(
                 self.path,
                 self.file_format,
@@ -100,8 +101,12 @@ class SnapshotTable:
     def _schema_journal(self) -> str:
         return files.join(self.path, "_schema")
 
-    def _snapshots(self, dates: Sequence[date]) -> list[date]:
-        return [day.replace(day=1) if self.monthly else day for day in dates]
+    def _snapshots(self, dates: Iterable[date]) -> list[date]:
+        return sorted({day.replace(day=1) if self.monthly else day for day in dates})
+
+    def _among(self, snapshot: str, dates: Iterable[date]) -> Column:
+        wanted = ", ".join(f"DATE '{each}'" for each in self._snapshots(dates))
+        return F.expr(f"{snapshot} IN ({wanted})" if wanted else "false")
 
     def _stored_schema(self) -> StructType | None:
         recorded = files.read_journal(self.spark, self._schema_journal)

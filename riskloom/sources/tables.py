@@ -1,13 +1,12 @@
 """Whole tables. The table ``name`` of a folder is the Parquet dataset ``<folder>/<name>.parquet``."""
 
 from collections.abc import Mapping
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.errors import MissingInputError
-from riskloom.schemas import TABLE_SCHEMAS
-from riskloom.session import concurrently
+from riskloom.schemas import FEEDS, TABLE_SCHEMAS, Feed
+from riskloom.session import for_each, tuned
 from riskloom.sources import files
 
 
@@ -15,11 +14,14 @@ def table_path(folder: str, name: str) -> str:
     return files.join(folder, f"{name}.parquet")
 
 
+def has_table(spark: SparkSession, folder: str, name: str) -> bool:
+    return files.exists(spark, table_path(folder, name))
+
+
 def _existing_path(spark: SparkSession, folder: str, name: str) -> str:
-    path = table_path(folder, name)
-    if not files.exists(spark, path):
+    if not has_table(spark, folder, name):
         raise MissingInputError(f"there is no table {name} in {folder}")
-    return path
+    return table_path(folder, name)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -27,20 +29,34 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(_existing_path(spark, folder, name))
 
 
+def read_feeds(spark: SparkSession, folder: str) -> dict[Feed, DataFrame]:
+    """The tables of all four feeds."""
+    return for_each(spark, FEEDS, lambda feed: read_table(spark, folder, feed.name))
+
+
 def read_declared(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A raw feed or model table under its declared schema, which spares reading its footers."""
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(_existing_path(spark, folder, name))
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal a Parquet scan of very few splits out over all cores, before work that is heavy for every row.
+
+    A table large enough to keep the cores busy is returned as it is.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan if 2 * scan.rdd.getNumPartitions() > cores else scan.repartition(cores, "_metadata.row_index")
+
+
 def replace_table(rows: DataFrame, folder: str, name: str, compression: str | None = None) -> DataFrame:
     """Replace a table and return it as stored."""
     path = table_path(folder, name)
-    rows.write.parquet(path, mode="overwrite", compression=compression)
+    with tuned(rows.sparkSession):
+        rows.write.parquet(path, mode="overwrite", compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def replace_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
     """Replace several tables side by side and return them as stored."""
     spark = next(iter(tables.values())).sparkSession
-    writes = [partial(replace_table, rows, folder, name) for name, rows in tables.items()]
-    return dict(zip(tables, concurrently(spark, writes)))
+    return for_each(spark, tables, lambda name: replace_table(tables[name], folder, name))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.schemas import TABLE_SCHEMAS
+from riskloom.session import tuned
 from riskloom.sources import files
 
 BATCH = "batch_id"
@@ -37,7 +38,9 @@ def read_inbox(spark: SparkSession, inbox: str, table: str, pace: Pace) -> DataF
     return reader.parquet(inbox)
 
 
-def start_job(arrivals: DataFrame, handle: Callable[[DataFrame, int], None], output_dir: str, pace: Pace) -> StreamingQuery:
+def start_job(
+    arrivals: DataFrame, handle: Callable[[DataFrame, int], None], output_dir: str, pace: Pace
+) -> StreamingQuery:
     """Start a job, or resume it from the checkpoint that it keeps beside its output."""
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = arrivals.writeStream.foreachBatch(handle).trigger(**trigger)
@@ -53,7 +56,8 @@ class BatchLog:
     schema: str
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        rows.write.parquet(files.join(self.path, f"{BATCH}={batch_id}"), mode="overwrite")
+        with tuned(rows.sparkSession):
+            rows.write.parquet(files.join(self.path, f"{BATCH}={batch_id}"), mode="overwrite")
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(f"{self.schema}, {BATCH} bigint").parquet(self.path)

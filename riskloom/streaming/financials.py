@@ -7,8 +7,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from riskloom.dates import EXTRACT_DATE
 from riskloom.functions.periods import period_name
-from riskloom.functions.validity import EXTRACT_DATE, is_valid_date
+from riskloom.functions.validity import is_valid_date
 from riskloom.lake.loan_types import LoanTypes
 from riskloom.lake.silver import derive, rejected_rows, validate_feed
 from riskloom.operators.frames import local_frame
@@ -31,10 +32,15 @@ KEPT = "kept"
 class FinancialsStream:
     """Appends each arriving row to ``silver`` or to ``quarantine``, or counts it as ``dropped``."""
 
-    def __init__(self, spark: SparkSession, output_dir: str, loan_types: LoanTypes = LoanTypes(), as_of: date = EXTRACT_DATE):
+    def __init__(
+        self, spark: SparkSession, output_dir: str, loan_types: LoanTypes = LoanTypes(), as_of: date = EXTRACT_DATE
+    ):
         self.spark, self.output_dir, self.loan_types, self.as_of = spark, output_dir, loan_types, as_of
         routes = self._route(local_frame(spark, [], FINANCIALS.text_schema))
-        self.tables = {name: BatchLog(spark, files.join(output_dir, name), rows.schema.toNullable().toDDL()) for name, rows in routes.items()}
+        self.tables = {
+            name: BatchLog(spark, files.join(output_dir, name), rows.schema.toNullable().toDDL())
+            for name, rows in routes.items()
+        }
 
     def start(self, inbox: str, pace: Pace = Pace()) -> StreamingQuery:
         return start_job(read_inbox(self.spark, inbox, FINANCIALS.name, pace), self.apply_batch, self.output_dir, pace)
@@ -59,8 +65,7 @@ class FinancialsStream:
         }
 
     def _count(self, rows: DataFrame, outcome: Column) -> DataFrame:
-        day = F.col("snapshot_date")
-        period = period_name(F.when(is_valid_date(day, self.as_of), day))
+        period = period_name(F.expr(f"if({is_valid_date('snapshot_date', self.as_of)}, snapshot_date, NULL)"))
         return rows.groupBy(period.alias("period"), outcome.alias("outcome")).agg(F.count("*").alias("row_count"))
 
 

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from riskloom.dates import EXTRACT_DATE
 from riskloom.functions.periods import month_of
-from riskloom.functions.validity import EXTRACT_DATE, indicator
 from riskloom.lake.labels import PastDue
 from riskloom.lake.ledger import SNAPSHOT_KEY
 from riskloom.lake.silver import to_silver
@@ -19,7 +19,9 @@ from riskloom.streaming.arrivals import BATCH, Pace, read_inbox, start_job
 
 
 def _combine(reports: DataFrame) -> DataFrame:
-    return reports.groupBy(*SNAPSHOT_KEY).agg(F.max("label").alias("label"), F.sum("report_count").alias("report_count"))
+    return reports.groupBy(*SNAPSHOT_KEY).agg(
+        F.max("label").alias("label"), F.sum("report_count").alias("report_count")
+    )
 
 
 class LabelStream:
@@ -28,7 +30,9 @@ class LabelStream:
     A loan is in default if any of its reports says so, in whatever order they come.
     """
 
-    def __init__(self, spark: SparkSession, output_dir: str, definition: PastDue = PastDue(), as_of: date = EXTRACT_DATE):
+    def __init__(
+        self, spark: SparkSession, output_dir: str, definition: PastDue = PastDue(), as_of: date = EXTRACT_DATE
+    ):
         self.spark, self.output_dir, self.definition, self.as_of = spark, output_dir, definition, as_of
         self.store = SnapshotTable(spark, files.join(output_dir, "label_store"), monthly=True)
         self._reports = SnapshotTable(spark, files.join(output_dir, "reports"), monthly=True, split_by=BATCH)
@@ -36,7 +40,7 @@ class LabelStream:
     def start(self, ledger_inbox: str, pace: Pace = Pace()) -> StreamingQuery:
         ledger = to_silver(read_inbox(self.spark, ledger_inbox, LOANS.name, pace), LOANS, as_of=self.as_of)
         reports = ledger.where(self.definition.observed & F.col("loan_id").isNotNull()).select(
-            *SNAPSHOT_KEY, indicator(self.definition.breached).alias("label"), F.lit(1).alias("report_count")
+            *SNAPSHOT_KEY, self.definition.breached.cast("int").alias("label"), F.lit(1).alias("report_count")
         )
         return start_job(reports, self.apply_batch, self.output_dir, pace)
 

@@ -15,7 +15,8 @@ from riskloom.sources import files
 from riskloom.streaming.arrivals import BATCH, BatchLog, Pace, read_inbox, start_job
 
 _LOAN = ["loan_id", "customer_id"]
-_PREDICTIONS = "loan_id string, customer_id string, model_id string, inference_month date, prediction_label int, count bigint"
+_PREDICTIONS = """
+    loan_id string, customer_id string, model_id string, inference_month date, prediction_label int, count bigint"""
 _OUTCOMES = "loan_id string, customer_id string, label int"
 _COUNTS = "model_id string, inference_month date, " + ", ".join(f"{cell} bigint" for cell in CONFUSION_CELLS)
 
@@ -42,14 +43,22 @@ class OutcomeStream:
         return start_job(arrivals.dropna(subset=_LOAN), self.apply_batch, self.output_dir, pace)
 
     def apply_batch(self, arrivals: DataFrame, batch_id: int) -> None:
-        predicted = arrivals.where(F.col("model_id").isNotNull()).groupBy(*_LOAN, *MODEL_MONTH, "prediction_label").count()
+        predicted = arrivals.where(F.col("model_id").isNotNull()).groupBy(
+            *_LOAN, *MODEL_MONTH, "prediction_label"
+        ).count()
         observed = arrivals.where(F.col("label").isNotNull()).select(*_LOAN, "label")
-        concurrently(self.spark, [partial(self._predictions.write, predicted, batch_id), partial(self._outcomes.write, observed, batch_id)])
+        concurrently(
+            self.spark,
+            [partial(self._predictions.write, predicted, batch_id), partial(self._outcomes.write, observed, batch_id)],
+        )
 
         batch, predictions, outcomes = F.col(BATCH), self._predictions.read(), self._outcomes.read()
         new_predictions, new_outcomes = (
             splittable_join(predictions.where(predicted_in).drop(BATCH), outcomes.where(observed_in).drop(BATCH), _LOAN)
-            for predicted_in, observed_in in ((batch == batch_id, batch <= batch_id), (batch < batch_id, batch == batch_id))
+            for predicted_in, observed_in in (
+                (batch == batch_id, batch <= batch_id),
+                (batch < batch_id, batch == batch_id),
+            )
         )
         matches = new_predictions.unionByName(new_outcomes)
         self._counts.write(matches.groupBy(*MODEL_MONTH).agg(*confusion_counts(F.col("count"))), batch_id)

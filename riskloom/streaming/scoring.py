@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from riskloom.functions.periods import period_name
 from riskloom.models.linear import LinearModel, score_linear
@@ -26,9 +27,8 @@ class ScoringStream:
         self._totals = BatchLog(spark, files.join(output_dir, "totals"), _TOTALS)
 
     def start(self, loan_inbox: str, pace: Pace = Pace()) -> StreamingQuery:
-        scores = score_linear(read_inbox(self.spark, loan_inbox, "labelled_loans", pace), self.models).select(
-            "model_id", "version_id", "loan_id", "customer_id", "prediction_date", "prediction_proba", "prediction_label"
-        )
+        loans = read_inbox(self.spark, loan_inbox, "labelled_loans", pace)
+        scores = score_linear(loans, self.models).select(StructType.fromDDL(_SCORES).names)
         return start_job(scores, self.apply_batch, self.output_dir, pace)
 
     def apply_batch(self, scores: DataFrame, batch_id: int) -> None:
@@ -37,7 +37,11 @@ class ScoringStream:
             self.predictions.read()
             .where(F.col(BATCH) == batch_id)
             .groupBy("model_id", period_name(F.col("prediction_date")).alias("period"))
-            .agg(F.count("*").alias("loans"), F.sum("prediction_label").alias("defaults"), F.sum("prediction_proba").alias("summed_proba"))
+            .agg(
+                F.count("*").alias("loans"),
+                F.sum("prediction_label").alias("defaults"),
+                F.sum("prediction_proba").alias("summed_proba"),
+            )
         )
         self._totals.write(totals, batch_id)
 
