@@ -49,3 +49,20 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
 
 def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
     assert_same_table(result.toArrow(), run_sql(statement, data_dir))
+
+
+def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
+    """The rows as tuples in a fixed order, nulls first."""
+    collected = (frame.select(*columns) if columns else frame).collect()
+    return in_order(map(tuple, collected))
+
+
+def in_order(rows) -> list[tuple]:
+    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
+def pairwise_auc(labels, scores) -> float | None:
+    """ROC AUC by comparing every default with every other loan."""
+    labels, scores = np.asarray(labels), np.asarray(scores)
+    wins = np.sign(scores[labels == 1][:, None] - scores[labels == 0][None, :])
+    return float((wins.mean() + 1) / 2) if wins.size else None
