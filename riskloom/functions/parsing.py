@@ -69,7 +69,7 @@ def value_kind(text: str) -> str:
     """What uncleaned text looks like: ``missing``, ``whole``, ``decimal``, ``date`` or ``other``."""
     return rf"""CASE
         WHEN coalesce({text}, '') = '' THEN 'missing'
-        WHEN {text} RLIKE r'\A[+-]?\d++\z' THEN 'whole'
+        WHEN trim(LEADING '1234567890' FROM {text}) = '' OR {text} RLIKE r'\A[+-]\d++\z' THEN 'whole'
         WHEN {text} RLIKE r'\A[+-]?(?:\d++\.\d*+|\.\d++)\z' THEN 'decimal'
         WHEN {iso_date(text)} IS NOT NULL THEN 'date'
         ELSE 'other'

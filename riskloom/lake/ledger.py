@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from riskloom.dates import EXTRACT_DATE
 from riskloom.functions.periods import month_of
-from riskloom.functions.validity import is_customer_id
+from riskloom.functions.validity import is_customer_id, is_valid_date
 from riskloom.operators.casting import apply_schema, validly_dated
 from riskloom.schemas import LOANS
 from riskloom.sources.snapshots import SnapshotTable
@@ -64,8 +64,8 @@ class MonthlyLedger:
 
     def load(self, raw: DataFrame, months: Sequence[date] | None = None) -> None:
         """Replace these months, or every month in the feed, with the feed's rows."""
-        known_customers = apply_schema(raw, LOANS).where(is_customer_id("customer_id"))
-        self.table.replace(validly_dated(known_customers, self.as_of), months)
+        valid = f"{is_customer_id('customer_id')} AND {is_valid_date('snapshot_date', self.as_of)}"
+        self.table.replace(apply_schema(raw, LOANS, filtered_on="snapshot_date").where(valid), months)
 
     def summary(self) -> DataFrame:
         """Rows, loans and overdue rows of each stored month."""

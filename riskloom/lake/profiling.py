@@ -2,41 +2,41 @@
 
 from collections.abc import Mapping
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.dates import EXTRACT_DATE
 from riskloom.functions.parsing import date_format_name, feed_date, value_kind
-from riskloom.functions.sql import quoted
+from riskloom.functions.sql import literal, quoted
 from riskloom.functions.validity import is_valid_date
-from riskloom.operators.frames import local_frame
+from riskloom.operators.frames import local_frame, union_by_name
 from riskloom.schemas import Feed
 
 VALUE_KINDS = ("missing", "whole", "decimal", "date", "other")
 
 
-def _cells(rows: DataFrame, feed: str, columns: list[str]) -> DataFrame:
-    return rows.unpivot([], list(map(quoted, columns)), "column_name", "text").withColumn("feed", F.lit(feed))
+def _tally(rows: DataFrame, feed: str, columns: list[str], value: str) -> DataFrame:
+    """How often each ``value``, an SQL expression over a cell's ``text``, occurs in each column.
+
+    Cells carry their column's position rather than its name, which keeps the hot aggregate's key short.
+    """
+    cells = rows.selectExpr(f"posexplode(array({', '.join(map(quoted, columns))})) AS (position, text)")
+    names = f"array({', '.join(map(literal, columns))})"
+    counts = cells.groupBy("position", F.expr(value).alias("value")).count()
+    return counts.selectExpr(f"{literal(feed)} AS feed", f"{names}[position] AS column_name", "value", "count")
 
 
 def infer_column_types(feeds: Mapping[str, DataFrame]) -> DataFrame:
     """The narrowest type that fits every value of each text column, with the counts behind it."""
     spark = next(iter(feeds.values())).sparkSession
-    cells = reduce(DataFrame.unionByName, (_cells(rows, name, rows.columns) for name, rows in feeds.items()))
-    kinds = cells.groupBy("feed", "column_name", F.expr(value_kind("text")).alias("kind")).count()
+    tallies = [_tally(rows, name, rows.columns, value_kind("text")) for name, rows in feeds.items()]
     # Lets the columns of an empty feed appear too.
-    zeros = [(name, column, "missing", 0) for name, rows in feeds.items() for column in rows.columns]
+    listed = [(name, column) for name, rows in feeds.items() for column in rows.columns]
     counts = (
-        kinds.unionByName(local_frame(spark, zeros, "feed string, column_name string, kind string, count bigint"))
+        union_by_name([*tallies, local_frame(spark, listed, "feed string, column_name string")])
         .groupBy("feed", "column_name")
-        .agg(
-            *(
-                F.sum(F.when(F.col("kind") == kind, F.col("count")).otherwise(0)).alias(f"{kind}_count")
-                for kind in VALUE_KINDS
-            )
-        )
+        .agg(*(F.expr(f"sum(if(value = '{kind}', count, 0)) AS {kind}_count") for kind in VALUE_KINDS))
     )
     wholes, decimals, dates, others = (F.col(f"{kind}_count") for kind in VALUE_KINDS[1:])
     present = wholes + decimals + dates + others
@@ -55,14 +55,11 @@ def audit_dates(feeds: Mapping[Feed, DataFrame], as_of: date = EXTRACT_DATE) ->
 
     Dates repeat heavily, so each distinct text is counted first and then parsed only once.
     """
-    cells = [_cells(rows, feed.name, feed.columns_of("date")) for feed, rows in feeds.items()]
     day, count = F.col("day"), F.col("count")
     return (
-        reduce(DataFrame.unionByName, cells)
-        .groupBy("feed", "column_name", "text")
-        .count()
-        .withColumn("day", F.expr(feed_date("text")))
-        .groupBy("feed", "column_name", F.expr(date_format_name("text")).alias("date_format"))
+        union_by_name(_tally(rows, feed.name, feed.columns_of("date"), "text") for feed, rows in feeds.items())
+        .withColumn("day", F.expr(feed_date("value")))
+        .groupBy("feed", "column_name", F.expr(date_format_name("value")).alias("date_format"))
         .agg(
             F.sum(count).alias("row_count"),
             F.sum(F.when(F.expr(is_valid_date("day", as_of)), count).otherwise(0)).alias("valid_count"),

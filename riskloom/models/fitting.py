@@ -21,11 +21,6 @@ from riskloom.sources.tables import replace_table
 
 IMPORTANCE_TABLE = "feature_importances"
 
-# Training makes hundreds of passes. Below the first size a task costs more to start than to run;
-# above the second its rows are unlikely to stay in memory between passes.
-_MIN_ROWS_PER_TASK = 5_000
-_MAX_ROWS_PER_TASK = 500_000
-
 
 @dataclass(frozen=True, eq=False)
 class FittedModel:
@@ -67,6 +62,15 @@ class FittedModel:
         return cls(spec, Preprocessor.load(spark, folder), spec.fitted_class.load(files.join(folder, "classifier")))
 
 
+def _training_tasks(rows: int) -> int:
+    """How many tasks to train in. It depends on the rows alone, so any cluster fits the same model.
+
+    Each of training's hundreds of passes costs a task's rows plus a merge over all tasks. A square
+    root balances the two, up to the size at which a task's rows would no longer stay in memory.
+    """
+    return math.ceil(max(math.sqrt(rows / 2_048), rows / 250_000))
+
+
 def fit_models(
     train: DataFrame,
     keys: Sequence[str],
@@ -86,10 +90,9 @@ def fit_models(
     rows = sum(counts.values())
     if not rows:
         raise MissingInputError("there are no rows to train on")
-    busy = min(math.ceil(rows / _MIN_ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
     matrix = checkpoint(
         preprocessor.vectorize(train)
-        .repartition(max(busy, math.ceil(rows / _MAX_ROWS_PER_TASK)), *keys)
+        .repartition(_training_tasks(rows), *keys)
         .sortWithinPartitions(*keys)
         .select("features", "label", balanced_weight(counts).alias("weight"))
     )

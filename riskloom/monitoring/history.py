@@ -17,12 +17,28 @@ from riskloom.sources.snapshots import SnapshotTable
 KEY = ("model_id", "snapshot_month")
 HEADLINE_METRICS = ("roc_auc", "accuracy", "f1_score")
 
+METRICS_SCHEMA = """
+    model_id string, snapshot_month date, model_type string, total_samples bigint,
+    true_positives bigint, false_positives bigint, true_negatives bigint, false_negatives bigint,
+    accuracy double, precision double, recall double, f1_score double, roc_auc double,
+    predicted_defaults bigint, predicted_share double,
+    mean_proba double, median_proba double, std_proba double, min_proba double, max_proba double,
+    prediction_snapshots array<date>, label_snapshots array<date>, monitored_at timestamp"""
+
+DECISION_SCHEMA = """
+    model_id string, snapshot_month date, total_samples bigint, action string, alerts array<string>,
+    metric_summary map<string, struct<value: double, status: string, priority: string>>,
+    metrics_file string, evaluated_at timestamp"""
+
 
 class ModelMonthTable:
     """Records stored by model and month. Each keeps its key inside, so a file makes sense on its own."""
 
-    def __init__(self, spark: SparkSession, path: str, file_format: str):
-        self._table = SnapshotTable(spark, path, "month", split_by="model", file_format=file_format)
+    def __init__(self, spark: SparkSession, path: str, file_format: str, schema: str):
+        declared = f"{schema}, model string, month date"
+        self._table = SnapshotTable(
+            spark, path, "month", split_by="model", file_format=file_format, declared_schema=declared
+        )
 
     def has_records(self) -> bool:
         return bool(files.children(self._table.spark, self._table.path))
@@ -31,7 +47,7 @@ class ModelMonthTable:
         self._table.replace(records.withColumns({"model": F.col("model_id"), "month": F.col("snapshot_month")}))
 
     def read(self) -> DataFrame:
-        """All records under the schema they were stored with, each with the file it came from."""
+        """All records under the declared schema, each with the file it came from."""
         return self._table.read().withColumn("source_file", F.col("_metadata.file_path")).drop("model", "month")
 
 
@@ -40,9 +56,9 @@ class MetricsHistory:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
-        self.parquet = ModelMonthTable(spark, files.join(folder, "metrics"), "parquet")
-        self.json = ModelMonthTable(spark, files.join(folder, "metrics_json"), "json")
-        self.decisions = ModelMonthTable(spark, files.join(folder, "decisions"), "json")
+        self.parquet = ModelMonthTable(spark, files.join(folder, "metrics"), "parquet", METRICS_SCHEMA)
+        self.json = ModelMonthTable(spark, files.join(folder, "metrics_json"), "json", METRICS_SCHEMA)
+        self.decisions = ModelMonthTable(spark, files.join(folder, "decisions"), "json", DECISION_SCHEMA)
 
     @classmethod
     def of_lake(cls, lake: Lake) -> "MetricsHistory":

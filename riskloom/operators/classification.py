@@ -55,6 +55,11 @@ def _in_cells(per_score: DataFrame) -> DataFrame:
     return fine.withColumn("_coarse_cell", F.shiftright("_fine_cell", _COARSE_CELL_BITS))
 
 
+def _cell_key(by: Sequence[str], levels: Sequence[str]) -> list[str]:
+    """Narrowest cell first, because Spark's sort is fast only on a first column that tells rows apart."""
+    return [*reversed(levels), *by]
+
+
 def performance(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """One row per group: confusion counts, their rates, and the exact ``roc_auc``.
 
@@ -67,7 +72,7 @@ def performance(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     units = _in_cells(scored.groupBy(*by, SCORE).agg(*confusion_counts()))
     units = units.withColumn("_wins", defaults * others / 2)
     for depth in reversed(range(len(_LEVELS))):
-        parent = [*by, *_LEVELS[:depth]]
+        parent = _cell_key(by, _LEVELS[:depth])
         lower = Window.partitionBy(*parent).orderBy(_LEVELS[depth]).rowsBetween(Window.unboundedPreceding, -1)
         beaten = F.coalesce(F.sum(others).over(lower), F.lit(0))
         units = units.withColumn("_wins", F.col("_wins") + defaults * beaten).groupBy(*parent).agg(*sums)
@@ -100,7 +105,7 @@ def _accumulate(units: DataFrame, by: list[str], levels: Sequence[str]) -> DataF
     Each cell opens with an extra row that carries in the counts of all higher cells, and the totals.
     """
     *outer, own = levels
-    cell = Window.partitionBy(*by, *outer)
+    cell = Window.partitionBy(*_cell_key(by, outer))
     so_far = cell.orderBy(F.desc_nulls_first(own)).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     if outer:
         cells = units.groupBy(*by, *outer).agg(F.sum("_ones").alias("_ones"), F.sum("_zeros").alias("_zeros"))

@@ -41,7 +41,7 @@ def _read_at_cutoffs(
     timeline = union_by_name([marks, *dailies])
     is_cutoff = F.col(cutoff).isNotNull()
     so_far = (
-        Window.partitionBy(key)
+        Window.partitionBy(F.xxhash64(key), key)
         .orderBy(F.asc_nulls_last("_day"), is_cutoff if include_cutoff_day else ~is_cutoff)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )

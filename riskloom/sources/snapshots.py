@@ -24,7 +24,8 @@ _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 class SnapshotTable:
     """A dataset partitioned by the day in ``date_column``, or by its month if ``monthly``.
 
-    ``split_by`` names a column, such as the model, that divides each snapshot further.
+    ``split_by`` names a column, such as the model, that divides each snapshot further. Without a
+    ``declared_schema``, the table has the columns of everything that was ever written to it.
     """
 
     spark: SparkSession
@@ -33,6 +34,7 @@ class SnapshotTable:
     monthly: bool = False
     split_by: str | None = None
     file_format: str = "parquet"
+    declared_schema: str | None = None
 
     def exists(self) -> bool:
         return bool(files.children(self.spark, self._schema_journal))
@@ -70,7 +72,7 @@ class SnapshotTable:
             rows = rows.where(self.covers(dates, self.date_column))
         if self.monthly:
             rows = rows.withColumn(_MONTH, month_of(self.date_column))
-        rows = self._align_with_stored(rows)
+        rows = self._conform(rows)
         earlier_files = self._a_file_per_folder(dates or ())
         partitions = [name for name in (self.split_by, self._folder_column) if name]
         # Rebalancing splits a hot snapshot over many tasks and gives a small one a single file.
@@ -112,18 +114,17 @@ class SnapshotTable:
         recorded = files.read_journal(self.spark, self._schema_journal)
         return StructType.fromJson(recorded[-1]) if recorded else None
 
-    def _align_with_stored(self, rows: DataFrame) -> DataFrame:
-        """Give ``rows`` the table's columns followed by any new ones, and record that schema.
+    def _conform(self, rows: DataFrame) -> DataFrame:
+        """Give ``rows`` the declared columns, or the table's followed by any new ones, and record them.
 
         The record lets an empty table be read, and spares readers a look at every file.
         """
-        stored = self._stored_schema()
-        if stored is not None and stored.names != rows.columns:
-            added = [field for field in rows.schema if field.name not in stored.names]
-            rows = rows.to(StructType([*stored, *added]).toNullable())
-        if stored is None or stored.names != rows.columns:
-            files.append_journal(self.spark, self._schema_journal, rows.schema.jsonValue())
-        return rows
+        stored = self._stored_schema() or StructType()
+        added = [field for field in rows.schema if field.name not in stored.names]
+        schema = StructType.fromDDL(self.declared_schema) if self.declared_schema else StructType([*stored, *added])
+        if schema.names != stored.names:
+            files.append_journal(self.spark, self._schema_journal, schema.jsonValue())
+        return rows if schema.names == rows.columns else rows.to(schema.toNullable())
 
     def _a_file_per_folder(self, dates: Sequence[date]) -> dict[str, str]:
         """One stored file for each folder of these dates. If it outlasts a write, the folder is stale."""

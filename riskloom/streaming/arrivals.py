@@ -10,8 +10,11 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
+from riskloom.operators.frames import local_frame
 from riskloom.schemas import TABLE_SCHEMAS
 from riskloom.session import tuned
 from riskloom.sources import files
@@ -47,17 +50,47 @@ def start_job(
     return writer.option("checkpointLocation", files.join(output_dir, "checkpoint")).start()
 
 
-@dataclass(frozen=True)
 class BatchLog:
     """A table with a folder per micro-batch, which a replay of that batch overwrites."""
 
-    spark: SparkSession
-    path: str
-    schema: str
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        self.spark, self.path, self.schema = spark, path, schema
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         with tuned(rows.sparkSession):
-            rows.write.parquet(files.join(self.path, f"{BATCH}={batch_id}"), mode="overwrite")
+            rows.select(StructType.fromDDL(self.schema).names).write.parquet(self._folder(batch_id), mode="overwrite")
+
+    def read(self) -> DataFrame:
+        """All rows so far, each with its ``batch_id``."""
+        return self._read(self.path, f"{self.schema}, {BATCH} bigint")
+
+    def read_batch(self, batch_id: int) -> DataFrame:
+        return self._read(self._folder(batch_id), self.schema)
+
+    def read_latest(self) -> DataFrame:
+        """The rows of the last batch that has been written."""
+        written = sorted((int(name.partition("=")[2]) for name in files.children(self.spark, self.path)), reverse=True)
+        return self.read_batch(next((each for each in written if files.children(self.spark, self._folder(each))), -1))
+
+    def _folder(self, batch_id: int) -> str:
+        return files.join(self.path, f"{BATCH}={batch_id}")
+
+    def _read(self, path: str, schema: str) -> DataFrame:
+        if not files.exists(self.spark, path):
+            return local_frame(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(path)
+
+
+class RunningTotals:
+    """Sums by key. Each batch stores its predecessor's totals plus its own, so a replay adds nothing twice."""
+
+    def __init__(self, spark: SparkSession, path: str, keys: str, sums: str):
+        self._log = BatchLog(spark, path, f"{keys}, {sums}")
+        self._keys, self._sums = StructType.fromDDL(keys).names, StructType.fromDDL(sums).names
+
+    def add(self, increments: DataFrame, batch_id: int) -> None:
+        rows = self._log.read_batch(batch_id - 1).unionByName(increments)
+        self._log.write(rows.groupBy(*self._keys).agg(*(F.sum(name).alias(name) for name in self._sums)), batch_id)
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(f"{self.schema}, {BATCH} bigint").parquet(self.path)
+        return self._log.read_latest()

@@ -11,12 +11,14 @@ from riskloom.functions.periods import month_of
 from riskloom.lake.labels import PastDue
 from riskloom.lake.ledger import SNAPSHOT_KEY
 from riskloom.lake.silver import to_silver
-from riskloom.operators.frames import collect_bounded
+from riskloom.operators.frames import collect_bounded, local_frame
 from riskloom.schemas import LOANS
 from riskloom.sources import files
 from riskloom.sources.snapshots import SnapshotTable
 from riskloom.streaming.arrivals import BATCH, Pace, read_inbox, start_job
 
+_LABELS = "loan_id string, customer_id string, snapshot_date date, label int, report_count bigint"
+
 
 def _combine(reports: DataFrame) -> DataFrame:
     return reports.groupBy(*SNAPSHOT_KEY).agg(
@@ -34,7 +36,7 @@ class LabelStream:
         self, spark: SparkSession, output_dir: str, definition: PastDue = PastDue(), as_of: date = EXTRACT_DATE
     ):
         self.spark, self.output_dir, self.definition, self.as_of = spark, output_dir, definition, as_of
-        self.store = SnapshotTable(spark, files.join(output_dir, "label_store"), monthly=True)
+        self._store = SnapshotTable(spark, files.join(output_dir, "label_store"), monthly=True)
         self._reports = SnapshotTable(spark, files.join(output_dir, "reports"), monthly=True, split_by=BATCH)
 
     def start(self, ledger_inbox: str, pace: Pace = Pace()) -> StreamingQuery:
@@ -44,9 +46,13 @@ class LabelStream:
         )
         return start_job(reports, self.apply_batch, self.output_dir, pace)
 
+    def labels(self) -> DataFrame:
+        """The stored labels, each with the number of ledger rows that reported it."""
+        return self._store.read() if self._store.exists() else local_frame(self.spark, [], _LABELS)
+
     def apply_batch(self, reports: DataFrame, batch_id: int) -> None:
         self._reports.replace(_combine(reports).withColumn(BATCH, F.lit(batch_id).cast("bigint")))
         logged = self._reports.read()
         touched = logged.where(F.col(BATCH) == batch_id).select(month_of("snapshot_date")).distinct()
         months = [month for (month,) in collect_bounded(touched, "months")]
-        self.store.replace(_combine(self._reports.read(months)))
+        self._store.replace(_combine(self._reports.read(months)))

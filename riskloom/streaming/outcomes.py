@@ -1,7 +1,5 @@
 """Running confusion counts from predictions and outcomes that arrive months apart, in either order."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,15 +8,15 @@ from riskloom.monitoring.outcomes import by_month
 from riskloom.monitoring.performance import MODEL_MONTH
 from riskloom.operators.classification import CONFUSION_CELLS, confusion_counts, confusion_rates
 from riskloom.operators.joins import splittable_join
-from riskloom.session import concurrently
+from riskloom.session import for_each
 from riskloom.sources import files
-from riskloom.streaming.arrivals import BATCH, BatchLog, Pace, read_inbox, start_job
+from riskloom.streaming.arrivals import BATCH, BatchLog, Pace, RunningTotals, read_inbox, start_job
 
 _LOAN = ["loan_id", "customer_id"]
 _PREDICTIONS = """
     loan_id string, customer_id string, model_id string, inference_month date, prediction_label int, count bigint"""
 _OUTCOMES = "loan_id string, customer_id string, label int"
-_COUNTS = "model_id string, inference_month date, " + ", ".join(f"{cell} bigint" for cell in CONFUSION_CELLS)
+_COUNTS = ", ".join(f"{cell} bigint" for cell in CONFUSION_CELLS)
 
 
 class OutcomeStream:
@@ -32,7 +30,9 @@ class OutcomeStream:
         self.spark, self.output_dir = spark, output_dir
         self._predictions = BatchLog(spark, files.join(output_dir, "predictions"), _PREDICTIONS)
         self._outcomes = BatchLog(spark, files.join(output_dir, "outcomes"), _OUTCOMES)
-        self._counts = BatchLog(spark, files.join(output_dir, "counts"), _COUNTS)
+        self._counts = RunningTotals(
+            spark, files.join(output_dir, "counts"), "model_id string, inference_month date", _COUNTS
+        )
 
     def start(self, prediction_inbox: str, outcome_inbox: str, pace: Pace = Pace()) -> StreamingQuery:
         predictions = by_month(read_inbox(self.spark, prediction_inbox, "model_predictions", pace))
@@ -43,27 +43,17 @@ class OutcomeStream:
         return start_job(arrivals.dropna(subset=_LOAN), self.apply_batch, self.output_dir, pace)
 
     def apply_batch(self, arrivals: DataFrame, batch_id: int) -> None:
-        predicted = arrivals.where(F.col("model_id").isNotNull()).groupBy(
-            *_LOAN, *MODEL_MONTH, "prediction_label"
-        ).count()
-        observed = arrivals.where(F.col("label").isNotNull()).select(*_LOAN, "label")
-        concurrently(
-            self.spark,
-            [partial(self._predictions.write, predicted, batch_id), partial(self._outcomes.write, observed, batch_id)],
-        )
-
-        batch, predictions, outcomes = F.col(BATCH), self._predictions.read(), self._outcomes.read()
-        new_predictions, new_outcomes = (
-            splittable_join(predictions.where(predicted_in).drop(BATCH), outcomes.where(observed_in).drop(BATCH), _LOAN)
-            for predicted_in, observed_in in (
-                (batch == batch_id, batch <= batch_id),
-                (batch < batch_id, batch == batch_id),
-            )
+        predicted = arrivals.where("model_id IS NOT NULL").groupBy(*_LOAN, *MODEL_MONTH, "prediction_label").count()
+        new = {self._predictions: predicted, self._outcomes: arrivals.where("label IS NOT NULL")}
+        for_each(self.spark, new, lambda log: log.write(new[log], batch_id))
+
+        earlier_predictions = self._predictions.read().where(F.col(BATCH) < batch_id).drop(BATCH)
+        all_outcomes = self._outcomes.read().drop(BATCH)
+        matches = splittable_join(self._predictions.read_batch(batch_id), all_outcomes, _LOAN).unionByName(
+            splittable_join(earlier_predictions, self._outcomes.read_batch(batch_id), _LOAN)
         )
-        matches = new_predictions.unionByName(new_outcomes)
-        self._counts.write(matches.groupBy(*MODEL_MONTH).agg(*confusion_counts(F.col("count"))), batch_id)
+        self._counts.add(matches.groupBy(*MODEL_MONTH).agg(*confusion_counts(F.col("count"))), batch_id)
 
     def confusion(self) -> DataFrame:
         """Confusion counts and accuracy per model and month of inference, over all matches so far."""
-        totals = self._counts.read().groupBy(*MODEL_MONTH).agg(*(F.sum(cell).alias(cell) for cell in CONFUSION_CELLS))
-        return totals.withColumn("accuracy", confusion_rates()["accuracy"])
+        return self._counts.read().withColumn("accuracy", confusion_rates()["accuracy"])

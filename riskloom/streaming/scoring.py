@@ -5,17 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from riskloom.functions.periods import period_name
 from riskloom.models.linear import LinearModel, score_linear
 from riskloom.sources import files
-from riskloom.streaming.arrivals import BATCH, BatchLog, Pace, read_inbox, start_job
+from riskloom.streaming.arrivals import BatchLog, Pace, RunningTotals, read_inbox, start_job
 
 _SCORES = """
     model_id string, version_id bigint, loan_id string, customer_id string, prediction_date date,
     prediction_proba double, prediction_label int"""
-_TOTALS = "model_id string, period string, loans bigint, defaults bigint, summed_proba double"
+_SUMS = "loan_count bigint, predicted_defaults bigint, summed_proba double"
 
 
 class ScoringStream:
@@ -24,35 +23,23 @@ class ScoringStream:
     def __init__(self, spark: SparkSession, output_dir: str, models: Sequence[LinearModel]):
         self.spark, self.output_dir, self.models = spark, output_dir, models
         self.predictions = BatchLog(spark, files.join(output_dir, "predictions"), _SCORES)
-        self._totals = BatchLog(spark, files.join(output_dir, "totals"), _TOTALS)
+        self._totals = RunningTotals(spark, files.join(output_dir, "totals"), "model_id string, period string", _SUMS)
 
     def start(self, loan_inbox: str, pace: Pace = Pace()) -> StreamingQuery:
         loans = read_inbox(self.spark, loan_inbox, "labelled_loans", pace)
-        scores = score_linear(loans, self.models).select(StructType.fromDDL(_SCORES).names)
-        return start_job(scores, self.apply_batch, self.output_dir, pace)
+        return start_job(score_linear(loans, self.models), self.apply_batch, self.output_dir, pace)
 
     def apply_batch(self, scores: DataFrame, batch_id: int) -> None:
         self.predictions.write(scores, batch_id)
-        totals = (
-            self.predictions.read()
-            .where(F.col(BATCH) == batch_id)
-            .groupBy("model_id", period_name(F.col("prediction_date")).alias("period"))
-            .agg(
-                F.count("*").alias("loans"),
-                F.sum("prediction_label").alias("defaults"),
-                F.sum("prediction_proba").alias("summed_proba"),
-            )
+        increments = self.predictions.read_batch(batch_id).select(
+            "model_id",
+            period_name(F.col("prediction_date")).alias("period"),
+            F.lit(1).alias("loan_count"),
+            F.col("prediction_label").alias("predicted_defaults"),
+            F.col("prediction_proba").alias("summed_proba"),
         )
-        self._totals.write(totals, batch_id)
+        self._totals.add(increments, batch_id)
 
     def monthly_figures(self) -> DataFrame:
         """Loans, predicted defaults and mean score per model and month so far, without rereading scores."""
-        return (
-            self._totals.read()
-            .groupBy("model_id", "period")
-            .agg(
-                F.sum("loans").alias("loan_count"),
-                F.sum("defaults").alias("predicted_defaults"),
-                (F.sum("summed_proba") / F.sum("loans")).alias("mean_proba"),
-            )
-        )
+        return self._totals.read().withColumn("mean_proba", F.expr("summed_proba / loan_count")).drop("summed_proba")

@@ -77,6 +77,11 @@ def write_feeds(tables, folder: Path) -> str:
     return str(folder)
 
 
+def as_csv_keeps(tables):
+    """The feeds with null in place of empty text, which is all that a trip through CSV changes."""
+    return {feed.name: [{name: each[name] or None for name in each} for each in tables[feed.name]] for feed in FEEDS}
+
+
 def prediction(model_id, loan_id, proba, day, hour=0, customer_id="CUS_0x1"):
     return {
         "model_id": model_id,

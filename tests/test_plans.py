@@ -17,9 +17,8 @@ from riskloom.plans import catch_up as monthly
 from riskloom.plans.closed_loop import run_closed_loop
 from riskloom.plans.lifecycle import Lifecycle
 from riskloom.plans.weekly import WeeklyRun
-from riskloom.schemas import FEEDS
 from riskloom.sources.tables import read_table
-from tests.builders import write_tables
+from tests.builders import as_csv_keeps, write_tables
 from tests.compare import assert_same_table, rows_of
 
 FIRST, LAST = date(2023, 1, 1), date(2024, 12, 1)
@@ -38,13 +37,8 @@ class TestWeekly:
         assert stored_files(weekly.folder("silver")) == silver
 
         gold = read_table(spark, weekly.folder("gold"), "labelled_loans")
-        as_csv_has_it = {
-            feed.name: [{name: text or None for name, text in each.items()} for each in book[feed.name]]
-            for feed in FEEDS
-        }
-        assert_same_table(
-            gold.toArrow(), gold_feature_table(spark, write_tables(as_csv_has_it, tmp_path / "raw")).toArrow()
-        )
+        direct = gold_feature_table(spark, write_tables(as_csv_keeps(book), tmp_path / "raw"))
+        assert_same_table(gold.toArrow(), direct.toArrow())
         summary = weekly.summary().first()
         assert summary.train_samples + summary.test_samples == summary.gold_rows == gold.count() < summary.silver_rows
         assert summary.test_auc > 0.8

@@ -49,18 +49,26 @@ def loan(loan_id, label, day=JAN, **features):
     return {"loan_id": loan_id, "customer_id": "CUS_0x1", "label": label, "prediction_date": day, **features}
 
 
+def test_results_are_empty_before_anything_has_arrived(spark, tmp_path):
+    folder = str(tmp_path)
+    assert LabelStream(spark, folder).labels().isEmpty()
+    assert FinancialsStream(spark, folder).outcome_counts().isEmpty()
+    assert ScoringStream(spark, folder, []).monthly_figures().isEmpty()
+    assert OutcomeStream(spark, folder).confusion().isEmpty()
+
+
 def test_labels_absorb_repeats_and_corrections(spark, tmp_path):
     inbox, job = tmp_path / "inbox", LabelStream(spark, str(tmp_path / "out"))
     clean, overdue = (row(LOANS, installment_num="6", overdue_amt=owed) for owed in ("0", "200"))
     deliver(inbox, LOANS.name, [row(LOANS), clean | {"loan_id": None}, clean | {"snapshot_date": "soon"}])
     drain(job, inbox)
-    assert job.store.read().isEmpty()
+    assert job.labels().isEmpty()
     deliver(inbox, LOANS.name, [clean, clean | {"loan_id": "L2", "snapshot_date": "1/3/23"}])
     drain(job, inbox)
-    assert rows_of(job.store.read(), "loan_id", "label", "report_count") == [("L1", 0, 1), ("L2", 0, 1)]
+    assert rows_of(job.labels(), "loan_id", "label", "report_count") == [("L1", 0, 1), ("L2", 0, 1)]
     deliver(inbox, LOANS.name, [overdue, clean])
     crash_then_drain(job, inbox)
-    assert rows_of(job.store.read(), "loan_id", "label", "report_count") == [("L1", 1, 3), ("L2", 0, 1)]
+    assert rows_of(job.labels(), "loan_id", "label", "report_count") == [("L1", 1, 3), ("L2", 0, 1)]
 
 
 def test_each_financial_row_is_routed_once(spark, tmp_path):
