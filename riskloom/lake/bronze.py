@@ -3,7 +3,6 @@
 import logging
 from collections.abc import Mapping, Sequence
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +12,7 @@ from riskloom.functions.parsing import feed_date
 from riskloom.functions.sql import literal, quoted
 from riskloom.lake.layout import Lake
 from riskloom.operators.casting import parsed_once
-from riskloom.operators.frames import local_frame
+from riskloom.operators.frames import local_frame, union_by_name
 from riskloom.schemas import FEEDS, Feed
 from riskloom.session import for_each
 from riskloom.sources.csv_feeds import read_csv, read_declared_csv
@@ -51,7 +50,7 @@ def describe_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
         counts = f"stack({len(rows.columns)}, {entries}) AS (column_name, row_count, filled_count, total_chars)"
         return rows.selectExpr(f"{literal(feed)} AS feed", counts)
 
-    return reduce(DataFrame.unionByName, (totals(feed, rows) for feed, rows in tables.items()))
+    return union_by_name(totals(feed, rows) for feed, rows in tables.items())
 
 
 def ingest_snapshots(
@@ -77,7 +76,7 @@ def describe_snapshots(lake: Lake, snapshot_dates: Sequence[date]) -> DataFrame:
         for feed in FEEDS
     ]
     counts = (
-        reduce(DataFrame.unionByName, stored)
+        union_by_name(stored)
         .groupBy("feed", F.col("run_date").alias("snapshot_date"))
         .agg(F.count("*").alias("row_count"), F.count_distinct("customer_id").alias("customer_count"))
     )

@@ -24,7 +24,10 @@ _IDENTIFIED = f"loan_id IS NOT NULL AND {is_customer_id('customer_id')}"
 
 def distinct_loans(ledger: DataFrame, as_of: date = EXTRACT_DATE) -> DataFrame:
     """One row per loan, customer and valid start date."""
-    return validly_dated(ledger.where(_IDENTIFIED), as_of, "loan_start_date").select(*LOAN_KEY).distinct()
+    loans = validly_dated(ledger.where(_IDENTIFIED), as_of, "loan_start_date").groupBy(*LOAN_KEY).count()
+    # Lookups read the loans twice, for their cut-offs and to join back. Spark would fold a plain
+    # distinct into each use and scan the ledger for both; behind this filter they share one shuffle.
+    return loans.where(F.col("count") > 0).drop("count")
 
 
 def applications(ledger: DataFrame, as_of: date = EXTRACT_DATE) -> DataFrame:

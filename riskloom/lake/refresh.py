@@ -1,7 +1,6 @@
 """Silver by full refresh: type every feed, then remove each doubtful customer from all of them."""
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +10,7 @@ from riskloom.functions.parsing import CATEGORY_PLACEHOLDERS, OCCUPATION_PLACEHO
 from riskloom.functions.sql import expressions
 from riskloom.functions.validity import is_ssn
 from riskloom.operators.casting import apply_schema
-from riskloom.operators.frames import named, stack
+from riskloom.operators.frames import named, stack, union_by_name
 from riskloom.schemas import ATTRIBUTES, FINANCIAL_CATEGORIES, FINANCIALS, LOANS, Feed
 from riskloom.sources.tables import read_feeds, replace_table, replace_tables, spread
 
@@ -54,7 +53,7 @@ def flag_customers(typed: Mapping[Feed, DataFrame], flag_missing_age: bool = Fal
         .selectExpr("customer_id", *(f"if({checks.get(flag, 'false')}, 1, 0) AS {flag}" for flag in flags))
         for feed, checks in issues.items()
     ]
-    return reduce(DataFrame.unionByName, offences).groupBy("customer_id").agg(
+    return union_by_name(offences).groupBy("customer_id").agg(
         *named({flag: F.max(flag) for flag in flags})
     )
 
@@ -89,28 +88,29 @@ def removal_audit(
 
     Customers are counted in ``customer_tables``, by default in all tables.
     """
+    ids = union_by_name(rows.select("customer_id", F.lit(name).alias("table")) for name, rows in before.items())
+    per_customer = ids.groupBy("customer_id").agg(*named({name: F.count_if(F.col("table") == name) for name in before}))
+    is_customer = F.col("customer_id").isNotNull() & (sum(map(F.col, customer_tables or before)) > 0)
+    totals = per_customer.agg(
+        *named({name: F.sum(name) for name in before}), F.count_if(is_customer).alias("customers")
+    )
 
-    def counted(rows: DataFrame, what: str) -> DataFrame:
-        return rows.agg(F.count("*").alias("count")).withColumn("what", F.lit(what))
-
-    def count_of(what: str) -> Column:
-        return F.max(F.when(F.col("what") == what, F.col("count")))
-
-    customers = reduce(DataFrame.union, (before[name].select("customer_id") for name in customer_tables or before))
-    counts = [
-        counted(customers.dropna().distinct(), "customers"),
-        counted(flagged, "flagged"),
-        *(counted(rows, f"{name} before") for name, rows in before.items()),
-        *(counted(rows, f"{name} after") for name, rows in after.items()),
-    ]
-    overall = {
-        "total_customers": count_of("customers"),
-        "flagged_customers": count_of("flagged"),
-        "flagged_pct": share(100 * count_of("flagged"), count_of("customers")),
-    }
-
-    def audit(name: str) -> dict[str, object]:
-        were, are = count_of(f"{name} before"), count_of(f"{name} after")
-        return {"feed": name, "rows_before": were, "rows_removed": were - are, "rows_after": are, **overall}
+    def size(rows: DataFrame) -> Column:
+        return rows.select(F.count("*")).scalar()
 
-    return reduce(DataFrame.union, counts).select(stack(map(audit, before)))
+    tables = stack(
+        {"feed": name, "rows_before": F.zeroifnull(name), "rows_after": F.col(f"{name}_after")} for name in before
+    )
+    return (
+        totals.withColumns({"flagged": size(flagged), **{f"{name}_after": size(after[name]) for name in before}})
+        .select(tables, "customers", "flagged")
+        .select(
+            "feed",
+            "rows_before",
+            (F.col("rows_before") - F.col("rows_after")).alias("rows_removed"),
+            "rows_after",
+            F.col("customers").alias("total_customers"),
+            F.col("flagged").alias("flagged_customers"),
+            share(100 * F.col("flagged"), F.col("customers")).alias("flagged_pct"),
+        )
+    )

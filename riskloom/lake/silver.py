@@ -6,7 +6,7 @@ customer and date is dropped. Attributes and clicks are lenient, and keep every
 
 from collections.abc import Mapping, Sequence
 from datetime import date
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +19,7 @@ from riskloom.functions.validity import is_customer_id, is_ssn, is_valid_date
 from riskloom.lake.layout import Lake
 from riskloom.lake.loan_types import LoanTypes
 from riskloom.operators.casting import apply_schema, original
+from riskloom.operators.frames import union_by_name
 from riskloom.operators.validation import RULE, OnInvalid, Rule, Validation
 from riskloom.schemas import ATTRIBUTES, CLICK_MEASURES, CLICKSTREAM, FINANCIAL_CATEGORIES, FINANCIALS, LOANS, Feed
 from riskloom.session import concurrently
@@ -160,4 +161,4 @@ def rule_audit(feeds: Mapping[Feed, DataFrame], as_of: date = EXTRACT_DATE) -> D
         validate_feed(raw, feed, as_of).audit().select(F.lit(feed.name).alias("feed"), "*")
         for feed, raw in feeds.items()
     )
-    return reduce(DataFrame.unionByName, audits)
+    return union_by_name(audits)

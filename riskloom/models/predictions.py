@@ -6,24 +6,29 @@ from datetime import date
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.dates import add_months, month_starts
 from riskloom.functions.periods import month_of
-from riskloom.operators.frames import collect_bounded
+from riskloom.operators.frames import collect_bounded, union_by_name
 from riskloom.operators.latest import greatest_per_key
+from riskloom.sources import files
 from riskloom.sources.snapshots import SnapshotTable
+from riskloom.sources.tables import read_table, replace_table
 
 KEY = ("model_id", "loan_id", "customer_id", "inference_date")
 COLUMNS = (*KEY, "model_type", "version_id", "prediction_proba", "prediction_label", "inference_timestamp")
 
+_NEWEST = ("inference_timestamp", "prediction_proba")
+_WAS_STORED = "was_stored"
+
 Scorer = Callable[[DataFrame], DataFrame]
 
 
 def newest_scores(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Of the runs and reruns of each key, the latest; of simultaneous ones, the highest score."""
-    return greatest_per_key(predictions, keys, ["inference_timestamp", "prediction_proba"])
+    return greatest_per_key(predictions, keys, _NEWEST)
 
 
 class PredictionStore:
@@ -31,6 +36,8 @@ class PredictionStore:
 
     def __init__(self, spark: SparkSession, path: str, monthly: bool = False):
         self.table = SnapshotTable(spark, path, "inference_date", monthly, split_by="model_id")
+        self._merge_dir = files.join(path, "_merge")
+        self._merge_journal = files.join(self._merge_dir, "journal")
 
     def read(self, dates: Sequence[date] | None = None, since: date | None = None) -> DataFrame:
         # A folder name cannot tell empty text from null, and a model id is never null.
@@ -44,14 +51,18 @@ class PredictionStore:
         """Merge in a delivery, keeping the newest score per model, loan and day.
 
         Neither the order nor the repetition of deliveries matters. Only the folders that the delivery
-        touches are read and rewritten.
+        touches are read, and only those it changes are rewritten. The merged rows are stored beside the
+        table before any folder is replaced, so if the run stops there, the next upsert finishes the job.
         """
-        rows = delivery.dropna(subset="loan_id")
+        self._finish_merge()
+        rows = delivery.dropna(subset="loan_id").withColumn(_WAS_STORED, F.lit(False))
         if self.table.exists():
-            touched = collect_bounded(rows.select("model_id", "inference_date").distinct(), "model days", 1_000_000)
-            stored = self.read(sorted({day for _, day in touched})).where(self._among(touched))
-            rows = stored.unionByName(rows, allowMissingColumns=True)
-        self.publish(newest_scores(rows, KEY))
+            touched = self._model_days(rows)
+            stored = self.read([day for _, day in touched]).where(self._in_folders_of(touched))
+            rows = union_by_name([stored.withColumn(_WAS_STORED, F.lit(True)), rows])
+        replace_table(greatest_per_key(rows, KEY, [*_NEWEST, _WAS_STORED]), self._merge_dir, "merged")
+        files.append_journal(self.table.spark, self._merge_journal, "merged")
+        self._finish_merge()
 
     def missing_months(self, model_ids: Iterable[str], run_date: date, months: int) -> dict[str, list[date]]:
         """For each model that has any, those of the last ``months`` months without a single prediction."""
@@ -65,7 +76,18 @@ class PredictionStore:
         gaps = {model_id: [month for month in wanted if (model_id, month) not in present] for model_id in model_ids}
         return {model_id: lacking for model_id, lacking in gaps.items() if lacking}
 
-    def _among(self, model_days: Iterable[tuple[str, date]]) -> Column:
+    def _finish_merge(self) -> None:
+        spark = self.table.spark
+        if files.last_journal_entry(spark, self._merge_journal) == "merged":
+            merged = read_table(spark, self._merge_dir, "merged")
+            self.publish(merged.where(self._in_folders_of(self._model_days(merged.where(~F.col(_WAS_STORED))))))
+            files.append_journal(spark, self._merge_journal, "published")
+
+    @staticmethod
+    def _model_days(predictions: DataFrame) -> list[Row]:
+        return collect_bounded(predictions.select("model_id", "inference_date").distinct(), "model days", 1_000_000)
+
+    def _in_folders_of(self, model_days: Iterable[Row]) -> Column:
         days_of = defaultdict(set)
         for model_id, day in model_days:
             days_of[model_id].add(day)
@@ -91,7 +113,7 @@ def backfill(
         in_gap = ((day >= month) & (day < add_months(month, 1)) for month in gaps.get(model_id, ()))
         return reduce(or_, in_gap, F.lit(False))
 
-    scored = reduce(DataFrame.unionByName, (scorer(loans.where(due(model_id))) for model_id, scorer in models.items()))
+    scored = union_by_name(scorer(loans.where(due(model_id))) for model_id, scorer in models.items())
     added = scored.withColumn("inference_timestamp", F.current_timestamp()).select(*COLUMNS)
     if not gaps:
         return added

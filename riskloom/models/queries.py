@@ -1,14 +1,14 @@
 """Training and scoring jobs over a folder of input tables; models and scores go to scratch folders."""
 
 import logging
-from datetime import date
-from functools import partial, reduce
+from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.config import WINDOW_MODES, TrainingConfig
-from riskloom.dates import LATEST_RUN_DATE, LIVE_SINCE
+from riskloom.dates import LATEST_RUN_DATE, LIVE_SINCE, add_months, month_starts
 from riskloom.functions.metrics import holds
 from riskloom.functions.sql import expressions
 from riskloom.lake.direct import gold_lake
@@ -21,7 +21,7 @@ from riskloom.models.predictions import KEY, PredictionStore, backfill
 from riskloom.models.preprocessing import CategoryCodes, Standardizer, balanced_weight, feature_profile, label_counts
 from riskloom.models.registry import ModelRegistry
 from riskloom.operators import splits
-from riskloom.operators.frames import local_frame, named, pin
+from riskloom.operators.frames import local_frame, named, pin, union_by_name
 from riskloom.schemas import CATEGORY_FEATURES, NUMERIC_FEATURES
 from riskloom.sources.scratch import scratch_folder
 from riskloom.sources.tables import read_declared, replace_table
@@ -69,7 +69,7 @@ def temporal_split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         splits.window_summary(stored, mode, each).select(F.lit(mode).alias("window_mode"), "*")
         for mode, each in windows.items()
     )
-    summary = pin(reduce(DataFrame.union, summaries))
+    summary = pin(union_by_name(summaries))
     for empty in summary.where(F.col("loan_count") == 0).collect():
         log.warning("the %s window %s holds no loans", empty.window_mode, empty.split)
     return summary
@@ -110,6 +110,14 @@ def train_select_register(spark: SparkSession, data_dir: str) -> DataFrame:
     return selection.run_training(spark, data_dir, scratch_folder(spark, "models")).leaderboard
 
 
+def out_of_time_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The logistic model's accuracy and AUC on train, validation and test, and in every month after them."""
+    *development, first_oot = TrainingConfig.load().windows(LATEST_RUN_DATE)
+    months = month_starts(first_oot.start, LATEST_RUN_DATE)
+    later = [splits.SplitWindow(f"oot_{month:%Y_%m}", month, add_months(month, 1) - timedelta(1)) for month in months]
+    return retraining.window_performance(_loans(spark, data_dir), [*development, *later])
+
+
 def tune_on_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation and test results of the logistic model at five strengths of regularisation."""
     return retraining.tune_regularisation(_loans(spark, data_dir), LATEST_RUN_DATE, TrainingConfig.load())

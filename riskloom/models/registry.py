@@ -6,8 +6,9 @@ from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from riskloom.errors import MissingInputError
 from riskloom.models.fitting import FittedModel
@@ -36,6 +37,12 @@ class ModelVersion:
         names = {name: self.metadata[name] for name in ("model_id", "model_type")}
         return {**names, "version_id": F.lit(self.version_id).cast("bigint")}
 
+    def facts(self, schema: str) -> list[Column]:
+        """Entries of the metadata as constant columns, with the names and types that ``schema`` lists."""
+        return [
+            F.lit(self.metadata[each.name]).cast(each.dataType).alias(each.name) for each in StructType.fromDDL(schema)
+        ]
+
     def load(self) -> FittedModel:
         return FittedModel.load(self.spark, self.folder)
 

@@ -1,6 +1,7 @@
-"""Choosing between logistic models over time: tuning on validation, and promotion out of time."""
+"""Judging models on windows that follow time: ageing, tuning on validation, and promotion out of time."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import astuple
 from datetime import date
 from functools import partial
 
@@ -8,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.config import TrainingConfig
-from riskloom.models.estimators import Logistic
+from riskloom.models.estimators import Logistic, ModelSpec
 from riskloom.models.evaluation import SplitResult, evaluate_splits, highest, window_metadata
 from riskloom.models.fitting import FittedModel, fit_models, score
 from riskloom.models.registry import ModelRegistry
@@ -28,10 +29,24 @@ def _split(loans: DataFrame, windows: Sequence[SplitWindow]) -> DataFrame:
     return temporal_split(loans, "prediction_date", windows)
 
 
-def _fit(split: DataFrame, specs: Sequence[Logistic]) -> list[FittedModel]:
+def _fit(split: DataFrame, specs: Sequence[ModelSpec]) -> list[FittedModel]:
     return fit_models(split.where(F.col("split") == "train"), ["loan_id"], specs, NUMERIC_FEATURES)
 
 
+def window_performance(loans: DataFrame, windows: Sequence[SplitWindow], spec: ModelSpec = Logistic()) -> DataFrame:
+    """Fit on the train window and give accuracy and AUC in every window, empty ones too.
+
+    ``auc_drop`` is how far a window's AUC lies below that of validation, which shows a model ageing.
+    """
+    split = _split(loans, windows)
+    (model,) = _fit(split, [spec])
+    results = evaluate_splits(score(split, [({"model": spec.model_type}, model)]), "model")
+    rows = [(*astuple(window), *astuple(results[spec.model_type, window.name])) for window in windows]
+    schema = "split string, start_date date, end_date date, loan_count bigint, accuracy double, roc_auc double"
+    validation_auc = F.lit(results[spec.model_type, "validation"].roc_auc)
+    return local_frame(loans.sparkSession, rows, schema).withColumn("auc_drop", validation_auc - F.col("roc_auc"))
+
+
 def tune_regularisation(
     loans: DataFrame, run_date: date, config: TrainingConfig, c_values: Sequence[float] = C_VALUES
 ) -> DataFrame:

@@ -65,8 +65,11 @@ def rollback_advice(monthly: DataFrame, versions: DataFrame) -> DataFrame:
     baselines = newest_versions(versions).select("model_id", F.col("oot_roc_auc").alias("baseline_auc"))
     medium, high, critical = SEVERITY_STEPS
     drop = settled("auc_drop")
-    severity = F.when(drop < medium, "low").when(drop < high, "medium").when(drop <= critical, "high").when(
-        drop > critical, "critical"
+    severity = (
+        F.when(drop < medium, "low")
+        .when(drop < high, "medium")
+        .when(drop <= critical, "high")
+        .when(drop > critical, "critical")
     )
     return (
         monthly.select(*MODEL_MONTH, "roc_auc")

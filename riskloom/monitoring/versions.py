@@ -1,6 +1,6 @@
 """Reports on stored model versions: which won, what they rely on, and whether they may be deployed."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.metrics import holds, settled
@@ -19,11 +19,11 @@ def run_winners(versions: DataFrame, min_validation_samples: int = 100) -> DataF
     validated = F.when(F.col("val_samples") >= min_validation_samples, F.col("val_roc_auc"))
     contests = stack(
         [
-            {"criterion": "test", "winning_auc": F.col("test_roc_auc"), "runner_up": 0.0},
-            {"criterion": "validation", "winning_auc": validated, "runner_up": F.col("val_accuracy")},
+            {"criterion": "test", "winning_auc": F.col("test_roc_auc"), "tie_break": 0.0},
+            {"criterion": "validation", "winning_auc": validated, "tie_break": F.col("val_accuracy")},
         ]
     )
-    placing = F.struct(-F.col("winning_auc"), -F.col("runner_up"), "model_id", "version_id")
+    placing = F.struct(-F.col("winning_auc"), -F.col("tie_break"), "model_id", "version_id")
     return (
         versions.select("snapshot_date", "version_id", "model_id", contests)
         .dropna(subset="winning_auc")
@@ -50,29 +50,21 @@ def leading_features(versions: DataFrame, weights: DataFrame, count: int = 20) -
 
 def out_of_time_trend(versions: DataFrame) -> DataFrame:
     """For each out-of-time period with an AUC: its fall from validation, its step, and the version's trend."""
-
-    def movement(change: Column, fall: tuple[float, str], rise: tuple[float, str], neither: str) -> Column:
-        return F.when(change < -fall[0], fall[1]).when(change > rise[0], rise[1]).when(change.isNotNull(), neither)
-
-    auc = F.col("oot_auc")
-    in_time = Window.partitionBy("version_id").orderBy("place")
+    auc, periods = F.col("oot_auc"), F.posexplode("oot_period_aucs").alias("place", "oot_auc")
+    in_time = Window.partitionBy("model_id", "version_id").orderBy("place")
     throughout = in_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    degradation = settled(F.col("val_roc_auc") - auc)
+    fall = settled(F.col("val_roc_auc") - auc)
     step = settled(auc - F.lag(auc).over(in_time))
     overall = settled(F.last(auc).over(throughout) - F.first(auc).over(throughout))
     findings = {
-        "degradation": degradation,
-        "degradation_level": F.when(
-            degradation > 0.05, "significant"
-        ).when(degradation > 0.02, "moderate").otherwise("stable"),
+        "degradation": fall,
+        "degradation_level": F.when(fall > 0.05, "significant").when(fall > 0.02, "moderate").otherwise("stable"),
         "auc_step": step,
-        "step_direction": movement(step, (0.01, "down"), (0.01, "up"), "flat"),
-        "overall_trend": movement(overall, (0.05, "degrading"), (0.02, "improving"), "stable"),
+        "step_direction": F.when(step > 0.01, "up").when(step < -0.01, "down").when(step.isNotNull(), "flat"),
+        "overall_trend": F.when(overall < -0.05, "degrading").when(overall > 0.02, "improving").otherwise("stable"),
     }
     return (
-        versions.select(
-            "version_id", "model_id", "val_roc_auc", F.posexplode("oot_period_aucs").alias("place", "oot_auc")
-        )
+        versions.select("version_id", "model_id", "val_roc_auc", periods)
         .dropna(subset="oot_auc")
         .select("version_id", (F.col("place") + 1).alias("oot_period"), "model_id", auc, *named(findings))
     )

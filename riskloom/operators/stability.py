@@ -21,7 +21,7 @@ def population_stability(
     ``psi`` bins both sides over the baseline's range. ``psi_own_edges`` bins each over its own, and
     so sees a change of shape but not a pure shift. Either is null if a range it needs has no width.
 
-    Two scans, for the ranges and for the histograms; only a row per group and period is shuffled.
+    Two scans, for the ranges and for the histograms; only their totals are shuffled.
     """
     value, cohort = F.col(column), [*by, period]
     group = Window.partitionBy(*by)
@@ -62,16 +62,15 @@ def population_stability(
 
 
 def _shares(bin_column: str, bins: int) -> Column:
-    """Aggregate: each bin's share of the binned values; all null if no value could be binned."""
-    number, values = F.col(bin_column), F.col("_values")
-    binned = F.sum(F.when(number.isNotNull(), values))
-    return F.array(*(F.sum(F.when(number == each, values).otherwise(0)) / binned for each in range(bins)))
+    """Aggregate: each bin's share of the binned values; null if no value could be binned."""
+    binned = f"sum(_values) FILTER (WHERE {bin_column} IS NOT NULL)"
+    shares = (
+        f"coalesce(sum(_values) FILTER (WHERE {bin_column} = {each}) / {binned}, {EMPTY_BIN_SHARE}D)"
+        for each in range(bins)
+    )
+    return F.expr(f"if({binned} > 0, array({', '.join(shares)}), NULL)")
 
 
 def _index(actual: str, expected: str) -> Column:
-    def term(*shares: Column) -> Column:
-        now, before = (F.when(share == 0, EMPTY_BIN_SHARE).otherwise(share) for share in shares)
-        return (now - before) * F.log(now / before)
-
-    terms = F.zip_with(actual, expected, lambda now, before: term(now, before))
-    return F.aggregate(terms, F.lit(0.0), lambda total, each: total + each)
+    terms = F.zip_with(actual, expected, lambda now, before: (now - before) * F.log(now / before))
+    return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)

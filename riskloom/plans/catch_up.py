@@ -6,7 +6,7 @@ once rather than twenty-four times.
 
 from collections.abc import Callable
 from datetime import date
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from riskloom.lake.labels import run_label_store
 from riskloom.lake.layout import Lake
 from riskloom.lake.loan_types import LoanTypes
 from riskloom.lake.silver import run_silver
-from riskloom.operators.frames import local_frame
+from riskloom.operators.frames import local_frame, union_by_name
 from riskloom.schemas import ATTRIBUTES, CLICKSTREAM, FEEDS, FINANCIALS, LOANS, Feed
 from riskloom.session import for_each
 from riskloom.sources.csv_feeds import read_csv
@@ -70,6 +70,6 @@ def stored_counts(lake: Lake, first: date, last: date) -> DataFrame:
     stored = for_each(lake.spark, tables, lambda name: tables[name].read(since=first, until=last))
     stored["default_rows"] = stored["label_rows"].where(F.col("label") == 1)
     tagged = (rows.selectExpr("snapshot_date AS run_date", f"'{name}' AS counted_as") for name, rows in stored.items())
-    counts = reduce(DataFrame.union, tagged).groupBy("run_date").pivot("counted_as", list(stored)).count()
+    counts = union_by_name(tagged).groupBy("run_date").pivot("counted_as", list(stored)).count()
     calendar = local_frame(lake.spark, [(day,) for day in month_starts(first, last)], "run_date date")
     return calendar.join(counts, "run_date", "left").fillna(0)

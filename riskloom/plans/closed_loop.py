@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +15,7 @@ from riskloom.models.selection import BEST_MODEL, TEST_PREDICTIONS, train_and_re
 from riskloom.monitoring.dashboard import publish_dashboard
 from riskloom.monitoring.gate import GateLimits, monitor
 from riskloom.monitoring.outcomes import by_month
-from riskloom.operators.frames import pin
+from riskloom.operators.frames import pin, union_by_name
 from riskloom.plans.weekly import WeeklyRun
 from riskloom.session import concurrently
 from riskloom.sources.scratch import materialize
@@ -28,7 +27,7 @@ def run_closed_loop(
 ) -> DataFrame:
     """Review the production model on each date, and replace it whenever the gate demands.
 
-    On any date, only loans whose outcome had been observed by then are used. Without a production
+    On any date, only the outcomes that had been observed by then are used. Without a production
     model, one is first trained as of ``first_training_date``. A retrained model is scored and
     monitored at once, so the published tables always describe production. If it fails the gate too,
     that is reported but nothing is repeated: the same loans would give the same model.
@@ -47,7 +46,7 @@ def run_closed_loop(
         if replaced:
             version = _train(weekly, loans, review_date)
             reviews.append(_review(weekly, loans, version, review_date, limits).withColumn("replaced", F.lit(False)))
-    return reduce(DataFrame.unionByName, reviews)
+    return union_by_name(reviews)
 
 
 def _observed_by(loans: DataFrame, day: date) -> DataFrame:
@@ -66,19 +65,18 @@ def _train(weekly: WeeklyRun, loans: DataFrame, as_of: date) -> ModelVersion:
 def _review(weekly: WeeklyRun, loans: DataFrame, version: ModelVersion, day: date, limits: GateLimits) -> DataFrame:
     """Publish the version's scores, monitoring record and dashboard, and return the gate's decision.
 
-    Every loan is scored, but those the version was fitted on would flatter it. It is judged on its
-    held-out loans and on the loans that came after training, and drift compares these two.
+    Every loan assessed by then is scored, but those the version was fitted on would flatter it. It is
+    judged on its held-out loans and on the loans that matured after training; drift compares these two.
     """
-    scored = score(_observed_by(loans, day), [(version.identity, version.load())]).withColumns(
-        {"inference_date": F.col("prediction_date"), "inference_timestamp": F.current_timestamp()}
-    )
-    published = replace_table(
-        scored.select(*COLUMNS, "loan_start_date", "label"), weekly.folder("gold"), "model_predictions"
-    )
+    assessed = loans.withColumnRenamed("prediction_date", "inference_date").where(F.col("inference_date") <= day)
+    scored = score(assessed, [(version.identity, version.load())]).withColumn("inference_timestamp", F.now())
+    columns = (*COLUMNS, "loan_start_date", "observation_date", "label")
+    published = replace_table(scored.select(*columns), weekly.folder("gold"), "model_predictions")
+
     live_since = date.fromisoformat(version.metadata["live_since"])
     held_out = published.join(version.table(TEST_PREDICTIONS), list(LOAN_KEY), "left_semi")
-    unseen = published.where(F.col("inference_date") >= live_since).unionByName(held_out)
-    pairs = materialize(by_month(unseen.drop(*LOAN_KEY)))
+    matured_since = _observed_by(published, day).where(F.col("inference_date") >= live_since)
+    pairs = materialize(by_month(held_out.unionByName(matured_since).drop(*LOAN_KEY)))
     decision, _ = concurrently(
         weekly.spark,
         [
@@ -86,15 +84,7 @@ def _review(weekly: WeeklyRun, loans: DataFrame, version: ModelVersion, day: dat
             lambda: publish_dashboard(pairs, weekly.folder("report")),
         ],
     )
-    recorded = {
-        "version_id": "bigint",
-        "trained_as_of": "date",
-        "model_name": "string",
-        "train_samples": "bigint",
-        "test_auc": "double",
-    }
-    return decision.drop("model_id").select(
-        F.lit(day).alias("review_date"),
-        *(F.lit(version.metadata[name]).cast(kind).alias(name) for name, kind in recorded.items()),
-        "*",
+    facts = version.facts(
+        "version_id bigint, trained_as_of date, model_name string, train_samples bigint, test_auc double"
     )
+    return decision.drop("model_id").select(F.lit(day).alias("review_date"), *facts, "*")

@@ -62,13 +62,12 @@ class WeeklyRun:
         if winner is None:
             raise MissingInputError(f"no model has been trained in {self.root} yet")
         silver = union_by_name(rows.select() for rows in read_feeds(self.spark, self.folder("silver")).values())
-        recorded = {"train_samples": "bigint", "test_samples": "bigint", "model_name": "string", "test_auc": "double"}
         return (
             read_table(self.spark, self.folder("gold"), FEATURE_TABLE)
             .agg(F.count("*").alias("gold_rows"), F.count_if(F.col("label") == 1).alias("defaulters"))
             .select(
                 silver.select(F.count("*")).scalar().alias("silver_rows"),
                 "*",
-                *(F.lit(winner.metadata[name]).cast(kind).alias(name) for name, kind in recorded.items()),
+                *winner.facts("train_samples bigint, test_samples bigint, model_name string, test_auc double"),
             )
         )

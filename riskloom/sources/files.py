@@ -63,6 +63,12 @@ def read_journal(spark: SparkSession, folder: str) -> list[Any]:
     return [read_json(spark, join(folder, name)) for name in children(spark, folder)]
 
 
+def last_journal_entry(spark: SparkSession, folder: str) -> Any:
+    """The newest entry, or ``None``."""
+    names = children(spark, folder)
+    return read_json(spark, join(folder, names[-1])) if names else None
+
+
 def append_journal(spark: SparkSession, folder: str, entry: Any) -> None:
     """Add an entry as a new numbered file. Earlier entries are never rewritten."""
     name = f"{len(children(spark, folder)):08d}-{uuid.uuid4().hex[:8]}.json"

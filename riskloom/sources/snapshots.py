@@ -111,8 +111,8 @@ class SnapshotTable:
         return F.expr(f"{snapshot} IN ({wanted})" if wanted else "false")
 
     def _stored_schema(self) -> StructType | None:
-        recorded = files.read_journal(self.spark, self._schema_journal)
-        return StructType.fromJson(recorded[-1]) if recorded else None
+        recorded = files.last_journal_entry(self.spark, self._schema_journal)
+        return StructType.fromJson(recorded) if recorded else None
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         """Give ``rows`` the declared columns, or the table's followed by any new ones, and record them.

@@ -39,9 +39,8 @@ class TestBronze:
         for _ in range(2):
             tables = bronze.ingest_feeds(spark, source, str(tmp_path / "bronze"), skip_missing=True)
         assert all(file.endswith(".gz.parquet") for file in tables[LOANS.name].inputFiles())
-        assert {(LOANS.name, "loan_id", 1, 0, 0), (LOANS.name, "tenure", 1, 1, 2)} < set(
-            rows_of(bronze.describe_tables(tables))
-        )
+        totals = set(rows_of(bronze.describe_tables(tables)))
+        assert {(LOANS.name, "loan_id", 1, 0, 0), (LOANS.name, "tenure", 1, 1, 2)} < totals
 
     def test_a_snapshot_holds_its_own_day_with_the_date_rewritten(self, lake, tmp_path):
         days = ["1/1/23", " 1/1/2023", "2/1/23", "1/2/23", "soon"]
@@ -58,9 +57,8 @@ class TestBronze:
         bronze.ingest_snapshots(lake, str(tmp_path), ATTRIBUTES, JAN, FEB)
         silver.run_silver(lake, ATTRIBUTES, FEB)
         assert rows_of(lake.bronze(ATTRIBUTES).read(), "run_date", "age") == [(JAN, "200_"), (FEB, "200_")]
-        assert rows_of(
-            lake.silver(ATTRIBUTES).read(), "snapshot_date", "age_original", "age_capped"
-        ) == [(FEB, "200_", 65)]
+        refined = lake.silver(ATTRIBUTES).read()
+        assert rows_of(refined, "snapshot_date", "age_original", "age_capped") == [(FEB, "200_", 65)]
 
 
 def test_the_narrowest_type_is_inferred(spark):
@@ -93,9 +91,8 @@ class TestFullRefresh:
         for _ in range(2):
             audit = rows_of(refresh.refresh_silver(spark, bronze_dir, silver_dir), "rows_removed", "rows_after")
             assert audit == [(1, 2), (1, 2), (1, 3), (2, 2)]
-        assert ("CUS_0x3", None, JAN) in rows_of(
-            read_table(spark, silver_dir, ATTRIBUTES.name), "customer_id", "occupation", "snapshot_date"
-        )
+        attributes = read_table(spark, silver_dir, ATTRIBUTES.name)
+        assert ("CUS_0x3", None, JAN) in rows_of(attributes, "customer_id", "occupation", "snapshot_date")
         gold = refresh_gold(spark, silver_dir, str(tmp_path / "gold"))
         assert rows_of(gold, "customer_id") == [("CUS_0x1",)] and not {"name", "ssn"} & set(gold.columns)
 
@@ -195,9 +192,8 @@ class TestLabels:
             ("6", 1, True),
             ("7", 0, True),
         ]
-        assert rows_of(
-            labels.overdue_labels(ledger, labels.OverdueWindow(2, 7, 6.0)).where("label = 1"), "loan_id"
-        ) == [("7",)]
+        wider = labels.overdue_labels(ledger, labels.OverdueWindow(2, 7, 6.0))
+        assert rows_of(wider.where("label = 1"), "loan_id") == [("7",)]
 
     def test_the_store_is_built_one_snapshot_at_a_time(self, lake):
         store(

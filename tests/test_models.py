@@ -98,6 +98,15 @@ class TestLogistic:
         folder = write_tables({"labelled_loans": [loan | {"label": 0} for loan in book["labelled_loans"]]}, tmp_path)
         assert queries.logistic_coefficients(spark, folder).isEmpty()
 
+    def test_every_window_is_measured_like_the_exact_fit(self, spark, book, book_tables):
+        _, auc = newton_logistic(between(book, date(2023, 1, 1), date(2023, 12, 1)))
+        windows = {row.split: row for row in queries.out_of_time_evaluation(spark, book_tables).collect()}
+        assert len(windows) == 11
+        for found in windows.values():
+            rows = between(book, found.start_date, found.end_date)
+            expected = (len(rows), auc(rows), windows["validation"].roc_auc - auc(rows))
+            assert (found.loan_count, found.roc_auc, found.auc_drop) == pytest.approx(expected)
+
     def test_tuning_matches_exact_fits_and_needs_enough_validation_loans(self, spark, book, book_tables, loans):
         config = TrainingConfig.load()
         train, validation, test, _ = (between(book, window.start, window.end) for window in config.windows(RUN_DATE))
@@ -145,9 +154,8 @@ class TestCandidates:
         assert [row for row in board if row.is_best] == [max(board, key=lambda row: row.test_auc)]
 
     def test_the_forest_relies_on_the_planted_feature(self, spark, book_tables):
-        ranked = rows_of(
-            queries.forest_feature_importance(spark, book_tables), "importance_rank", "feature_name", "importance"
-        )
+        importances = queries.forest_feature_importance(spark, book_tables)
+        ranked = rows_of(importances, "importance_rank", "feature_name", "importance")
         assert ranked[0][:2] == (1, "interest_rate") and sum(share for *_, share in ranked) == pytest.approx(1)
         assert [rank for rank, *_ in ranked] == list(range(1, 16)) and ("fe_10_std", 0.0) in [row[1:] for row in ranked]
 
@@ -227,12 +235,9 @@ class TestMonthlyModels:
         for run_date in (RUN_DATE, may, may):
             assert inference.run_monthly_inference(lake, run_date)
         assert rows_of(store.read().groupBy("inference_date").count()) == [(may, 60), (RUN_DATE, 60)]
-        before = dict(
-            rows_of(first["model_1"].table(SPLIT_PREDICTIONS).where("split = 'oot'"), "loan_id", "prediction_proba")
-        )
-        assert dict(
-            rows_of(store.read([may]).where("model_id = 'model_1'"), "loan_id", "prediction_proba")
-        ) == pytest.approx(before)
+        before, after = first["model_1"].table(SPLIT_PREDICTIONS), store.read([may]).where("model_id = 'model_1'")
+        expected = dict(rows_of(before.where("split = 'oot'"), "loan_id", "prediction_proba"))
+        assert dict(rows_of(after, "loan_id", "prediction_proba")) == pytest.approx(expected)
 
         nowhere = SplitWindow("validation", date(2021, 1, 1), date(2021, 1, 1))
         with pytest.raises(MissingInputError, match="validation"):
@@ -281,6 +286,27 @@ class TestPredictions:
                 ("n", "a", 0.6),
             ]
 
+    def test_a_repeated_delivery_rewrites_nothing_and_a_stopped_one_is_finished(self, spark, tmp_path, monkeypatch):
+        store = PredictionStore(spark, str(tmp_path))
+        first, second = (
+            table_frame(spark, "model_predictions", [prediction("m", name, 0.5, RUN_DATE)]) for name in "ab"
+        )
+        store.upsert(first)
+        stored_files = store.read().inputFiles()
+        store.upsert(first)
+        assert store.read().inputFiles() == stored_files
+
+        def lose_the_folder(merged):
+            store.table.replace(store.read().limit(0), [RUN_DATE])
+            raise ConnectionError("stopped between emptying a folder and filling it")
+
+        with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+            patch.setattr(store, "publish", lose_the_folder)
+            store.upsert(second)
+        assert store.read().isEmpty()
+        store.upsert(second)
+        assert rows_of(store.read(), "loan_id") == [("a",), ("b",)]
+
     def test_backfill_adds_only_what_is_missing(self, spark, tmp_path):
         store = PredictionStore(spark, str(tmp_path), monthly=True)
         store.publish(table_frame(spark, "model_predictions", [prediction("m", "old", 0.1, date(2024, 11, 30))]))

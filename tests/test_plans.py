@@ -60,12 +60,10 @@ def test_the_closed_loop_retrains_only_on_demand_and_only_with_newer_loans(spark
     assert reviews(impossible) == [(2, True, False)]
     first, second = (weekly.registry.version(BEST_MODEL, number).metadata for number in (1, 2))
     assert first["train_samples"] < second["train_samples"]
-    assert rows_of(
-        read_table(spark, weekly.folder("gold"), "model_predictions").select("version_id").distinct()
-    ) == [(2,)]
-    assert read_table(
-        spark, weekly.folder("monitoring"), "model_monitoring"
-    ).first().total_samples == second["test_samples"]
+    predictions = read_table(spark, weekly.folder("gold"), "model_predictions")
+    record = read_table(spark, weekly.folder("monitoring"), "model_monitoring").first()
+    assert rows_of(predictions.select("version_id").distinct()) == [(2,)]
+    assert record.total_samples == second["test_samples"]
     assert read_table(spark, weekly.folder("report"), "roc_grid").count() == 101
 
 

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom.lake import queries as lake_queries
+from riskloom.lake.ledger import LOAN_KEY
 from riskloom.models import queries as model_queries
 from riskloom.monitoring import queries as monitoring_queries
 from riskloom.operators.joins import splittable_join
@@ -65,9 +66,9 @@ def scanned_columns(plan):
     return [set(re.findall(r"(\w+)#", columns)) for columns in re.findall(r"FileScan parquet \[(.*?)\]", plan)]
 
 
-def test_scans_read_only_the_columns_in_use(spark, odd_tables):
+def test_each_feed_is_scanned_once_and_for_the_columns_in_use(spark, odd_tables):
     clicks = scanned_columns(executed_plan(lake_queries.clickstream_before_loan(spark, odd_tables)))
-    assert {"customer_id", "fe_10", "snapshot_date"} in clicks and all(len(columns) == 3 for columns in clicks)
+    assert sorted(map(sorted, clicks)) == [["customer_id", "fe_10", "snapshot_date"], sorted(LOAN_KEY)]
     ledger = scanned_columns(executed_plan(lake_queries.default_rate_by_origination(spark, odd_tables)))
     assert len(ledger) == 1 and not {"tenure", "loan_amt", "paid_amt", "balance"} & ledger[0]
 

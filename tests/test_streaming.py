@@ -37,9 +37,7 @@ def crash_then_drain(job, *inboxes):
         type(job).apply_batch(job, rows, batch_id)
         raise ConnectionError("stopped before the batch was committed")
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(
-        StreamingQueryException, match="before the batch was committed"
-    ):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped before"):
         patch.setattr(job, "apply_batch", write_then_fail)
         drain(job, *inboxes)
     drain(job, *inboxes)
