@@ -104,7 +104,7 @@ def _parser() -> argparse.ArgumentParser:
     folder = {"required": True, "metavar": "FOLDER"}
     day = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
     options = {
-        "name": {"choices": sorted(named_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
+        "name": {"choices": sorted(named_queries()), "metavar": "NAME", "help": "one of the queries below"},
         "--feeds": {**folder, "help": "holds <feed>.csv for each feed"},
         "--lake": {**folder, "help": "root of the tables, models and progress records that the run keeps"},
         "--tables": {**folder, "help": "holds <table>.parquet for each input table"},
@@ -128,6 +128,9 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument(
             "--save", metavar="PATH", help="write the result to this new Parquet folder, not the screen"
         )
+    catalogue = (f"{name}\n    {query.__doc__}" for name, query in sorted(named_queries().items()))
+    commands.choices["query"].epilog = "\n".join(catalogue)
+    commands.choices["query"].formatter_class = argparse.RawDescriptionHelpFormatter
     return parser
 
 

@@ -13,7 +13,7 @@ from riskloom.lake.loan_types import LoanTypes
 from riskloom.lake.silver import to_silver
 from riskloom.schemas import FEEDS, FINANCIALS, LOANS
 from riskloom.session import concurrently
-from riskloom.sources.tables import has_table, read_declared
+from riskloom.sources.tables import has_table, read_declared, spread
 
 
 def current_labels(spark: SparkSession, data_dir: str, as_of: date = EXTRACT_DATE) -> DataFrame:
@@ -29,6 +29,8 @@ def fill_feature_store(lake: Lake, data_dir: str) -> None:
     delivered = [feed for feed in FEEDS if has_table(lake.spark, data_dir, feed.name)]
     raw = {feed: read_declared(lake.spark, data_dir, feed.name) for feed in delivered}
     loan_types = LoanTypes.of_lake(lake, raw.get(FINANCIALS))
+    if FINANCIALS in raw:
+        raw[FINANCIALS] = spread(raw[FINANCIALS])
     store_features(lake, {feed: to_silver(rows, feed, loan_types, lake.as_of) for feed, rows in raw.items()})
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from riskloom.dates import EXTRACT_DATE
 from riskloom.functions import credit
-from riskloom.functions.parsing import normalize_category
+from riskloom.functions.parsing import feed_date, normalize_category
 from riskloom.functions.sql import expressions
 from riskloom.functions.validity import is_customer_id, is_ssn, is_valid_date
 from riskloom.lake.layout import Lake
@@ -133,13 +133,20 @@ def _store_rejected(lake: Lake, feed: Feed, validation: Validation, snapshot_dat
         lake.quarantine(feed).replace(rejected_rows(validation), snapshot_dates)
 
 
-def store_silver(lake: Lake, feed: Feed, raw: DataFrame, snapshot_dates: Sequence[date] | None = None) -> None:
-    """Replace the silver and quarantine snapshots of these dates, or of all dates in ``raw``."""
-    validation = validate_feed(raw, feed, lake.as_of)
+def store_silver(
+    lake: Lake, feed: Feed, raw: DataFrame, snapshot_dates: Sequence[date] | None = None, clustered: bool = False
+) -> None:
+    """Replace the silver and quarantine snapshots of these dates, or of all dates in ``raw``.
+
+    Rows are shuffled while they are still narrow text, and not at all if already ``clustered`` by date.
+    """
+    table = lake.silver(feed)
+    by_date = raw if clustered else table.cluster(raw, feed_date("snapshot_date"), snapshot_dates)
+    validation = validate_feed(by_date, feed, lake.as_of)
 
     def store_kept() -> None:
         loan_types = LoanTypes.of_lake(lake, raw) if feed is FINANCIALS else LoanTypes()
-        lake.silver(feed).replace(derive(validation.kept(), feed, loan_types), snapshot_dates)
+        table.replace(derive(validation.kept(), feed, loan_types), snapshot_dates, clustered=True)
 
     concurrently(lake.spark, [store_kept, partial(_store_rejected, lake, feed, validation, snapshot_dates)])
 
@@ -152,7 +159,7 @@ def run_silver(lake: Lake, feed: Feed, *snapshot_dates: date) -> None:
     bronze = lake.bronze(feed).read().where(lake.silver(feed).covers(snapshot_dates, "run_date"))
     if "snapshot_date" not in bronze.columns:
         bronze = bronze.withColumn("snapshot_date", F.col("run_date").cast("string"))
-    store_silver(lake, feed, bronze.drop("run_date"), snapshot_dates)
+    store_silver(lake, feed, bronze.drop("run_date"), snapshot_dates, clustered=True)
 
 
 def rule_audit(feeds: Mapping[Feed, DataFrame], as_of: date = EXTRACT_DATE) -> DataFrame:

@@ -52,7 +52,7 @@ class FittedModel:
             [
                 partial(self.classifier.save, files.join(folder, "classifier")),
                 partial(self.preprocessor.save, spark, folder),
-                lambda: replace_table(self.importances(spark).coalesce(1), folder, IMPORTANCE_TABLE),
+                partial(replace_table, self.importances(spark), folder, IMPORTANCE_TABLE),
             ],
         )
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.config import WINDOW_MODES, TrainingConfig
-from riskloom.dates import LATEST_RUN_DATE, LIVE_SINCE, add_months, month_starts
+from riskloom.dates import EXTRACT_DATE, LATEST_RUN_DATE, LIVE_SINCE, add_months, month_starts
 from riskloom.functions.metrics import holds
 from riskloom.functions.sql import expressions
 from riskloom.lake.direct import gold_lake
@@ -21,7 +21,7 @@ from riskloom.models.predictions import KEY, PredictionStore, backfill
 from riskloom.models.preprocessing import CategoryCodes, Standardizer, balanced_weight, feature_profile, label_counts
 from riskloom.models.registry import ModelRegistry
 from riskloom.operators import splits
-from riskloom.operators.frames import local_frame, named, pin, union_by_name
+from riskloom.operators.frames import collect_bounded, local_frame, named, pin, union_by_name
 from riskloom.schemas import CATEGORY_FEATURES, NUMERIC_FEATURES
 from riskloom.sources.scratch import scratch_folder
 from riskloom.sources.tables import read_declared, replace_table
@@ -70,7 +70,7 @@ def temporal_split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         for mode, each in windows.items()
     )
     summary = pin(union_by_name(summaries))
-    for empty in summary.where(F.col("loan_count") == 0).collect():
+    for empty in collect_bounded(summary.where(F.col("loan_count") == 0), "windows"):
         log.warning("the %s window %s holds no loans", empty.window_mode, empty.split)
     return summary
 
@@ -130,7 +130,7 @@ def quarterly_rolling_retrain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _train_monthly(spark: SparkSession, data_dir: str, model_id: str) -> DataFrame:
-    versions = train_monthly(gold_lake(spark, data_dir), LATEST_RUN_DATE, TrainingConfig.load(), [model_id])
+    versions = train_monthly(gold_lake(spark, data_dir), EXTRACT_DATE, TrainingConfig.load(), [model_id])
     return versions[model_id].table(SPLIT_PREDICTIONS)
 
 
@@ -147,7 +147,7 @@ def monthly_train_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train both monthly models, reload them, and score every application in the feature store."""
     lake = gold_lake(spark, data_dir)
-    train_monthly(lake, LATEST_RUN_DATE, TrainingConfig.load())
+    train_monthly(lake, EXTRACT_DATE, TrainingConfig.load())
     inference.run_monthly_inference(lake)
     return inference.predictions_of(lake).read().select(*KEY, "model_type", "prediction_proba", "prediction_label")
 

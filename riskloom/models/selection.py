@@ -45,7 +45,8 @@ def train_and_register(
     keys = [name for name in LOAN_KEY if name in loans.columns]
     split = stratified_split(loans, keys)
     models = fit_models(split.where(F.col("split") == "train"), keys, candidates, NUMERIC_FEATURES, CATEGORY_FEATURES)
-    scored = score(split, [({"candidate": place}, model) for place, model in enumerate(models)])
+    # Walking a forest costs far more than a shuffle, so a table of few files must not limit the tasks.
+    scored = score(split.repartition(*keys), [({"candidate": place}, model) for place, model in enumerate(models)])
     scored = materialize(scored.select(*keys, "candidate", "split", "label", "prediction_proba", "prediction_label"))
     results = evaluate_splits(scored, "candidate")
     standings = [

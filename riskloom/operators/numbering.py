@@ -1,10 +1,11 @@
-"""Consecutive numbers in sorted order, without a single-task sort."""
+"""Consecutive numbers in sorted order, for any number of rows."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskloom.operators.frames import if_small
 from riskloom.operators.joins import attach, lookup_table
 from riskloom.sources.scratch import materialize
 
@@ -12,9 +13,13 @@ from riskloom.sources.scratch import materialize
 def number_rows(rows: DataFrame, by: Sequence[str], order: str, name: str) -> DataFrame:
     """Add ``name``, counting each group's rows from 0 in the order of ``order``.
 
-    A distributed sort numbers the rows within its ranges. That result is stored, because a retry
-    could choose other ranges, and each range is then offset by the rows before it.
+    Rows that are checked to be few are numbered in a window. Otherwise a distributed sort numbers
+    them within its ranges. That result is stored, because a retry could choose other ranges, and
+    each range is then offset by the rows before it.
     """
+    few = if_small(rows)
+    if few is not None:
+        return few.withColumn(name, F.row_number().over(Window.partitionBy(*by).orderBy(order)).cast("bigint") - 1)
     ranged = materialize(
         rows.orderBy(*by, order).withColumns(
             {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}

@@ -18,6 +18,7 @@ from riskloom.operators.joins import attach, lookup_table
 MAX_VALUES_IN_RANGE = 250_000
 
 _CLAMPED = "_near_median"
+_MOVED = "_moved_by_clamping"
 _STEPS = 1000
 _FRACTIONS = ",".join(str(step / _STEPS) for step in range(_STEPS + 1))
 # The sketch errs by at most half a step; the range is widened by this many steps on either side.
@@ -26,12 +27,19 @@ _SAFETY_STEPS = 2
 
 def median() -> Column:
     """Aggregate over :func:`prepare_median`: the middle value, or the mean of the middle two."""
-    return F.median(_CLAMPED)
+    return _checked(f"median({_CLAMPED})")
 
 
 def lower_median() -> Column:
     """Aggregate over :func:`prepare_median`: the middle value, or the lower of the middle two."""
-    return F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY {_CLAMPED})")
+    return _checked(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY {_CLAMPED})")
+
+
+def _checked(aggregate: str) -> Column:
+    """The aggregate, with proof that clamping left the middle alone: under half moved in either direction."""
+    moved = f"greatest(count_if({_MOVED} > 0), count_if({_MOVED} < 0))"
+    failure = "raise_error('a quantile sketch exceeded its error bound')"
+    return F.expr(f"if(2 * {moved} < greatest(count({_CLAMPED}), 1), {aggregate}, {failure})")
 
 
 def prepare_median(
@@ -48,7 +56,8 @@ def prepare_median(
         if ranges.where(F.col("_values_left") > max_values).isEmpty():
             break
     clamped = F.when(value < low, low).when(value > high, high).otherwise(value)
-    return bracketed.withColumn(_CLAMPED, clamped).drop("_low", "_high")
+    moved = F.when(value < low, 1).when(value > high, -1)
+    return bracketed.withColumns({_MOVED: moved, _CLAMPED: clamped}).drop("_low", "_high")
 
 
 def _narrow(bracketed: DataFrame, by: Sequence[str], value: Column) -> DataFrame:

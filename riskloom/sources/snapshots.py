@@ -41,7 +41,7 @@ class SnapshotTable:
 
     def covers(self, dates: Iterable[date], day: str) -> Column:
         """Whether the column ``day`` belongs to the snapshot of one of ``dates``."""
-        return self._among(f"trunc({day}, 'month')" if self.monthly else day, dates)
+        return self._among(self._snapshot_of(day), dates)
 
     def read(
         self, dates: Sequence[date] | None = None, since: date | None = None, until: date | None = None
@@ -62,11 +62,22 @@ class SnapshotTable:
             rows = rows.where((folder <= until) & (day <= until))
         return rows.selectExpr(*(quoted(name) for name in schema.names if name != _MONTH))
 
-    def replace(self, rows: DataFrame, dates: Sequence[date] | None = None) -> None:
+    def cluster(self, rows: DataFrame, day: str, dates: Sequence[date] | None = None) -> DataFrame:
+        """Bring together the rows of each snapshot, or of those of ``dates``, by the SQL expression ``day``.
+
+        :meth:`replace` does this by itself. Do it earlier if the rows are about to get much wider.
+        """
+        rows = rows.withColumn("_snapshot", F.expr(self._snapshot_of(day)))
+        wanted = rows if dates is None else rows.where(self._among("_snapshot", dates))
+        return wanted.hint("rebalance", "_snapshot").drop("_snapshot")
+
+    def replace(self, rows: DataFrame, dates: Sequence[date] | None = None, clustered: bool = False) -> None:
         """Replace the snapshots that ``rows`` hold and leave all others untouched.
 
         With ``dates``, exactly those snapshots are replaced: rows of other dates are ignored, and a
-        snapshot that no longer has any row is emptied.
+        snapshot that no longer has any row is emptied. Unless the rows are ``clustered`` by snapshot
+        already, they are rebalanced, which splits a hot snapshot over many tasks and gives a small
+        one a single file.
         """
         if dates is not None:
             rows = rows.where(self.covers(dates, self.date_column))
@@ -75,17 +86,10 @@ class SnapshotTable:
         rows = self._conform(rows)
         earlier_files = self._a_file_per_folder(dates or ())
         partitions = [name for name in (self.split_by, self._folder_column) if name]
-        # Rebalancing splits a hot snapshot over many tasks and gives a small one a single file.
-        # Opening a file costs the same however little goes in, so small tasks are worth keeping.
+        writer = (rows if clustered else rows.hint("rebalance", *partitions)).write.partitionBy(*partitions)
+        # Opening a file costs the same however little goes in, so small tasks are worth keeping apart.
         with tuned(rows.sparkSession, {_SMALLEST_TASK: "1k"}):
-            rows.hint("rebalance", *partitions).write.save(
-                self.path,
-                self.file_format,
-                mode="overwrite",
-                partitionBy=partitions,
-                partitionOverwriteMode="dynamic",
-                **self._options,
-            )
+            writer.save(self.path, self.file_format, "overwrite", partitionOverwriteMode="dynamic", **self._options)
         for folder, name in earlier_files.items():
             if files.exists(self.spark, files.join(folder, name)):
                 nothing = rows.drop(*partitions).limit(0)
@@ -106,6 +110,9 @@ class SnapshotTable:
     def _snapshots(self, dates: Iterable[date]) -> list[date]:
         return sorted({day.replace(day=1) if self.monthly else day for day in dates})
 
+    def _snapshot_of(self, day: str) -> str:
+        return f"trunc({day}, 'month')" if self.monthly else day
+
     def _among(self, snapshot: str, dates: Iterable[date]) -> Column:
         wanted = ", ".join(f"DATE '{each}'" for each in self._snapshots(dates))
         return F.expr(f"{snapshot} IN ({wanted})" if wanted else "false")

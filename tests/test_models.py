@@ -25,9 +25,9 @@ from riskloom.models.registry import ModelRegistry
 from riskloom.monitoring.versions import deployment_checks
 from riskloom.operators.frames import local_frame
 from riskloom.operators.splits import SplitWindow
-from riskloom.schemas import CATEGORY_FEATURES, NUMERIC_FEATURES
+from riskloom.schemas import CATEGORY_FEATURES, LOANS, NUMERIC_FEATURES
 from riskloom.sources.tables import read_table
-from tests.builders import prediction, table_frame, version, write_tables
+from tests.builders import prediction, row, table_frame, version, write_tables
 from tests.compare import pairwise_auc, rows_of
 
 RUN_DATE = date(2024, 12, 1)
@@ -198,6 +198,13 @@ class TestMonthlyModels:
         assert not scored.duplicated(["loan_id", "customer_id", "snapshot_date"]).any()
         assert pairwise_auc(later.label, later.prediction_proba) > 0.8
 
+    def test_a_correction_on_the_last_day_of_the_extract_decides_the_label(self, spark, book, tmp_path):
+        reports = [("0", "2024-05-01", "0"), ("6", "2024-11-01", "0"), ("6", "2024-12-31", "200")]
+        corrected = [row(LOANS, installment_num=mob, snapshot_date=day, overdue_amt=owed) for mob, day, owed in reports]
+        folder = write_tables({LOANS.name: book[LOANS.name] + corrected}, tmp_path)
+        scored = queries.monthly_train_logistic(spark, folder)
+        assert rows_of(scored.where("loan_id = 'L1'"), "split", "label") == [("oot", 1)]
+
     def test_the_logistic_model_is_the_exact_fit_of_the_train_window(self, spark, book_tables):
         lake = gold_lake(spark, book_tables)
         labelled = training_set(lake, RUN_DATE, worst_label_only=True)

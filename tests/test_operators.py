@@ -239,7 +239,9 @@ class TestSplits:
             temporal_split(local_frame(spark, [], "day date"), "day", windows)
 
 
-def test_rows_are_numbered_across_sort_ranges(spark, settings):
+@pytest.mark.parametrize("small_rows", [5, 5_000])
+def test_rows_are_numbered_alike_in_a_window_and_across_sort_ranges(spark, settings, monkeypatch, small_rows):
+    monkeypatch.setattr(frames, "SMALL_ROWS", small_rows)
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     words = {"a": [f"w{number}" for number in range(900)], "b": ["Z", "z", "é", "￿", "😀", ""]}
     rows = local_frame(
