@@ -117,17 +117,22 @@ def _parser() -> argparse.ArgumentParser:
         "--live-since": {**day, "default": LIVE_SINCE, "help": "end of the drift baseline (default: %(default)s)"},
         "--training-config": {"metavar": "FILE", "help": "JSON with training windows and model settings"},
         "--thresholds": {"metavar": "FILE", "help": "JSON with the limits for each metric"},
+        "--save": {"metavar": "PATH", "help": "write the result to this new Parquet folder, not the screen"},
+        "--set": {
+            "nargs": 2,
+            "action": "append",
+            "default": [],
+            "metavar": ("KEY", "VALUE"),
+            "help": "a Spark setting; overrides the recommended ones",
+        },
     }
     parser = argparse.ArgumentParser(prog="riskloom", description="Loan-default analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, (job, flags) in _COMMANDS.items():
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         command.set_defaults(job=job)
-        for flag in flags:
+        for flag in (*flags, "--save", "--set"):
             command.add_argument(flag, **options[flag])
-        command.add_argument(
-            "--save", metavar="PATH", help="write the result to this new Parquet folder, not the screen"
-        )
     catalogue = (f"{name}\n    {query.__doc__}" for name, query in sorted(named_queries().items()))
     commands.choices["query"].epilog = "\n".join(catalogue)
     commands.choices["query"].formatter_class = argparse.RawDescriptionHelpFormatter
@@ -139,7 +144,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("riskloom").setLevel(logging.INFO)
     try:
-        result = given.job(spark or start_session(), given)
+        result = given.job(spark or start_session(settings=dict(given.set)), given)
     except MissingInputError as missing:
         raise SystemExit(f"riskloom: {missing}") from missing
     if given.save:

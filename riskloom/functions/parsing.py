@@ -3,7 +3,6 @@
 Each function takes a column name or any SQL expression and returns SQL, for ``selectExpr`` or ``expr``.
 """
 
-import string
 from collections.abc import Sequence
 
 from riskloom.functions.sql import literal
@@ -12,29 +11,34 @@ from riskloom.functions.sql import literal
 OCCUPATION_PLACEHOLDERS = ("_______", "_")
 CATEGORY_PLACEHOLDERS = ("_______", "_", "NM", "!@9#%8")
 
-# Characters that only dress a number up.
-_FORMATTING = "_,$" + string.whitespace
-# Spark's cast would accept these in "1e3", "NaN", "5d" or as padding; the feeds do not.
-_NEVER_IN_A_NUMBER = string.ascii_letters + "".join(chr(code) for code in range(32) if chr(code) not in _FORMATTING)
+# Matches the whole of a text with any foreign character, such as "1e3" or "NaN", which Spark's cast
+# would accept. In any other text it matches the characters that only dress a number up.
+_NOT_PART_OF_A_NUMBER = literal(r"(?s)\A[-+.\d_,$\s]*+.+|[_,$\s]")
 
 _ISO_DATE = literal(r"\A(?!0000)\d{4}-\d\d-\d\d\z")
 _DAY_FIRST_DATE = literal(r"\A\d\d?/\d\d?/(?!0000)\d\d(?:\d\d)?\z")
 
 
+def _is_made_of(text: str, characters: str) -> str:
+    return f"trim(LEADING '{characters}' FROM {text}) = ''"
+
+
+def _undressed(text: str) -> str:
+    return f"regexp_replace({text}, {_NOT_PART_OF_A_NUMBER}, '')"
+
+
 def number(text: str) -> str:
     """A double from text such as ``$1,250.50`` or ``__37__``: a sign, digits and at most one point.
 
-    One ``translate`` drops the formatting and spoils everything else the cast would let through.
-    It is several times cheaper than regular expressions, and the feeds are mostly numbers.
+    The feeds are mostly numbers and nearly all of those are bare, so bare text skips the pattern.
     """
-    found, put = literal(_NEVER_IN_A_NUMBER + _FORMATTING), literal("#" * len(_NEVER_IN_A_NUMBER))
-    return f"try_cast(translate({text}, {found}, {put}) AS double)"
+    return f"try_cast(if({_is_made_of(text, '0123456789.-')}, {text}, {_undressed(text)}) AS double)"
 
 
 def whole(text: str) -> str:
-    """A :func:`number` cut toward zero; null beyond 32 bits. Bare digits take a short cut."""
-    bare = f"trim(LEADING '1234567890-' FROM {text}) = ''"
-    return f"if({bare}, try_cast({text} AS int), try_cast({number(text)} AS int))"
+    """A :func:`number` cut toward zero; null beyond 32 bits."""
+    cut = f"try_cast(try_cast({_undressed(text)} AS double) AS int)"
+    return f"if({_is_made_of(text, '0123456789-')}, try_cast({text} AS int), {cut})"
 
 
 def feed_date(text: str) -> str:
@@ -69,7 +73,7 @@ def value_kind(text: str) -> str:
     """What uncleaned text looks like: ``missing``, ``whole``, ``decimal``, ``date`` or ``other``."""
     return rf"""CASE
         WHEN coalesce({text}, '') = '' THEN 'missing'
-        WHEN trim(LEADING '1234567890' FROM {text}) = '' OR {text} RLIKE r'\A[+-]\d++\z' THEN 'whole'
+        WHEN {_is_made_of(text, "0123456789")} OR {text} RLIKE r'\A[+-]\d++\z' THEN 'whole'
         WHEN {text} RLIKE r'\A[+-]?(?:\d++\.\d*+|\.\d++)\z' THEN 'decimal'
         WHEN {iso_date(text)} IS NOT NULL THEN 'date'
         ELSE 'other'

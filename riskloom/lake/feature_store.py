@@ -17,7 +17,7 @@ from riskloom.lake.silver import to_silver
 from riskloom.operators.frames import local_frame
 from riskloom.operators.joins import splittable_join
 from riskloom.operators.latest import greatest_per_key
-from riskloom.operators.temporal import as_of_join, sums_in_lookback
+from riskloom.operators.temporal import as_of_join, events_in_lookback, sums_in_lookback
 from riskloom.schemas import ATTRIBUTES, CLICK_MEASURES, CLICKSTREAM, FEEDS, FINANCIALS, LOANS, Feed
 from riskloom.session import concurrently, for_each
 from riskloom.sources.scratch import materialize
@@ -57,6 +57,11 @@ def application_features(silver: Mapping[Feed, DataFrame], as_of: date = EXTRACT
     )
 
 
+def relevant_clicks(ledger: DataFrame, clicks: DataFrame, day: str, as_of: date = EXTRACT_DATE) -> DataFrame:
+    """The clicks that some application looks back on. Most are not, so dropping them early saves most work."""
+    return events_in_lookback(applications(ledger, as_of), "customer_id", "snapshot_date", clicks, day, LOOKBACK_DAYS)
+
+
 def _with_all_columns(lake: Lake, feed: Feed, rows: DataFrame | None) -> DataFrame:
     """Silver rows as if the whole feed had been delivered: no rows for a missing feed, nulls for a missing column."""
     if rows is not None and set(feed.columns) <= set(rows.columns):
@@ -85,6 +90,8 @@ def run_feature_store(lake: Lake, *snapshot_dates: date) -> None:
     }
     stored = [feed for feed in FEEDS if lake.silver(feed).exists()]
     silver = for_each(lake.spark, stored, lambda feed: lake.silver(feed).read(**needed[feed]))
+    if LOANS in silver and CLICKSTREAM in silver:
+        silver[CLICKSTREAM] = relevant_clicks(silver[LOANS], silver[CLICKSTREAM], "snapshot_date", lake.as_of)
     store_features(lake, silver, snapshot_dates)
 
 

@@ -80,32 +80,35 @@ def sums_before(
     return splittable_join(spine, totals, [key, cutoff], "left")
 
 
-def sums_in_lookback(
-    spine: DataFrame, key: str, cutoff: str, events: DataFrame, addends: Mapping[str, str], days: int
+def _join_lookbacks(
+    events: DataFrame, day: str, spine: DataFrame, key: str, cutoff: str, days: int, how: str
 ) -> DataFrame:
-    """Add the sum of each SQL addend over the key's events 0 to ``days`` days before the cut-off.
+    """Join events to the distinct cut-offs, as ``_cutoff``, that lie 0 to ``days`` days after them.
 
     Time is cut into blocks as long as the look-back. A cut-off meets only the two blocks that its
-    look-back can touch, so the range join is an equi-join whatever the length of the history. Most
-    events lie in no look-back, and leave in a semi-join before any of their values is computed.
+    look-back can touch, so the range join is an equi-join whatever the length of the history.
     """
 
-    def block(day: Column) -> Column:
-        return F.floor(F.unix_date(day) / (days + 1))
+    def block(of: Column) -> Column:
+        return F.floor(F.unix_date(of) / (days + 1))
 
     touched = F.sequence(block(F.date_sub(cutoff, days)), block(F.col(cutoff)))
-    lookbacks = _cutoffs(spine, key, cutoff).select(
-        F.col(key).alias("_key"), F.col(cutoff).alias("_cutoff"), F.explode(touched).alias("_block")
-    )
+    lookbacks = _cutoffs(spine, key, cutoff).select(key, cutoff, F.explode(touched)).toDF("_key", "_cutoff", "_block")
+    same_block = same_key(key, "_key") & (block(F.col(day)) == F.col("_block"))
+    return events.join(lookbacks, same_block & F.datediff("_cutoff", day).between(0, days), how)
+
 
-    def looked_back_on(day: Column) -> Column:
-        same_block = same_key(key, "_key") & (block(day) == F.col("_block"))
-        return same_block & F.datediff("_cutoff", day).between(0, days)
+def events_in_lookback(spine: DataFrame, key: str, cutoff: str, events: DataFrame, day: str, days: int) -> DataFrame:
+    """The events, dated by the column ``day``, that lie in the look-back of any spine row."""
+    return _join_lookbacks(events, day, spine, key, cutoff, days, "left_semi")
 
-    relevant = events.join(lookbacks, looked_back_on(F.col(DATED_BY)), "left_semi")
+
+def sums_in_lookback(
+    spine: DataFrame, key: str, cutoff: str, events: DataFrame, addends: Mapping[str, str], days: int
+) -> DataFrame:
+    """Add the sum of each SQL addend over the key's events 0 to ``days`` days before the cut-off."""
     totals = (
-        _daily_sums(relevant, key, addends)
-        .join(lookbacks, looked_back_on(F.col("_day")))
+        _join_lookbacks(_daily_sums(events, key, addends), "_day", spine, key, cutoff, days, "inner")
         .groupBy(key, F.col("_cutoff").alias(cutoff))
         .agg(*_sums({name: name for name in addends}))
     )

@@ -131,7 +131,7 @@ class SnapshotTable:
         schema = StructType.fromDDL(self.declared_schema) if self.declared_schema else StructType([*stored, *added])
         if schema.names != stored.names:
             files.append_journal(self.spark, self._schema_journal, schema.jsonValue())
-        return rows if schema.names == rows.columns else rows.to(schema.toNullable())
+        return rows if schema.simpleString() == rows.schema.simpleString() else rows.to(schema.toNullable())
 
     def _a_file_per_folder(self, dates: Sequence[date]) -> dict[str, str]:
         """One stored file for each folder of these dates. If it outlasts a write, the folder is stale."""

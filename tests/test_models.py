@@ -186,7 +186,7 @@ class TestCandidates:
 
     def test_an_unknown_model_type_is_refused(self):
         with pytest.raises(ValueError, match="model type"):
-            ModelSpec.from_settings({"model_type": "oracle"})
+            ModelSpec.from_settings({"model_type": "coin_toss"})
 
 
 class TestMonthlyModels:

@@ -94,8 +94,12 @@ class TestPointInTime:
 
     @pytest.mark.parametrize("days", [0, 7, 180])
     def test_lookback_includes_both_ends(self, tables, days):
-        summed = temporal.sums_in_lookback(tables[0], "key", "cutoff", tables[1], {"n": "1", "total": "value"}, days)
-        assert rows_of(summed, "id", "n", "total") == list(self.sums(0, days))
+        spine, events = tables
+        near = temporal.events_in_lookback(spine, "key", "cutoff", events, "snapshot_date", days)
+        assert near.count() < len(self.events)
+        for history in (events, near):
+            summed = temporal.sums_in_lookback(spine, "key", "cutoff", history, {"n": "1", "total": "value"}, days)
+            assert rows_of(summed, "id", "n", "total") == list(self.sums(0, days))
 
     def test_history_join_keeps_repeats_and_unmatched_rows(self, tables):
         joined = temporal.history_join(tables[0], "key", "cutoff", tables[1].withColumn("id", F.lit(-1)), "seen_on")

@@ -11,7 +11,7 @@ from riskloom.lake.ledger import LOAN_KEY
 from riskloom.models import queries as model_queries
 from riskloom.monitoring import queries as monitoring_queries
 from riskloom.operators.joins import splittable_join
-from riskloom.operators.temporal import as_of_join, history_join, sums_in_lookback
+from riskloom.operators.temporal import as_of_join, events_in_lookback, history_join, sums_in_lookback
 from riskloom.sources.snapshots import SnapshotTable
 
 
@@ -54,7 +54,8 @@ class TestHotKeysAreSplit:
     def test_among_the_rows_of_a_history_or_look_back(self, skewed):
         spine = skewed.select("key").distinct().withColumn("cutoff", F.lit(date(2023, 2, 1)))
         assert "skew=true" in executed_plan(history_join(spine, "key", "cutoff", skewed, "seen_on"))
-        assert "skew=true" in executed_plan(sums_in_lookback(spine, "key", "cutoff", skewed, {"total": "id"}, 180))
+        near = events_in_lookback(spine, "key", "cutoff", skewed, "snapshot_date", 180)
+        assert "skew=true" in executed_plan(sums_in_lookback(spine, "key", "cutoff", near, {"total": "id"}, 180))
 
     def test_in_a_snapshot_write(self, spark, skewed, tmp_path):
         table = SnapshotTable(spark, str(tmp_path))
