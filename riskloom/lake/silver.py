@@ -156,7 +156,8 @@ def run_silver(lake: Lake, feed: Feed, *snapshot_dates: date) -> None:
 
     A feed that came without dates is dated by the run that ingested it.
     """
-    bronze = lake.bronze(feed).read().where(lake.silver(feed).covers(snapshot_dates, "run_date"))
+    recent = lake.bronze(feed).read(since=min(snapshot_dates).replace(day=1))
+    bronze = recent.where(lake.silver(feed).covers(snapshot_dates, "run_date"))
     if "snapshot_date" not in bronze.columns:
         bronze = bronze.withColumn("snapshot_date", F.col("run_date").cast("string"))
     store_silver(lake, feed, bronze.drop("run_date"), snapshot_dates, clustered=True)

@@ -24,7 +24,7 @@ def curve_grids(pairs: DataFrame) -> dict[str, DataFrame]:
     ``precision`` the best precision that still reaches a recall of ``recall_percent``.
     """
     hits = F.col("true_positives")
-    # Both curves only ever rise, so they pass through at most 201 of these cells.
+    # Both rates only ever rise, so a model passes through at most 201 of these cells.
     cells = pin(
         threshold_counts(pairs, ["model_id"])
         .where((F.col("positive_count") > 0) & (F.col("negative_count") > 0))
@@ -45,13 +45,12 @@ def curve_grids(pairs: DataFrame) -> dict[str, DataFrame]:
 
 
 def _best_so_far(cells: DataFrame, axis: str, direction: Column, rate: str) -> DataFrame:
-    grid = cells.select(*_MODEL).distinct().select(
-        "*", F.explode(F.sequence(F.lit(0), F.lit(100))).alias(axis), F.lit(0.0).alias(rate)
-    )
+    """The best ``rate`` reached by each percent of ``axis``, including percents that no cell falls on."""
+    percents = F.explode(F.sequence(F.lit(0), F.lit(100))).alias(axis)
+    grid = cells.select(*_MODEL).distinct().select("*", percents, F.lit(0.0).alias(rate))
+    points = grid.unionByName(cells.select(grid.columns))
     best = F.max(rate).over(Window.partitionBy("model_id").orderBy(direction))
-    return grid.unionByName(cells.select(grid.columns)).select(
-        "model_id", axis, best.alias(rate), *_MODEL[1:]
-    ).distinct()
+    return points.select("model_id", axis, best.alias(rate), "positive_count", "negative_count").distinct()
 
 
 def publish_dashboard(pairs: DataFrame, report_dir: str) -> dict[str, DataFrame]:

@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.dates import add_months
 from riskloom.functions.periods import month_of
 from riskloom.lake.layout import Lake
 from riskloom.models.inference import predictions_of
@@ -77,4 +78,6 @@ def run_monthly_monitoring(lake: Lake, *snapshot_dates: date) -> MonitoringRun |
     if not predictions.table.exists():
         log.info("no monitoring until there are predictions in %s", lake.root)
         return None
-    return monitor_months(lake.label_store.read(), predictions.read(), MetricsHistory.of_lake(lake), snapshot_dates)
+    first = min(snapshot_dates).replace(day=1)
+    labels, scores = lake.label_store.read(since=first), predictions.read(since=add_months(first, -MATURITY_MONTHS))
+    return monitor_months(labels, scores, MetricsHistory.of_lake(lake), snapshot_dates)

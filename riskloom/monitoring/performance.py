@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.metrics import detection_rates, equal_width_bin, share
 from riskloom.models.preprocessing import UNKNOWN
 from riskloom.operators.classification import CONFUSION_CELLS, SCORE, confusion_counts, performance, threshold_counts
-from riskloom.operators.frames import pin, stack
+from riskloom.operators.frames import pin, stack, union_by_name
 from riskloom.operators.joins import attach, lookup_table
 
 MODEL_MONTH = ("model_id", "inference_month")
@@ -89,34 +89,23 @@ def histograms(pairs: DataFrame, overall_bins: int = 50, class_bins: int = 30) -
     """
     low, high, bins = F.col("low"), F.col("high"), F.col("bins")
     ranges = lookup_table(pairs.groupBy("model_id").agg(F.min(SCORE).alias("low"), F.max(SCORE).alias("high")))
-    overall, of_class = (F.zeroifnull(equal_width_bin(F.col(SCORE), low, high, k)) for k in (overall_bins, class_bins))
-    memberships = stack(
-        [
-            {"series": "all", "bin": F.col("overall")},
-            {"series": F.concat(F.lit("label_"), F.col("label").cast("string")), "bin": F.col("of_class")},
-        ]
-    )
+    sizes = {"all": overall_bins, "label_0": class_bins, "label_1": class_bins}
+    series = stack({"series": name, "bins": size} for name, size in sizes.items())
+    slot = ["model_id", "series", "bin"]
     counts = (
         attach(pairs, ranges, ["model_id"])
-        .groupBy("model_id", "low", "high", "label", overall.alias("overall"), of_class.alias("of_class"))
+        .select("*", series)
+        .where("series = 'all' OR series = if(label = 1, 'label_1', 'label_0')")
+        .withColumn("bin", F.zeroifnull(equal_width_bin(F.col(SCORE), low, high, bins)))
+        .groupBy(slot)
         .count()
-        .select("model_id", "low", "high", "count", memberships)
-        .groupBy("model_id", "low", "high", F.struct("series", "bin").alias("slot"))
-        .agg(F.sum("count").alias("count"))
-        .groupBy("model_id", "low", "high")
-        .agg(F.map_from_entries(F.collect_list(F.struct("slot", "count"))).alias("counts"))
     )
-    series = {"all": overall_bins, "label_0": class_bins, "label_1": class_bins}
+    grid = ranges.select("*", series).withColumn("bin", F.explode(F.sequence(F.lit(0), bins - 1)))
+    edges = grid.select(*slot, (low + F.col("bin") * (high - low) / bins).alias("lower_edge"))
     return (
-        counts.select("*", stack({"series": name, "bins": k} for name, k in series.items()))
-        .withColumn("bin", F.explode(F.sequence(F.lit(0), bins - 1)))
-        .select(
-            "model_id",
-            "series",
-            "bin",
-            (low + F.col("bin") * (high - low) / bins).alias("lower_edge"),
-            F.zeroifnull(F.try_element_at("counts", F.struct("series", "bin"))).alias("sample_count"),
-        )
+        union_by_name([edges, counts])
+        .groupBy(slot)
+        .agg(F.max("lower_edge").alias("lower_edge"), F.zeroifnull(F.sum("count")).alias("sample_count"))
     )
 
 
@@ -130,7 +119,7 @@ def disparity(pairs: DataFrame) -> DataFrame:
     memberships = stack(
         {"dimension": name, "group_name": F.coalesce(name, F.lit(UNKNOWN))} for name in ("age", "occupation")
     )
-    groups = (
+    groups = pin(
         pairs.groupBy("model_id", decade, "occupation")
         .agg(
             F.count("*").alias("sample_count"),
@@ -141,7 +130,6 @@ def disparity(pairs: DataFrame) -> DataFrame:
         .groupBy("model_id", "dimension", "group_name")
         .agg(*(F.sum(name).alias(name) for name in totals))
     )
-    groups = pin(groups)
     overall = groups.groupBy("model_id").agg((F.sum("flagged") / F.sum("sample_count")).alias("overall_rate"))
     predicted = F.col("flagged") / F.col("sample_count")
     return groups.join(overall, "model_id").select(

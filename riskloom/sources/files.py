@@ -3,6 +3,7 @@
 import json
 import posixpath
 import uuid
+from collections.abc import Iterator
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -20,13 +21,21 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def _visible_names(spark: SparkSession, folder: str) -> Iterator[str]:
+    system, location = _resolve(spark, folder)
+    statuses = system.listStatus(location) if system.exists(location) else ()
+    names = (status.getPath().getName() for status in statuses)
+    return (name for name in names if not name.startswith(("_", ".")))
+
+
 def children(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names in a folder, without hidden ones; none if the folder is absent."""
-    system, location = _resolve(spark, folder)
-    if not system.exists(location):
-        return []
-    names = (status.getPath().getName() for status in system.listStatus(location))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    return sorted(_visible_names(spark, folder))
+
+
+def any_child(spark: SparkSession, folder: str) -> str | None:
+    """One of :func:`children`, without fetching the thousands of names that a data folder can hold."""
+    return next(_visible_names(spark, folder), None)
 
 
 def mean_file_size(spark: SparkSession, path: str) -> float:

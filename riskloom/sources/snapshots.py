@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from riskloom.errors import MissingInputError
 from riskloom.functions.periods import month_of
 from riskloom.functions.sql import quoted
+from riskloom.operators.frames import local_frame
 from riskloom.session import tuned
 from riskloom.sources import files
 from riskloom.sources.csv_feeds import CSV_OPTIONS
@@ -46,20 +47,20 @@ class SnapshotTable:
     def read(
         self, dates: Sequence[date] | None = None, since: date | None = None, until: date | None = None
     ) -> DataFrame:
-        """The snapshots of ``dates`` or the rows of an inclusive range; other folders are not read."""
+        """The snapshots of ``dates`` or the rows of an inclusive range; other folders are not even listed."""
         schema = self._stored_schema()
         if schema is None:
             raise MissingInputError(f"nothing is stored in {self.path}")
-        cores = self.spark.sparkContext.defaultParallelism
-        with tuned(self.spark, {_LISTING_TASKS: str(cores)}):
-            rows = self.spark.read.load(self.path, self.file_format, schema, **self._options)
-        folder, day = F.col(self._folder_column), F.col(self.date_column)
-        if dates is not None:
-            rows = rows.where(self._among(self._folder_column, dates))
-        if since:
-            rows = rows.where((folder >= self._snapshots([since])[0]) & (day >= since))
-        if until:
-            rows = rows.where((folder <= until) & (day <= until))
+        paths = [self.path]
+        if dates is not None or since or until:
+            paths = self._folders(dates, since or date.min, until or date.max)
+        if paths:
+            with tuned(self.spark, {_LISTING_TASKS: str(self.spark.sparkContext.defaultParallelism)}):
+                rows = self.spark.read.load(paths, self.file_format, schema, basePath=self.path, **self._options)
+        else:
+            rows = local_frame(self.spark, [], schema.toNullable().toDDL())
+        if self.monthly and (since or until):
+            rows = rows.where(f"{self.date_column} BETWEEN DATE '{since or date.min}' AND DATE '{until or date.max}'")
         return rows.selectExpr(*(quoted(name) for name in schema.names if name != _MONTH))
 
     def cluster(self, rows: DataFrame, day: str, dates: Sequence[date] | None = None) -> DataFrame:
@@ -84,14 +85,15 @@ class SnapshotTable:
         if self.monthly:
             rows = rows.withColumn(_MONTH, month_of(self.date_column))
         rows = self._conform(rows)
-        earlier_files = self._a_file_per_folder(dates or ())
+        earlier = {folder: files.any_child(self.spark, folder) for folder in self._folders(dates)} if dates else {}
         partitions = [name for name in (self.split_by, self._folder_column) if name]
         writer = (rows if clustered else rows.hint("rebalance", *partitions)).write.partitionBy(*partitions)
         # Opening a file costs the same however little goes in, so small tasks are worth keeping apart.
         with tuned(rows.sparkSession, {_SMALLEST_TASK: "1k"}):
             writer.save(self.path, self.file_format, "overwrite", partitionOverwriteMode="dynamic", **self._options)
-        for folder, name in earlier_files.items():
-            if files.exists(self.spark, files.join(folder, name)):
+        # Spark leaves a folder alone if it has no rows for it. An earlier file that is still there shows this.
+        for folder, name in earlier.items():
+            if name and files.exists(self.spark, files.join(folder, name)):
                 nothing = rows.drop(*partitions).limit(0)
                 nothing.write.save(folder, self.file_format, mode="overwrite", **self._options)
 
@@ -133,20 +135,19 @@ class SnapshotTable:
             files.append_journal(self.spark, self._schema_journal, schema.jsonValue())
         return rows if schema.simpleString() == rows.schema.simpleString() else rows.to(schema.toNullable())
 
-    def _a_file_per_folder(self, dates: Sequence[date]) -> dict[str, str]:
-        """One stored file for each folder of these dates. If it outlasts a write, the folder is stale."""
-        if not dates:
-            return {}
-        parents = [self.path]
-        if self.split_by:
-            parents = [files.join(self.path, name) for name in files.children(self.spark, self.path)]
-        wanted = {f"{self._folder_column}={snapshot}" for snapshot in self._snapshots(dates)}
-        folders = [
-            files.join(parent, name)
-            for parent in parents
-            for name in wanted.intersection(files.children(self.spark, parent))
-        ]
-        return {folder: name for folder in folders for name in files.children(self.spark, folder)[:1]}
+    def _folders(self, dates: Sequence[date] | None, since: date = date.min, until: date = date.max) -> list[str]:
+        """The stored folders of these dates, or of any date, that reach into the range."""
+        wanted = None if dates is None else set(map(str, self._snapshots(dates)))
+        first, last = str(self._snapshots([since])[0]), str(until)
+
+        def inside(parent: str) -> list[str]:
+            return [files.join(parent, name) for name in files.children(self.spark, parent)]
+
+        def is_wanted(snapshot: str) -> bool:
+            return first <= snapshot <= last and (wanted is None or snapshot in wanted)
+
+        parents = inside(self.path) if self.split_by else [self.path]
+        return [folder for parent in parents for folder in inside(parent) if is_wanted(folder.rpartition("=")[2])]
 
 
 def union_snapshots(spark: SparkSession, path: str) -> DataFrame:

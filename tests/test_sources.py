@@ -89,6 +89,14 @@ class TestSnapshotTable:
         table.replace(local_frame(spark, [("x", "w", FEB)], "extra string, value string, snapshot_date date"))
         assert rows_of(table.read()) == [(JAN, "r", "v", None), (FEB, None, "w", "x")]
 
+    def test_folder_names_with_pattern_characters_are_read_literally(self, spark, tmp_path):
+        table = SnapshotTable(spark, str(tmp_path), split_by="rule")
+        rows = [
+            (day, name, "v") for day in (JAN, FEB, None) for name in ("a*", "ab", "{a,b}", "a}", "[a]", "a\\b", "%2A")
+        ]
+        table.replace(local_frame(spark, rows, SCHEMA))
+        assert rows_of(table.read(since=FEB)) == in_order(each for each in rows if each[0] == FEB)
+
     def test_an_empty_table_is_readable_and_an_absent_one_is_an_error(self, spark, tmp_path):
         table = SnapshotTable(spark, str(tmp_path / "table"), monthly=True)
         with pytest.raises(MissingInputError):
