@@ -4,6 +4,7 @@ import json
 import posixpath
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -54,19 +55,23 @@ def read_json(spark: SparkSession, path: str) -> Any:
         stream.close()
 
 
-def write_json(spark: SparkSession, path: str, content: Any) -> None:
-    """Create a JSON file under a hidden name and then rename it, so no reader sees half of it."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a file under a hidden name and then rename it, so no reader sees half of it."""
     system, target = _resolve(spark, path)
     _, draft = _resolve(spark, join(posixpath.dirname(path), f"_draft-{uuid.uuid4().hex}"))
     stream = system.create(draft, False)
     try:
-        stream.write(json.dumps(content, indent=2, default=str).encode())
+        stream.write(content)
     finally:
         stream.close()
     if system.exists(target) or not system.rename(draft, target):
         raise FileExistsError(path)
 
 
+def write_json(spark: SparkSession, path: str, content: Any) -> None:
+    write_bytes(spark, path, json.dumps(content, indent=2, default=str).encode())
+
+
 def read_journal(spark: SparkSession, folder: str) -> list[Any]:
     """The entries appended to ``folder`` so far, oldest first."""
     return [read_json(spark, join(folder, name)) for name in children(spark, folder)]
@@ -91,3 +96,15 @@ def make_session_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     system.mkdirs(location)
     system.deleteOnExit(location)
     return path
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
+    """Make a new, uniquely named folder in ``parent``, and remove that folder when the block ends."""
+    path = make_session_folder(spark, parent, prefix)
+    try:
+        yield path
+    finally:
+        system, location = _resolve(spark, path)
+        system.delete(location, True)
+        system.cancelDeleteOnExit(location)

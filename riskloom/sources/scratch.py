@@ -2,6 +2,9 @@
 
 import tempfile
 import threading
+import uuid
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +14,11 @@ from riskloom.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Once a table is written, the shuffle files that led to it are of no further use.
+RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+Store = Callable[..., DataFrame]
+
 _setup_lock = threading.Lock()
 
 
@@ -33,16 +41,26 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return files.make_session_folder(spark, shared_folder(spark), purpose)
 
 
+def _store(rows: DataFrame, folder: str, options: Mapping[str, str] | None = None) -> DataFrame:
+    spark, path = rows.sparkSession, files.join(folder, f"rows-{uuid.uuid4().hex}")
+    with tuned(spark, RELEASE_SHUFFLES):
+        rows.write.options(**(options or {})).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table, for plans that read them several times.
 
     Unlike a cache, the table survives lost executors and tells the planner its true size.
     """
-    spark = rows.sparkSession
-    path = files.join(scratch_folder(spark, "table"), "rows")
-    with tuned(spark):
-        rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, scratch_folder(rows.sparkSession, "table"))
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Store]:
+    """A function like :func:`materialize`, with optional writer options, whose tables go when the block ends."""
+    with files.temporary_folder(spark, shared_folder(spark), "work") as folder:
+        yield lambda rows, options=None: _store(rows, folder, options)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
