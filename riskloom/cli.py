@@ -9,20 +9,33 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.config import Thresholds, TrainingConfig
-from riskloom.dates import EXTRACT_DATE, LIVE_SINCE
-from riskloom.errors import MissingInputError
+from riskloom.dates import LIVE_SINCE
+from riskloom.errors import FutureRunError, MissingInputError
 from riskloom.lake import queries as lake_queries
+from riskloom.lake.feature_table import FEATURE_TABLE
+from riskloom.lake.inspection import describe_layer
 from riskloom.lake.layout import Lake
 from riskloom.models import queries as model_queries
+from riskloom.models.deployment import Deployments
+from riskloom.models.fitting import Effort
 from riskloom.models.inference import run_daily_inference
+from riskloom.models.linear import weighted_linear_versions
+from riskloom.models.monthly_training import validation_report
+from riskloom.models.registry import ModelRegistry
 from riskloom.monitoring import queries as monitoring_queries
 from riskloom.monitoring.dashboard import ROC_TABLE, run_dashboard
 from riskloom.monitoring.gate import run_daily_monitoring
+from riskloom.operators.frames import local_frame
 from riskloom.plans.catch_up import catch_up, stored_counts
 from riskloom.plans.closed_loop import run_closed_loop
+from riskloom.plans.daily import DailyRun
 from riskloom.plans.lifecycle import FIRST_TRAINING_DATE, Lifecycle
+from riskloom.plans.restatement import restate_financials
 from riskloom.plans.weekly import WeeklyRun
+from riskloom.schemas import FEEDS, FINANCIALS
 from riskloom.session import start_session
+from riskloom.sources.csv_feeds import Delivery, read_csv
+from riskloom.sources.tables import read_table
 
 Arguments = argparse.Namespace
 
@@ -37,47 +50,95 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
+def _feeds(given: Arguments) -> Delivery:
+    return Delivery(given.feeds, dict(given.feed_file), given.single_line)
+
+
+def _lake(spark: SparkSession, given: Arguments) -> Lake:
+    return Lake(spark, given.lake, given.as_of)
+
+
+def _weekly_run(spark: SparkSession, given: Arguments) -> WeeklyRun:
+    return WeeklyRun(spark, _feeds(given), given.lake, given.as_of, effort=Effort(given.fit_tasks, given.fit_rows))
+
+
 def _weekly(spark: SparkSession, given: Arguments) -> DataFrame:
     """Refresh bronze, silver and gold from the CSV feeds and store the best of three models."""
-    weekly = WeeklyRun(spark, given.feeds, given.lake, given.as_of)
+    weekly = _weekly_run(spark, given)
     weekly.run()
     return weekly.summary()
 
 
 def _closed_loop(spark: SparkSession, given: Arguments) -> DataFrame:
     """Refresh the lake, score, monitor and report, and retrain if the gate demands it."""
-    weekly = WeeklyRun(spark, given.feeds, given.lake, given.as_of)
-    return run_closed_loop(weekly, given.train_from, [given.as_of])
+    return run_closed_loop(_weekly_run(spark, given), given.train_from, [given.as_of])
 
 
 def _catch_up(spark: SparkSession, given: Arguments) -> DataFrame:
-    """Build the monthly snapshots and the feature and label stores that are still missing."""
-    lake = Lake(spark, given.lake, given.as_of)
-    catch_up(lake, given.feeds, given.first, given.last)
+    """Build the first-of-month snapshots and the feature and label stores that are still missing."""
+    lake = _lake(spark, given)
+    catch_up(lake, _feeds(given), given.first, given.last)
     return stored_counts(lake, given.first, given.last)
 
 
 def _monthly(spark: SparkSession, given: Arguments) -> DataFrame:
     """Run the monthly schedule: stores, training, scoring, monitoring and actions."""
     settings = TrainingConfig.load(given.training_config), Thresholds.load(given.thresholds)
-    lifecycle = Lifecycle(Lake(spark, given.lake, given.as_of), given.feeds, *settings, given.train_from)
+    lifecycle = Lifecycle(_lake(spark, given), _feeds(given), *settings, given.train_from)
     lifecycle.run(given.first, given.last)
     return lifecycle.report(given.first, given.last)
 
 
+def _restate(spark: SparkSession, given: Arguments) -> DataFrame:
+    """Replace the dates of a corrected financials feed, and rebuild the feature snapshots that depend on them."""
+    rebuilt = restate_financials(_lake(spark, given), read_csv(spark, _feeds(given), FINANCIALS.name))
+    return local_frame(spark, [(day,) for day in rebuilt], "rebuilt_snapshot date")
+
+
+def _inspect(spark: SparkSession, given: Arguments) -> DataFrame:
+    """List the tables and snapshots of a layer, with row counts, schemas and missing columns."""
+    return describe_layer(_lake(spark, given), given.layer, {table: columns for table, *columns in given.expect})
+
+
+def _validation_report(spark: SparkSession, given: Arguments) -> DataFrame:
+    """Show the validation class report and confusion matrix stored with a monthly model."""
+    return validation_report(ModelRegistry(spark, given.models), given.model, given.version)
+
+
+def _daily(spark: SparkSession, given: Arguments) -> DataFrame:
+    """Score the feature table, then monitor, chart and gate the published scores."""
+    daily = DailyRun(spark, given.tables, given.models, given.output, given.report, given.as_of, given.live_since)
+    daily.run()
+    return daily.figures()
+
+
 def _score(spark: SparkSession, given: Arguments) -> DataFrame:
-    """Score the feature table with the newest linear model."""
-    return run_daily_inference(spark, given.tables, given.models, given.output).predictions
+    """Score the feature table with the winner that training stored, or with the newest linear model."""
+    return run_daily_inference(spark, given.tables, given.models, given.output, given.as_of).predictions
 
 
 def _monitor(spark: SparkSession, given: Arguments) -> DataFrame:
     """Record performance and drift, and decide which models to retrain."""
-    return run_daily_monitoring(spark, given.tables, given.output, given.live_since)
+    return run_daily_monitoring(spark, given.tables, given.output, given.live_since, label_dir=given.labels)
 
 
 def _dashboard(spark: SparkSession, given: Arguments) -> DataFrame:
     """Store the tables behind the performance dashboard."""
-    return run_dashboard(spark, given.tables, given.output)[ROC_TABLE]
+    return run_dashboard(spark, given.tables, given.output, given.labels)[ROC_TABLE]
+
+
+def _deploy(spark: SparkSession, given: Arguments) -> DataFrame:
+    """Publish the scores of each linear model's newest version, and record the deployment."""
+    live = Deployments(spark, given.output, weighted_linear_versions(spark, given.models))
+    live.deploy_newest(read_table(spark, given.tables, FEATURE_TABLE))
+    return live.audit_log()
+
+
+def _roll_back(spark: SparkSession, given: Arguments) -> DataFrame:
+    """Return a deployed linear model to its previous version, rescore recent loans, and record the rollback."""
+    live = Deployments(spark, given.output, weighted_linear_versions(spark, given.models))
+    live.roll_back(read_table(spark, given.tables, FEATURE_TABLE), given.model, given.since, given.reason)
+    return live.audit_log()
 
 
 def _query(spark: SparkSession, given: Arguments) -> DataFrame:
@@ -85,17 +146,22 @@ def _query(spark: SparkSession, given: Arguments) -> DataFrame:
     return named_queries()[given.name](spark, given.tables)
 
 
+_FROM_FEEDS = ["--feeds", "--feed-file", "--single-line", "--lake", "--as-of"]
+_SCORING = ["--tables", "--models", "--output"]
 _COMMANDS = {
-    "weekly": (_weekly, ["--feeds", "--lake", "--as-of"]),
-    "closed-loop": (_closed_loop, ["--feeds", "--lake", "--as-of", "--train-from"]),
-    "catch-up": (_catch_up, ["--feeds", "--lake", "--as-of", "--first", "--last"]),
-    "monthly": (
-        _monthly,
-        ["--feeds", "--lake", "--as-of", "--first", "--last", "--train-from", "--training-config", "--thresholds"],
-    ),
-    "score": (_score, ["--tables", "--models", "--output"]),
-    "monitor": (_monitor, ["--tables", "--output", "--live-since"]),
-    "dashboard": (_dashboard, ["--tables", "--output"]),
+    "weekly": (_weekly, [*_FROM_FEEDS, "--fit-tasks", "--fit-rows"]),
+    "closed-loop": (_closed_loop, [*_FROM_FEEDS, "--train-from", "--fit-tasks", "--fit-rows"]),
+    "catch-up": (_catch_up, [*_FROM_FEEDS, "--first", "--last"]),
+    "monthly": (_monthly, [*_FROM_FEEDS, "--first", "--last", "--train-from", "--training-config", "--thresholds"]),
+    "restate": (_restate, _FROM_FEEDS),
+    "inspect": (_inspect, ["--lake", "--as-of", "--layer", "--expect"]),
+    "validation-report": (_validation_report, ["--models", "--model", "--version"]),
+    "daily": (_daily, [*_SCORING, "--report", "--as-of", "--live-since"]),
+    "score": (_score, [*_SCORING, "--as-of"]),
+    "monitor": (_monitor, ["--tables", "--labels", "--output", "--live-since"]),
+    "dashboard": (_dashboard, ["--tables", "--labels", "--output"]),
+    "deploy": (_deploy, _SCORING),
+    "roll-back": (_roll_back, [*_SCORING, "--model", "--since", "--reason"]),
     "query": (_query, ["name", "--tables"]),
 }
 
@@ -103,28 +169,41 @@ _COMMANDS = {
 def _parser() -> argparse.ArgumentParser:
     folder = {"required": True, "metavar": "FOLDER"}
     day = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
+    pairs = {"nargs": 2, "action": "append", "default": []}
     options = {
         "name": {"choices": sorted(named_queries()), "metavar": "NAME", "help": "one of the queries below"},
         "--feeds": {**folder, "help": "holds <feed>.csv for each feed"},
+        "--feed-file": {**pairs, "metavar": ("FEED", "PATH"), "help": "read a feed from this path instead"},
+        "--single-line": {
+            "nargs": "+",
+            "default": [],
+            "choices": [feed.name for feed in FEEDS],
+            "metavar": "FEED",
+            "help": "feeds without line breaks inside values; their files can be split",
+        },
         "--lake": {**folder, "help": "root of the tables, models and progress records that the run keeps"},
         "--tables": {**folder, "help": "holds <table>.parquet for each input table"},
-        "--models": {**folder, "help": "holds model_versions.parquet and model_weights.parquet"},
+        "--models": {**folder, "help": "a model registry, or holds model_versions.parquet and model_weights.parquet"},
+        "--labels": {"metavar": "FOLDER", "help": "holds labelled_loans.parquet, if --tables does not"},
+        "--report": {**folder, "help": "where the dashboard's tables are replaced"},
+        "--layer": {"required": True, "choices": ["bronze", "silver", "quarantine", "gold"]},
+        "--expect": {**pairs, "nargs": "+", "metavar": ("TABLE", "COLUMN"), "help": "columns that a table should have"},
+        "--model": {"required": True, "metavar": "ID"},
+        "--version": {"type": int, "help": "default: the newest"},
+        "--since": {**day, "required": True, "help": "first day to rescore"},
+        "--reason": {"required": True, "help": "goes into the audit log"},
+        "--fit-tasks": {"type": int, "metavar": "N", "help": "tasks to train in (default: by the number of rows)"},
+        "--fit-rows": {"type": int, "metavar": "N", "help": "fit on a sample of about this many loans (default: all)"},
         "--output": {**folder, "help": "where the job replaces its tables"},
         "--first": {**day, "required": True, "help": "first monthly run date"},
         "--last": {**day, "required": True, "help": "last monthly run date"},
-        "--as-of": {**day, "default": EXTRACT_DATE, "help": "day of the extract (default: %(default)s)"},
+        "--as-of": {**day, "required": True, "help": "day of the extract; later dates are invalid"},
         "--train-from": {**day, "default": FIRST_TRAINING_DATE, "help": "first training (default: %(default)s)"},
         "--live-since": {**day, "default": LIVE_SINCE, "help": "end of the drift baseline (default: %(default)s)"},
         "--training-config": {"metavar": "FILE", "help": "JSON with training windows and model settings"},
         "--thresholds": {"metavar": "FILE", "help": "JSON with the limits for each metric"},
         "--save": {"metavar": "PATH", "help": "write the result to this new Parquet folder, not the screen"},
-        "--set": {
-            "nargs": 2,
-            "action": "append",
-            "default": [],
-            "metavar": ("KEY", "VALUE"),
-            "help": "a Spark setting; overrides the recommended ones",
-        },
+        "--set": {**pairs, "metavar": ("KEY", "VALUE"), "help": "a Spark setting; overrides the recommended ones"},
     }
     parser = argparse.ArgumentParser(prog="riskloom", description="Loan-default analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -145,8 +224,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.getLogger("riskloom").setLevel(logging.INFO)
     try:
         result = given.job(spark or start_session(settings=dict(given.set)), given)
-    except MissingInputError as missing:
-        raise SystemExit(f"riskloom: {missing}") from missing
+    except (MissingInputError, FutureRunError) as refusal:
+        raise SystemExit(f"riskloom: {refusal}") from refusal
     if given.save:
         result.write.parquet(given.save)
     else:

@@ -8,6 +8,7 @@ from importlib import resources
 from pathlib import Path
 
 from riskloom.models.estimators import ModelSpec
+from riskloom.models.fitting import Effort
 from riskloom.operators.splits import SplitWindow, rolling_windows
 
 WINDOW_MODES = ("absolute", "relative")
@@ -23,6 +24,7 @@ class TrainingConfig:
     """The monthly models and the windows they are trained and judged on.
 
     Windows are ``train``, ``validation``, ``test`` and any number whose name starts with ``oot``.
+    The ``loan_type_features`` commonest loan types of the train window each become a feature.
     """
 
     window_mode: str
@@ -30,6 +32,8 @@ class TrainingConfig:
     relative_months: Mapping[str, int]
     min_validation_samples: int
     models: Mapping[str, ModelSpec]
+    loan_type_features: int = 100
+    effort: Effort = Effort()
 
     @classmethod
     def load(cls, path: str | None = None) -> "TrainingConfig":
@@ -39,7 +43,8 @@ class TrainingConfig:
             for name, (start, end) in settings["absolute_windows"].items()
         )
         models = {model_id: ModelSpec.from_settings(spec) for model_id, spec in settings["models"].items()}
-        return cls(**{**settings, "absolute_windows": windows, "models": models})
+        effort = Effort(**settings.get("effort", {}))
+        return cls(**{**settings, "absolute_windows": windows, "models": models, "effort": effort})
 
     def windows(self, run_date: date, mode: str | None = None) -> list[SplitWindow]:
         """The fixed windows, or in ``relative`` mode those counted back from ``run_date``."""

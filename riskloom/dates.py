@@ -4,7 +4,7 @@ Jobs take their dates as arguments and never ask the clock, so that reruns agree
 """
 
 from calendar import monthrange
-from datetime import date
+from datetime import date, timedelta
 
 # There are no records before this day.
 FIRST_VALID_DATE = date(2020, 1, 1)
@@ -27,3 +27,9 @@ def month_starts(first: date, last: date) -> list[date]:
     span = (last.year - first.year) * 12 + last.month - first.month
     starts = (add_months(first.replace(day=1), offset) for offset in range(span + 1))
     return [start for start in starts if start >= first]
+
+
+def days_of_run(run_date: date, opening: date | None = None) -> list[date]:
+    """The days since the monthly run before this one, and this one. The ``opening`` run has all earlier days too."""
+    first = FIRST_VALID_DATE if run_date == opening else add_months(run_date, -1) + timedelta(1)
+    return [first + timedelta(offset) for offset in range((run_date - first).days + 1)]

@@ -7,3 +7,7 @@ class MissingInputError(RuntimeError):
 
 class TooLargeError(RuntimeError):
     """Something that has to fit inside a model or a query plan, such as a vocabulary, does not."""
+
+
+class FutureRunError(ValueError):
+    """A run is dated after the extract, so every one of its rows would count as invalid."""

@@ -12,3 +12,8 @@ def month_of(day: Column | str) -> Column:
 def period_name(day: Column) -> Column:
     """The month as ``yyyy-MM``, or ``undated``."""
     return F.coalesce(F.substring_index(day.cast("string"), "-", 2), F.lit("undated"))
+
+
+def next_run(day: str) -> Column:
+    """The monthly run that first sees a day: the first of a month on or after it."""
+    return F.date_add(F.last_day(F.date_sub(day, 1)), 1)

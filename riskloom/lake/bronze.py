@@ -1,42 +1,71 @@
 """Bronze: the CSV feeds as they were delivered, either whole or cut into dated snapshots."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
+from functools import partial
+from typing import TypeVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.errors import MissingInputError
 from riskloom.functions.parsing import feed_date
+from riskloom.functions.periods import next_run
 from riskloom.functions.sql import literal, quoted
 from riskloom.lake.layout import Lake
 from riskloom.operators.casting import parsed_once
 from riskloom.operators.frames import local_frame, union_by_name
 from riskloom.schemas import FEEDS, Feed
-from riskloom.session import for_each
-from riskloom.sources.csv_feeds import read_csv, read_declared_csv
-from riskloom.sources.tables import replace_table
+from riskloom.session import for_each, tuned
+from riskloom.sources.csv_feeds import OVERLONG, Source, read_records
+from riskloom.sources.tables import has_table, replace_table
 
 log = logging.getLogger(__name__)
 
+T = TypeVar("T")
+
+# Adaptive execution cuts a stage that passed on no rows out of the plan, and with it what was counted there.
+_KEEP_EMPTY_STAGES = {
+    "spark.sql.adaptive.optimizer.excludedRules": "org.apache.spark.sql.execution.adaptive.AQEPropagateEmptyRelation"
+}
+
+
+def _store_records(records: DataFrame, feed: str, report_dir: str, store: Callable[[DataFrame], T]) -> T:
+    """Store a feed. Records with surplus fields are counted on the way, and kept whole in ``<feed>_overlong``."""
+    seen, report = Observation(), f"{feed}_overlong"
+    with tuned(records.sparkSession, _KEEP_EMPTY_STAGES):
+        stored = store(records.observe(seen, F.count(OVERLONG).alias("overlong")).drop(OVERLONG))
+    if overlong := seen.get["overlong"]:
+        log.warning(
+            "%d records of %s have more fields than the header; see %s in %s", overlong, feed, report, report_dir
+        )
+    if overlong or has_table(records.sparkSession, report_dir, report):
+        replace_table(records.select(F.col(OVERLONG).alias("record")).dropna(), report_dir, report)
+    return stored
+
 
 def ingest_feeds(
-    spark: SparkSession, source_dir: str, bronze_dir: str, skip_missing: bool = False
+    spark: SparkSession, source: Source, bronze_dir: str, skip_missing: bool = False
 ) -> dict[str, DataFrame]:
-    """Replace the bronze tables with the feeds in ``source_dir``, as text in gzip Parquet.
+    """Replace the bronze tables with the feeds of ``source``, as text in gzip Parquet.
 
     A missing feed fails the job before anything is replaced, unless ``skip_missing`` is set.
     """
     delivered = {}
     for feed in FEEDS:
         try:
-            delivered[feed.name] = read_declared_csv(spark, source_dir, feed)
+            delivered[feed.name] = read_records(spark, source, feed.name, feed.text_schema)
         except MissingInputError as missing:
             if not skip_missing:
                 raise
             log.warning("skipped: %s", missing)
-    return for_each(spark, delivered, lambda name: replace_table(delivered[name], bronze_dir, name, "gzip"))
+
+    def ingest(name: str) -> DataFrame:
+        store = partial(replace_table, folder=bronze_dir, name=name, compression="gzip")
+        return _store_records(delivered[name], name, bronze_dir, store)
+
+    return for_each(spark, delivered, ingest)
 
 
 def describe_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -54,19 +83,32 @@ def describe_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def ingest_snapshots(
-    lake: Lake, source_dir: str, feed: Feed, *snapshot_dates: date, date_column: str = "snapshot_date"
+    lake: Lake,
+    source: Source,
+    feed: Feed,
+    *snapshot_dates: date,
+    date_column: str = "snapshot_date",
+    opening: date | None = None,
 ) -> None:
     """Store the feed's rows of each date as that date's CSV snapshot, in one pass over the feed.
 
-    The date is rewritten as ``yyyy-MM-dd``. A feed without a date column is copied whole into each.
+    Given the ``opening`` run of a monthly schedule, each snapshot also takes the rows dated since the run
+    before it, and the opening one all earlier rows. The date is rewritten as ``yyyy-MM-dd``. A feed without
+    a date column is copied whole into each.
     """
-    rows = read_csv(lake.spark, source_dir, feed.name)
-    if date_column in rows.columns:
-        rows = parsed_once(rows.withColumn("run_date", F.expr(feed_date(date_column))), "run_date")
-        rows = rows.withColumn(date_column, F.col("run_date").cast("string"))
-    else:
-        rows = rows.withColumn("run_date", F.explode(F.lit(list(snapshot_dates))))
-    lake.bronze(feed).replace(rows, snapshot_dates)
+
+    def store(rows: DataFrame) -> None:
+        run_date = F.col("run_date")
+        if date_column in rows.columns:
+            rows = parsed_once(rows.withColumn("run_date", F.expr(feed_date(date_column))), "run_date")
+            rows = rows.withColumn(date_column, run_date.cast("string"))
+        else:
+            rows = rows.withColumn("run_date", F.explode(F.lit(list(snapshot_dates))))
+        if opening:
+            rows = rows.withColumn("run_date", F.when(run_date < opening, opening).otherwise(next_run("run_date")))
+        lake.bronze(feed).replace(rows, snapshot_dates)
+
+    _store_records(read_records(lake.spark, source, feed.name), feed.name, lake.path("bronze"), store)
 
 
 def describe_snapshots(lake: Lake, snapshot_dates: Sequence[date]) -> DataFrame:

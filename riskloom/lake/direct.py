@@ -11,7 +11,6 @@ from riskloom.functions.parsing import feed_date
 from riskloom.lake.feature_store import relevant_clicks, store_features
 from riskloom.lake.labels import past_due_labels
 from riskloom.lake.layout import Lake
-from riskloom.lake.loan_types import LoanTypes
 from riskloom.lake.silver import to_silver
 from riskloom.operators.casting import parsed_once
 from riskloom.schemas import CLICKSTREAM, FEEDS, FINANCIALS, LOANS
@@ -32,7 +31,6 @@ def fill_feature_store(lake: Lake, data_dir: str) -> None:
     """Only the ledger is required. Clicks that no application needs leave before their measures are parsed."""
     delivered = [feed for feed in FEEDS if has_table(lake.spark, data_dir, feed.name)]
     raw = {feed: read_declared(lake.spark, data_dir, feed.name) for feed in delivered}
-    loan_types = LoanTypes.of_lake(lake, raw.get(FINANCIALS))
     if FINANCIALS in raw:
         raw[FINANCIALS] = spread(raw[FINANCIALS])
     if LOANS in raw and CLICKSTREAM in raw:
@@ -40,7 +38,7 @@ def fill_feature_store(lake: Lake, data_dir: str) -> None:
         ledger = to_silver(raw[LOANS], LOANS, as_of=lake.as_of)
         # The shuffle keeps the wide parsing out of the scan's stage, which then stays small enough to compile.
         raw[CLICKSTREAM] = relevant_clicks(ledger, dated, "day", lake.as_of).drop("day").hint("rebalance")
-    store_features(lake, {feed: to_silver(rows, feed, loan_types, lake.as_of) for feed, rows in raw.items()})
+    store_features(lake, {feed: to_silver(rows, feed, lake.as_of) for feed, rows in raw.items()})
 
 
 def gold_lake(spark: SparkSession, data_dir: str) -> Lake:

@@ -12,7 +12,7 @@ from riskloom.errors import MissingInputError
 from riskloom.functions import credit
 from riskloom.lake.layout import Lake
 from riskloom.lake.ledger import SNAPSHOT_KEY, applications
-from riskloom.lake.loan_types import LoanTypes
+from riskloom.lake.loan_types import LISTED, TERMS
 from riskloom.lake.silver import to_silver
 from riskloom.operators.frames import local_frame
 from riskloom.operators.joins import splittable_join
@@ -31,7 +31,7 @@ _CORE_FINANCIALS = sorted([*FINANCIALS.columns_of("int", "double"), *credit.SALA
 
 
 def application_features(silver: Mapping[Feed, DataFrame], as_of: date = EXTRACT_DATE) -> DataFrame:
-    """One row of numeric features per application. Names, ssns and raw categories stay behind."""
+    """Numeric features and loan types per application. Names, ssns and raw categories stay behind."""
     attributes = silver[ATTRIBUTES].selectExpr(
         "customer_id", "snapshot_date", "age_capped", f"{credit.IS_PMET} AS is_pmet"
     )
@@ -41,7 +41,7 @@ def application_features(silver: Mapping[Feed, DataFrame], as_of: date = EXTRACT
         *_CORE_FINANCIALS,
         *credit.EXPOSURE,
         "credit_history_months",
-        *sorted(name for name in silver[FINANCIALS].columns if name.startswith("has_")),
+        *LISTED,
         *(f"{code} AS {name}" for name, code in credit.PAYMENT_CODES.items()),
     )
     histories = {"attributes": attributes, "financials": financials}
@@ -67,7 +67,7 @@ def _with_all_columns(lake: Lake, feed: Feed, rows: DataFrame | None) -> DataFra
     if rows is not None and set(feed.columns) <= set(rows.columns):
         return rows
     log.warning("building features without some or all of %s", feed.name)
-    blank = to_silver(local_frame(lake.spark, [], feed.text_schema), feed, LoanTypes.of_lake(lake), lake.as_of)
+    blank = to_silver(local_frame(lake.spark, [], feed.text_schema), feed, lake.as_of)
     return blank if rows is None else blank.unionByName(rows, allowMissingColumns=True)
 
 
@@ -96,8 +96,8 @@ def run_feature_store(lake: Lake, *snapshot_dates: date) -> None:
 
 
 def feature_names(features: DataFrame) -> list[str]:
-    """The model inputs among the columns of the feature store or of a training set."""
-    return [name for name in features.columns if name not in (*SNAPSHOT_KEY, "label_date", "label", "label_def")]
+    """The numeric model inputs among the columns of the feature store or of a training set."""
+    return [name for name in features.columns if name not in (*SNAPSHOT_KEY, TERMS, "label_date", "label", "label_def")]
 
 
 def training_set(lake: Lake, run_date: date, worst_label_only: bool = False) -> DataFrame:

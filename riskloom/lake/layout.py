@@ -1,12 +1,14 @@
 """Where the monthly jobs keep their tables."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import SparkSession
 
 from riskloom.dates import EXTRACT_DATE
-from riskloom.schemas import CLICKSTREAM, Feed
+from riskloom.errors import FutureRunError
+from riskloom.schemas import FEEDS, Feed
 from riskloom.sources import files
 from riskloom.sources.progress import Progress
 from riskloom.sources.scratch import scratch_folder
@@ -19,12 +21,23 @@ class Lake:
 
     spark: SparkSession
     root: str
-    as_of: date = EXTRACT_DATE
+    as_of: date
 
     @classmethod
-    def temporary(cls, spark: SparkSession) -> "Lake":
+    def temporary(cls, spark: SparkSession, as_of: date = EXTRACT_DATE) -> "Lake":
         """An empty lake in the shared scratch folder."""
-        return cls(spark, scratch_folder(spark, "lake"))
+        return cls(spark, scratch_folder(spark, "lake"), as_of)
+
+    def refuse_future(self, dates: Iterable[date]) -> None:
+        if late := [day for day in dates if day > self.as_of]:
+            raise FutureRunError(f"{min(late)} lies after the extract of {self.as_of}")
+
+    def tables(self, layer: str) -> dict[str, SnapshotTable]:
+        """The tables that a layer can have, by name, whether or not they are stored."""
+        by_feed = {"bronze": self.bronze, "silver": self.silver, "quarantine": self.quarantine}
+        if layer in by_feed:
+            return {feed.name: by_feed[layer](feed) for feed in FEEDS}
+        return {"feature_store": self.feature_store, "label_store": self.label_store} if layer == "gold" else {}
 
     def path(self, *parts: str) -> str:
         return files.join(self.root, *parts)
@@ -37,8 +50,7 @@ class Lake:
         return SnapshotTable(self.spark, self.path("bronze", feed.name), "run_date", file_format="csv")
 
     def silver(self, feed: Feed) -> SnapshotTable:
-        """Stored by day, except for clicks: they fall on any day, so their snapshot is the month."""
-        return SnapshotTable(self.spark, self.path("silver", feed.name), monthly=feed is CLICKSTREAM)
+        return SnapshotTable(self.spark, self.path("silver", feed.name))
 
     def quarantine(self, feed: Feed) -> SnapshotTable:
         return SnapshotTable(self.spark, self.path("quarantine", feed.name), split_by="rule")

@@ -1,75 +1,104 @@
-"""Turning the free-text list in ``type_of_loan`` into indicator columns."""
+"""The loan types in the free-text list ``type_of_loan``.
+
+Stored rows carry their own terms as one array, so tables need no vocabulary and never change shape.
+A vocabulary is a table of any size. Indicator columns are made on request, for the terms asked for.
+"""
 
 import re
-from collections import defaultdict
+from collections.abc import Iterable
 from dataclasses import dataclass
+from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.sql import literal
-from riskloom.lake.layout import Lake
-from riskloom.operators.frames import collect_bounded, local_frame, stack
-from riskloom.sources import files
-
-_ANY_LOAN = {"has_any_loan": "if(trim(type_of_loan) NOT IN ('', 'Not Specified'), 1, 0)"}
+from riskloom.operators.frames import local_frame, stack
+from riskloom.operators.joins import splittable_join
+from riskloom.operators.numbering import number_rows
+from riskloom.sources.scratch import materialize
+from riskloom.sources.tables import read_table, replace_table
 
-# Every term becomes a column of every row, so a longer vocabulary points to a broken feed.
-MAX_TERMS = 10_000
+TERMS = "loan_types"
 
+# The items of a list such as `Auto Loan, Overdraft, and Repair Loan` that name a loan, and whether it has any item.
+LISTED = {
+    TERMS: """sort_array(array_distinct(
+        filter(transform(split(type_of_loan, ' and |,'), item -> trim(item)), item -> contains(item, 'Loan'))))""",
+    "has_any_loan": "if(trim(type_of_loan) NOT IN ('', 'Not Specified'), 1, 0)",
+}
 
-def listed_terms(type_of_loan: Column) -> Column:
-    """The items of a list such as ``Auto Loan, Overdraft, and Repair Loan`` that name a loan."""
-    items = F.transform(F.split(type_of_loan, " and |,"), lambda item: F.trim(item))
-    return F.filter(items, lambda item: item.contains("Loan"))
+_TERM_AS_WORDS = r"concat(r'(?<!\w)\Q', replace(term, r'\E', r'\E\\E\Q'), r'\E(?!\w)')"
 
 
 def column_name(term: str) -> str:
     return "has_" + re.sub("[^A-Za-z0-9]", "_", term).lower()
 
 
+def indicators(terms: Iterable[str]) -> dict[str, str]:
+    """SQL for a 0/1 column per term: whether an item of ``loan_types`` holds it as whole words; null without a list.
+
+    No two terms share a column: in code-point order, a name that is taken gets ``_2``, ``_3`` and so on.
+    """
+    columns, items = {}, f"array_join({TERMS}, ',')"
+    for term in sorted(set(terms)):
+        names = (column_name(term) + (f"_{number}" if number > 1 else "") for number in count(1))
+        name = next(name for name in names if name not in columns and name not in LISTED)
+        pattern = rf"(?<!\w){re.escape(term)}(?!\w)"
+        columns[name] = f"int(contains({items}, {literal(term)}) AND {items} RLIKE {literal(pattern)})"
+    return columns
+
+
+def commonest_terms(rows: DataFrame, limit: int) -> tuple[str, ...]:
+    """The ``limit`` terms that most rows list in ``loan_types``, ties by name."""
+    listed = rows.select(F.explode(TERMS).alias("term")).groupBy("term").count()
+    return tuple(row.term for row in listed.orderBy(F.desc("count"), "term").limit(limit).collect())
+
+
 @dataclass(frozen=True)
 class LoanTypes:
-    """A sorted vocabulary. It is fitted once, so that every snapshot gets the same columns."""
+    """A vocabulary, fitted once and applied to any snapshot: each ``term`` and its ``position`` in code-point order."""
 
-    terms: tuple[str, ...] = ()
+    table: DataFrame
 
     @classmethod
     def fit(cls, financials: DataFrame) -> "LoanTypes":
-        if "type_of_loan" not in financials.columns:
-            return cls()
-        terms = financials.select(F.explode(listed_terms(F.col("type_of_loan")))).distinct()
-        return cls(tuple(sorted(term for (term,) in collect_bounded(terms, "loan types", MAX_TERMS))))
+        terms = financials.selectExpr(f"explode({LISTED[TERMS]}) AS term").distinct().withColumn("all", F.lit(0))
+        return cls(materialize(number_rows(terms, ["all"], "term", "position").drop("all")))
+
+    def save(self, folder: str) -> None:
+        replace_table(self.table, folder, TERMS)
 
     @classmethod
-    def of_lake(cls, lake: Lake, financials: DataFrame | None = None) -> "LoanTypes":
-        """The lake's vocabulary. The first call with ``financials`` fits it on them and stores it."""
-        path = lake.path("silver", "loan_types.json")
-        if files.exists(lake.spark, path):
-            return cls(tuple(files.read_json(lake.spark, path)))
-        fitted = cls() if financials is None else cls.fit(financials)
-        if fitted.terms:
-            files.write_json(lake.spark, path, fitted.terms)
-        return fitted
-
-    def indicators(self) -> dict[str, str]:
-        """SQL for a 0/1 ``has_`` column per term, and ``has_any_loan``. Terms spelt alike share a column."""
-        mentions = defaultdict(list)
-        for term in self.terms:
-            mentions[column_name(term)].append(_mentions(term))
-        return {name: f"if({' OR '.join(each)}, 1, 0)" for name, each in mentions.items()} | _ANY_LOAN
-
-    def multi_hot(self) -> dict[str, str]:
-        """SQL for the compact form: one character per term, and the terms present joined by ``|``."""
-        bits = "".join(f", if({_mentions(term)}, '1', '0')" for term in self.terms)
-        names = "".join(f", if({_mentions(term)}, {literal(term)}, NULL)" for term in self.terms)
-        return {"multi_hot": f"concat_ws(''{bits})", "loan_types": f"concat_ws('|'{names})"} | _ANY_LOAN
-
-
-def _mentions(term: str) -> str:
-    """Whether the term occurs as whole words. The plain search spares most rows the pattern."""
-    pattern = rf"(?<!\w){re.escape(term)}(?!\w)"
-    return f"(contains(type_of_loan, {literal(term)}) AND type_of_loan RLIKE {literal(pattern)})"
+    def load(cls, spark: SparkSession, folder: str) -> "LoanTypes":
+        return cls(read_table(spark, folder, TERMS))
+
+    def encode(self, financials: DataFrame) -> DataFrame:
+        """Add ``present_terms``, which the text holds as whole words, and ``multi_hot``, a 0 or 1 per term."""
+        encoded = splittable_join(financials, self._matches(financials), ["type_of_loan"], "left")
+        gap = "int(found[i].position - coalesce(get(found, i - 1).position, -1))"
+        bits = F.expr(f"concat_ws('', transform(found, (each, i) -> lpad('1', {gap}, '0')))")
+        columns = {
+            "present_terms": F.coalesce("found.term", F.array()), "multi_hot": F.rpad(bits, self.table.count(), "0")
+        }
+        return encoded.withColumns(columns).drop("found")
+
+    def _matches(self, financials: DataFrame) -> DataFrame:
+        """The terms ``found`` in each distinct text. A text meets only the terms whose rarest word it has."""
+
+        def words(text: str) -> str:
+            return rf"explode(array_distinct(regexp_extract_all({text}, r'\w+', 0))) AS word"
+
+        spelt = self.table.selectExpr("position", "term", words("term"))
+        counted = splittable_join(spelt, spelt.groupBy("word").count(), ["word"])
+        keyed = counted.groupBy("position", "term").agg(F.min(F.struct("count", "word"))["word"].alias("word"))
+        texts = financials.select("type_of_loan").distinct().selectExpr("type_of_loan", words("type_of_loan"))
+        return (
+            splittable_join(texts, keyed, ["word"])
+            .where(f"contains(type_of_loan, term) AND regexp_like(type_of_loan, {_TERM_AS_WORDS})")
+            .groupBy("type_of_loan")
+            .agg(F.sort_array(F.collect_list(F.struct("position", "term"))).alias("found"))
+        )
 
 
 def indicator_coverage(snapshots: DataFrame, period: str) -> DataFrame:

@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.dates import LATEST_RUN_DATE
 from riskloom.functions import credit
 from riskloom.functions.parsing import duration_months
-from riskloom.lake import borrowers, direct, labels, ledger, profiling, refresh, salvage, silver
+from riskloom.lake import borrowers, direct, inspection, labels, ledger, profiling, refresh, salvage, silver
 from riskloom.lake.feature_store import training_set
 from riskloom.lake.feature_table import refresh_gold, refresh_labels
 from riskloom.lake.imputation import impute_feeds
 from riskloom.lake.layout import Lake
-from riskloom.lake.loan_types import LoanTypes
+from riskloom.lake.loan_types import LISTED, LoanTypes
 from riskloom.operators.casting import apply_schema
 from riskloom.schemas import (
     ATTRIBUTES,
@@ -93,7 +93,8 @@ def credit_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 def loan_type_multi_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each financial snapshot's loan types, encoded against the vocabulary of the whole feed."""
     financials = _typed(spark, data_dir, FINANCIALS)
-    return _per_snapshot(financials, LoanTypes.fit(financials).multi_hot())
+    columns = {"multi_hot": "multi_hot", **LISTED, "loan_types": "array_join(present_terms, '|')"}
+    return _per_snapshot(LoanTypes.fit(financials).encode(financials), columns)
 
 
 def payment_category_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -236,6 +237,11 @@ def training_set_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def training_data_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month by month, the stored features and labels, and how many applications have, await or lack a label."""
+    return inspection.label_availability(direct.gold_lake(spark, data_dir))
+
+
 def financials_as_of_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The financial snapshot in force on each loan's prediction date, and how stale it was."""
     loans = ledger.distinct_loans(_typed(spark, data_dir, LOANS))

@@ -16,10 +16,10 @@ from riskloom.functions import credit
 from riskloom.functions.parsing import feed_date, normalize_category
 from riskloom.functions.sql import expressions
 from riskloom.functions.validity import is_customer_id, is_ssn, is_valid_date
+from riskloom.lake import loan_types
 from riskloom.lake.layout import Lake
-from riskloom.lake.loan_types import LoanTypes
-from riskloom.operators.casting import apply_schema, original
-from riskloom.operators.frames import union_by_name
+from riskloom.operators.casting import apply_schema, original, validly_dated
+from riskloom.operators.frames import collect_bounded, union_by_name
 from riskloom.operators.validation import RULE, OnInvalid, Rule, Validation
 from riskloom.schemas import ATTRIBUTES, CLICK_MEASURES, CLICKSTREAM, FINANCIAL_CATEGORIES, FINANCIALS, LOANS, Feed
 from riskloom.session import concurrently
@@ -63,6 +63,7 @@ _DERIVED = {
         ("monthly_inhand_salary", "total_emi_per_month", "outstanding_debt"): credit.SALARY_BURDEN,
         ("num_bank_accounts", "num_credit_card", "num_of_loan", "delay_from_due_date"): credit.EXPOSURE,
         ("credit_history_age",): credit.CREDIT_HISTORY,
+        ("type_of_loan",): loan_types.LISTED,
     },
     CLICKSTREAM: {CLICK_MEASURES: {"defaulted_count": " + ".join(f"int(NOT valid_{name})" for name in CLICK_MEASURES)}},
 }
@@ -95,18 +96,18 @@ def validate_feed(
     return Validation(typed, rules_for(feed, as_of) if rules is None else rules)
 
 
-def derive(kept: DataFrame, feed: Feed, loan_types: LoanTypes = LoanTypes()) -> DataFrame:
+def derive(kept: DataFrame, feed: Feed) -> DataFrame:
     """Add those of the feed's derived columns whose inputs the validated rows have."""
     columns = {}
-    for inputs, derived in {**_DERIVED[feed], ("type_of_loan",): loan_types.indicators()}.items():
+    for inputs, derived in _DERIVED[feed].items():
         if set(inputs) <= set(kept.columns):
             columns |= derived
     return kept.withColumns(expressions(columns))
 
 
-def to_silver(raw: DataFrame, feed: Feed, loan_types: LoanTypes = LoanTypes(), as_of: date = EXTRACT_DATE) -> DataFrame:
+def to_silver(raw: DataFrame, feed: Feed, as_of: date = EXTRACT_DATE) -> DataFrame:
     """A feed's silver rows, without storing anything."""
-    return derive(validate_feed(raw, feed, as_of).kept(), feed, loan_types)
+    return derive(validate_feed(raw, feed, as_of).kept(), feed)
 
 
 def rejected_rows(validation: Validation) -> DataFrame:
@@ -118,19 +119,30 @@ def rejected_rows(validation: Validation) -> DataFrame:
     return validation.quarantined().withColumns(expressions(evidence))
 
 
+def delivered_dates(raw: DataFrame, as_of: date) -> list[date]:
+    """The valid snapshot dates that occur in raw rows, in order. The calendar bounds their number."""
+    days = raw.select("snapshot_date").distinct().selectExpr(f"{feed_date('snapshot_date')} AS snapshot_date")
+    return sorted(day for (day,) in collect_bounded(validly_dated(days, as_of).distinct(), "snapshot dates"))
+
+
 def quarantine_feed(lake: Lake, feed: Feed, raw: DataFrame, snapshot_dates: Sequence[date] | None = None) -> DataFrame:
     """Store the rows that the feed's rules set aside, by rule and snapshot, and hand on the kept rows.
 
-    Snapshots are replaced rather than appended to, so a rerun quarantines nothing twice.
+    These dates, or all dates in ``raw``, are replaced under every rule, so a rerun leaves no stale row.
     """
     validation = validate_feed(raw, feed, lake.as_of)
-    _store_rejected(lake, feed, validation, snapshot_dates)
+    superseded = _superseded(lake, feed, raw, snapshot_dates)
+    if validation.rules(OnInvalid.QUARANTINE):
+        lake.quarantine(feed).replace(rejected_rows(validation), snapshot_dates, superseded=superseded)
     return validation.kept()
 
 
-def _store_rejected(lake: Lake, feed: Feed, validation: Validation, snapshot_dates: Sequence[date] | None) -> None:
-    if validation.rules(OnInvalid.QUARANTINE):
-        lake.quarantine(feed).replace(rejected_rows(validation), snapshot_dates)
+def _superseded(lake: Lake, feed: Feed, raw: DataFrame, snapshot_dates: Sequence[date] | None) -> Sequence[date]:
+    """The dates whose stored rows must go even if no new row takes their place. A lenient feed loses no rows."""
+    if snapshot_dates is not None:
+        lake.refuse_future(snapshot_dates)
+        return snapshot_dates
+    return delivered_dates(raw, lake.as_of) if feed in _STRICT_FEEDS else ()
 
 
 def store_silver(
@@ -140,27 +152,24 @@ def store_silver(
 
     Rows are shuffled while they are still narrow text, and not at all if already ``clustered`` by date.
     """
-    table = lake.silver(feed)
+    table, superseded = lake.silver(feed), _superseded(lake, feed, raw, snapshot_dates)
     by_date = raw if clustered else table.cluster(raw, feed_date("snapshot_date"), snapshot_dates)
     validation = validate_feed(by_date, feed, lake.as_of)
-
-    def store_kept() -> None:
-        loan_types = LoanTypes.of_lake(lake, raw) if feed is FINANCIALS else LoanTypes()
-        table.replace(derive(validation.kept(), feed, loan_types), snapshot_dates, clustered=True)
-
-    concurrently(lake.spark, [store_kept, partial(_store_rejected, lake, feed, validation, snapshot_dates)])
+    writes = [partial(table.replace, derive(validation.kept(), feed), clustered=True)]
+    if validation.rules(OnInvalid.QUARANTINE):
+        writes.append(partial(lake.quarantine(feed).replace, rejected_rows(validation)))
+    concurrently(lake.spark, [partial(write, dates=snapshot_dates, superseded=superseded) for write in writes])
 
 
-def run_silver(lake: Lake, feed: Feed, *snapshot_dates: date) -> None:
-    """Rebuild a feed's silver snapshots of these dates from the lake's bronze snapshots.
+def run_silver(lake: Lake, feed: Feed, *run_dates: date, days: Sequence[date] | None = None) -> None:
+    """Rebuild a feed's silver from the bronze snapshots of these runs, which cover just their own dates or ``days``.
 
     A feed that came without dates is dated by the run that ingested it.
     """
-    recent = lake.bronze(feed).read(since=min(snapshot_dates).replace(day=1))
-    bronze = recent.where(lake.silver(feed).covers(snapshot_dates, "run_date"))
+    bronze = lake.bronze(feed).read(run_dates)
     if "snapshot_date" not in bronze.columns:
         bronze = bronze.withColumn("snapshot_date", F.col("run_date").cast("string"))
-    store_silver(lake, feed, bronze.drop("run_date"), snapshot_dates, clustered=True)
+    store_silver(lake, feed, bronze.drop("run_date"), days or run_dates, clustered=True)
 
 
 def rule_audit(feeds: Mapping[Feed, DataFrame], as_of: date = EXTRACT_DATE) -> DataFrame:

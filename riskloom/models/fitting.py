@@ -62,6 +62,23 @@ class FittedModel:
         return cls(spec, Preprocessor.load(spark, folder), spec.fitted_class.load(files.join(folder, "classifier")))
 
 
+@dataclass(frozen=True)
+class Effort:
+    """How much of the cluster and of the labelled rows a fit may use. Scoring always covers every row.
+
+    ``tasks`` fixes the parallelism, which otherwise follows from the number of rows. ``max_rows`` fits on a
+    sample of about that many rows, chosen by a hash of their keys; by default all rows are used.
+    """
+
+    tasks: int | None = None
+    max_rows: int | None = None
+
+    def sample(self, train: DataFrame, keys: Sequence[str]) -> DataFrame:
+        if self.max_rows is None:
+            return train
+        return train.where(F.pmod(F.xxhash64(*keys), F.lit(max(train.count(), 1))) < self.max_rows)
+
+
 def _training_tasks(rows: int) -> int:
     """How many tasks to train in. It depends on the rows alone, so any cluster fits the same model.
 
@@ -77,22 +94,24 @@ def fit_models(
     specs: Sequence[ModelSpec],
     numeric: Sequence[str],
     categorical: Sequence[str] = (),
+    loan_types: Sequence[str] = (),
+    effort: Effort = Effort(),
 ) -> list[FittedModel]:
     """Fit the preprocessing once and then every model side by side, on ``train`` alone.
 
     Tree models draw their samples by position. The training matrix is therefore laid out by the
     unique ``keys`` and checkpointed, so neither the input's order nor a lost executor changes a fit.
     """
-    spark = train.sparkSession
+    spark, train = train.sparkSession, effort.sample(train, keys)
     counts, preprocessor = concurrently(
-        spark, [partial(label_counts, train), partial(Preprocessor.fit, train, numeric, categorical)]
+        spark, [partial(label_counts, train), partial(Preprocessor.fit, train, numeric, categorical, loan_types)]
     )
     rows = sum(counts.values())
     if not rows:
         raise MissingInputError("there are no rows to train on")
     matrix = checkpoint(
         preprocessor.vectorize(train)
-        .repartition(_training_tasks(rows), *keys)
+        .repartition(effort.tasks or _training_tasks(rows), *keys)
         .sortWithinPartitions(*keys)
         .select("features", "label", balanced_weight(counts).alias("weight"))
     )

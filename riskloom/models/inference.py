@@ -1,4 +1,4 @@
-"""The scoring jobs: daily with the newest linear model, monthly with the registry's models."""
+"""The scoring jobs: daily over the feature table, monthly over the feature store."""
 
 import logging
 from collections.abc import Sequence
@@ -6,21 +6,24 @@ from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.errors import MissingInputError
 from riskloom.lake.feature_table import FEATURE_TABLE
 from riskloom.lake.layout import Lake
 from riskloom.models.fitting import FittedModel, score
 from riskloom.models.linear import current_linear_models, score_linear
 from riskloom.models.monthly_training import registry_of
-from riskloom.models.predictions import PredictionStore, backfill
+from riskloom.models.predictions import COLUMNS, PredictionStore, backfill
+from riskloom.models.registry import ModelRegistry
+from riskloom.models.selection import BEST_MODEL
 from riskloom.session import concurrently
-from riskloom.sources.tables import read_table, replace_table
+from riskloom.sources.tables import has_table, read_table, replace_table
 
 log = logging.getLogger(__name__)
 
-DAILY_PREDICTIONS = "daily_predictions"
+PREDICTIONS = "model_predictions"
 MONTHLY_MODELS = ("model_1", "model_2")
 
 
@@ -35,23 +38,38 @@ class InferenceReport:
     mean_score: float | None
 
 
-def run_daily_inference(spark: SparkSession, feature_dir: str, model_dir: str, output_dir: str) -> InferenceReport:
-    """Score the whole feature table with the most recently trained linear model and publish the scores."""
-    model = current_linear_models(spark, model_dir)[-1]
+def run_daily_inference(
+    spark: SparkSession, feature_dir: str, model_dir: str, output_dir: str, run_date: date
+) -> InferenceReport:
+    """Score the whole feature table, labelled or not, and publish ``model_predictions`` as monitoring reads them.
+
+    If ``model_dir`` is the registry that training wrote to, its newest winner scores, whatever its type. If it
+    holds the tables ``model_versions`` and ``model_weights``, the most recently trained linear model does.
+    A score is dated by its loan's ``prediction_date``, or by ``run_date`` if there is none.
+    """
     loans = read_table(spark, feature_dir, FEATURE_TABLE)
-    scored = score_linear(loans, [model]).select(
-        "loan_id",
-        "customer_id",
-        "model_id",
-        "version_id",
-        "prediction_proba",
-        "prediction_label",
-        F.col("label").alias("actual_label"),
-    )
-    stored = replace_table(scored, output_dir, DAILY_PREDICTIONS)
+    if winner := ModelRegistry(spark, model_dir).newest(BEST_MODEL):
+        model = winner.load()
+        scored = score(loans, [(winner.identity, model)])
+        absent = [name for name in model.preprocessor.features if name not in loans.columns]
+    elif has_table(spark, model_dir, "model_versions"):
+        linear = current_linear_models(spark, model_dir)[-1]
+        scored, absent = score_linear(loans, [linear]), linear.absent_features(loans)
+    else:
+        raise MissingInputError(f"no model is stored in {model_dir}: it has no winner and no table model_versions")
+
+    def if_present(name: str, kind: str) -> Column:
+        return (F.col(name) if name in loans.columns else F.lit(None)).cast(kind)
+
+    stamps = {
+        "inference_date": F.coalesce(if_present("prediction_date", "date"), F.lit(run_date)),
+        "inference_timestamp": F.current_timestamp(),
+        "actual_label": if_present("label", "int"),
+    }
+    stored = replace_table(scored.withColumns(stamps).select(*COLUMNS, "actual_label"), output_dir, PREDICTIONS)
     totals = stored.agg(F.count("*"), F.count_if(F.col("prediction_label") == 1), F.avg("prediction_proba")).first()
     log.info("scored %d loans: %d predicted defaults, mean score %s", *totals)
-    return InferenceReport(stored, model.absent_features(loans), *totals)
+    return InferenceReport(stored, absent, *totals)
 
 
 def predictions_of(lake: Lake) -> PredictionStore:
@@ -80,8 +98,9 @@ def run_monthly_inference(lake: Lake, *snapshot_dates: date, model_ids: Sequence
     """
     models = _reload(lake, model_ids)
     if models:
-        scored = score(_applications(lake, snapshot_dates or None), models)
-        predictions_of(lake).publish(scored.withColumn("inference_timestamp", F.current_timestamp()))
+        store, scored = predictions_of(lake), score(_applications(lake, snapshot_dates or None), models)
+        stamped = scored.withColumn("inference_timestamp", F.current_timestamp())
+        store.publish(stamped, snapshot_dates or store.table.dates(), model_ids)
     return bool(models)
 
 

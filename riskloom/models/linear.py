@@ -4,7 +4,7 @@ A model's few weights become constants of one column expression, so scoring is a
 no join, no shuffle, and the same code for batches and streams.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -90,8 +90,18 @@ def _feature_columns(loans: DataFrame) -> DataFrame:
 
 def current_linear_models(spark: SparkSession, model_dir: str) -> list[LinearModel]:
     """The newest logistic version of every model, the most recently trained one last."""
+    return _load(spark, model_dir, newest_versions)
+
+
+def weighted_linear_versions(spark: SparkSession, model_dir: str) -> list[LinearModel]:
+    """Every logistic version whose weights are still stored, in the order of their training."""
+    weights = read_declared(spark, model_dir, "model_weights")
+    return _load(spark, model_dir, lambda versions: versions.join(weights, "version_id", "left_semi"))
+
+
+def _load(spark: SparkSession, model_dir: str, choose: Callable[[DataFrame], DataFrame]) -> list[LinearModel]:
     versions = read_declared(spark, model_dir, "model_versions").where(F.col("model_type") == Logistic.model_type)
-    current = newest_versions(versions.select("model_id", "version_id", "training_date", "intercept"))
+    current = choose(versions.select("model_id", "version_id", "training_date", "intercept"))
     weighted = current.join(read_declared(spark, model_dir, "model_weights"), "version_id", "left")
     rows = collect_bounded(weighted.withColumn("training_date", F.unix_micros("training_date")), "model weights")
     if not rows:

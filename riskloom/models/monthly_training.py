@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.config import TrainingConfig
@@ -10,15 +11,18 @@ from riskloom.errors import MissingInputError
 from riskloom.lake.feature_store import feature_names, training_set
 from riskloom.lake.layout import Lake
 from riskloom.lake.ledger import SNAPSHOT_KEY
+from riskloom.lake.loan_types import commonest_terms
 from riskloom.models.evaluation import evaluate_splits, window_metadata
 from riskloom.models.fitting import fit_models, score
 from riskloom.models.registry import ModelRegistry, ModelVersion
+from riskloom.operators.classification import class_report
 from riskloom.operators.frames import collect_bounded
 from riskloom.operators.splits import temporal_split
 from riskloom.session import for_each
 from riskloom.sources.scratch import materialize
 
 SPLIT_PREDICTIONS = "split_predictions"
+VALIDATION_REPORT = "validation_report"
 
 
 def registry_of(lake: Lake) -> ModelRegistry:
@@ -30,7 +34,8 @@ def train_monthly(
 ) -> dict[str, ModelVersion]:
     """Fit the configured models, or those named, on what was known by ``snapshot_date``, and store them.
 
-    Each version keeps its scores for the loans of every window in the table ``split_predictions``.
+    Each version keeps its scores for the loans of every window in the table ``split_predictions``,
+    and its class report and confusion matrix on the validation window in ``validation_report``.
     """
     model_ids = list(model_ids or config.models)
     windows = config.windows(snapshot_date)
@@ -43,7 +48,11 @@ def train_monthly(
 
     specs = [config.models[model_id] for model_id in model_ids]
     train = loans.where(F.col("split") == "train")
-    models = dict(zip(model_ids, fit_models(train, SNAPSHOT_KEY, specs, feature_names(labelled))))
+    loan_types = commonest_terms(train, config.loan_type_features)
+    fitted = fit_models(
+        train, SNAPSHOT_KEY, specs, feature_names(labelled), loan_types=loan_types, effort=config.effort
+    )
+    models = dict(zip(model_ids, fitted))
     scored = score(loans, [({"model_id": model_id}, model) for model_id, model in models.items()])
     scored = materialize(
         scored.select(*SNAPSHOT_KEY, "model_id", "split", "label", "prediction_proba", "prediction_label")
@@ -56,7 +65,19 @@ def train_monthly(
             "label_definition": ",".join(sorted({row.label_def for row in present})),
             **window_metadata(windows, {window.name: results[model_id, window.name] for window in windows}),
         }
-        own_scores = scored.where(F.col("model_id") == model_id).drop("model_id")
-        return registry_of(lake).register(model_id, models[model_id], metadata, {SPLIT_PREDICTIONS: own_scores})
+        own_scores = scored.where(F.col("model_id") == model_id)
+        tables = {
+            SPLIT_PREDICTIONS: own_scores.drop("model_id"),
+            VALIDATION_REPORT: class_report(own_scores.where(F.col("split") == "validation"), ["model_id"]),
+        }
+        return registry_of(lake).register(model_id, models[model_id], metadata, tables)
 
     return for_each(lake.spark, model_ids, register)
+
+
+def validation_report(registry: ModelRegistry, model_id: str, version_id: int | None = None) -> DataFrame:
+    """The report stored with a version, by default the newest. Nothing is scored again."""
+    version = registry.newest(model_id) if version_id is None else registry.version(model_id, version_id)
+    if version is None:
+        raise MissingInputError(f"{model_id} has no version in {registry.root}")
+    return version.table(VALIDATION_REPORT)

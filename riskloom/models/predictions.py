@@ -43,9 +43,13 @@ class PredictionStore:
         # A folder name cannot tell empty text from null, and a model id is never null.
         return self.table.read(dates, since).fillna({"model_id": ""})
 
-    def publish(self, predictions: DataFrame) -> None:
-        """Replace the models' days, or months, that ``predictions`` cover, and no others."""
-        self.table.replace(predictions.select(*(name for name in COLUMNS if name in predictions.columns)))
+    def publish(self, predictions: DataFrame, superseded: Sequence[date] = (), model_ids: Sequence[str] = ()) -> None:
+        """Replace the models' days, or months, that ``predictions`` cover.
+
+        Those of ``superseded`` for which one of ``model_ids`` now has no predictions are emptied.
+        """
+        rows = predictions.select(*(name for name in COLUMNS if name in predictions.columns))
+        self.table.replace(rows, superseded=superseded, splits=model_ids)
 
     def upsert(self, delivery: DataFrame) -> None:
         """Merge in a delivery, keeping the newest score per model, loan and day.

@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
 
-from riskloom.functions.sql import literal, quoted
+from riskloom.functions.sql import expressions, literal, quoted
+from riskloom.lake.loan_types import TERMS, indicators
 from riskloom.operators.frames import collect_bounded, local_frame, long_form
 from riskloom.operators.numbering import number_rows
 from riskloom.operators.quantiles import median, prepare_median
@@ -162,11 +163,16 @@ class Preprocessor:
 
     standardizer: Standardizer
     categories: CategoryCodes
+    loan_types: tuple[str, ...] = ()
 
     @classmethod
-    def fit(cls, train: DataFrame, numeric: Sequence[str], categorical: Sequence[str] = ()) -> "Preprocessor":
-        fits = [partial(Standardizer.fit, train, numeric), partial(CategoryCodes.fit, train, categorical)]
-        return cls(*concurrently(train.sparkSession, fits))
+    def fit(
+        cls, train: DataFrame, numeric: Sequence[str], categorical: Sequence[str] = (), loan_types: Sequence[str] = ()
+    ) -> "Preprocessor":
+        """Each of ``loan_types`` becomes one more numeric feature, an indicator on the column of that name."""
+        flagged, numeric = _with_indicators(train, loan_types), [*numeric, *indicators(loan_types)]
+        fits = [partial(Standardizer.fit, flagged, numeric), partial(CategoryCodes.fit, train, categorical)]
+        return cls(*concurrently(train.sparkSession, fits), tuple(loan_types))
 
     @property
     def features(self) -> list[str]:
@@ -174,19 +180,28 @@ class Preprocessor:
 
     def vectorize(self, rows: DataFrame, output: str = "features") -> DataFrame:
         """Add the input vector. A feature that training never saw a value of is 0 in it."""
+        rows = _with_indicators(rows, self.loan_types)
         scaled = self.standardizer.columns(rows)
         numbers = [scaled[name] if scale else "0D" for name, scale in self.standardizer.scales.items()]
         codes = [f"{name}_code" for name in self.categories.features]
         vector = array_to_vector(F.expr(f"array({', '.join([*numbers, *codes])})"))
-        return self.categories.encode(rows).withColumn(output, vector).drop(*codes)
+        return self.categories.encode(rows).withColumn(output, vector).drop(*codes, *indicators(self.loan_types))
 
     def save(self, spark: SparkSession, folder: str) -> None:
         self.standardizer.save(spark, folder)
         self.categories.save(spark, folder)
+        if self.loan_types:
+            files.write_json(spark, files.join(folder, "loan_types.json"), self.loan_types)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Preprocessor":
-        return cls(Standardizer.load(spark, folder), CategoryCodes.load(spark, folder))
+        listed = files.join(folder, "loan_types.json")
+        loan_types = tuple(files.read_json(spark, listed)) if files.exists(spark, listed) else ()
+        return cls(Standardizer.load(spark, folder), CategoryCodes.load(spark, folder), loan_types)
+
+
+def _with_indicators(rows: DataFrame, loan_types: Sequence[str]) -> DataFrame:
+    return rows.withColumns(expressions(indicators(loan_types))) if loan_types and TERMS in rows.columns else rows
 
 
 def label_counts(rows: DataFrame) -> dict[int, int]:

@@ -16,7 +16,7 @@ from riskloom.models import inference, retraining, selection
 from riskloom.models.estimators import Forest, Logistic
 from riskloom.models.fitting import IMPORTANCE_TABLE, fit_models
 from riskloom.models.linear import current_linear_models, score_linear
-from riskloom.models.monthly_training import SPLIT_PREDICTIONS, train_monthly
+from riskloom.models.monthly_training import SPLIT_PREDICTIONS, registry_of, train_monthly, validation_report
 from riskloom.models.predictions import KEY, PredictionStore, backfill
 from riskloom.models.preprocessing import CategoryCodes, Standardizer, balanced_weight, feature_profile, label_counts
 from riskloom.models.registry import ModelRegistry
@@ -152,9 +152,21 @@ def monthly_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     return inference.predictions_of(lake).read().select(*KEY, "model_type", "prediction_proba", "prediction_label")
 
 
+def version_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train both monthly models, and read back the validation class report and confusion matrix stored with each."""
+    lake = gold_lake(spark, data_dir)
+    trained = train_monthly(lake, EXTRACT_DATE, TrainingConfig.load())
+    return union_by_name(validation_report(registry_of(lake), model_id) for model_id in trained)
+
+
 def daily_batch_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every loan's published score from the newest linear model."""
-    return inference.run_daily_inference(spark, data_dir, data_dir, scratch_folder(spark, "predictions")).predictions
+    report = inference.run_daily_inference(
+        spark, data_dir, data_dir, scratch_folder(spark, "predictions"), EXTRACT_DATE
+    )
+    return report.predictions.select(
+        "loan_id", "customer_id", "model_id", "version_id", "prediction_proba", "prediction_label", "actual_label"
+    )
 
 
 def inference_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

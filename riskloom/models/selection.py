@@ -10,7 +10,7 @@ from riskloom.lake.feature_table import FEATURE_TABLE
 from riskloom.lake.ledger import LOAN_KEY
 from riskloom.models.estimators import Boosting, Forest, Logistic, ModelSpec
 from riskloom.models.evaluation import evaluate_splits, highest
-from riskloom.models.fitting import fit_models, score
+from riskloom.models.fitting import Effort, fit_models, score
 from riskloom.models.registry import ModelRegistry, ModelVersion
 from riskloom.operators.frames import local_frame
 from riskloom.operators.splits import stratified_split
@@ -37,6 +37,7 @@ def train_and_register(
     registry: ModelRegistry,
     candidates: Sequence[ModelSpec] = CANDIDATES,
     notes: Mapping[str, object] | None = None,
+    effort: Effort = Effort(),
 ) -> Selection:
     """Fit the candidates on 80% of each class and store the best on the rest; the first wins ties.
 
@@ -44,7 +45,8 @@ def train_and_register(
     """
     keys = [name for name in LOAN_KEY if name in loans.columns]
     split = stratified_split(loans, keys)
-    models = fit_models(split.where(F.col("split") == "train"), keys, candidates, NUMERIC_FEATURES, CATEGORY_FEATURES)
+    train = split.where(F.col("split") == "train")
+    models = fit_models(train, keys, candidates, NUMERIC_FEATURES, CATEGORY_FEATURES, effort=effort)
     # Walking a forest costs far more than a shuffle, so a table of few files must not limit the tasks.
     scored = score(split.repartition(*keys), [({"candidate": place}, model) for place, model in enumerate(models)])
     scored = materialize(scored.select(*keys, "candidate", "split", "label", "prediction_proba", "prediction_label"))
@@ -69,9 +71,13 @@ def train_and_register(
 
 
 def run_training(
-    spark: SparkSession, feature_dir: str, model_dir: str, candidates: Sequence[ModelSpec] = CANDIDATES
+    spark: SparkSession,
+    feature_dir: str,
+    model_dir: str,
+    candidates: Sequence[ModelSpec] = CANDIDATES,
+    effort: Effort = Effort(),
 ) -> Selection:
     """Train on the feature table in ``feature_dir`` and add the winner to the registry in ``model_dir``."""
     return train_and_register(
-        read_table(spark, feature_dir, FEATURE_TABLE), ModelRegistry(spark, model_dir), candidates
+        read_table(spark, feature_dir, FEATURE_TABLE), ModelRegistry(spark, model_dir), candidates, effort=effort
     )

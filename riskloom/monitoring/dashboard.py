@@ -61,6 +61,8 @@ def publish_dashboard(pairs: DataFrame, report_dir: str) -> dict[str, DataFrame]
     return curves | dict(zip(charts, others))
 
 
-def run_dashboard(spark: SparkSession, gold_dir: str, report_dir: str) -> dict[str, DataFrame]:
-    """Build the dashboard from the ``model_predictions`` and ``labelled_loans`` of ``gold_dir``."""
-    return publish_dashboard(read_pairs(spark, gold_dir), report_dir)
+def run_dashboard(
+    spark: SparkSession, gold_dir: str, report_dir: str, label_dir: str | None = None
+) -> dict[str, DataFrame]:
+    """Chart the ``model_predictions`` of ``gold_dir`` against its ``labelled_loans``, or those of ``label_dir``."""
+    return publish_dashboard(read_pairs(spark, gold_dir, label_dir), report_dir)

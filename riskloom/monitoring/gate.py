@@ -28,10 +28,15 @@ class GateLimits:
     critical_psi: float = PSI_CRITICAL
 
 
-def read_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    """The folder's predictions with their labels, joined once for the several reports that read them."""
+def require_predictions(spark: SparkSession, folder: str) -> None:
+    if read_declared(spark, folder, "model_predictions").isEmpty():
+        raise MissingInputError(f"there are no predictions to monitor in {folder}")
+
+
+def read_pairs(spark: SparkSession, folder: str, label_dir: str | None = None) -> DataFrame:
+    """The folder's predictions with its labels, or those of ``label_dir``, joined once for several reports."""
     pairs = with_outcomes(
-        read_declared(spark, folder, "model_predictions"), read_declared(spark, folder, "labelled_loans")
+        read_declared(spark, folder, "model_predictions"), read_declared(spark, label_dir or folder, "labelled_loans")
     )
     return materialize(
         pairs.select("model_id", "inference_date", "inference_month", SCORE, "prediction_label", "label")
@@ -95,8 +100,8 @@ def run_daily_monitoring(
     output_dir: str,
     live_since: date = LIVE_SINCE,
     limits: GateLimits = GateLimits(),
+    label_dir: str | None = None,
 ) -> DataFrame:
-    """Monitor the ``model_predictions`` of a folder against its ``labelled_loans``."""
-    if read_declared(spark, predictions_dir, "model_predictions").isEmpty():
-        raise MissingInputError(f"there are no predictions to monitor in {predictions_dir}")
-    return monitor(read_pairs(spark, predictions_dir), output_dir, live_since, limits)
+    """Monitor the ``model_predictions`` of a folder against its ``labelled_loans``, or those of ``label_dir``."""
+    require_predictions(spark, predictions_dir)
+    return monitor(read_pairs(spark, predictions_dir, label_dir), output_dir, live_since, limits)

@@ -1,6 +1,7 @@
 """The stored history of monthly metrics, and reports over it."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -43,8 +44,12 @@ class ModelMonthTable:
     def has_records(self) -> bool:
         return bool(files.children(self._table.spark, self._table.path))
 
-    def replace(self, records: DataFrame) -> None:
-        self._table.replace(records.withColumns({"model": F.col("model_id"), "month": F.col("snapshot_month")}))
+    def replace(self, records: DataFrame, superseded: Sequence[date] = ()) -> None:
+        filed = records.withColumns({"model": F.col("model_id"), "month": F.col("snapshot_month")})
+        self._table.replace(filed, superseded=superseded)
+
+    def months(self) -> list[date]:
+        return self._table.dates()
 
     def read(self) -> DataFrame:
         """All records under the declared schema, each with the file it came from."""
@@ -64,9 +69,9 @@ class MetricsHistory:
     def of_lake(cls, lake: Lake) -> "MetricsHistory":
         return cls(lake.spark, lake.path("gold", "monitoring"))
 
-    def record(self, metrics: DataFrame) -> None:
-        """Replace the models' months that ``metrics`` cover, and no others."""
-        for_each(self.spark, (self.parquet, self.json), lambda table: table.replace(metrics))
+    def record(self, metrics: DataFrame, superseded: Sequence[date] = ()) -> None:
+        """Replace the models' months that ``metrics`` cover; in the ``superseded`` months, no other record stays."""
+        for_each(self.spark, (self.parquet, self.json), lambda table: table.replace(metrics, superseded))
 
     def read(self) -> DataFrame:
         if not self.json.has_records():

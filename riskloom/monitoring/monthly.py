@@ -52,11 +52,12 @@ def monitor_months(
 ) -> MonitoringRun:
     """Record metrics for the labels that matured in the months of these dates, or in any month.
 
-    A month for which a model has no predictions of the right age is skipped.
+    A month for which a model has no predictions of the right age is skipped, and loses any earlier record.
     """
     matures_in = F.add_months(month_of("inference_date"), MATURITY_MONTHS)
     due = predictions.select("model_id", matures_in.alias("snapshot_month")).distinct()
     if snapshot_dates is None:
+        months = history.json.months()
         due = due.where(F.col("snapshot_month") <= labels.select(F.max("snapshot_date")).scalar())
     else:
         months = [day.replace(day=1) for day in snapshot_dates]
@@ -65,7 +66,7 @@ def monitor_months(
         predictions = predictions.where(matures_in.isin(months))
 
     metrics, expected = concurrently(history.spark, [lambda: pin(measure(labels, predictions)), lambda: pin(due)])
-    history.record(metrics)
+    history.record(metrics, months)
     unmatched = expected.join(metrics, list(KEY), "left_anti")
     for model_id, month in collect_bounded(unmatched, "model months"):
         log.warning("no label of %s matches the predictions that %s made for it", month, model_id)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.metrics import detection_rates, equal_width_bin, share
+from riskloom.functions.metrics import equal_width_bin, share
 from riskloom.models.preprocessing import UNKNOWN
 from riskloom.operators.classification import CONFUSION_CELLS, SCORE, confusion_counts, performance, threshold_counts
 from riskloom.operators.frames import pin, stack, union_by_name
@@ -42,24 +42,6 @@ def confusion_cells(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("model_id").agg(*confusion_counts()).select("model_id", cells)
 
 
-def class_report(pairs: DataFrame) -> DataFrame:
-    """Precision, recall and F1 per model for each class, and their plain and support-weighted means."""
-    tp, fp, tn, fn = map(F.col, CONFUSION_CELLS)
-    good, bad = detection_rates(tn, fn, fp), detection_rates(tp, fp, fn)
-    goods, bads = tn + fp, tp + fn
-    plain = {name: (good[name] + bad[name]) / 2 for name in good}
-    weighted = {name: (good[name] * goods + bad[name] * bads) / (goods + bads) for name in good}
-    lines = stack(
-        [
-            {"report_row": "No Default", **good, "support": goods},
-            {"report_row": "Default", **bad, "support": bads},
-            {"report_row": "macro avg", **plain, "support": goods + bads},
-            {"report_row": "weighted avg", **weighted, "support": goods + bads},
-        ]
-    )
-    return pairs.groupBy("model_id").agg(*confusion_counts()).select("model_id", lines)
-
-
 def roc_points(pairs: DataFrame) -> DataFrame:
     """True and false positive rate at every distinct score of each model."""
     rates = {

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.config import Thresholds, TrainingConfig
-from riskloom.dates import LIVE_SINCE
+from riskloom.dates import EXTRACT_DATE, LIVE_SINCE
 from riskloom.lake.direct import current_labels
+from riskloom.models.deployment import Deployments
+from riskloom.models.linear import weighted_linear_versions
 from riskloom.monitoring import (
     actions,
     dashboard,
@@ -21,6 +23,9 @@ from riskloom.monitoring import (
     versions,
 )
 from riskloom.operators import classification
+from riskloom.operators.frames import collect_bounded
+from riskloom.operators.latest import greatest_per_key
+from riskloom.plans.daily import DailyRun
 from riskloom.schemas import CATEGORY_FEATURES, NUMERIC_FEATURES
 from riskloom.sources.scratch import materialize, scratch_folder
 from riskloom.sources.tables import read_declared, replace_table
@@ -111,7 +116,8 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's precision, recall and F1 per class and averaged."""
-    return performance.class_report(_pairs(spark, data_dir))
+    report = classification.class_report(_pairs(spark, data_dir), ["model_id"])
+    return report.drop("predicted_no_default", "predicted_default")
 
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,6 +150,15 @@ def performance_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.run_dashboard(spark, data_dir, scratch_folder(spark, "report"))[dashboard.ROC_TABLE]
 
 
+def daily_score_and_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored figures, overall and by month, after a daily run and a rerun: scores, monitoring, dashboard, gate."""
+    outputs = scratch_folder(spark, "daily"), scratch_folder(spark, "report")
+    daily = DailyRun(spark, data_dir, data_dir, *outputs, EXTRACT_DATE)
+    for _ in range(2):
+        daily.run()
+    return daily.figures()
+
+
 def auc_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each model's monthly AUC is stable."""
     return policy.stability(_monthly_metrics(spark, data_dir))
@@ -164,6 +179,28 @@ def rollback_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     return policy.rollback_advice(_monthly_metrics(spark, data_dir), _versions(spark, data_dir))
 
 
+def model_rollback_rescore(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deploy every linear model, roll back those whose latest month calls for it, and show the scores now held."""
+    loans = _loans(spark, data_dir)
+    live = Deployments(spark, scratch_folder(spark, "deployments"), weighted_linear_versions(spark, data_dir))
+    live.deploy_newest(loans)
+    latest = greatest_per_key(rollback_severity(spark, data_dir), ["model_id"], ["inference_month"])
+    degraded = collect_bounded(latest.where("roll_back").select("model_id", "inference_month"), "models")
+    for _ in range(2):
+        for model_id, month in degraded:
+            if live.fallback(model_id):
+                live.roll_back(loans, model_id, month, f"its AUC fell in {month:%Y-%m}")
+    return live.published().select(
+        "model_id",
+        "loan_id",
+        "version_id",
+        "prediction_proba",
+        "prediction_label",
+        "replaced_proba",
+        "active_version_id",
+    )
+
+
 def threshold_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every monthly metric graded against its limits and its training baseline."""
     return actions.grade_metrics(

@@ -1,10 +1,10 @@
 """Confusion counts, exact ROC AUC and full curves, for any grouping of scored rows.
 
 The input has ``label``, ``prediction_label`` and ``prediction_proba``. Ranking a model's scores in
-one window would put the whole model into one task. Instead, tied scores are counted first, and the
-distinct ones are ranked in nested cells of a logarithmic scale: scores within a fine cell, fine
-cells within a coarse one, coarse cells within the group. A double has only so many digits, so no
-window holds more than about two million rows, however many scores there are or however they crowd.
+one window would put the whole model into one task. Instead, tied scores are counted first. For the
+AUC the distinct ones are cut into ranges of equal size. For a curve they are ranked in nested cells
+of a logarithmic scale, where no window holds more than about two million rows, because a double has
+only so many digits. Both work however many scores there are and however they crowd.
 """
 
 from collections.abc import Sequence
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.metrics import detection_rates, share
-from riskloom.operators.frames import named
+from riskloom.operators.frames import named, stack
 
 SCORE = "prediction_proba"
 
@@ -25,6 +25,9 @@ CONFUSION_CELLS = {
     "false_negatives": (1, 0),
 }
 
+_RANGES_PER_PARTITION = 4
+_MAX_RANGE_BITS = 16
+
 _LEVELS = ("_coarse_cell", "_fine_cell", SCORE)
 _FINE_CELL_BITS = 32
 _COARSE_CELL_BITS = 21
@@ -60,26 +63,64 @@ def _cell_key(by: Sequence[str], levels: Sequence[str]) -> list[str]:
     return [*reversed(levels), *by]
 
 
+def _in_ranges(per_score: DataFrame) -> DataFrame:
+    """Add ``_range``, which rises with the score and has about as many rows as any other.
+
+    The cuts are approximate quantiles, a few per shuffle partition. They steer the balance, never the result.
+    """
+    partitions = int(per_score.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bits = min((_RANGES_PER_PARTITION * partitions - 1).bit_length(), _MAX_RANGE_BITS)
+    shares = ", ".join(f"{cut / 2**bits}D" for cut in range(2**bits))
+    cuts = per_score.selectExpr(f"percentile_approx({SCORE}, array({shares}), {8 << bits})").scalar()
+    ranged = per_score.withColumns({"_cuts": cuts, "_range": F.lit(0)})
+    for step in (1 << bit for bit in reversed(range(bits))):
+        ranged = ranged.withColumn("_range", F.expr(f"_range + if({SCORE} > _cuts[_range + {step}], {step}, 0)"))
+    return ranged.drop("_cuts")
+
+
 def performance(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """One row per group: confusion counts, their rates, and the exact ``roc_auc``.
 
     The AUC is the share of (default, non-default) couples in which the default scores higher, ties
-    counting half; it is null with one class. Each couple is counted at the level where it parts.
+    counting half; it is null with one class. Each couple is counted at the level where it parts:
+    at a tied score, within a range, or between ranges.
     """
     tp, fp, tn, fn = map(F.col, CONFUSION_CELLS)
     defaults, others = (tp + fn).cast("double"), tn + fp
     sums = named({name: F.sum(name) for name in (*CONFUSION_CELLS, "_wins")})
-    units = _in_cells(scored.groupBy(*by, SCORE).agg(*confusion_counts()))
-    units = units.withColumn("_wins", defaults * others / 2)
-    for depth in reversed(range(len(_LEVELS))):
-        parent = _cell_key(by, _LEVELS[:depth])
-        lower = Window.partitionBy(*parent).orderBy(_LEVELS[depth]).rowsBetween(Window.unboundedPreceding, -1)
+    # The cuts need no counts, and Spark would scan again without them. Behind this filter both share one shuffle.
+    per_score = scored.groupBy(*by, SCORE).agg(*confusion_counts()).where(tp + fp + tn + fn >= 0)
+    units = _in_ranges(per_score).withColumn("_wins", defaults * others / 2)
+    for parent, order in ((["_range", *by], SCORE), (by, "_range")):
+        lower = Window.partitionBy(*parent).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
         beaten = F.coalesce(F.sum(others).over(lower), F.lit(0))
         units = units.withColumn("_wins", F.col("_wins") + defaults * beaten).groupBy(*parent).agg(*sums)
     auc = F.try_divide("_wins", defaults * others)
     return units.withColumns({**confusion_rates(), "roc_auc": auc}).drop("_wins")
 
 
+def class_report(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group: precision, recall and F1 of each class, and their plain and support-weighted means.
+
+    The last two columns split the support by predicted label, so the two classes' rows are the confusion matrix.
+    """
+    tp, fp, tn, fn = map(F.col, CONFUSION_CELLS)
+    good, bad = detection_rates(tn, fn, fp), detection_rates(tp, fp, fn)
+    plain = {name: (good[name] + bad[name]) / 2 for name in good}
+    weighted = {name: (good[name] * (tn + fp) + bad[name] * (tp + fn)) / (tp + fp + tn + fn) for name in good}
+    lines = [
+        ("No Default", good, tn, fp),
+        ("Default", bad, fn, tp),
+        ("macro avg", plain, tn + fn, fp + tp),
+        ("weighted avg", weighted, tn + fn, fp + tp),
+    ]
+    report = stack(
+        {"report_row": name, **rates, "support": zeros + ones, "predicted_no_default": zeros, "predicted_default": ones}
+        for name, rates, zeros, ones in lines
+    )
+    return scored.groupBy(*by).agg(*confusion_counts()).select(*by, report)
+
+
 def threshold_counts(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """One row per group and distinct score, the basis of the ROC and precision-recall curves.
 

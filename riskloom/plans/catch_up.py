@@ -4,58 +4,60 @@ Each step handles all of its outstanding months in one pass, so catching up two
 once rather than twenty-four times.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.dates import month_starts
+from riskloom.dates import days_of_run, month_starts
 from riskloom.lake.bronze import ingest_snapshots
 from riskloom.lake.feature_store import run_feature_store
 from riskloom.lake.labels import run_label_store
 from riskloom.lake.layout import Lake
-from riskloom.lake.loan_types import LoanTypes
 from riskloom.lake.silver import run_silver
 from riskloom.operators.frames import local_frame, union_by_name
 from riskloom.schemas import ATTRIBUTES, CLICKSTREAM, FEEDS, FINANCIALS, LOANS, Feed
 from riskloom.session import for_each
-from riskloom.sources.csv_feeds import read_csv
+from riskloom.sources.csv_feeds import Source
 
 LAYERS = ("bronze", "silver", "gold")
 
 
-def catch_up(lake: Lake, source_dir: str, first: date, last: date, through: str = LAYERS[-1]) -> dict[str, list[date]]:
+def catch_up(
+    lake: Lake, source: Source, first: date, last: date, through: str = LAYERS[-1], every_day: bool = False
+) -> dict[str, list[date]]:
     """Take the CSV feeds up to the layer ``through`` for every first of a month from ``first`` to ``last``.
 
+    A run takes the rows dated on its own day. With ``every_day`` it takes all rows dated since the run before
+    it, and the lake's first run all earlier history; use one mode for the life of a lake.
     Finished months are skipped and half-written ones completed. Returns the dates each step worked on.
     """
     run_dates = month_starts(first, last)
+    lake.refuse_future(run_dates)
+    ever_run = [*run_dates, *lake.progress.finished(f"bronze/{LOANS.name}")]
+    opening = min(ever_run, default=None) if every_day else None
     layers = LAYERS[: LAYERS.index(through) + 1]
     worked = {}
 
+    def days(runs: Sequence[date]) -> Sequence[date]:
+        return [day for run in runs for day in days_of_run(run, opening)] if every_day else runs
+
     def step(layer: str, table: str, job: Callable[..., object]) -> None:
         if layer in layers:
             worked[f"{layer}/{table}"] = lake.progress.run_pending(f"{layer}/{table}", run_dates, job)
 
     def refine(feed: Feed) -> None:
-        step("bronze", feed.name, partial(_ingest, lake, source_dir, feed))
-        step("silver", feed.name, partial(run_silver, lake, feed))
+        step("bronze", feed.name, partial(ingest_snapshots, lake, source, feed, opening=opening))
+        step("silver", feed.name, lambda *runs: run_silver(lake, feed, *runs, days=days(runs)))
 
     for_each(lake.spark, FEEDS, refine)
     stores = {"label_store": run_label_store, "feature_store": run_feature_store}
-    for_each(lake.spark, stores, lambda store: step("gold", store, partial(stores[store], lake)))
+    for_each(lake.spark, stores, lambda store: step("gold", store, lambda *runs: stores[store](lake, *days(runs))))
     return worked
 
 
-def _ingest(lake: Lake, source_dir: str, feed: Feed, *run_dates: date) -> None:
-    ingest_snapshots(lake, source_dir, feed, *run_dates)
-    if feed is FINANCIALS:
-        # Fitted on the whole feed, so the columns do not depend on which months ran first.
-        LoanTypes.of_lake(lake, read_csv(lake.spark, source_dir, feed.name))
-
-
 def stored_counts(lake: Lake, first: date, last: date) -> DataFrame:
     """For each run date, its rows in every stored silver and gold table."""
     tables = {

@@ -57,7 +57,7 @@ def _train(weekly: WeeklyRun, loans: DataFrame, as_of: date) -> ModelVersion:
     known = _observed_by(loans, as_of)
     (live_since,) = known.select(F.date_add(F.max("prediction_date"), 1)).first()
     notes = {"trained_as_of": as_of, "live_since": live_since}
-    winner = train_and_register(known, weekly.registry, weekly.candidates, notes).winner
+    winner = train_and_register(known, weekly.registry, weekly.candidates, notes, weekly.effort).winner
     weekly.registry.promote(BEST_MODEL, winner.version_id)
     return winner
 

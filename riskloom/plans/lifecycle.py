@@ -5,11 +5,12 @@ from dataclasses import dataclass, field
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.config import Thresholds, TrainingConfig
-from riskloom.dates import add_months, month_starts
+from riskloom.dates import add_months, days_of_run, month_starts
+from riskloom.functions.periods import next_run
 from riskloom.lake.layout import Lake
 from riskloom.models.inference import predictions_of, run_monthly_backfill, run_monthly_inference
 from riskloom.models.monthly_training import registry_of, train_monthly
@@ -20,6 +21,7 @@ from riskloom.monitoring.outcomes import MATURITY_MONTHS
 from riskloom.operators.frames import local_frame, union_by_name
 from riskloom.operators.latest import greatest_per_key
 from riskloom.plans.catch_up import catch_up
+from riskloom.sources.csv_feeds import Source
 from riskloom.sources.tables import replace_tables
 
 # The default windows need labels for applications up to May 2024, and labels take six months.
@@ -35,7 +37,7 @@ class Lifecycle:
     """The monthly schedule over one lake. Running it again does only what is still open."""
 
     lake: Lake
-    source_dir: str
+    source: Source
     config: TrainingConfig = field(default_factory=TrainingConfig.load)
     thresholds: Thresholds = field(default_factory=Thresholds.load)
     first_training_date: date = FIRST_TRAINING_DATE
@@ -44,17 +46,18 @@ class Lifecycle:
     def run(self, first: date, last: date) -> dict[str, list[date]]:
         """Run every month from ``first`` to ``last`` and return the dates each step worked on.
 
-        Months with models run one after the other, since each scores with what it has just trained.
+        Each run takes every row dated since the run before it, and the first all earlier history. Months
+        with models run one after the other, since each scores with what it has just trained.
         """
         lake, model_ids = self.lake, list(self.config.models)
         steps = {
             "train": partial(train_monthly, lake, config=self.config),
-            "score": partial(run_monthly_inference, lake, model_ids=model_ids),
             "backfill": partial(run_monthly_backfill, lake, months=self.backfill_months, model_ids=model_ids),
-            "monitor": partial(run_monthly_monitoring, lake),
+            "score": lambda run_date: run_monthly_inference(lake, *days_of_run(run_date), model_ids=model_ids),
+            "monitor": self._monitor,
             "act": self._act,
         }
-        worked = catch_up(lake, self.source_dir, first, last) | {name: [] for name in steps}
+        worked = catch_up(lake, self.source, first, last, every_day=True) | {name: [] for name in steps}
         for run_date in month_starts(max(first, self.first_training_date), last):
             for name, job in steps.items():
                 due = self._matured(run_date) if name == "monitor" else [run_date]
@@ -69,7 +72,7 @@ class Lifecycle:
         report = facts.groupBy(*key).agg(*(F.max(name).alias(name) for name in figures))
         stores = {"feature_rows": self.lake.feature_store, "label_rows": self.lake.label_store}
         for name, store in stores.items():
-            sizes = store.read().groupBy("snapshot_date").count().toDF("run_date", name)
+            sizes = store.read().groupBy(self._run_of("snapshot_date")).count().toDF("run_date", name)
             report = report.join(sizes, "run_date", "left")
         report = report.fillna(0, [*stores, "prediction_rows", "monitored_samples"])
         return report.where(F.col("run_date").between(first, last)).select(*key, *stores, *figures)
@@ -79,6 +82,15 @@ class Lifecycle:
         first_scored = add_months(self.first_training_date, 1 - self.backfill_months)
         return month_starts(add_months(first_scored, MATURITY_MONTHS), run_date)
 
+    def _monitor(self, *months: date) -> None:
+        """The month before is measured again, because only the labels of its first day were known at its own run."""
+        earlier = self._matured(min(months))[-2:-1]
+        run_monthly_monitoring(self.lake, *earlier, *months)
+
+    def _run_of(self, day: str) -> Column:
+        opening = min(self.lake.progress.finished("gold/feature_store"), default=None)
+        return F.greatest(next_run(day), F.lit(opening).cast("date"))
+
     def _act(self, run_date: date) -> None:
         history = MetricsHistory.of_lake(self.lake)
         if history.json.has_records():
@@ -92,7 +104,7 @@ class Lifecycle:
         trained = greatest_per_key(registry_of(self.lake).versions(), ["model_id", "snapshot_date"], ["version_id"])
         yield trained.selectExpr("model_id", "snapshot_date run_date", "version_id trained_version", "oot_roc_auc")
         if predictions.table.exists():
-            scored = predictions.read().groupBy("model_id", "inference_date").count()
+            scored = predictions.read().groupBy("model_id", self._run_of("inference_date")).count()
             yield scored.toDF("model_id", "run_date", "prediction_rows")
         key = ("model_id", "snapshot_month AS run_date")
         if history.json.has_records():

@@ -7,16 +7,17 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.dates import EXTRACT_DATE
 from riskloom.errors import MissingInputError
 from riskloom.lake.bronze import ingest_feeds
 from riskloom.lake.feature_table import FEATURE_TABLE, refresh_gold
 from riskloom.lake.refresh import refresh_silver
 from riskloom.models.estimators import ModelSpec
+from riskloom.models.fitting import Effort
 from riskloom.models.registry import ModelRegistry
 from riskloom.models.selection import BEST_MODEL, CANDIDATES, run_training
 from riskloom.operators.frames import union_by_name
 from riskloom.sources import files
+from riskloom.sources.csv_feeds import Source
 from riskloom.sources.progress import Progress
 from riskloom.sources.tables import read_feeds, read_table
 
@@ -31,10 +32,11 @@ class WeeklyRun:
     """
 
     spark: SparkSession
-    source_dir: str
+    source: Source
     root: str
-    run_date: date = EXTRACT_DATE
+    run_date: date
     candidates: Sequence[ModelSpec] = CANDIDATES
+    effort: Effort = Effort()
 
     def folder(self, stage: str) -> str:
         return files.join(self.root, stage)
@@ -47,10 +49,10 @@ class WeeklyRun:
         """Run the stages up to ``through`` that this run has not finished yet, and return their names."""
         bronze, silver, gold, models = map(self.folder, STAGES)
         jobs = {
-            "bronze": lambda _: ingest_feeds(self.spark, self.source_dir, bronze),
+            "bronze": lambda _: ingest_feeds(self.spark, self.source, bronze),
             "silver": lambda _: refresh_silver(self.spark, bronze, silver),
             "gold": lambda run_date: refresh_gold(self.spark, silver, gold, as_of=run_date),
-            "models": lambda _: run_training(self.spark, gold, models, self.candidates),
+            "models": lambda _: run_training(self.spark, gold, models, self.candidates, self.effort),
         }
         progress = Progress(self.spark, self.folder("progress"))
         stages = STAGES[: STAGES.index(through) + 1]

@@ -1,16 +1,23 @@
-"""Header CSV. The feed ``name`` of a folder is ``<folder>/<name>.csv``, one file or a folder of files.
+"""Header CSV, read by one grammar whatever the size of the files.
 
-Spark cannot split a file whose values hold line breaks, so deliver such a feed as many files.
+Records end in LF or CRLF, in any mixture; one CR at the end of the last value counts as part of the line
+end. Quoting follows RFC 4180, and a quote inside an unquoted value is an ordinary character. Nothing is
+trimmed, a blank line is no record, and missing fields are null.
 """
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from collections.abc import Collection, Mapping
+from dataclasses import dataclass, field
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from riskloom.errors import MissingInputError
+from riskloom.functions.sql import quoted
 from riskloom.schemas import Feed
+from riskloom.session import tuned
 from riskloom.sources import files
 
-# RFC 4180 quoting, with nothing trimmed and backslashes taken literally.
 CSV_OPTIONS = {
     "header": "true",
     "multiLine": "true",
@@ -19,46 +26,86 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-LARGE_FILE_BYTES = 128 * 2**20
+# The whole text of a record that has more fields than the header; null for any other.
+OVERLONG = "_overlong_record"
 
+_MISFIT = "_misfit_record"
+_QUOTED_VALUE = '(?<![^,])"(?:[^"]++|"")*+"'
 
-def csv_path(folder: str, name: str) -> str:
-    return files.join(folder, f"{name}.csv")
 
+@dataclass(frozen=True)
+class Delivery:
+    """Where feeds lie and how they are written.
 
-def _existing_path(spark: SparkSession, folder: str, name: str) -> str:
-    path = csv_path(folder, name)
-    if not files.exists(spark, path):
-        raise MissingInputError(f"feed {name} is missing from {folder}")
-    return path
+    The feed ``name`` is ``<folder>/<name>.csv``, one file or a folder of files, unless ``paths`` gives
+    it another path, absolute or within ``folder``. Spark cannot split a file whose values may hold line
+    breaks. Name the feeds that have none in ``single_line``, and deliver the others as many files.
+    """
 
+    folder: str
+    paths: Mapping[str, str] = field(default_factory=dict)
+    single_line: Collection[str] = ()
 
-def _reader(spark: SparkSession, path: str) -> DataFrameReader:
-    """A reader that splits large files wherever that is safe.
+    def path(self, name: str) -> str:
+        path = self.paths.get(name, f"{name}.csv")
+        return path if "://" in path else files.join(self.folder, path)
 
-    A value spans lines only if some line has an odd number of quotes. Looking for one is a cheap
-    scan that does split, and it is skipped when the files are small enough to be read whole.
-    """
-    reader = spark.read.options(**CSV_OPTIONS, enforceSchema="false")
-    if files.mean_file_size(spark, path) <= LARGE_FILE_BYTES:
-        return reader
-    open_quotes = spark.read.text(path).where(F.regexp_count("value", F.lit('"')).bitwiseAND(1) == 1)
-    return reader.option("multiLine", not open_quotes.isEmpty())
 
+# A bare folder is a delivery with all defaults.
+Source = Delivery | str
+
+
+def read_records(
+    spark: SparkSession, source: Source, name: str, schema: str | None = None, infer_types: bool = False
+) -> DataFrame:
+    """A feed under ``schema`` or under its own header, in lower case, and the column ``OVERLONG``."""
+    delivery = Delivery(source) if isinstance(source, str) else source
+    path = delivery.path(name)
+    if not files.exists(spark, path):
+        raise MissingInputError(f"feed {name} is missing: there is no {path}")
+    columns = _checked_header(spark, path, schema, infer_types)
+    # Left to guess, the parser accepts only the line end that it meets first. So LF ends a record, and a CR goes below.
+    options = {"lineSep": "\n", "multiLine": name not in delivery.single_line, "columnPruning": False}
+    as_text = StructType([StructField(column, StringType()) for column in (*columns.names, _MISFIT)])
+    records = spark.read.options(**CSV_OPTIONS | options).csv(path, as_text, columnNameOfCorruptRecord=_MISFIT)
 
-def read_declared_csv(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
-    """A feed under its declared all-text schema. A file with another header fails the read."""
-    path = _existing_path(spark, folder, feed.name)
-    return _reader(spark, path).csv(path, feed.text_schema)
+    misfit, (*values, last) = F.col(_MISFIT), (F.col(quoted(column)) for column in columns.names)
+    values.append(F.when(last.endswith("\r"), F.nullif(F.left(last, F.length(last) - 1), F.lit(""))).otherwise(last))
+    typed = (value.try_cast(column.dataType).alias(column.name.lower()) for value, column in zip(values, columns))
+    blank = misfit.isNotNull() & F.concat_ws("", misfit, values[0]).rlike(r"\A[\x00-\x20]*\z")
+    record = F.btrim(misfit, F.lit("\r\n"))
+    n_fields = F.regexp_count(F.regexp_replace(record, _QUOTED_VALUE, ""), F.lit(",")) + 1
+    return records.where(~blank).select(*typed, F.when(n_fields > len(columns), record).alias(OVERLONG))
 
 
-def read_csv(spark: SparkSession, folder: str, name: str, infer_types: bool = False) -> DataFrame:
-    """A feed with the columns its header names, in lower case: text, or the types Spark infers."""
-    path = _existing_path(spark, folder, name)
-    rows = _reader(spark, path).csv(path, inferSchema=infer_types)
-    return rows.toDF(*(column.lower() for column in rows.columns))
+def read_declared_csv(spark: SparkSession, source: Source, feed: Feed) -> DataFrame:
+    """A feed under its declared all-text schema. Another header, or a record with surplus fields, fails the read."""
+    return _whole(read_records(spark, source, feed.name, feed.text_schema), feed.name)
+
+
+def read_csv(spark: SparkSession, source: Source, name: str, infer_types: bool = False) -> DataFrame:
+    """A feed with the columns its header names: text, or the types Spark infers. Surplus fields fail the read."""
+    return _whole(read_records(spark, source, name, infer_types=infer_types), name)
 
 
 def write_csv(rows: DataFrame, folder: str, name: str) -> None:
     """Export rows as a feed that reads back unchanged, except that empty text becomes null."""
-    rows.write.options(**CSV_OPTIONS).csv(csv_path(folder, name))
+    # Reading takes a CR at the very end of a record for half of its line end, so a value's own gets a second one.
+    last = rows.columns[-1]
+    if rows.schema[last].dataType == StringType():
+        value = F.col(quoted(last))
+        rows = rows.withColumn(last, F.when(value.endswith("\r"), F.concat(value, F.lit("\r"))).otherwise(value))
+    rows.write.options(**CSV_OPTIONS).csv(Delivery(folder).path(name))
+
+
+def _checked_header(spark: SparkSession, path: str, schema: str | None, infer_types: bool) -> StructType:
+    """The feed's columns. Every file gets a task that reads its first record, and fails on another header."""
+    rows = spark.read.options(**CSV_OPTIONS, enforceSchema=False).csv(path, schema, inferSchema=infer_types)
+    with tuned(spark, {"spark.sql.files.openCostInBytes": "1t"}):
+        rows.limit(1).write.format("noop").mode("append").save()
+    return rows.schema
+
+
+def _whole(records: DataFrame, name: str) -> DataFrame:
+    fits = F.assert_true(F.col(OVERLONG).isNull(), f"a record of feed {name} has more fields than its header")
+    return records.where(fits.isNull()).drop(OVERLONG)

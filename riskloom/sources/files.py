@@ -39,11 +39,16 @@ def any_child(spark: SparkSession, folder: str) -> str | None:
     return next(_visible_names(spark, folder), None)
 
 
-def mean_file_size(spark: SparkSession, path: str) -> float:
-    """Bytes per file under ``path``, which may itself be a file."""
-    system, location = _resolve(spark, path)
-    summary = system.getContentSummary(location)
-    return summary.getLength() / max(summary.getFileCount(), 1)
+def move_files(spark: SparkSession, source: str, target: str, depth: int) -> None:
+    """Move the files that lie ``depth`` folders below ``source`` to the same places below ``target``."""
+    system, folder = _resolve(spark, target)
+    system.mkdirs(folder)
+    for name in children(spark, source):
+        old, new = join(source, name), join(target, name)
+        if depth:
+            move_files(spark, old, new, depth - 1)
+        elif not system.rename(_resolve(spark, old)[1], _resolve(spark, new)[1]):
+            raise OSError(f"could not move {old} to {new}")
 
 
 def read_json(spark: SparkSession, path: str) -> Any:

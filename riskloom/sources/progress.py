@@ -20,12 +20,15 @@ class Progress:
     spark: SparkSession
     folder: str
 
+    def finished(self, step: str) -> set[date]:
+        entries = files.read_journal(self.spark, files.join(self.folder, step))
+        return {date.fromisoformat(day) for entry in entries for day in entry}
+
     def run_pending(self, step: str, run_dates: Sequence[date], job: Callable[..., object]) -> list[date]:
         """Call ``job`` once with all the run dates that the step has not finished, and return them."""
-        journal = files.join(self.folder, step)
-        finished = {date.fromisoformat(day) for entry in files.read_journal(self.spark, journal) for day in entry}
+        finished = self.finished(step)
         pending = [run_date for run_date in run_dates if run_date not in finished]
         if pending:
             job(*pending)
-            files.append_journal(self.spark, journal, pending)
+            files.append_journal(self.spark, files.join(self.folder, step), pending)
         return pending

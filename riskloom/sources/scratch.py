@@ -41,10 +41,10 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return files.make_session_folder(spark, shared_folder(spark), purpose)
 
 
-def _store(rows: DataFrame, folder: str, options: Mapping[str, str] | None = None) -> DataFrame:
+def _store(rows: DataFrame, folder: str, options: Mapping[str, str]) -> DataFrame:
     spark, path = rows.sparkSession, files.join(folder, f"rows-{uuid.uuid4().hex}")
-    with tuned(spark, RELEASE_SHUFFLES):
-        rows.write.options(**(options or {})).parquet(path)
+    with tuned(spark):
+        rows.write.options(**options).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -53,14 +53,19 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Unlike a cache, the table survives lost executors and tells the planner its true size.
     """
-    return _store(rows, scratch_folder(rows.sparkSession, "table"))
+    return _store(rows, scratch_folder(rows.sparkSession, "table"), {})
 
 
 @contextmanager
 def temporary_tables(spark: SparkSession) -> Iterator[Store]:
     """A function like :func:`materialize`, with optional writer options, whose tables go when the block ends."""
     with files.temporary_folder(spark, shared_folder(spark), "work") as folder:
-        yield lambda rows, options=None: _store(rows, folder, options)
+
+        def store(rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
+            with tuned(spark, RELEASE_SHUFFLES):
+                return _store(rows, folder, options or {})
+
+        yield store
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -1,8 +1,9 @@
 """Tables that are stored, read and replaced one dated snapshot at a time."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +41,10 @@ class SnapshotTable:
     def exists(self) -> bool:
         return bool(files.children(self.spark, self._schema_journal))
 
+    def dates(self) -> list[date]:
+        """The stored snapshots in order, emptied ones included."""
+        return sorted({date.fromisoformat(_value_of(folder)) for folder in self._folders(None)})
+
     def covers(self, dates: Iterable[date], day: str) -> Column:
         """Whether the column ``day`` belongs to the snapshot of one of ``dates``."""
         return self._among(self._snapshot_of(day), dates)
@@ -72,31 +77,56 @@ class SnapshotTable:
         wanted = rows if dates is None else rows.where(self._among("_snapshot", dates))
         return wanted.hint("rebalance", "_snapshot").drop("_snapshot")
 
-    def replace(self, rows: DataFrame, dates: Sequence[date] | None = None, clustered: bool = False) -> None:
+    def replace(
+        self,
+        rows: DataFrame,
+        dates: Sequence[date] | None = None,
+        clustered: bool = False,
+        superseded: Sequence[date] = (),
+        splits: Collection[str] | None = None,
+    ) -> None:
         """Replace the snapshots that ``rows`` hold and leave all others untouched.
 
-        With ``dates``, exactly those snapshots are replaced: rows of other dates are ignored, and a
-        snapshot that no longer has any row is emptied. Unless the rows are ``clustered`` by snapshot
-        already, they are rebalanced, which splits a hot snapshot over many tasks and gives a small
-        one a single file.
+        With ``dates``, rows of other dates are ignored. A snapshot of ``dates`` or of ``superseded`` that
+        gets no rows is emptied, under every value of ``split_by`` or just under ``splits``. Unless the rows
+        are ``clustered`` by snapshot already, they are rebalanced, which splits a hot snapshot over many
+        tasks and gives a small one a single file.
         """
-        if dates is not None:
-            rows = rows.where(self.covers(dates, self.date_column))
-        if self.monthly:
-            rows = rows.withColumn(_MONTH, month_of(self.date_column))
-        rows = self._conform(rows)
-        earlier = {folder: files.any_child(self.spark, folder) for folder in self._folders(dates)} if dates else {}
-        partitions = [name for name in (self.split_by, self._folder_column) if name]
-        writer = (rows if clustered else rows.hint("rebalance", *partitions)).write.partitionBy(*partitions)
-        # Opening a file costs the same however little goes in, so small tasks are worth keeping apart.
-        with tuned(rows.sparkSession, {_SMALLEST_TASK: "1k"}):
-            writer.save(self.path, self.file_format, "overwrite", partitionOverwriteMode="dynamic", **self._options)
+        rows = self._conform(rows if dates is None else rows.where(self.covers(dates, self.date_column)))
+        named = [*(dates or ()), *superseded]
+        earlier = {
+            folder: files.any_child(self.spark, folder)
+            for folder in (self._folders(named) if named else ())
+            if splits is None or _value_of(folder.rpartition("/")[0]) in splits
+        }
+        self._write(rows, self.path, clustered, "dynamic")
         # Spark leaves a folder alone if it has no rows for it. An earlier file that is still there shows this.
         for folder, name in earlier.items():
             if name and files.exists(self.spark, files.join(folder, name)):
-                nothing = rows.drop(*partitions).limit(0)
+                nothing = rows.drop(*self._partitions).limit(0)
                 nothing.write.save(folder, self.file_format, mode="overwrite", **self._options)
 
+    def append_once(self, rows: DataFrame, staging: str) -> None:
+        """Add rows to their snapshots, however often this is called with the same ``staging`` folder.
+
+        They are first written there in full and then moved in, so a repeat only finishes the moving.
+        """
+        staged, complete = files.join(staging, "rows"), files.join(staging, "complete.json")
+        if not files.exists(self.spark, complete):
+            self._write(self._conform(rows), staged, False, "static")
+            files.write_json(self.spark, complete, True)
+        files.move_files(self.spark, staged, self.path, len(self._partitions))
+
+    def _write(self, rows: DataFrame, path: str, clustered: bool, overwriting: str) -> None:
+        writer = (rows if clustered else rows.hint("rebalance", *self._partitions)).write.partitionBy(*self._partitions)
+        # Opening a file costs the same however little goes in, so small tasks are worth keeping apart.
+        with tuned(rows.sparkSession, {_SMALLEST_TASK: "1k"}):
+            writer.save(path, self.file_format, "overwrite", partitionOverwriteMode=overwriting, **self._options)
+
+    @property
+    def _partitions(self) -> list[str]:
+        return [name for name in (self.split_by, self._folder_column) if name]
+
     @property
     def _folder_column(self) -> str:
         return _MONTH if self.monthly else self.date_column
@@ -128,6 +158,8 @@ class SnapshotTable:
 
         The record lets an empty table be read, and spares readers a look at every file.
         """
+        if self.monthly:
+            rows = rows.withColumn(_MONTH, month_of(self.date_column))
         stored = self._stored_schema() or StructType()
         added = [field for field in rows.schema if field.name not in stored.names]
         schema = StructType.fromDDL(self.declared_schema) if self.declared_schema else StructType([*stored, *added])
@@ -147,7 +179,12 @@ class SnapshotTable:
             return first <= snapshot <= last and (wanted is None or snapshot in wanted)
 
         parents = inside(self.path) if self.split_by else [self.path]
-        return [folder for parent in parents for folder in inside(parent) if is_wanted(folder.rpartition("=")[2])]
+        return [folder for parent in parents for folder in inside(parent) if is_wanted(_value_of(folder))]
+
+
+def _value_of(folder: str) -> str:
+    """The value that a partition folder is named after; the folder of nulls is that of empty text too."""
+    return unquote(folder.rpartition("=")[2].replace("__HIVE_DEFAULT_PARTITION__", ""))
 
 
 def union_snapshots(spark: SparkSession, path: str) -> DataFrame:

@@ -1,9 +1,8 @@
 """What the streaming jobs share: an inbox of arriving files, and output kept by micro-batch.
 
-Rows may arrive months late and none may be dropped, so no watermark could bound Spark's state store.
-The jobs therefore keep what they must remember in tables. After a failure Spark replays the last
-micro-batch with the same id and files; each job overwrites that batch's output, so every row takes
-effect exactly once.
+Rows may arrive months late and none may be dropped, so there are no watermarks. After a failure Spark
+replays the last micro-batch with the same id and files; each job overwrites or completes that batch's
+output, so every row takes effect exactly once.
 """
 
 from collections.abc import Callable

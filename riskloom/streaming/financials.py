@@ -1,18 +1,16 @@
 """Validating financial snapshots as they arrive, under the same rules as the batch job."""
 
-from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from riskloom.dates import EXTRACT_DATE
 from riskloom.functions.periods import period_name
 from riskloom.functions.validity import is_valid_date
-from riskloom.lake.loan_types import LoanTypes
+from riskloom.lake.layout import Lake
 from riskloom.lake.silver import derive, rejected_rows, validate_feed
-from riskloom.operators.frames import local_frame
+from riskloom.operators.frames import union_by_name
 from riskloom.operators.validation import RULE
 from riskloom.schemas import FINANCIALS
 from riskloom.session import concurrently
@@ -28,44 +26,38 @@ OUTCOMES = {
 }
 KEPT = "kept"
 
+_COUNTS = "period string, outcome string, row_count bigint"
+
 
 class FinancialsStream:
-    """Appends each arriving row to ``silver`` or to ``quarantine``, or counts it as ``dropped``."""
+    """Appends each arriving row to the lake's silver or quarantine snapshots, or counts it as dropped."""
 
-    def __init__(
-        self, spark: SparkSession, output_dir: str, loan_types: LoanTypes = LoanTypes(), as_of: date = EXTRACT_DATE
-    ):
-        self.spark, self.output_dir, self.loan_types, self.as_of = spark, output_dir, loan_types, as_of
-        routes = self._route(local_frame(spark, [], FINANCIALS.text_schema))
-        self.tables = {
-            name: BatchLog(spark, files.join(output_dir, name), rows.schema.toNullable().toDDL())
-            for name, rows in routes.items()
-        }
+    def __init__(self, lake: Lake):
+        self.lake, self.folder = lake, lake.path("streams", "financials")
+        self._dropped = BatchLog(lake.spark, files.join(self.folder, "dropped"), _COUNTS)
 
     def start(self, inbox: str, pace: Pace = Pace()) -> StreamingQuery:
-        return start_job(read_inbox(self.spark, inbox, FINANCIALS.name, pace), self.apply_batch, self.output_dir, pace)
+        return start_job(read_inbox(self.lake.spark, inbox, FINANCIALS.name, pace), self.apply_batch, self.folder, pace)
 
     def apply_batch(self, raw: DataFrame, batch_id: int) -> None:
-        writes = [partial(self.tables[name].write, rows, batch_id) for name, rows in self._route(raw).items()]
-        concurrently(self.spark, writes)
+        lake, validation = self.lake, validate_feed(raw, FINANCIALS, self.lake.as_of)
+        staging = partial(files.join, self.folder, "staging", str(batch_id))
+        writes = [
+            partial(lake.silver(FINANCIALS).append_once, derive(validation.kept(), FINANCIALS), staging("silver")),
+            partial(lake.quarantine(FINANCIALS).append_once, rejected_rows(validation), staging("quarantine")),
+            partial(self._dropped.write, self._count(validation.dropped(), _outcome_of_rule()), batch_id),
+        ]
+        concurrently(lake.spark, writes)
 
     def outcome_counts(self) -> DataFrame:
         """Rows per month and outcome so far, counted in the stored tables; they add up to the input."""
-        kept = self._count(self.tables["silver"].read(), F.lit(KEPT))
-        quarantined = self._count(self.tables["quarantine"].read(), _outcome_of_rule())
-        counts = kept.union(quarantined).union(self.tables["dropped"].read().select(kept.columns))
-        return counts.groupBy("period", "outcome").agg(F.sum("row_count").alias("row_count"))
-
-    def _route(self, raw: DataFrame) -> dict[str, DataFrame]:
-        validation = validate_feed(raw, FINANCIALS, self.as_of)
-        return {
-            "silver": derive(validation.kept(), FINANCIALS, self.loan_types),
-            "quarantine": rejected_rows(validation),
-            "dropped": self._count(validation.dropped(), _outcome_of_rule()),
-        }
+        stored = [(self.lake.silver(FINANCIALS), F.lit(KEPT)), (self.lake.quarantine(FINANCIALS), _outcome_of_rule())]
+        counts = [self._count(table.read(), outcome) for table, outcome in stored if table.exists()]
+        every = union_by_name([*counts, self._dropped.read()])
+        return every.groupBy("period", "outcome").agg(F.sum("row_count").alias("row_count"))
 
     def _count(self, rows: DataFrame, outcome: Column) -> DataFrame:
-        period = period_name(F.expr(f"if({is_valid_date('snapshot_date', self.as_of)}, snapshot_date, NULL)"))
+        period = period_name(F.expr(f"if({is_valid_date('snapshot_date', self.lake.as_of)}, snapshot_date, NULL)"))
         return rows.groupBy(period.alias("period"), outcome.alias("outcome")).agg(F.count("*").alias("row_count"))
 
 

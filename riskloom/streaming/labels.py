@@ -1,58 +1,63 @@
-"""Keeping the label store up to date as ledger rows, repeats and corrections arrive."""
+"""Keeping the lake's label store up to date as ledger rows, repeats and corrections arrive."""
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from riskloom.dates import EXTRACT_DATE
-from riskloom.functions.periods import month_of
 from riskloom.lake.labels import PastDue
+from riskloom.lake.layout import Lake
 from riskloom.lake.ledger import SNAPSHOT_KEY
 from riskloom.lake.silver import to_silver
 from riskloom.operators.frames import collect_bounded, local_frame
+from riskloom.operators.latest import greatest_per_key
 from riskloom.schemas import LOANS
 from riskloom.sources import files
-from riskloom.sources.snapshots import SnapshotTable
-from riskloom.streaming.arrivals import BATCH, Pace, read_inbox, start_job
+from riskloom.sources.tables import read_table, replace_table
+from riskloom.streaming.arrivals import BatchLog, Pace, read_inbox, start_job
 
-_LABELS = "loan_id string, customer_id string, snapshot_date date, label int, report_count bigint"
-
-
-def _combine(reports: DataFrame) -> DataFrame:
-    return reports.groupBy(*SNAPSHOT_KEY).agg(
-        F.max("label").alias("label"), F.sum("report_count").alias("report_count")
-    )
+_LABEL = "loan_id string, customer_id string, snapshot_date date, label int"
 
 
 class LabelStream:
-    """Logs each batch's reports by month, then rebuilds from that log only the months the batch touched.
+    """Merges each batch into the snapshots of the days that it reports on. No batch reads an earlier one's reports.
 
     A loan is in default if any of its reports says so, in whatever order they come.
     """
 
-    def __init__(
-        self, spark: SparkSession, output_dir: str, definition: PastDue = PastDue(), as_of: date = EXTRACT_DATE
-    ):
-        self.spark, self.output_dir, self.definition, self.as_of = spark, output_dir, definition, as_of
-        self._store = SnapshotTable(spark, files.join(output_dir, "label_store"), monthly=True)
-        self._reports = SnapshotTable(spark, files.join(output_dir, "reports"), monthly=True, split_by=BATCH)
+    def __init__(self, lake: Lake, definition: PastDue = PastDue()):
+        self.lake, self.definition = lake, definition
+        self.folder = lake.path("streams", "labels")
+        self._reports = BatchLog(lake.spark, files.join(self.folder, "reports"), f"{_LABEL}, report_count bigint")
 
     def start(self, ledger_inbox: str, pace: Pace = Pace()) -> StreamingQuery:
-        ledger = to_silver(read_inbox(self.spark, ledger_inbox, LOANS.name, pace), LOANS, as_of=self.as_of)
-        reports = ledger.where(self.definition.observed & F.col("loan_id").isNotNull()).select(
-            *SNAPSHOT_KEY, self.definition.breached.cast("int").alias("label"), F.lit(1).alias("report_count")
-        )
-        return start_job(reports, self.apply_batch, self.output_dir, pace)
+        ledger = to_silver(read_inbox(self.lake.spark, ledger_inbox, LOANS.name, pace), LOANS, self.lake.as_of)
+        reports = ledger.where(self.definition.observed & F.col("loan_id").isNotNull())
+        labelled = reports.select(*SNAPSHOT_KEY, self.definition.breached.cast("int").alias("label"))
+        return start_job(labelled, self.apply_batch, self.folder, pace)
 
     def labels(self) -> DataFrame:
-        """The stored labels, each with the number of ledger rows that reported it."""
-        return self._store.read() if self._store.exists() else local_frame(self.spark, [], _LABELS)
+        """The stored labels, each with the number of streamed ledger rows that reported it."""
+        counts = self._reports.read().groupBy(*SNAPSHOT_KEY).agg(F.sum("report_count").alias("report_count"))
+        return self._stored().drop("label_def").join(counts, list(SNAPSHOT_KEY), "left").fillna(0, "report_count")
 
     def apply_batch(self, reports: DataFrame, batch_id: int) -> None:
-        self._reports.replace(_combine(reports).withColumn(BATCH, F.lit(batch_id).cast("bigint")))
-        logged = self._reports.read()
-        touched = logged.where(F.col(BATCH) == batch_id).select(month_of("snapshot_date")).distinct()
-        months = [month for (month,) in collect_bounded(touched, "months")]
-        self._store.replace(_combine(self._reports.read(months)))
+        """The merged days are stored aside before any is replaced, so a replay can finish a replacement cut short."""
+        spark, journal = self.lake.spark, files.join(self.folder, "merges")
+        if files.last_journal_entry(spark, journal) != batch_id:
+            figures = F.max("label").alias("label"), F.count("*").alias("report_count")
+            self._reports.write(reports.groupBy(*SNAPSHOT_KEY).agg(*figures), batch_id)
+            replace_table(self._merged(self._reports.read_batch(batch_id)), self.folder, "merged")
+            files.append_journal(spark, journal, batch_id)
+        self.lake.label_store.replace(read_table(spark, self.folder, "merged"))
+
+    def _merged(self, reports: DataFrame) -> DataFrame:
+        """All labels of the days that the reports touch."""
+        new = reports.drop("report_count").withColumn("label_def", F.lit(self.definition.name))
+        days = [day for (day,) in collect_bounded(new.select("snapshot_date").distinct(), "days")]
+        return greatest_per_key(new.unionByName(self._stored(days)), SNAPSHOT_KEY, ["label"])
+
+    def _stored(self, days: list[date] | None = None) -> DataFrame:
+        store = self.lake.label_store
+        return store.read(days) if store.exists() else local_frame(self.lake.spark, [], f"{_LABEL}, label_def string")

@@ -7,52 +7,37 @@ from pyspark.sql.streaming import StreamingQuery
 from riskloom.monitoring.outcomes import by_month
 from riskloom.monitoring.performance import MODEL_MONTH
 from riskloom.operators.classification import CONFUSION_CELLS, confusion_counts, confusion_rates
-from riskloom.operators.joins import splittable_join
-from riskloom.session import for_each
 from riskloom.sources import files
-from riskloom.streaming.arrivals import BATCH, BatchLog, Pace, RunningTotals, read_inbox, start_job
+from riskloom.streaming.arrivals import Pace, RunningTotals, read_inbox, start_job
 
-_LOAN = ["loan_id", "customer_id"]
-_PREDICTIONS = """
-    loan_id string, customer_id string, model_id string, inference_month date, prediction_label int, count bigint"""
-_OUTCOMES = "loan_id string, customer_id string, label int"
+_KEY = ["loan_id", "customer_id", "salt"]
 _COUNTS = ", ".join(f"{cell} bigint" for cell in CONFUSION_CELLS)
 
 
 class OutcomeStream:
-    """An incremental join: each batch adds the matches in which at least one side is new.
+    """A stream-to-stream join. Both sides wait in keyed state, so a batch looks up only the loans that it brings.
 
-    Both sides are remembered as narrow tables, repeated predictions as a count. The new side of each
-    join is the small one, so the remembered side is scanned but as a rule not shuffled.
+    No row is too late, so the state is never trimmed; the recommended settings keep it on disk, in RocksDB.
+    A loan's predictions are spread over ``salts`` tasks, each with a copy of its outcome. That number must
+    stay the same across restarts.
     """
 
-    def __init__(self, spark: SparkSession, output_dir: str):
-        self.spark, self.output_dir = spark, output_dir
-        self._predictions = BatchLog(spark, files.join(output_dir, "predictions"), _PREDICTIONS)
-        self._outcomes = BatchLog(spark, files.join(output_dir, "outcomes"), _OUTCOMES)
+    def __init__(self, spark: SparkSession, output_dir: str, salts: int = 4):
+        self.spark, self.output_dir, self.salts = spark, output_dir, salts
         self._counts = RunningTotals(
             spark, files.join(output_dir, "counts"), "model_id string, inference_month date", _COUNTS
         )
 
     def start(self, prediction_inbox: str, outcome_inbox: str, pace: Pace = Pace()) -> StreamingQuery:
-        predictions = by_month(read_inbox(self.spark, prediction_inbox, "model_predictions", pace))
+        predictions = read_inbox(self.spark, prediction_inbox, "model_predictions", pace)
+        predictions = predictions.withColumn("salt", F.expr(f"int(_metadata.row_index % {self.salts})"))
         outcomes = read_inbox(self.spark, outcome_inbox, "labelled_loans", pace)
-        arrivals = predictions.select(*_LOAN, *MODEL_MONTH, "prediction_label").unionByName(
-            outcomes.select(*_LOAN, "label"), allowMissingColumns=True
-        )
-        return start_job(arrivals.dropna(subset=_LOAN), self.apply_batch, self.output_dir, pace)
-
-    def apply_batch(self, arrivals: DataFrame, batch_id: int) -> None:
-        predicted = arrivals.where("model_id IS NOT NULL").groupBy(*_LOAN, *MODEL_MONTH, "prediction_label").count()
-        new = {self._predictions: predicted, self._outcomes: arrivals.where("label IS NOT NULL")}
-        for_each(self.spark, new, lambda log: log.write(new[log], batch_id))
+        outcomes = outcomes.withColumn("salt", F.explode(F.lit(list(range(self.salts)))))
+        waiting = by_month(predictions).select(*_KEY, *MODEL_MONTH, "prediction_label")
+        return start_job(waiting.join(outcomes.select(*_KEY, "label"), _KEY), self.apply_batch, self.output_dir, pace)
 
-        earlier_predictions = self._predictions.read().where(F.col(BATCH) < batch_id).drop(BATCH)
-        all_outcomes = self._outcomes.read().drop(BATCH)
-        matches = splittable_join(self._predictions.read_batch(batch_id), all_outcomes, _LOAN).unionByName(
-            splittable_join(earlier_predictions, self._outcomes.read_batch(batch_id), _LOAN)
-        )
-        self._counts.add(matches.groupBy(*MODEL_MONTH).agg(*confusion_counts(F.col("count"))), batch_id)
+    def apply_batch(self, matches: DataFrame, batch_id: int) -> None:
+        self._counts.add(matches.groupBy(*MODEL_MONTH).agg(*confusion_counts()), batch_id)
 
     def confusion(self) -> DataFrame:
         """Confusion counts and accuracy per model and month of inference, over all matches so far."""

@@ -20,7 +20,7 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
 def _in_order(table: pa.Table, names: list[str]) -> pa.Table:
     """Sorted by the exact columns and then by the doubles in single precision, which hides their noise."""
     inexact = [name for name in names if pa.types.is_floating(table[name].type)]
-    exact = [name for name in names if name not in inexact]
+    exact = [name for name in names if name not in inexact and not pa.types.is_nested(table[name].type)]
     keys = pa.table({name: table[name] for name in exact} | {name: table[name].cast("float32") for name in inexact})
     return table.take(pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names]))
 

@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from riskloom.dates import EXTRACT_DATE
 from riskloom.lake.layout import Lake
 from riskloom.session import start_session
 from tests import builders
@@ -41,11 +42,13 @@ def settings(spark):
 
 @pytest.fixture
 def lake(spark, tmp_path):
-    return Lake(spark, str(tmp_path / "lake"))
+    return Lake(spark, str(tmp_path / "lake"), EXTRACT_DATE)
 
 
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

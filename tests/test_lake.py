@@ -9,10 +9,12 @@ from riskloom.errors import MissingInputError
 from riskloom.lake import borrowers, bronze, labels, profiling, queries, refresh, silver
 from riskloom.lake.feature_store import run_feature_store, training_set
 from riskloom.lake.feature_table import refresh_gold
+from riskloom.lake.inspection import describe_layer
 from riskloom.lake.ledger import MonthlyLedger, distinct_loans
-from riskloom.lake.loan_types import LoanTypes, indicator_coverage
+from riskloom.lake.loan_types import LoanTypes, indicator_coverage, indicators
 from riskloom.operators.casting import apply_schema
 from riskloom.operators.frames import local_frame
+from riskloom.plans.restatement import restate_financials
 from riskloom.schemas import ATTRIBUTES, CLICKSTREAM, FEEDS, FINANCIALS, LOANS
 from riskloom.sources.tables import read_table
 from tests.builders import feed_frame, row, write_feeds, write_tables
@@ -119,14 +121,24 @@ class TestSilver:
         assert rows_of(lake.quarantine(FINANCIALS).read(), *evidence) == [(FEB, "monthly_inhand_salary", 99, "99")]
         assert rows_of(lake.silver(FINANCIALS).read(), "annual_income", "valid_annual_income") == [(1000, False)]
 
-    def test_the_vocabulary_is_fitted_once(self, lake):
-        store(lake, FINANCIALS, [row(FINANCIALS, type_of_loan="Auto Loan, and Credit-Builder Loan")])
-        store(lake, FINANCIALS, [row(FINANCIALS, type_of_loan="Used Auto Loan and Boat Loan", snapshot_date="1/2/23")])
-        stored = lake.silver(FINANCIALS).read()
-        flags = [name for name in stored.columns if name.startswith("has_")]
-        assert flags == ["has_auto_loan", "has_credit_builder_loan", "has_any_loan"]
-        assert rows_of(stored, "snapshot_date", *flags) == [(JAN, 1, 1, 1), (FEB, 1, 0, 1)]
-        assert LoanTypes.of_lake(lake).terms == ("Auto Loan", "Credit-Builder Loan")
+    def test_a_corrected_row_ends_in_exactly_one_place_without_naming_its_date(self, lake):
+        versions = [
+            ({"annual_income": "1", "monthly_inhand_salary": "1"}, 0, ["annual_income"]),
+            ({"monthly_inhand_salary": "1"}, 0, ["monthly_inhand_salary"]),
+            ({}, 1, []),
+            ({"annual_income": "1"}, 0, ["annual_income"]),
+            ({"customer_id": "nobody"}, 0, []),
+        ]
+        for faults, n_kept, rules in versions:
+            store(lake, FINANCIALS, [row(FINANCIALS, **faults)])
+            assert lake.silver(FINANCIALS).read().count() == n_kept
+            assert [rule for (rule,) in rows_of(lake.quarantine(FINANCIALS).read(), "rule")] == rules
+
+    def test_one_day_of_clicks_leaves_the_other_days_alone(self, lake):
+        days = [date(2023, 1, number) for number in (1, 2, 3)]
+        for day, named in zip(days, (True, True, False)):
+            store(lake, CLICKSTREAM, [row(CLICKSTREAM, snapshot_date=str(day))], [day] if named else None)
+        assert rows_of(lake.silver(CLICKSTREAM).read(), "snapshot_date") == [(day,) for day in days]
 
     def test_rule_audit_counts_what_the_flags_show(self, spark, book, book_tables):
         audit = {key[:3]: key[3:5] for key in rows_of(queries.feed_rule_audit(spark, book_tables))}
@@ -137,6 +149,57 @@ class TestSilver:
         assert audit[CLICKSTREAM.name, "snapshot_date", "null"] == (len(book[CLICKSTREAM.name]), undated)
 
 
+class TestLoanTypes:
+    def test_a_vocabulary_fitted_once_encodes_later_snapshots(self, spark, lake, tmp_path):
+        january = [row(FINANCIALS, type_of_loan="Auto Loan, and Credit-Builder Loan")]
+        LoanTypes.fit(feed_frame(spark, FINANCIALS, january)).save(str(tmp_path))
+        store(lake, FINANCIALS, january)
+        store(lake, FINANCIALS, [row(FINANCIALS, type_of_loan="Used Auto Loan and Boat Loan", snapshot_date="1/2/23")])
+        stored, vocabulary = lake.silver(FINANCIALS).read(), LoanTypes.load(spark, str(tmp_path))
+        flags = indicators(term for (term,) in rows_of(vocabulary.table, "term"))
+        assert list(flags) == ["has_auto_loan", "has_credit_builder_loan"]
+        assert rows_of(
+            stored.selectExpr("snapshot_date", *flags.values(), "has_any_loan")
+        ) == [(JAN, 1, 1, 1), (FEB, 1, 0, 1)]
+        assert rows_of(vocabulary.encode(stored), "snapshot_date", "multi_hot") == [(JAN, "11"), (FEB, "10")]
+
+    def test_no_two_terms_share_a_column(self):
+        columns = indicators(["Any Loan", "Auto Loan", "Auto-Loan", "Auto Loan 2", "住宅 Loan", "汽车 Loan"])
+        assert len(columns) == 6 and "has_any_loan" not in columns
+
+    def test_twenty_thousand_terms(self, spark, tmp_path):
+        lists = [[f"Kind{number:05} Loan" for number in range(first, 20_000, 200)] for first in range(200)]
+        financials = [
+            row(FINANCIALS, customer_id=f"CUS_0x{at}", type_of_loan=", ".join(own)) for at, own in enumerate(lists)
+        ]
+        folder = write_tables({FINANCIALS.name: financials, LOANS.name: [row(LOANS)]}, tmp_path)
+        assert queries.silver_financials(spark, folder).count() == 200
+        assert rows_of(queries.gold_feature_store(spark, folder), "annual_income") == [(60000,)]
+        encoded = queries.loan_type_multi_hot(spark, folder).where("customer_id = 'CUS_0x1'").first()
+        assert (encoded.multi_hot, encoded.loan_types) == (("01" + "0" * 198) * 100, "|".join(lists[1]))
+
+
+def test_a_correction_reaches_later_features_and_leaves_earlier_ones(lake):
+    store(lake, LOANS, [row(LOANS, loan_id=str(day), snapshot_date=str(day)) for day in (JAN, JULY)])
+    store(lake, FINANCIALS, [row(FINANCIALS), row(FINANCIALS, snapshot_date=str(FEB), annual_income="7")])
+    run_feature_store(lake, JAN, JULY)
+    january = lake.feature_store.read([JAN]).inputFiles()
+    corrected = feed_frame(lake.spark, FINANCIALS, [row(FINANCIALS, snapshot_date=str(FEB), annual_income="70000")])
+    assert restate_financials(lake, corrected) == [JULY] and restate_financials(lake, corrected.limit(0)) == []
+    assert rows_of(lake.feature_store.read(), "snapshot_date", "annual_income") == [(JAN, 60000), (JULY, 70000)]
+    assert lake.quarantine(FINANCIALS).read().isEmpty() and lake.feature_store.read([JAN]).inputFiles() == january
+
+
+def test_inspection_lists_snapshots_and_what_is_missing(lake):
+    store(lake, FINANCIALS, [row(FINANCIALS), row(FINANCIALS), row(FINANCIALS, snapshot_date=str(FEB))])
+    described = describe_layer(lake, "silver", {FINANCIALS.name: ["annual_income", "height"]}).drop("table_schema")
+    assert rows_of(described) == [(FINANCIALS.name, JAN, 2, ["height"]), (FINANCIALS.name, FEB, 1, ["height"])]
+    assert rows_of(describe_layer(lake, "quarantine"), "snapshot_date", "row_count") == [(None, 0)]
+    for layer, lacking in (("gold", "no layer gold"), ("silver", f"no table {LOANS.name}")):
+        with pytest.raises(MissingInputError, match=lacking):
+            describe_layer(lake, layer, {LOANS.name: []})
+
+
 def test_reloading_a_month_picks_up_only_its_own_late_rows(spark, tmp_path):
     early = [row(LOANS, snapshot_date=day) for day in ("1/1/23", "1/2/23")]
     late = [row(LOANS, snapshot_date=day, overdue_amt="5") for day in ("9/1/23", "9/2/23")]

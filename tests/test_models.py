@@ -263,12 +263,12 @@ class TestPredictions:
             "model_weights": [{**weight, "feature_name": name} for name in ("dti", "label")],
         }
         folder = write_tables(tables, tmp_path)
-        report = inference.run_daily_inference(spark, folder, folder, folder)
+        report = inference.run_daily_inference(spark, folder, folder, folder, RUN_DATE)
         assert (report.absent_features, report.loan_count, report.predicted_defaults) == (["label"], 2, 1)
         assert report.mean_score == pytest.approx((0.5 + 1 / (1 + np.exp(-2))) / 2)
         write_tables({"model_versions": tables["model_versions"][1:]}, tmp_path)
         with pytest.raises(MissingInputError, match="no logistic model"):
-            inference.run_daily_inference(spark, folder, folder, folder)
+            inference.run_daily_inference(spark, folder, folder, folder, RUN_DATE)
 
     def test_deliveries_may_come_in_any_order(self, spark, tmp_path):
         deliveries = [

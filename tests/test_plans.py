@@ -7,7 +7,9 @@ from pathlib import Path
 import pytest
 
 from riskloom import cli, config
-from riskloom.errors import MissingInputError
+from riskloom.dates import EXTRACT_DATE
+from riskloom.errors import FutureRunError, MissingInputError
+from riskloom.lake.direct import gold_lake
 from riskloom.lake.layout import Lake
 from riskloom.lake.queries import gold_feature_table
 from riskloom.models.estimators import Boosting, Logistic
@@ -17,8 +19,9 @@ from riskloom.plans import catch_up as monthly
 from riskloom.plans.closed_loop import run_closed_loop
 from riskloom.plans.lifecycle import Lifecycle
 from riskloom.plans.weekly import WeeklyRun
+from riskloom.schemas import FEEDS
 from riskloom.sources.tables import read_table
-from tests.builders import as_csv_keeps, write_tables
+from tests.builders import as_csv_keeps, row, write_feeds, write_tables
 from tests.compare import assert_same_table, rows_of
 
 FIRST, LAST = date(2023, 1, 1), date(2024, 12, 1)
@@ -30,7 +33,9 @@ def stored_files(folder):
 
 class TestWeekly:
     def test_a_resumed_run_redoes_nothing_and_loses_nothing(self, spark, book, book_feeds, tmp_path):
-        weekly = WeeklyRun(spark, book_feeds, str(tmp_path), candidates=[Logistic(), Boosting(trees=2, max_depth=2)])
+        weekly = WeeklyRun(
+            spark, book_feeds, str(tmp_path), EXTRACT_DATE, candidates=[Logistic(), Boosting(trees=2, max_depth=2)]
+        )
         assert weekly.run(through="silver") == ["bronze", "silver"]
         silver = stored_files(weekly.folder("silver"))
         assert weekly.run() == ["gold", "models"] and weekly.run() == []
@@ -45,11 +50,11 @@ class TestWeekly:
 
     def test_a_missing_feed_fails_the_run(self, spark, tmp_path):
         with pytest.raises(MissingInputError, match="feed"):
-            WeeklyRun(spark, str(tmp_path), str(tmp_path)).run()
+            WeeklyRun(spark, str(tmp_path), str(tmp_path), EXTRACT_DATE).run()
 
 
 def test_the_closed_loop_retrains_only_on_demand_and_only_with_newer_loans(spark, book_feeds, tmp_path):
-    weekly = WeeklyRun(spark, book_feeds, str(tmp_path), candidates=[Logistic()])
+    weekly = WeeklyRun(spark, book_feeds, str(tmp_path), EXTRACT_DATE, candidates=[Logistic()])
     lenient, impossible = GateLimits(0, 0, 0, float("inf")), GateLimits(min_roc_auc=1.1)
 
     def reviews(limits):
@@ -95,7 +100,7 @@ class TestMonthly:
         )
         assert resumed == whole and whole[-1] == (date(2023, 4, 1), *[0] * 8)
 
-    def test_the_lifecycle_trains_scores_monitors_and_acts_once(self, spark, lake, book_feeds, tmp_path):
+    def test_the_lifecycle_trains_scores_monitors_and_acts_once(self, spark, lake, book, book_feeds, tmp_path):
         settings = json.loads(Path(config.__file__).with_name("training.json").read_text())
         settings["models"]["model_2"]["trees"] = 3
         (tmp_path / "training.json").write_text(json.dumps(settings))
@@ -105,7 +110,7 @@ class TestMonthly:
         assert lifecycle.run(FIRST, november)["train"] == []
         assert rows_of(lifecycle.report(november, november), "prediction_rows", "action") == [(0, None)] * 2
 
-        options = {"--feeds": book_feeds, "--lake": lake.root, "--first": FIRST, "--last": LAST}
+        options = {"--feeds": book_feeds, "--lake": lake.root, "--first": FIRST, "--last": LAST, "--as-of": lake.as_of}
         options |= {"--training-config": tmp_path / "training.json", "--save": tmp_path / "report"}
         cli.main(["monthly", *(f"{flag}={value}" for flag, value in options.items())], spark)
         report = spark.read.parquet(str(tmp_path / "report")).where("model_id = 'model_1'")
@@ -118,6 +123,20 @@ class TestMonthly:
         finished = stored_files(lake.root)
         assert not any(lifecycle.run(FIRST, LAST).values()) and stored_files(lake.root) == finished
 
+        # No row is lost for being dated before the first run or between two runs.
+        direct = gold_lake(spark, write_tables(as_csv_keeps(book), tmp_path / "raw"))
+        for name, store in lake.tables("gold").items():
+            assert_same_table(store.read().toArrow(), direct.tables("gold")[name].read(until=LAST).toArrow())
+
+    def test_a_run_after_the_extract_is_refused_and_can_be_made_later(self, spark, lake, tmp_path):
+        january = date(2025, 1, 1)
+        feeds = write_feeds({feed.name: [row(feed, snapshot_date=str(january))] for feed in FEEDS}, tmp_path / "feeds")
+        with pytest.raises(FutureRunError, match="2025-01-01"):
+            monthly.catch_up(lake, feeds, LAST, january)
+        assert not stored_files(lake.root)
+        monthly.catch_up(Lake(spark, lake.root, january), feeds, january, january)
+        assert rows_of(lake.feature_store.read(), "snapshot_date") == [(january,)]
+
 
 class TestCommandLine:
     def test_a_named_query_is_shown(self, spark, book_tables, capsys):

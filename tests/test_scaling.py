@@ -10,6 +10,7 @@ from riskloom.lake import queries as lake_queries
 from riskloom.lake.ledger import LOAN_KEY
 from riskloom.models import queries as model_queries
 from riskloom.monitoring import queries as monitoring_queries
+from riskloom.operators import classification
 from riskloom.operators.joins import splittable_join
 from riskloom.operators.temporal import as_of_join, events_in_lookback, history_join, sums_in_lookback
 from riskloom.sources.snapshots import SnapshotTable
@@ -78,5 +79,20 @@ def test_a_curve_reads_its_scores_once(spark, odd_tables):
     assert len(scanned_columns(executed_plan(monitoring_queries.roc_curve(spark, odd_tables)))) == 2
 
 
+def test_the_auc_shuffles_all_scores_only_twice_and_in_even_ranges(spark):
+    """The scores crowd into a billionth of the scale."""
+    scored = spark.range(200_000).selectExpr(
+        "string(id % 3) AS model_id",
+        "0.5 + id * 5e-15 AS prediction_proba",
+        "int(id % 2) AS label",
+        "1 AS prediction_label",
+    )
+    plan = executed_plan(classification.performance(scored, ["model_id"]))
+    keys = {re.sub(r"#\d+", "", key) for key in re.findall(r"Exchange hashpartitioning\((.*), \d+\)", plan)}
+    assert keys <= {"model_id", "_range, model_id", "model_id, prediction_proba"} and "_range, model_id" in keys
+    ranges = classification._in_ranges(scored).groupBy("_range").count().agg(F.count("*"), F.max("count")).first()
+    assert ranges[0] == 32 and ranges[1] < 1.3 * 200_000 / 32
+
+
 def test_linear_scoring_never_shuffles(spark, odd_tables):
     assert "Exchange" not in executed_plan(model_queries.adverse_action_reasons(spark, odd_tables))

@@ -10,7 +10,7 @@ from riskloom.schemas import ATTRIBUTES
 from riskloom.session import TUNING_DEFAULTS, concurrently, tuned
 from riskloom.sources import csv_feeds, files
 from riskloom.sources.progress import Progress
-from riskloom.sources.scratch import materialize, shared_folder
+from riskloom.sources.scratch import materialize, shared_folder, temporary_tables
 from riskloom.sources.snapshots import SnapshotTable, union_snapshots
 from tests.builders import ODD_TEXTS, feed_frame, row
 from tests.compare import in_order, rows_of
@@ -44,17 +44,34 @@ class TestCsv:
         assert inferred.dtypes == [("customer_id", "string"), ("age", "int"), ("rate", "double")]
 
     @pytest.mark.parametrize(("value", "is_split"), [('a "b", c', True), ("a\nb", False)])
-    def test_a_large_file_is_split_unless_a_value_spans_lines(
-        self, spark, settings, monkeypatch, tmp_path, value, is_split
-    ):
-        monkeypatch.setattr(csv_feeds, "LARGE_FILE_BYTES", 1000)
+    def test_a_file_is_split_if_declared_free_of_line_breaks(self, spark, settings, tmp_path, value, is_split):
         settings({"spark.sql.files.maxPartitionBytes": "2000"})
         quoted = value.replace('"', '""')
         (tmp_path / "feed.csv").write_text("id,text\n" + "".join(f'{number},"{quoted}"\n' for number in range(900)))
-        read = csv_feeds.read_csv(spark, str(tmp_path), "feed")
+        read = csv_feeds.read_csv(spark, csv_feeds.Delivery(str(tmp_path), single_line=["feed"] * is_split), "feed")
         assert (read.rdd.getNumPartitions() > 1) == is_split
         assert rows_of(read) == in_order((str(number), value) for number in range(900))
 
+    @pytest.mark.parametrize("single_line", [(), ("feed",)])
+    @pytest.mark.parametrize(("header_end", "copies"), [("\n", 1), ("\r\n", 300)])
+    def test_line_ends_blank_lines_and_stray_quotes_read_alike_everywhere(
+        self, spark, settings, tmp_path, single_line, header_end, copies
+    ):
+        settings({"spark.sql.files.maxPartitionBytes": "2000"})
+        lines = '1,a\r\n2,b\n\n  \r\n3,5" disk\n4,"c,d"\r\n5\n6,3" tape\r\n,\n'
+        (tmp_path / "sent.txt").write_bytes(f"id,text{header_end}{lines * copies}".encode())
+        read = csv_feeds.read_csv(spark, csv_feeds.Delivery(str(tmp_path), {"feed": "sent.txt"}, single_line), "feed")
+        rows = [("1", "a"), ("2", "b"), ("3", '5" disk'), ("4", "c,d"), ("5", None), ("6", '3" tape'), (None, None)]
+        assert rows_of(read) == in_order(rows * copies) and read.count() == len(rows) * copies
+
+    def test_surplus_fields_are_never_cut_in_silence(self, spark, tmp_path):
+        (tmp_path / "feed.csv").write_text('id,text\n"1,2,3"\n4,a,,b\n')
+        assert rows_of(
+            csv_feeds.read_records(spark, str(tmp_path), "feed")
+        ) == [("1,2,3", None, None), ("4", "a", "4,a,,b")]
+        with pytest.raises(Exception, match="more fields than its header"):
+            csv_feeds.read_csv(spark, str(tmp_path), "feed").select("id").collect()
+
 
 class TestSnapshotTable:
     @pytest.mark.parametrize("file_format", ["parquet", "csv", "json"])
@@ -130,6 +147,14 @@ def test_scratch_tables_go_to_the_shared_folder(spark):
     assert all(file.startswith(shared) for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_temporary_tables_go_with_their_block_and_nothing_else_does(spark):
+    lasting = materialize(spark.range(3))
+    before = set(Path(shared_folder(spark)).iterdir())
+    with temporary_tables(spark) as store:
+        assert store(lasting).count() == 3 and set(Path(shared_folder(spark)).iterdir()) > before
+    assert set(Path(shared_folder(spark)).iterdir()) == before
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(MissingInputError, match="spark.checkpoint.dir"):

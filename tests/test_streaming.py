@@ -2,10 +2,15 @@
 
 import os
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from riskloom.lake.feature_store import run_feature_store, training_set
+from riskloom.lake.labels import run_label_store
+from riskloom.lake.layout import Lake
+from riskloom.lake.silver import store_silver
 from riskloom.models.linear import LinearModel, Term
 from riskloom.models.preprocessing import Scale
 from riskloom.schemas import FINANCIALS, LOANS
@@ -14,10 +19,10 @@ from riskloom.streaming.financials import FinancialsStream
 from riskloom.streaming.labels import LabelStream
 from riskloom.streaming.outcomes import OutcomeStream
 from riskloom.streaming.scoring import ScoringStream
-from tests.builders import prediction, row, write_tables
+from tests.builders import feed_frame, prediction, row, write_tables
 from tests.compare import rows_of
 
-JAN = date(2023, 1, 1)
+JAN, JULY = date(2023, 1, 1), date(2023, 7, 1)
 
 
 def deliver(inbox, table, rows):
@@ -47,16 +52,16 @@ def loan(loan_id, label, day=JAN, **features):
     return {"loan_id": loan_id, "customer_id": "CUS_0x1", "label": label, "prediction_date": day, **features}
 
 
-def test_results_are_empty_before_anything_has_arrived(spark, tmp_path):
+def test_results_are_empty_before_anything_has_arrived(spark, lake, tmp_path):
     folder = str(tmp_path)
-    assert LabelStream(spark, folder).labels().isEmpty()
-    assert FinancialsStream(spark, folder).outcome_counts().isEmpty()
+    assert LabelStream(lake).labels().isEmpty()
+    assert FinancialsStream(lake).outcome_counts().isEmpty()
     assert ScoringStream(spark, folder, []).monthly_figures().isEmpty()
     assert OutcomeStream(spark, folder).confusion().isEmpty()
 
 
-def test_labels_absorb_repeats_and_corrections(spark, tmp_path):
-    inbox, job = tmp_path / "inbox", LabelStream(spark, str(tmp_path / "out"))
+def test_labels_absorb_repeats_and_corrections(spark, lake, tmp_path):
+    inbox, job = tmp_path / "inbox", LabelStream(lake)
     clean, overdue = (row(LOANS, installment_num="6", overdue_amt=owed) for owed in ("0", "200"))
     deliver(inbox, LOANS.name, [row(LOANS), clean | {"loan_id": None}, clean | {"snapshot_date": "soon"}])
     drain(job, inbox)
@@ -69,8 +74,24 @@ def test_labels_absorb_repeats_and_corrections(spark, tmp_path):
     assert rows_of(job.labels(), "loan_id", "label", "report_count") == [("L1", 1, 3), ("L2", 0, 1)]
 
 
-def test_each_financial_row_is_routed_once(spark, tmp_path):
-    inbox, job = tmp_path / "inbox", FinancialsStream(spark, str(tmp_path / "out"))
+def test_streamed_labels_join_those_of_batch_jobs_without_rereading_old_reports(spark, lake, tmp_path):
+    matured = {"installment_num": "6", "snapshot_date": "2023-07-01"}
+    ledger = [*(row(LOANS, loan_id=name) for name in "abc"), row(LOANS, loan_id="a", **matured)]
+    store_silver(lake, LOANS, feed_frame(spark, LOANS, ledger))
+    run_feature_store(lake, JAN)
+    run_label_store(lake, JULY)
+    inbox, job = tmp_path / "inbox", LabelStream(lake)
+    for name, owed in (("b", "200"), ("c", "0")):
+        deliver(inbox, LOANS.name, [row(LOANS, loan_id=name, overdue_amt=owed, **matured)])
+        drain(job, inbox)
+        for file in Path(job.folder, "reports").rglob("*.parquet"):
+            file.write_text("made-up damage, which only a read of old reports would notice")
+    labelled = rows_of(training_set(lake, JULY), "loan_id", "label", "label_def")
+    assert labelled == [("a", 0, "30dpd_6mob"), ("b", 1, "30dpd_6mob"), ("c", 0, "30dpd_6mob")]
+
+
+def test_each_financial_row_is_routed_once(spark, lake, tmp_path):
+    inbox, job = tmp_path / "inbox", FinancialsStream(lake)
     faults = [
         {},
         {"annual_income": None},
@@ -88,6 +109,11 @@ def test_each_financial_row_is_routed_once(spark, tmp_path):
         ("undated", "bad_customer_id", 2),
         ("undated", "bad_snapshot_date", 2),
     ]
+    batch = Lake.temporary(spark)
+    store_silver(batch, FINANCIALS, feed_frame(spark, FINANCIALS, [row(FINANCIALS, **fault) for fault in faults] * 2))
+    for layer in ("silver", "quarantine"):
+        streamed, stored = (each.tables(layer)[FINANCIALS.name].read([JAN]) for each in (lake, batch))
+        assert streamed.dtypes == stored.dtypes and rows_of(streamed) == rows_of(stored)
 
 
 def test_each_model_scores_each_loan_once(spark, tmp_path):
@@ -124,3 +150,10 @@ def test_predictions_and_outcomes_meet_in_either_order(spark, tmp_path):
     deliver(outcomes, "labelled_loans", [loan("first", 1)])
     crash_then_drain(job, scores, outcomes)
     assert rows_of(job.confusion()) == [("m", JAN, 2, 1, 0, 1, 0.5)]
+
+    # A later batch takes in only its own row, and hands on only its own match.
+    deliver(scores, "model_predictions", [prediction("m", "both", 0.1, JAN)])
+    query = job.start(str(scores), str(outcomes))
+    query.awaitTermination()
+    assert sum(batch.numInputRows for batch in query.recentProgress) == 1
+    assert rows_of(job.confusion()) == [("m", JAN, 2, 1, 1, 1, 0.6)]
