@@ -36,7 +36,9 @@ class ToxicityTraining:
     max_terms: int = 20_000
     trees: int = 20
     depth: int = 3
-    learning_rate: float = 0.3
+    learning_rate: float = 0.1
+    row_share: float = 0.7
+    min_leaf_rows: int = 5
     rows_per_task: int = 5_000
     seed: int = 42
 
@@ -63,7 +65,9 @@ class ToxicityModel:
         return scored.select("doc_id", score.alias("score"))
 
 
-def train_toxicity(docs: DataFrame, labels: DataFrame, training: ToxicityTraining = ToxicityTraining()) -> ToxicityModel:
+def train_toxicity(
+    docs: DataFrame, labels: DataFrame, training: ToxicityTraining = ToxicityTraining()
+) -> ToxicityModel:
     """Learn ``labels.toxic`` from the documents of the same ``doc_id``. With no usable label every text scores 0."""
     with temporary_tables(docs.sparkSession) as store:
         sample = training_sample(docs, labels, "toxic", training.max_rows).select("text", "label").distinct()
@@ -84,7 +88,13 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, training: ToxicityTrainin
         if len(counted) == 4 and all(row["count"] >= MIN_CALIBRATION_TEXTS for row in counted):
             fitting, calibrating = fitting.where("fold != 0"), fitting.where("fold = 0")
         boosting = GBTClassifier(
-            maxIter=training.trees, maxDepth=training.depth, stepSize=training.learning_rate, maxBins=128, seed=training.seed
+            maxIter=training.trees,
+            maxDepth=training.depth,
+            stepSize=training.learning_rate,
+            subsamplingRate=training.row_share,
+            minInstancesPerNode=training.min_leaf_rows,
+            maxBins=128,
+            seed=training.seed,
         )
         trees = boosting.fit(fitting)
         isotonic = IsotonicRegression(featuresCol="tree_probability", predictionCol="calibrated")
@@ -104,15 +114,17 @@ def _with_tree_probability(trees: GBTClassificationModel, measured: DataFrame) -
 def _lexicons(sample: DataFrame, toxic_share: float, max_terms: int) -> list[Lexicon]:
     """The lexicon learnt without each fold in turn, and then that of all folds.
 
-    A term's weight is how far the share of toxic texts among those that hold it rises from the usual
-    share towards 1. Two imagined clean texts discount rare terms, and a weight under 0.4 is left out.
+    A term's weight is how far the toxic share of its uses rises from the usual share towards 1. Two imagined
+    clean uses discount rare terms. A term needs two toxic texts and a weight of 0.4; the weight is then raised
+    to the fourth power, so that many doubtful terms do not outweigh a sure one.
     """
-    counts = map_batches(sample, term_counts, "term string, fold int, label int, n_texts long")
+    counts = map_batches(sample, term_counts, "term string, fold int, label int, n_texts long, n_words long")
     weights = []
     for fold in range(N_FOLDS + 1):
-        n_texts = F.when(F.col("fold") != fold, F.col("n_texts")).otherwise(0)
-        share = F.sum(n_texts * F.col("label")) / (F.sum(n_texts) + 2)
-        weights.append((share - toxic_share) / (1 - toxic_share))
+        counted, toxic = (F.col("fold") != fold).cast("int"), F.col("label")
+        share = F.sum(counted * toxic * F.col("n_words")) / (F.sum(counted * F.col("n_words")) + 2)
+        recurs = F.sum(counted * toxic * F.col("n_texts")) > 1
+        weights.append(F.when(recurs, (share - toxic_share) / (1 - toxic_share)).otherwise(0))
     terms = counts.groupBy("term").agg(F.array(*weights).alias("weights")).where(F.array_max("weights") >= 0.4)
     best = terms.orderBy(F.array_max("weights").desc(), "term").limit(max_terms).collect()
     return [frozenset((term, own[fold] ** 4) for term, own in best if own[fold] >= 0.4) for fold in range(N_FOLDS + 1)]

@@ -2,7 +2,7 @@
 
 import re
 import string
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import lru_cache, partial
 
@@ -46,16 +46,27 @@ _FULL, _N_FACTS = 255, 7
 
 
 def term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """In how many texts of each ``fold`` and ``label`` every word and stem occurs, slice by slice."""
+    """By ``fold`` and ``label``: the texts that hold each word or stem, and their distinct words with it.
+
+    A text with a listed insult is left out: that explains its label, and says nothing about its other words.
+    """
     for part in text_slices(batches):
-        counts: dict[tuple[int, int], Counter] = {}
-        for text, *group in zip(as_strings(part["text"]), part["fold"].to_pylist(), part["label"].to_pylist()):
+        counts = defaultdict(lambda: (Counter(), Counter()))
+        for text, fold, label in zip(as_strings(part["text"]), part["fold"].to_pylist(), part["label"].to_pylist()):
             words = {word.strip(_EDGES) for word in set(text.lower().split())}
-            stems = {word[:length] + " " for length in STEM_LENGTHS for word in words if len(word) > length}
-            counts.setdefault(tuple(group), Counter()).update(words | stems)
-        for (fold, label), terms in counts.items():
-            same = np.ones(len(terms), np.int32)
-            yield {"term": list(terms), "fold": fold * same, "label": label * same, "n_texts": list(terms.values())}
+            if words.isdisjoint(INSULTS):
+                stems = [word[:length] + " " for length in STEM_LENGTHS for word in words if len(word) > length]
+                n_texts, n_words = counts[fold, label]
+                n_texts.update(words.union(stems))
+                n_words.update([*words, *stems])
+        for (fold, label), (n_texts, n_words) in counts.items():
+            yield {
+                "term": list(n_texts),
+                "fold": np.full(len(n_texts), fold),
+                "label": np.full(len(n_texts), label),
+                "n_texts": list(n_texts.values()),
+                "n_words": list(map(n_words.get, n_texts)),
+            }
 
 
 def dense_features(lexicon: Lexicon, part: pa.RecordBatch) -> Columns:
@@ -69,7 +80,9 @@ def dense_features(lexicon: Lexicon, part: pa.RecordBatch) -> Columns:
         np.maximum.at(peak, np.searchsorted(words.bounds, hits, "right") - 1, weight[hits] / _FULL)
         columns += [total / n_words, total, peak]
     columns += [words.totals(second_person) / n_words, _near(words, np.maximum.reduce(weights), second_person)]
-    columns += [*(words.totals(flags) / n_words for flags in (capitals, punctuation, disguised)), np.log1p(words.counts)]
+    columns += [
+        *(words.totals(flags) / n_words for flags in (capitals, punctuation, disguised)), np.log1p(words.counts)
+    ]
     return {"features": list_column(np.column_stack(columns).ravel(), len(FEATURES) * np.arange(part.num_rows + 1))}
 
 
