@@ -94,7 +94,8 @@ _SHAPES = CharacterMap(_shape_of)
 def _shape_features(shape: str) -> tuple[str, str, str]:
     unclosed = shape.rstrip(_CLOSERS)
     core = unclosed.lstrip(_OPENERS)
-    return "shape " + _LONG_RUNS.sub(r"\1\2", core), "brief " + _RUNS.sub(r"\1", core), "end " + shape[len(unclosed) :][:1]
+    closer = shape[len(unclosed) :][:1]
+    return "shape " + _LONG_RUNS.sub(r"\1\2", core), "brief " + _RUNS.sub(r"\1", core), "end " + closer
 
 
 def word_features(word: str) -> tuple[str, ...]:
@@ -160,8 +161,13 @@ def _tagged(tagger: Tagger, texts: pa.Array) -> Iterator[tuple[int, Span]]:
         row = int(np.searchsorted(words.bounds, first, "right")) - 1
         found = "".join(words.values[first:end].to_pylist()).lstrip().lstrip(_OPENERS)
         start = int(positions[end] - positions[words.bounds[row]]) - len(found)
-        if length := len(found.rstrip().rstrip(_CLOSERS)):
-            yield row, (tagger.kinds[labels[first] // 2], start, start + length)
+        kind, found = tagger.kinds[labels[first] // 2], found.rstrip().rstrip(_CLOSERS)
+        if found not in ("", _mark(kind)):
+            yield row, (kind, start, start + len(found))
+
+
+def _mark(kind: str) -> str:
+    return f"[{kind.upper()}]"
 
 
 def _spans(tagger: Tagger, part: pa.RecordBatch) -> Columns:
@@ -185,7 +191,7 @@ def _redact(tagger: Tagger, part: pa.RecordBatch) -> Columns:
         pieces, done = [], 0
         for kind, start, end in sorted(spans, key=lambda span: span[1]):
             if start >= done:
-                pieces += [texts[row][done:start], f"[{kind.upper()}]"]
+                pieces += [texts[row][done:start], _mark(kind)]
             done = max(done, end)
         texts[row] = "".join([*pieces, texts[row][done:]])
     return {"text": texts}

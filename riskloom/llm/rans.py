@@ -110,8 +110,9 @@ class Frame:
             states = np.where(low, states << 32 | self._words.take(last_read, mode="clip"), states)
 
         blocks = np.ascontiguousarray(by_step.swapaxes(0, 1))
-        for number, (block, crc) in enumerate(zip(blocks, checkpoints["crc"]), first_block):
-            if zlib.crc32(block) != crc:
+        unwound = (states == _LOWEST_STATE).all(axis=1)
+        for number, (block, crc, at_start) in enumerate(zip(blocks, checkpoints["crc"], unwound), first_block):
+            if zlib.crc32(block) != crc or not at_start:
                 raise CorruptFrameError(f"block {number} does not match its checksum")
         skipped = first_block * self.block_tokens
         return blocks.reshape(-1)[start - skipped : end - skipped]
