@@ -1,11 +1,13 @@
 """Connected components by local contraction (Lacki, Mirrokni and Wlodarczyk 2018)."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.tasks import Columns, map_groups
+from riskloom.llm.tasks import Columns, map_batches
 from riskloom.operators.joins import splittable_join
 from riskloom.sources.scratch import Store
 
@@ -25,37 +27,51 @@ def roots_of(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return roots
 
 
-def connected_components(edges: DataFrame, store: Store, depth: int = 0) -> DataFrame:
-    """A ``component`` label for every ``key`` in the undirected edges (``key``, ``other``); both are binary.
+def representatives(edges: DataFrame, store: Store, depth: int = 0) -> DataFrame:
+    """For every ``key`` of a graph: ``component_id``, the smallest id that it reaches, and the ``representative`` with it.
 
-    In each round every node takes the name of its neighbour with the lowest hash, which shrinks any
-    graph by a constant factor. A node with very many edges is pre-aggregated and its joins are split.
+    Edges are undirected: binary ``key`` and ``other``, and the ``id`` of ``key``. They are read several times.
+    Ids tie by key, and a null id comes last. In each round every node takes the name of its neighbour with
+    the lowest hash, which shrinks any graph by a constant factor. A hub is pre-aggregated and its joins are split.
     """
-    edges = store(edges.select("key", "other"))
+    edges = edges.select("key", "other", F.col("id").cast("long"))
     if edges.count() <= FINISHING_EDGES:
-        return map_groups(edges.withColumn("graph", F.lit(0)), ["graph"], _label, "key binary, component binary")
+        return store(map_batches(edges.coalesce(1), _finish, "key binary, representative binary, component_id long"))
 
-    ends = edges.select(F.explode(F.array("key", "other")).alias("node"), "key", "other")
+    ends = edges.select(F.explode(F.array("key", "other")).alias("node"), "*")
     lowest = F.least(*(F.struct(F.xxhash64(end, F.lit(depth)), F.col(end).alias("name")) for end in ("key", "other")))
-    names = store(ends.groupBy("node").agg(F.min(lowest)["name"].alias("name")))
+    own_id = F.when(F.col("node") == F.col("key"), F.col("id"))
+    nodes = store(ends.groupBy("node").agg(F.min(lowest)["name"].alias("name"), F.min(own_id).alias("id")))
     for end in ("key", "other"):
-        edges = splittable_join(edges.withColumnRenamed(end, "node"), names, ["node"])
+        edges = splittable_join(edges.withColumnRenamed(end, "node"), nodes.drop("id"), ["node"])
         edges = edges.drop("node").withColumnRenamed("name", end)
-    contracted = edges.where("key != other").selectExpr("least(key, other) AS key", "greatest(key, other) AS other")
-    labels = connected_components(contracted.distinct(), store, depth + 1).withColumnRenamed("key", "name")
-    labelled = splittable_join(names, labels, ["name"], "left")
-    return store(labelled.select(F.col("node").alias("key"), F.coalesce("component", "name").alias("component")))
+    between = edges.where("key != other").selectExpr("least(key, other) key", "greatest(key, other) other", "0 AS id")
+    merged = representatives(store(between.distinct()), store, depth + 1).selectExpr("key AS name", "representative")
+
+    labelled = splittable_join(nodes, merged, ["name"], "left")
+    labelled = store(labelled.selectExpr("node AS key", "id", "coalesce(representative, name) AS component"))
+    firsts = labelled.groupBy("component").agg(F.min(F.struct(F.col("id").isNull(), "id", "key")).alias("first"))
+    labelled = splittable_join(labelled, firsts, ["component"])
+    return store(labelled.selectExpr("key", "first.key AS representative", "first.id AS component_id"))
 
 
-def with_smallest_id(members: DataFrame, id_column: str, edges: DataFrame, store: Store) -> DataFrame:
-    """Add ``component_id``: the smallest id among the rows whose ``key`` is the same or connected by ``edges``."""
-    labelled = splittable_join(members, connected_components(edges, store), ["key"], "left")
-    labelled = store(labelled.withColumn("component", F.coalesce("component", "key")))
-    smallest = labelled.groupBy("component").agg(F.min(id_column).alias("component_id"))
-    return splittable_join(labelled, smallest, ["component"])
+def with_component(members: DataFrame, id_column: str, edges: DataFrame, store: Store) -> DataFrame:
+    """Add the :func:`representatives` of each row's ``key``. A row outside the graph has none, and keeps its own id."""
+    labelled = splittable_join(members, representatives(edges, store), ["key"], "left")
+    return labelled.withColumn("component_id", F.coalesce("component_id", id_column))
 
 
-def _label(edges: pa.Table) -> Columns:
+def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    if not (batches := list(batches)):
+        return
+    # Nodes are numbered as they first appear, so after this sort the smallest number is the representative.
+    edges = pa.Table.from_batches(batches).sort_by([("id", "ascending"), ("key", "ascending")])
     nodes = pa.concat_arrays([*edges["key"].chunks, *edges["other"].chunks]).dictionary_encode()
-    roots = roots_of(len(nodes.dictionary), *np.split(nodes.indices.to_numpy().astype(np.intp), 2))
-    return {"key": nodes.dictionary, "component": nodes.dictionary.take(roots)}
+    numbers = nodes.indices.to_numpy().astype(np.intp)
+    roots = roots_of(len(nodes.dictionary), *np.split(numbers, 2))
+    _, first_edges = np.unique(numbers, return_index=True)
+    yield {
+        "key": nodes.dictionary,
+        "representative": nodes.dictionary.take(roots),
+        "component_id": edges["id"].combine_chunks().take(first_edges[roots]),
+    }

@@ -18,14 +18,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.components import with_smallest_id
+from riskloom.llm.components import with_component
 from riskloom.llm.tasks import Columns, digest, flattened, map_groups
-from riskloom.llm.tiles import deal_into_tiles, link_tiles
+from riskloom.llm.tiles import deal_into_tiles, link_tiles, links_among_copies
 from riskloom.operators.joins import splittable_join
 from riskloom.sources.scratch import materialize, temporary_tables
 
 # Room for rounding in the tests that choose cells; it can only add visits.
 _SLACK = 1e-6
+_CELL = ["space", "cell"]
 
 
 def near_duplicate_vectors(
@@ -56,17 +57,16 @@ def near_duplicate_vectors(
     with temporary_tables(embeddings.sparkSession) as store:
         rows = store(rows)
         members = rows.where("key IS NOT NULL")
-        vectors = store(members.groupBy("key", "space", "embedding").agg(F.count("*").alias("copies")))
-        seats = store(_seats(vectors, math.sqrt(2 - 2 * threshold), cell_size, max_pivots))
-        tiles = deal_into_tiles(seats.withColumn("load", F.lit(1)), ["space", "cell"], cell_size).join(
-            vectors.drop("space"), "key"
-        )
-        links = store(link_tiles(tiles, ["space", "cell"], partial(_close, threshold)))
-
-        degrees = vectors.selectExpr("key", "copies - 1 AS n_links").unionByName(links.select("key", "n_links"))
-        degrees = degrees.groupBy("key").agg(F.sum("n_links").alias("n_links"))
-        counted = splittable_join(members.select("vec_id", "key"), degrees, ["key"])
-        linked = with_smallest_id(counted, "vec_id", links, store).select("vec_id", "n_links", "component_id")
+        equal = members.groupBy("key", "space", "embedding")
+        vectors = store(equal.agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")))
+        seats = store(_seats(vectors.drop("id", "copies"), math.sqrt(2 - 2 * threshold), cell_size, max_pivots))
+        tiles = deal_into_tiles(seats.withColumn("load", F.lit(1)), _CELL, cell_size)
+        links = store(link_tiles(tiles.join(vectors.drop("space"), "key"), _CELL, partial(_close, threshold)))
+
+        links = links.unionByName(links_among_copies(vectors))
+        degrees = links.groupBy("key").agg(F.sum("n_links").alias("n_links"))
+        counted = splittable_join(members.select("vec_id", "key"), degrees, ["key"], "left").fillna(0, "n_links")
+        linked = with_component(counted, "vec_id", links, store).select("vec_id", "n_links", "component_id")
         alone = rows.where("key IS NULL").selectExpr("vec_id", "0L AS n_links", "vec_id AS component_id")
         kept = F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(False))
         return materialize(linked.unionByName(alone).withColumn("kept", kept))

@@ -5,8 +5,8 @@
 2. Each text is verified against the most typical one of its family. Those that pass form a *core*: a
    cell known to be connected, so that a million near copies cost a million comparisons. The others
    form a second cell.
-3. A text visits every larger cell with which it shares a signature, and is verified against all its
-   residents, in tiles of bounded size. Residents meet each other too, except in a core.
+3. A text visits the cells with which it shares a signature, the smaller family travelling, and is verified
+   against all their residents, in tiles of bounded size. Residents meet each other too, except in a core.
 4. Connected components of the verified links give the classes.
 
 Sets are compared as 64-bit hashes of the shingles.
@@ -19,11 +19,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.components import with_smallest_id
+from riskloom.llm.components import with_component
 from riskloom.llm.prefix_index import index_texts
 from riskloom.llm.prefix_signatures import Similarity, shingle_sets
 from riskloom.llm.tasks import Columns, digest, flattened, list_column, map_texts, whole_text
-from riskloom.llm.tiles import deal_into_tiles, link_tiles
+from riskloom.llm.tiles import deal_into_tiles, link_tiles, links_among_copies
+from riskloom.operators.frames import union_by_name
 from riskloom.operators.joins import splittable_join
 from riskloom.session import concurrently
 from riskloom.sources.scratch import Store, materialize, temporary_tables
@@ -33,6 +34,7 @@ TILE_SHINGLES = 1 << 18
 TILE_TEXTS = 1024
 
 _MATRIX_COLUMNS = 2048
+_SEAT = ("key", "id", "copies", "load", "shingles")
 
 
 def near_duplicate_texts(
@@ -50,14 +52,8 @@ def near_duplicate_texts(
     """
     with temporary_tables(docs.sparkSession) as store:
         classes = _classes(docs, width, Similarity.of(threshold), count_links, store)
-        alone = F.col("size") == 0
-        result = classes.select(
-            "doc_id",
-            F.col("size").alias("n_shingles"),
-            F.when(alone, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"),
-            *([F.when(alone, 0).otherwise(F.col("n_links")).alias("n_links")] if count_links else []),
-        )
-        return materialize(result)
+        counts = ["n_links"] if count_links else []
+        return materialize(classes.select("doc_id", F.col("size").alias("n_shingles"), "component_id", *counts))
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -66,12 +62,9 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
     Of repeated rows one stays; a null id stays only for want of another. Wordless rows all stay.
     """
     with temporary_tables(docs.sparkSession) as store:
-        classes = _classes(docs, width, Similarity.of(threshold), False, store).where("size > 0")
-        rows = classes.groupBy("component", "component_id", "key", "doc_id").agg(F.count("*").alias("repeats"))
-        rows = store(rows.withColumn("first", F.col("doc_id").eqNullSafe(F.col("component_id"))))
-        winners = rows.where("first").groupBy("component").agg(F.min("key").alias("winner"))
-        judged = splittable_join(rows, winners, ["component"]).withColumn("stays", F.expr("first AND key = winner"))
-        affected = materialize(judged.where("NOT stays OR repeats > 1").selectExpr("struct(key, doc_id) AS id", "stays"))
+        linked = _classes(docs, width, Similarity.of(threshold), False, store).where("representative IS NOT NULL")
+        judged = linked.selectExpr("struct(key, doc_id) id", "key = representative AND doc_id <=> component_id stays")
+        affected = materialize(judged.groupBy("id", "stays").count().where("NOT stays OR count > 1"))
 
     identity = F.struct(digest(whole_text()).alias("key"), F.col("doc_id").cast("long").alias("doc_id"))
     keyed = docs.select(identity.alias("id"), F.struct("*").alias("row"))
@@ -88,53 +81,51 @@ def _classes(docs: DataFrame, width: int, similarity: Similarity, count_links: b
         tables = index_texts(texts, width, similarity, store_blocks)
         members, prefixes = concurrently(spark, [partial(store, table) for table in tables])
 
-    wanted = splittable_join(texts.select("key", "text"), prefixes.select("key"), ["key"], "left_semi")
-    distinct = wanted.groupBy("key").agg(F.count("*").alias("copies"), F.first("text").alias("text"))
-    sets = store(map_texts(distinct, partial(_sets, width), "shingles array<long>", ["key", "copies"]))
+    # An aggregate over both tables, unlike a join, merges the copies of a text before they are shuffled.
+    described = union_by_name([texts, prefixes.select("key", F.struct("*").dropFields("key").alias("prefix"))])
+    distinct = described.groupBy("key").agg(
+        F.min("doc_id").alias("id"),
+        F.count("text").alias("copies"),
+        *(F.first(name, ignorenulls=True).alias(name) for name in ("text", "prefix")),
+    )
+    wanted, carried = distinct.where("prefix IS NOT NULL OR copies > 1"), ["key", "id", "copies", "prefix"]
+    sets = store(map_texts(wanted, partial(_sets, width), "shingles array<long>", carried).where("size(shingles) > 0"))
 
-    in_core = _core_links(prefixes, sets, similarity)
-    in_core = store(in_core.limit(0) if count_links else in_core)
-    tiles = deal_into_tiles(store(_seats(prefixes, in_core, store)), ["cell"], TILE_SHINGLES).join(sets, "key")
-    links = store(link_tiles(tiles, ["cell"], partial(_similar, similarity)))
+    housed = store(_in_cells(sets.where("prefix IS NOT NULL"), similarity, with_cores=not count_links))
+    residents = housed.selectExpr(*_SEAT, "rank.cell", "true AS resident", "NOT rank.cell.core AS visitor")
+    visitors = store(_visits(housed)).selectExpr("*", "false AS resident", "true AS visitor")
+    tiles = deal_into_tiles(residents.unionByName(visitors), ["cell"], TILE_SHINGLES)
+    links = store(link_tiles(tiles, ["cell"], partial(_similar, similarity))).unionByName(links_among_copies(sets))
 
     if count_links:
-        degrees = sets.selectExpr("key", "copies - 1 AS n_links").unionByName(links.select("key", "n_links"))
-        unindexed = members.groupBy("key").agg((F.count("*") - 1).alias("n_links")).join(sets, "key", "left_anti")
-        degrees = degrees.unionByName(unindexed).groupBy("key").agg(F.sum("n_links").alias("n_links"))
-        members = splittable_join(members, degrees, ["key"])
-    return with_smallest_id(members, "doc_id", in_core.unionByName(links.select("key", "other")), store)
+        degrees = links.groupBy("key").agg(F.sum("n_links").alias("n_links"))
+        members = splittable_join(members, degrees, ["key"], "left").fillna(0, "n_links")
+    to_leaders = housed.where("rank.cell.core").selectExpr("key", "id", "leader AS other")
+    return with_component(members, "doc_id", union_by_name([links, to_leaders]), store)
 
 
 def _sets(width: int, part: pa.RecordBatch) -> Columns:
     return {"shingles": list_column(*shingle_sets(part["text"], width))}
 
 
-def _core_links(prefixes: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each ``key`` that links to the leader of its family, the ``other``; a leader links to itself."""
-    leaders = prefixes.groupBy("family").agg(F.min(F.struct("rarer", "key"))["key"].alias("key"))
-    leader_sets = leaders.join(sets, "key").selectExpr("family", "key AS other", "shingles AS other_shingles")
-    pairs = splittable_join(prefixes.select("key", "family").join(sets, "key"), leader_sets, ["family"])
-    sizes = (F.array_intersect("shingles", "other_shingles"), F.col("shingles"), F.col("other_shingles"))
-    return pairs.where(similarity.reached(*(F.size(own).cast("long") for own in sizes))).select("key", "other")
-
-
-def _seats(prefixes: DataFrame, in_core: DataFrame, store: Store) -> DataFrame:
-    """The cell that each text lives in, and the larger cells that hold one of its signatures."""
-    housed = prefixes.join(in_core, "key", "left").select(
-        "key",
-        "signatures",
-        F.struct("family", F.col("other").isNotNull().alias("core")).alias("cell"),
-        F.greatest("size", F.lit(TILE_SHINGLES // TILE_TEXTS)).alias("load"),
+def _in_cells(sets: DataFrame, similarity: Similarity, with_cores: bool) -> DataFrame:
+    """Each text with its family's ``leader``, and a ``rank`` that holds its ``cell`` and rises with the family's size."""
+    texts = sets.select("*", "prefix.*").withColumn("load", F.greatest("size", F.lit(TILE_SHINGLES // TILE_TEXTS)))
+    families = texts.groupBy("family").agg(
+        F.min(F.struct("rarer", "key", "size", "shingles")).alias("leader"), F.sum("load").alias("family_load")
     )
-    loads = housed.groupBy("cell").agg(F.sum("load").alias("cell_load"))
-    housed = store(splittable_join(housed, loads, ["cell"]).withColumn("rank", F.struct("cell_load", "cell")))
+    overlap = F.size(F.array_intersect("shingles", "leader.shingles")).cast("long")
+    core = F.lit(with_cores) & similarity.reached(overlap, F.col("size"), F.col("leader.size"))
+    rank = F.struct("family_load", F.struct("family", core.alias("core")).alias("cell")).alias("rank")
+    return splittable_join(texts, families, ["family"]).select(*_SEAT, "signatures", rank, F.col("leader.key").alias("leader"))
+
 
-    postings = housed.select("key", "load", "rank", F.explode("signatures").alias("signature"))
+def _visits(housed: DataFrame) -> DataFrame:
+    """Each text with every ``cell`` of higher rank that holds one of its signatures."""
+    postings = housed.select("key", "rank", F.explode("signatures").alias("signature"))
     hosts = postings.select("signature", F.col("rank").alias("host")).distinct()
-    met = splittable_join(postings, hosts, ["signature"]).where("rank < host")
-    visits = met.select("key", "load", "host.cell").distinct()
-    residents = housed.selectExpr("key", "load", "cell", "true AS resident", "NOT cell.core AS visitor")
-    return residents.unionByName(visits.selectExpr("*", "false AS resident", "true AS visitor"))
+    met = splittable_join(postings, hosts, ["signature"]).where("rank < host").select("key", "host.cell")
+    return met.repartition("key").distinct().join(housed.select(*_SEAT), "key")
 
 
 def _similar(similarity: Similarity, residents: pa.Table, visitors: pa.Table) -> np.ndarray:

@@ -39,6 +39,7 @@ def index_texts(texts: DataFrame, width: int, similarity: Similarity, store: Sto
 
     A prefix has its ``signatures``, and a ``family`` that near copies mostly share: the first token as
     frequent as the last one that the prefix needs. ``rarer`` counts the tokens before that one.
+    A text whose copies lie in several blocks gets the same prefix from each.
     """
     n_buckets = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUCKET_BYTES
     n_buckets = max(n_buckets, texts.sparkSession.sparkContext.defaultParallelism * 4)
@@ -49,8 +50,7 @@ def index_texts(texts: DataFrame, width: int, similarity: Similarity, store: Sto
     replies = map_groups(sent, ["buckets"], _count, "block long, bucket int, levels binary, shared binary")
     gathered = replies.groupBy("block").agg(F.collect_list(F.struct("bucket", "levels", "shared")).alias("replies"))
     answered = blocks.select("block", "keys", "counts", "owners").join(gathered, "block")
-    prefixes = map_batches(answered, partial(_prefixes, similarity), _PREFIXES).dropDuplicates(["key"])
-    return blocks.select(F.inline("members")), prefixes
+    return blocks.select(F.inline("members")), map_batches(answered, partial(_prefixes, similarity), _PREFIXES)
 
 
 def _blocks(width: int, n_buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

@@ -53,21 +53,27 @@ def deal_into_tiles(seats: DataFrame, cell: Sequence[str], tile_load: int) -> Da
 def link_tiles(tiles: DataFrame, cell: Sequence[str], linked: Linker) -> DataFrame:
     """Apply ``linked``, which gives a Boolean matrix of residents by visitors, to every tile.
 
-    Pairs never leave the task. For each ``key`` with a link in the tile it returns one ``other`` that it is
-    connected to there, and ``n_links``, the sum of its partners' ``copies``.
+    Pairs never leave the task. For each ``key`` with a link in the tile it returns its ``id``, one ``other``
+    that it is connected to there, and ``n_links``, the sum of its partners' ``copies``.
     """
     by = [*cell, "tile_row", "tile_column"]
-    return map_groups(tiles, by, partial(_summarise, linked), "key binary, other binary, n_links long")
+    return map_groups(tiles, by, partial(_summarise, linked), "key binary, id long, other binary, n_links long")
+
+
+def links_among_copies(distinct: DataFrame) -> DataFrame:
+    """In the form of :func:`link_tiles`, the links of rows to their own exact copies, which are never compared."""
+    return distinct.where("copies > 1").selectExpr("key", "id", "key AS other", "copies - 1 AS n_links")
 
 
 def _summarise(linked: Linker, tile: pa.Table) -> Columns:
     residents, visitors = tile.filter(tile["in_row"]), tile.filter(pc.invert(tile["in_row"]))
     if not residents.num_rows or not visitors.num_rows:
-        return {"key": [], "other": [], "n_links": []}
-    seats = pa.concat_tables([residents, visitors]).select(["key", "copies"])
+        return {"key": [], "id": [], "other": [], "n_links": []}
+    seats = pa.concat_tables([residents, visitors]).select(["key", "id", "copies"])
     keys = seats["key"].combine_chunks().dictionary_encode()
-    nodes, copies = keys.indices.to_numpy().astype(np.intp), np.zeros(len(keys.dictionary))
-    copies[nodes] = seats["copies"].to_numpy()
+    nodes = keys.indices.to_numpy().astype(np.intp)
+    distinct = seats.take(np.unique(nodes, return_index=True)[1])
+    copies = distinct["copies"].to_numpy()
 
     left, right = np.nonzero(linked(residents, visitors))
     left, right = nodes[left], nodes[residents.num_rows + right]
@@ -77,6 +83,7 @@ def _summarise(linked: Linker, tile: pa.Table) -> Columns:
     found = np.flatnonzero(n_links)
     return {
         "key": keys.dictionary.take(found),
+        "id": distinct["id"].take(found),
         "other": keys.dictionary.take(roots_of(len(copies), left, right)[found]),
         "n_links": n_links[found].astype(np.int64),
     }
