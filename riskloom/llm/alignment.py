@@ -21,7 +21,9 @@ def _aligned(own: np.ndarray, other: np.ndarray, start: int) -> list[int]:
     elif len(own) and len(other):
         half = len(own) // 2
         cut = np.argmax(_lengths(own[:half], other) + _lengths(own[half:][::-1], other[::-1])[::-1])
-        middle = _aligned(own[:half], other[:cut], start + head) + _aligned(own[half:], other[cut:], start + head + half)
+        middle = _aligned(own[:half], other[:cut], start + head) + _aligned(
+            own[half:], other[cut:], start + head + half
+        )
     return [*range(start, start + head), *middle, *range(end - tail, end)]
 
 

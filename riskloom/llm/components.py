@@ -28,9 +28,9 @@ def roots_of(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def representatives(edges: DataFrame, store: Store, depth: int = 0) -> DataFrame:
-    """For every ``key`` of a graph: ``component_id``, the smallest id that it reaches, and the ``representative`` with it.
+    """For every ``key`` of a graph: ``component_id``, the smallest id in reach, and the ``representative`` with it.
 
-    Edges are undirected: binary ``key`` and ``other``, and the ``id`` of ``key``. They are read several times.
+    Edges are undirected: binary ``key`` and ``other``, and the ``id`` of ``key``; every node is the ``key`` of one.
     Ids tie by key, and a null id comes last. In each round every node takes the name of its neighbour with
     the lowest hash, which shrinks any graph by a constant factor. A hub is pre-aggregated and its joins are split.
     """
@@ -45,7 +45,7 @@ def representatives(edges: DataFrame, store: Store, depth: int = 0) -> DataFrame
     for end in ("key", "other"):
         edges = splittable_join(edges.withColumnRenamed(end, "node"), nodes.drop("id"), ["node"])
         edges = edges.drop("node").withColumnRenamed("name", end)
-    between = edges.where("key != other").selectExpr("least(key, other) key", "greatest(key, other) other", "0 AS id")
+    between = edges.where("key != other").selectExpr("stack(2, key, other, other, key) AS (key, other)", "0 AS id")
     merged = representatives(store(between.distinct()), store, depth + 1).selectExpr("key AS name", "representative")
 
     labelled = splittable_join(nodes, merged, ["name"], "left")

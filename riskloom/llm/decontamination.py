@@ -10,10 +10,12 @@ the shingles that its largest item may miss. A contained item can then miss no m
 that, so the search loses nothing. Candidates are verified by exact containment of the shingles' texts.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.prefix_signatures import Similarity
+from riskloom.llm.similarity import Similarity
 from riskloom.operators.joins import splittable_join
 from riskloom.sources.scratch import Store, materialize, temporary_tables
 
@@ -31,7 +33,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, width: int = 5, th
     """The pairs ``doc_id``, ``item_id`` with a ``containment`` of ``threshold`` or more, and its two terms.
 
     These are ``n_shared`` and ``n_item_shingles``. Words are runs of letters and digits, in lower case. A text
-    of fewer than ``width`` words is one shingle, so so short an item is found only as a whole document. Null
+    of fewer than ``width`` words is one shingle, and such an item is found only as a whole document. Null
     and wordless texts match nothing. Repeated rows count once; rows that share an id, null included, are each
     judged by their own text. Other columns are ignored; an empty table gives no rows.
     """
@@ -50,7 +52,8 @@ def _contained(docs: DataFrame, benchmark: DataFrame, width: int, threshold: flo
     texts = docs.select(_row_identity(), "text")
     with temporary_tables(docs.sparkSession) as store:
         items = store(_items(benchmark, width, share))
-        sketches, shingles = _sketches(items, share), items.select("item", F.posexplode("shingles").alias("at", "shingle"))
+        sketches = _sketches(items, share)
+        shingles = items.select("item", F.posexplode("shingles").alias("at", "shingle"))
         index_bytes = shingles.agg(F.sum(F.octet_length("shingle") + _ROW_BYTES)).first()[0] or 0
         if sketches.count() * _ROW_BYTES <= BROADCAST_BYTES:
             sketches = F.broadcast(sketches)
@@ -79,7 +82,7 @@ def _with_words(rows: DataFrame) -> DataFrame:
     return rows.withColumn("words", F.array_remove(F.split(F.lower("text"), _NOT_WORD), "")).drop("text")
 
 
-def _each_shingle(width: int, form) -> Column:
+def _each_shingle(width: int, form: Callable[[Column], Column]) -> Column:
     """``form`` of the words of every shingle of the column ``words``; null if there are none."""
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - width + 1, F.lit(1)))
     return F.when(F.size("words") > 0, F.transform(starts, lambda start: form(F.slice("words", start, width))))
@@ -108,7 +111,9 @@ def _sketches(items: DataFrame, share: Similarity) -> DataFrame:
     k = F.least(_may_miss("partition_top", share) + SPARE_HASHES, F.col("size"))
     hashes = F.transform("shingles", lambda shingle: F.xxhash64(F.split(shingle, " ")))
     bottom_k = F.slice(F.array_sort(hashes), 1, k.cast("int"))
-    return partitioned.select("item", (k - F.col("may_miss")).alias("needed"), F.posexplode(bottom_k).alias("at", "hash"))
+    return partitioned.select(
+        "item", (k - F.col("may_miss")).alias("needed"), F.posexplode(bottom_k).alias("at", "hash")
+    )
 
 
 def _candidates(texts: DataFrame, sketches: DataFrame, width: int, store: Store) -> DataFrame:

@@ -112,7 +112,9 @@ def _inside(outer: Place, name: str, attributes: str) -> Place:
     """The place within an element that is opened at ``outer``."""
     values = {key: value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes.lower())}
     labels = " ".join(values.get(key, "") for key in ("class", "id", "role")).split()
-    words = {word for label in labels if not label.startswith(_DESCRIBES_CONTENT) for word in re.findall("[a-z]+", label)}
+    words = {
+        word for label in labels if not label.startswith(_DESCRIBES_CONTENT) for word in re.findall("[a-z]+", label)
+    }
     is_main = name == "main" or values.get("role") == "main"
     is_article = name == "article" or values.get("itemprop") == "articlebody"
     furniture = not is_main and name not in ("html", "body") and (

@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.components import with_component
 from riskloom.llm.prefix_index import index_texts
-from riskloom.llm.prefix_signatures import Similarity, shingle_sets
+from riskloom.llm.prefix_signatures import shingle_sets
+from riskloom.llm.similarity import Similarity
 from riskloom.llm.tasks import Columns, digest, flattened, list_column, map_texts, whole_text
 from riskloom.llm.tiles import deal_into_tiles, link_tiles, links_among_copies
 from riskloom.operators.frames import union_by_name
@@ -109,7 +110,7 @@ def _sets(width: int, part: pa.RecordBatch) -> Columns:
 
 
 def _in_cells(sets: DataFrame, similarity: Similarity, with_cores: bool) -> DataFrame:
-    """Each text with its family's ``leader``, and a ``rank`` that holds its ``cell`` and rises with the family's size."""
+    """Each text with its family's ``leader``, and a ``rank``: the family's size, then the text's ``cell``."""
     texts = sets.select("*", "prefix.*").withColumn("load", F.greatest("size", F.lit(TILE_SHINGLES // TILE_TEXTS)))
     families = texts.groupBy("family").agg(
         F.min(F.struct("rarer", "key", "size", "shingles")).alias("leader"), F.sum("load").alias("family_load")
@@ -117,7 +118,8 @@ def _in_cells(sets: DataFrame, similarity: Similarity, with_cores: bool) -> Data
     overlap = F.size(F.array_intersect("shingles", "leader.shingles")).cast("long")
     core = F.lit(with_cores) & similarity.reached(overlap, F.col("size"), F.col("leader.size"))
     rank = F.struct("family_load", F.struct("family", core.alias("core")).alias("cell")).alias("rank")
-    return splittable_join(texts, families, ["family"]).select(*_SEAT, "signatures", rank, F.col("leader.key").alias("leader"))
+    led = splittable_join(texts, families, ["family"])
+    return led.select(*_SEAT, "signatures", rank, F.col("leader.key").alias("leader"))
 
 
 def _visits(housed: DataFrame) -> DataFrame:

@@ -81,7 +81,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, search: Evol
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """Per sequence of packed pieces: ``sequence_id``, the ``doc_ids`` and ``offsets`` of its pieces, and its ``ids``."""
+    """Per packed sequence: ``sequence_id``, the ``doc_ids`` and ``offsets`` of its pieces, and its ``ids``."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
     return packed.groupBy("sequence_id").agg(in_order).select(
         "sequence_id",

@@ -98,7 +98,9 @@ def _in_runs(outlines: DataFrame, store: Store) -> DataFrame:
     shifts = [(part, start - first) for (part, first, _), start in zip(parts, starts)]
     ranked = ordered.join(F.broadcast(local_frame(outlines.sparkSession, shifts, "part int, shift long")), "part")
     ranked = ranked.select("key", "host", "path", "lines", (F.col("serial") + F.col("shift")).alias("rank"))
-    runs = F.sequence(F.expr(f"greatest(rank - {REACH}, 0) div {RUN_PAGES}"), F.expr(f"(rank + {REACH}) div {RUN_PAGES}"))
+    runs = F.sequence(
+        F.expr(f"greatest(rank - {REACH}, 0) div {RUN_PAGES}"), F.expr(f"(rank + {REACH}) div {RUN_PAGES}")
+    )
     return ranked.withColumn("run", F.explode(runs)).withColumn("own", F.expr(f"run = rank div {RUN_PAGES}"))
 
 

@@ -95,7 +95,9 @@ def _filler(chance: random.Random) -> str:
     """A few words of prose in very short sentences, now and then shouted, garbled or repeated."""
     words, sentence_start = [], chance.random() < 0.5
     for _ in range(chance.randint(0, 5)):
-        word = chance.choice([_written("~", chance)] * 5 + [chance.choice(FUNCTION_WORDS)] * 4 + [chance.choice("aioy")])
+        word = chance.choice(
+            [_written("~", chance)] * 5 + [chance.choice(FUNCTION_WORDS)] * 4 + [chance.choice("aioy")]
+        )
         word = word.upper() if chance.random() < 0.08 else word.capitalize() if sentence_start else word
         if chance.random() < 0.1:
             word = chance.choice([word, word, ""]) + chance.choice(string.punctuation) * chance.randint(1, 3)

@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.prefix_signatures import Similarity, frequency_levels, shingle_sets, signatures
+from riskloom.llm.prefix_signatures import frequency_levels, shingle_sets, signatures
+from riskloom.llm.similarity import Similarity
 from riskloom.llm.tasks import LARGE_ROWS, Columns, binary_column, bounds_of, map_batches, map_groups, text_slices
 from riskloom.sources.scratch import Store
 
@@ -118,7 +119,9 @@ def _shared_tokens(block: dict) -> tuple[np.ndarray, ...]:
     """The set size of each text, and the owner, level and value of all shared tokens, sorted in that order."""
     replies = sorted(block["replies"], key=lambda reply: reply["bucket"])
     levels = np.frombuffer(b"".join(reply["levels"] for reply in replies), np.uint8)
-    shared = np.concatenate([np.frombuffer(reply["shared"], _TOKEN) | np.int64(reply["bucket"] << 32) for reply in replies])
+    shared = np.concatenate(
+        [np.frombuffer(reply["shared"], _TOKEN) | np.int64(reply["bucket"] << 32) for reply in replies]
+    )
     counts, owners = np.frombuffer(b"".join(block["counts"]), _SMALL), np.frombuffer(block["owners"], _SMALL)
     sizes = np.bincount(owners, minlength=len(block["keys"]))
 

@@ -11,8 +11,6 @@ may lack, so no link is ever lost.
 
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
@@ -20,6 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
+from riskloom.llm.similarity import Similarity
 from riskloom.llm.tasks import bounds_of
 from riskloom.llm.words import as_strings
 
@@ -64,28 +63,6 @@ def frequency_levels(n_documents: np.ndarray) -> np.ndarray:
     return np.ceil(np.log2(n_documents)).astype(np.uint8)
 
 
-@dataclass(frozen=True)
-class Similarity:
-    """A Jaccard threshold as a ratio of whole numbers, so that no comparison is rounded."""
-
-    numerator: int
-    denominator: int
-
-    @classmethod
-    def of(cls, threshold: float) -> "Similarity":
-        if not 0 < threshold <= 1:
-            raise ValueError("the threshold must be above 0 and at most 1")
-        return cls(*Fraction(threshold).limit_denominator(1_000_000).as_integer_ratio())
-
-    def reached(self, overlap, size, other_size):
-        """Whether sets of these sizes and this overlap link. Numbers, arrays and Spark columns all work."""
-        return overlap * self.denominator >= (size + other_size - overlap) * self.numerator
-
-    def may_lack(self, size):
-        """How many tokens of a set of this size a partner can be without."""
-        return size * (self.denominator - self.numerator) // self.denominator
-
-
 def signatures(similarity: Similarity, size: int, tokens: Sequence[int], levels: Sequence[int]) -> list[int]:
     """The signatures of a set, given those of its ``size`` tokens that other documents have too, in global order.
 

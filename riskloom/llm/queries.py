@@ -35,7 +35,9 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.concat_ws(",", F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])))
+        return F.concat_ws(
+            ",", F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        )
 
     return found.select(
         "doc_id",
