@@ -1,12 +1,13 @@
-"""Bronze: the CSV feeds as they were delivered, either whole or cut into dated snapshots."""
+"""Bronze: the CSV feeds as they were delivered, either whole or cut into dated snapshots.
+
+Beside the feed's columns, ``_overlong_record`` keeps the whole text of any record with more fields than the header.
+"""
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
-from functools import partial
-from typing import TypeVar
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.errors import MissingInputError
@@ -17,32 +18,18 @@ from riskloom.lake.layout import Lake
 from riskloom.operators.casting import parsed_once
 from riskloom.operators.frames import local_frame, union_by_name
 from riskloom.schemas import FEEDS, Feed
-from riskloom.session import for_each, tuned
+from riskloom.session import for_each
 from riskloom.sources.csv_feeds import OVERLONG, Source, read_records
-from riskloom.sources.tables import has_table, replace_table
+from riskloom.sources.tables import replace_table
 
 log = logging.getLogger(__name__)
 
-T = TypeVar("T")
-
-# Adaptive execution cuts a stage that passed on no rows out of the plan, and with it what was counted there.
-_KEEP_EMPTY_STAGES = {
-    "spark.sql.adaptive.optimizer.excludedRules": "org.apache.spark.sql.execution.adaptive.AQEPropagateEmptyRelation"
-}
 
-
-def _store_records(records: DataFrame, feed: str, report_dir: str, store: Callable[[DataFrame], T]) -> T:
-    """Store a feed. Records with surplus fields are counted on the way, and kept whole in ``<feed>_overlong``."""
-    seen, report = Observation(), f"{feed}_overlong"
-    with tuned(records.sparkSession, _KEEP_EMPTY_STAGES):
-        stored = store(records.observe(seen, F.count(OVERLONG).alias("overlong")).drop(OVERLONG))
-    if overlong := seen.get["overlong"]:
-        log.warning(
-            "%d records of %s have more fields than the header; see %s in %s", overlong, feed, report, report_dir
-        )
-    if overlong or has_table(records.sparkSession, report_dir, report):
-        replace_table(records.select(F.col(OVERLONG).alias("record")).dropna(), report_dir, report)
-    return stored
+def _report_overlong(feed: str, stored: DataFrame) -> DataFrame:
+    """Warn of stored records with surplus fields, and return the feed's own columns."""
+    if overlong := stored.where(F.col(OVERLONG).isNotNull()).count():
+        log.warning("%d records of %s have more fields than the header; see bronze column %s", overlong, feed, OVERLONG)
+    return stored.drop(OVERLONG)
 
 
 def ingest_feeds(
@@ -62,8 +49,7 @@ def ingest_feeds(
             log.warning("skipped: %s", missing)
 
     def ingest(name: str) -> DataFrame:
-        store = partial(replace_table, folder=bronze_dir, name=name, compression="gzip")
-        return _store_records(delivered[name], name, bronze_dir, store)
+        return _report_overlong(name, replace_table(delivered[name], bronze_dir, name, "gzip"))
 
     return for_each(spark, delivered, ingest)
 
@@ -96,19 +82,16 @@ def ingest_snapshots(
     before it, and the opening one all earlier rows. The date is rewritten as ``yyyy-MM-dd``. A feed without
     a date column is copied whole into each.
     """
-
-    def store(rows: DataFrame) -> None:
-        run_date = F.col("run_date")
-        if date_column in rows.columns:
-            rows = parsed_once(rows.withColumn("run_date", F.expr(feed_date(date_column))), "run_date")
-            rows = rows.withColumn(date_column, run_date.cast("string"))
-        else:
-            rows = rows.withColumn("run_date", F.explode(F.lit(list(snapshot_dates))))
-        if opening:
-            rows = rows.withColumn("run_date", F.when(run_date < opening, opening).otherwise(next_run("run_date")))
-        lake.bronze(feed).replace(rows, snapshot_dates)
-
-    _store_records(read_records(lake.spark, source, feed.name), feed.name, lake.path("bronze"), store)
+    rows, run_date = read_records(lake.spark, source, feed.name), F.col("run_date")
+    if date_column in rows.columns:
+        rows = parsed_once(rows.withColumn("run_date", F.expr(feed_date(date_column))), "run_date")
+        rows = rows.withColumn(date_column, run_date.cast("string"))
+    else:
+        rows = rows.withColumn("run_date", F.explode(F.lit(list(snapshot_dates))))
+    if opening:
+        rows = rows.withColumn("run_date", F.when(run_date < opening, opening).otherwise(next_run("run_date")))
+    lake.bronze(feed).replace(rows, snapshot_dates)
+    _report_overlong(feed.name, lake.bronze(feed).read(snapshot_dates))
 
 
 def describe_snapshots(lake: Lake, snapshot_dates: Sequence[date]) -> DataFrame:

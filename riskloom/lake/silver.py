@@ -23,6 +23,7 @@ from riskloom.operators.frames import collect_bounded, union_by_name
 from riskloom.operators.validation import RULE, OnInvalid, Rule, Validation
 from riskloom.schemas import ATTRIBUTES, CLICK_MEASURES, CLICKSTREAM, FINANCIAL_CATEGORIES, FINANCIALS, LOANS, Feed
 from riskloom.session import concurrently
+from riskloom.sources.csv_feeds import OVERLONG
 
 _STRICT_FEEDS = (LOANS, FINANCIALS)
 
@@ -169,7 +170,7 @@ def run_silver(lake: Lake, feed: Feed, *run_dates: date, days: Sequence[date] |
     bronze = lake.bronze(feed).read(run_dates)
     if "snapshot_date" not in bronze.columns:
         bronze = bronze.withColumn("snapshot_date", F.col("run_date").cast("string"))
-    store_silver(lake, feed, bronze.drop("run_date"), days or run_dates, clustered=True)
+    store_silver(lake, feed, bronze.drop("run_date", OVERLONG), days or run_dates, clustered=True)
 
 
 def rule_audit(feeds: Mapping[Feed, DataFrame], as_of: date = EXTRACT_DATE) -> DataFrame:

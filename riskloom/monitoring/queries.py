@@ -253,7 +253,9 @@ def monitoring_action(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The models side by side at the latest monitored month, with a recommendation and alerts."""
     pairs = outcomes.matured_pairs(current_labels(spark, data_dir), _predictions(spark, data_dir))
-    return history.compare_latest(classification.performance(pairs, history.KEY), Thresholds.load())
+    pairs = materialize(pairs.select(*history.KEY, "label", "prediction_proba", "prediction_label"))
+    latest = pairs.where(pairs["snapshot_month"] == pairs.selectExpr("max(snapshot_month)").scalar())
+    return history.compare_latest(classification.performance(latest, history.KEY), Thresholds.load())
 
 
 def select_best_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from riskloom.errors import MissingInputError
 from riskloom.schemas import FEEDS, TABLE_SCHEMAS, Feed
 from riskloom.session import for_each, tuned
 from riskloom.sources import files
+from riskloom.sources.csv_feeds import OVERLONG
 
 
 def table_path(folder: str, name: str) -> str:
@@ -31,7 +32,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def read_feeds(spark: SparkSession, folder: str) -> dict[Feed, DataFrame]:
     """The tables of all four feeds."""
-    return for_each(spark, FEEDS, lambda feed: read_table(spark, folder, feed.name))
+    return for_each(spark, FEEDS, lambda feed: read_table(spark, folder, feed.name).drop(OVERLONG))
 
 
 def read_declared(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -16,6 +16,7 @@ from riskloom.operators.casting import apply_schema
 from riskloom.operators.frames import local_frame
 from riskloom.plans.restatement import restate_financials
 from riskloom.schemas import ATTRIBUTES, CLICKSTREAM, FEEDS, FINANCIALS, LOANS
+from riskloom.sources.csv_feeds import OVERLONG, Delivery
 from riskloom.sources.tables import read_table
 from tests.builders import feed_frame, row, write_feeds, write_tables
 from tests.compare import rows_of
@@ -44,6 +45,16 @@ class TestBronze:
         totals = set(rows_of(bronze.describe_tables(tables)))
         assert {(LOANS.name, "loan_id", 1, 0, 0), (LOANS.name, "tenure", 1, 1, 2)} < totals
 
+    def test_a_renamed_feed_is_found_and_a_record_with_surplus_fields_is_kept_whole(self, lake, tmp_path, caplog):
+        # A made-up person whose name has an unquoted comma.
+        record = "CUS_0x1,Doe, Jo,40,900-11-2222,Baker,1/1/23"
+        (tmp_path / "people.txt").write_text(f"{','.join(ATTRIBUTES.columns)}\n{record}\nCUS_0x2\n")
+        source = Delivery(str(tmp_path), {ATTRIBUTES.name: "people.txt"})
+        tables = bronze.ingest_feeds(lake.spark, source, lake.root, skip_missing=True)
+        assert tables[ATTRIBUTES.name].columns == list(ATTRIBUTES.columns) and "1 records of" in caplog.text
+        stored = read_table(lake.spark, lake.root, ATTRIBUTES.name)
+        assert rows_of(stored, "customer_id", OVERLONG) == [("CUS_0x1", record), ("CUS_0x2", None)]
+
     def test_a_snapshot_holds_its_own_day_with_the_date_rewritten(self, lake, tmp_path):
         days = ["1/1/23", " 1/1/2023", "2/1/23", "1/2/23", "soon"]
         source = write_feeds(

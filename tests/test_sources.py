@@ -12,7 +12,7 @@ from riskloom.sources import csv_feeds, files
 from riskloom.sources.progress import Progress
 from riskloom.sources.scratch import materialize, shared_folder, temporary_tables
 from riskloom.sources.snapshots import SnapshotTable, union_snapshots
-from tests.builders import ODD_TEXTS, feed_frame, row
+from tests.builders import ODD_TEXTS, feed_frame
 from tests.compare import in_order, rows_of
 
 JAN, MID_JAN, FEB = date(2023, 1, 1), date(2023, 1, 15), date(2023, 2, 1)
@@ -22,14 +22,14 @@ SCHEMA = "snapshot_date date, rule string, value string"
 class TestCsv:
     def test_awkward_text_survives_a_round_trip(self, spark, tmp_path):
         # Made-up names with everything that breaks a careless CSV writer.
-        names = [*ODD_TEXTS["name"], "a\r\nb", "a\rb", "\n", '"', '""', ",", "\t", "null", "\\N", "\x00", "﻿x"]
+        names = [*ODD_TEXTS["name"], "a\r\nb", "a\rb", "a\r", "\n", '"', '""', ",", "\t", "null", "\\N", "\x00", "﻿x"]
         csv_feeds.write_csv(
-            feed_frame(spark, ATTRIBUTES, [row(ATTRIBUTES, customer_id=name, name=name) for name in names]),
+            feed_frame(spark, ATTRIBUTES, [dict.fromkeys(ATTRIBUTES.columns, name) for name in names]),
             str(tmp_path),
             ATTRIBUTES.name,
         )
         read = csv_feeds.read_declared_csv(spark, str(tmp_path), ATTRIBUTES)
-        assert rows_of(read, "customer_id", "name") == in_order((name or None,) * 2 for name in names)
+        assert rows_of(read) == in_order((name or None,) * 6 for name in names)
 
     def test_another_header_fails_the_declared_read(self, spark, tmp_path):
         (tmp_path / "customer_attributes.csv").write_text(
@@ -38,6 +38,16 @@ class TestCsv:
         with pytest.raises(Exception, match="header|FAILED_READ_FILE"):
             csv_feeds.read_declared_csv(spark, str(tmp_path), ATTRIBUTES).collect()
 
+    def test_every_file_of_a_feed_has_its_header_checked_whatever_its_line_end(self, spark, tmp_path):
+        folder = tmp_path / "feed.csv"
+        folder.mkdir()
+        for number in range(20):
+            (folder / f"{number}.csv").write_text("id,text\n100,some text\n", newline=("\n", "\r\n")[number % 2])
+        assert rows_of(csv_feeds.read_csv(spark, str(tmp_path), "feed")) == [("100", "some text")] * 20
+        (folder / "swapped.csv").write_text("text,id\na,1\n")
+        with pytest.raises(Exception, match="header|FAILED_READ_FILE"):
+            csv_feeds.read_csv(spark, str(tmp_path), "feed")
+
     def test_undeclared_read_lowers_names_and_can_infer_types(self, spark, tmp_path):
         (tmp_path / "feed.csv").write_text("Customer_ID,Age,Rate\nx,3,0.5\n")
         inferred = csv_feeds.read_csv(spark, str(tmp_path), "feed", infer_types=True)
