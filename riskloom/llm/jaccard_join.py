@@ -23,17 +23,19 @@ from riskloom.llm.components import with_component
 from riskloom.llm.prefix_index import index_texts
 from riskloom.llm.prefix_signatures import shingle_sets
 from riskloom.llm.similarity import Similarity
-from riskloom.llm.tasks import Columns, digest, flattened, list_column, map_texts, whole_text
+from riskloom.llm.tasks import SLICE_BYTES, Columns, digest, flattened, list_column, map_texts, whole_text
 from riskloom.llm.tiles import deal_into_tiles, link_tiles, links_among_copies
 from riskloom.operators.frames import union_by_name
 from riskloom.operators.joins import splittable_join
-from riskloom.session import concurrently
+from riskloom.session import concurrently, tuned
 from riskloom.sources.scratch import Store, materialize, temporary_tables
 
 # A side of a tile holds about this many shingles, and at most about this many texts.
 TILE_SHINGLES = 1 << 18
 TILE_TEXTS = 1024
 
+# A batch is held both outside the JVM's heap and in Python, and Spark's default allows 64 MB.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(3 * SLICE_BYTES)}
 _MATRIX_COLUMNS = 2048
 _SEAT = ("key", "id", "copies", "load", "shingles")
 
@@ -51,7 +53,7 @@ def near_duplicate_texts(
     or wordless text has none and links with nothing. Each row is judged by its own text, so repeated rows
     link with each other; a null id never names a class. Other columns are ignored; no rows give no rows.
     """
-    with temporary_tables(docs.sparkSession) as store:
+    with temporary_tables(docs.sparkSession) as store, tuned(docs.sparkSession, _SMALL_BATCHES):
         classes = _classes(docs, width, Similarity.of(threshold), count_links, store)
         counts = ["n_links"] if count_links else []
         return materialize(classes.select("doc_id", F.col("size").alias("n_shingles"), "component_id", *counts))
@@ -62,7 +64,7 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
 
     Of repeated rows one stays; a null id stays only for want of another. Wordless rows all stay.
     """
-    with temporary_tables(docs.sparkSession) as store:
+    with temporary_tables(docs.sparkSession) as store, tuned(docs.sparkSession, _SMALL_BATCHES):
         linked = _classes(docs, width, Similarity.of(threshold), False, store).where("representative IS NOT NULL")
         judged = linked.selectExpr("struct(key, doc_id) id", "key = representative AND doc_id <=> component_id stays")
         affected = materialize(judged.groupBy("id", "stays").count().where("NOT stays OR count > 1"))
