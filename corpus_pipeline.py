@@ -31,11 +31,12 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by marks and bring ``n_chars`` up to date. No row goes, and a null text stays null."""
-    redacted = redact_personal_data(docs)
+    """Replace personal data by marks, and recount ``n_chars`` there. No row goes, and a null text stays null."""
     if "n_chars" not in docs.columns:
-        return redacted
-    return redacted.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
+        return redact_personal_data(docs)
+    before = F.struct(F.col("n_chars").alias("given"), F.xxhash64("text").alias("text_hash"))
+    redacted = redact_personal_data(docs.withColumn("n_chars", before))
+    return redacted.withColumn("n_chars", F.expr("if(xxhash64(text) = n_chars.text_hash, n_chars.given, length(text))"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
