@@ -1,17 +1,17 @@
 """The store of predictions, by model and by day or month of inference."""
 
-from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.dates import add_months, month_starts
 from riskloom.functions.periods import month_of
 from riskloom.operators.frames import collect_bounded, union_by_name
+from riskloom.operators.joins import splittable_join
 from riskloom.operators.latest import greatest_per_key
 from riskloom.sources import files
 from riskloom.sources.snapshots import SnapshotTable
@@ -61,8 +61,8 @@ class PredictionStore:
         self._finish_merge()
         rows = delivery.dropna(subset="loan_id").withColumn(_WAS_STORED, F.lit(False))
         if self.table.exists():
-            touched = self._model_days(rows)
-            stored = self.read([day for _, day in touched]).where(self._in_folders_of(touched))
+            days = [day for (day,) in collect_bounded(rows.select("inference_date").distinct(), "days")]
+            stored = self._in_folders_of(self.read(days), rows)
             rows = union_by_name([stored.withColumn(_WAS_STORED, F.lit(True)), rows])
         replace_table(greatest_per_key(rows, KEY, [*_NEWEST, _WAS_STORED]), self._merge_dir, "merged")
         files.append_journal(self.table.spark, self._merge_journal, "merged")
@@ -84,22 +84,14 @@ class PredictionStore:
         spark = self.table.spark
         if files.last_journal_entry(spark, self._merge_journal) == "merged":
             merged = read_table(spark, self._merge_dir, "merged")
-            self.publish(merged.where(self._in_folders_of(self._model_days(merged.where(~F.col(_WAS_STORED))))))
+            self.publish(self._in_folders_of(merged, merged.where(~F.col(_WAS_STORED))))
             files.append_journal(spark, self._merge_journal, "published")
 
-    @staticmethod
-    def _model_days(predictions: DataFrame) -> list[Row]:
-        return collect_bounded(predictions.select("model_id", "inference_date").distinct(), "model days", 1_000_000)
-
-    def _in_folders_of(self, model_days: Iterable[Row]) -> Column:
-        days_of = defaultdict(set)
-        for model_id, day in model_days:
-            days_of[model_id].add(day)
-        matches = (
-            (F.col("model_id") == model_id) & self.table.covers(days, "inference_date")
-            for model_id, days in days_of.items()
-        )
-        return reduce(or_, matches, F.lit(False))
+    def _in_folders_of(self, predictions: DataFrame, others: DataFrame) -> DataFrame:
+        """The predictions that are stored in the same folder as any of ``others``."""
+        folder = F.struct("model_id", month_of("inference_date") if self.table.monthly else "inference_date")
+        touched = others.select(folder.alias("_folder")).distinct()
+        return splittable_join(predictions.withColumn("_folder", folder), touched, ["_folder"]).drop("_folder")
 
 
 def backfill(

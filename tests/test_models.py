@@ -1,5 +1,6 @@
 """Training and scoring, on a small book with a planted signal and odd rows."""
 
+import re
 from dataclasses import replace
 from datetime import date
 from functools import partial
@@ -209,7 +210,11 @@ class TestMonthlyModels:
         lake = gold_lake(spark, book_tables)
         labelled = training_set(lake, RUN_DATE, worst_label_only=True)
         train = labelled.where("snapshot_date BETWEEN '2023-01-01' AND '2023-12-01'").toPandas()
-        beta, _ = newton_logistic(train, features=feature_names(labelled))
+        terms = sorted(train.loan_types.explode().dropna().unique())
+        for term in terms:
+            as_words = re.compile(rf"(?<!\w){re.escape(term)}(?!\w)", re.ASCII)
+            train[term] = [np.nan if own is None else float(any(map(as_words.search, own))) for own in train.loan_types]
+        beta, _ = newton_logistic(train, features=[*feature_names(labelled), *terms])
         model = train_monthly(lake, RUN_DATE, TrainingConfig.load(), ["model_1"])["model_1"].load()
         assert [model.intercept, *model.weights().values()] == pytest.approx(beta, abs=1e-3)
 
