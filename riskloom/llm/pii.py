@@ -22,7 +22,7 @@ from riskloom.llm.crf import Chain, fit_chain
 from riskloom.llm.pii_examples import starter_examples
 from riskloom.llm.pii_patterns import Span, pattern_spans
 from riskloom.llm.tasks import Columns, bounds_of, map_texts, whole_text
-from riskloom.llm.words import CharacterMap, WordMemo, Words, as_strings, split_words
+from riskloom.llm.words import CharacterMap, WordMemo, Words, as_strings, kept, split_words
 from riskloom.operators.frames import collect_bounded
 
 SPANS = "array<struct<kind string, start int, end int>>"
@@ -122,7 +122,6 @@ class _Types:
         return np.array(list(self._types)), types, np.union1d(words.bounds, np.flatnonzero(after_line_break))
 
 
-@lru_cache(maxsize=1)
 def _types_of(tagger: Tagger) -> _Types:
     return _Types(tagger.features)
 
@@ -152,7 +151,7 @@ def _fit(examples: Sequence[tuple[str, Sequence[Span]]]) -> Tagger:
 def _tagged(tagger: Tagger, texts: pa.Array) -> Iterator[tuple[int, Span]]:
     """The number of a text and a span in it, for all that the tagger finds."""
     words = split_words(texts)
-    labels = np.append(tagger.chain.decode(*_types_of(tagger).sequences(words)), 0)
+    labels = np.append(tagger.chain.decode(*kept(_types_of, tagger).sequences(words)), 0)
     positions = bounds_of(pc.utf8_length(words.values).to_numpy())
     for first in np.flatnonzero(labels % 2).tolist():
         end = first + 1

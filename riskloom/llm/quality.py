@@ -8,7 +8,7 @@ import string
 import zlib
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cache, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from riskloom.llm.factorization import SparseRows, descend, initial_parameters, probabilities
 from riskloom.llm.labelled import training_sample
 from riskloom.llm.tasks import Columns, flattened, list_column, map_groups, map_texts, whole_text
-from riskloom.llm.words import CharacterMap, WordMemo, Words, split_words
+from riskloom.llm.words import CharacterMap, WordMemo, Words, kept, split_words
 from riskloom.sources.scratch import temporary_tables
 
 # Metadata that any document has: the order of its size, and how far its characters lie beyond ASCII.
@@ -128,11 +128,6 @@ def _describe(words: list[str]) -> pa.FixedSizeListArray:
     return pa.FixedSizeListArray.from_arrays(pa.array(numbers, pa.uint32()), 1 + len(_CHARACTER_KINDS))
 
 
-@cache
-def _word_facts() -> WordMemo:
-    return WordMemo(_describe)
-
-
 def _statistics(words: Words, facts: np.ndarray, n_distinct: np.ndarray) -> np.ndarray:
     """``_N_STATISTICS`` numbers from 0 to 1 for each text. The first is constant, and serves as the bias."""
     hashes, lower, upper, digits, punctuation, symbols, line_breaks = facts.T
@@ -155,7 +150,7 @@ def _statistics(words: Words, facts: np.ndarray, n_distinct: np.ndarray) -> np.n
 def _features(part: pa.RecordBatch) -> SparseRows:
     """Each text's distinct words, scaled to unit length; its metadata; and each statistic, as a value and as a band."""
     words, n_rows = split_words(part["text"]), part.num_rows
-    facts = _word_facts().lookup(words.values).flatten().to_numpy().reshape(-1, 1 + len(_CHARACTER_KINDS))
+    facts = kept(WordMemo, _describe).lookup(words.values).flatten().to_numpy().reshape(-1, 1 + len(_CHARACTER_KINDS))
     hashed = np.sort(words.owners * WORD_FEATURES + facts[:, 0] % WORD_FEATURES)
     owners, word_features = np.divmod(hashed[np.diff(hashed, prepend=-1) > 0], WORD_FEATURES)
     n_distinct = np.bincount(owners, minlength=n_rows)

@@ -5,7 +5,7 @@ after ``n`` tokens therefore does not give the longest prefix that fits ``n``; t
 """
 
 from array import array
-from functools import lru_cache, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from riskloom.llm.bpe_prefixes import PrefixCounter, check_countable
 from riskloom.llm.tasks import Columns, bounds_of, flattened, list_column, map_texts, whole_text
 from riskloom.llm.tokenizing import read_tokenizer
-from riskloom.llm.words import WordMemo, split_words
+from riskloom.llm.words import WordMemo, kept, split_words
 
 
 def count_prefixes(docs: DataFrame, tokenizer: str) -> DataFrame:
@@ -57,14 +57,13 @@ def _steps(counter: PrefixCounter, words: list[str]) -> pa.ListArray:
     return list_column(pa.array(steps, pa.int8()), bounds)
 
 
-@lru_cache(maxsize=1)
 def _word_steps(definition: str) -> WordMemo:
     return WordMemo(partial(_steps, PrefixCounter(definition)))
 
 
 def _prefix_tokens(definition: str, part: pa.RecordBatch) -> Columns:
     words = split_words(part["text"], stops_apart=True)
-    steps, word_bounds = flattened(_word_steps(definition).lookup(words.values))
+    steps, word_bounds = flattened(kept(_word_steps, definition).lookup(words.values))
     starts = word_bounds[words.bounds]
     counts = np.zeros(len(steps) + part.num_rows, np.int32)
     for zeros, (start, end) in enumerate(zip(starts, starts[1:]), 1):

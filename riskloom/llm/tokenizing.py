@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 from riskloom.errors import MissingInputError
 from riskloom.llm.tasks import bounds_of, flattened, list_column
-from riskloom.llm.words import WordMemo, split_words
+from riskloom.llm.words import WordMemo, kept, split_words
 
 ID = np.dtype("<u4")
 
@@ -52,7 +52,6 @@ def _encode_words(tokenizer: Tokenizer, words: list[str]) -> pa.ListArray:
     return list_column(np.concatenate(ids), bounds_of(np.concatenate(lengths)))
 
 
-@lru_cache(maxsize=1)
 def _word_ids(definition: str) -> WordMemo:
     return WordMemo(partial(_encode_words, load_tokenizer(definition)))
 
@@ -60,6 +59,6 @@ def _word_ids(definition: str) -> WordMemo:
 def encode_documents(definition: str, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all texts, each followed by ``end_id``, and the bounds of each text among them."""
     words = split_words(texts, stops_apart=True)
-    ids, word_bounds = flattened(_word_ids(definition).lookup(words.values))
+    ids, word_bounds = flattened(kept(_word_ids, definition).lookup(words.values))
     bounds = word_bounds[words.bounds]
     return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))

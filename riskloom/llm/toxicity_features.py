@@ -4,13 +4,13 @@ import re
 import string
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from functools import lru_cache, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 
 from riskloom.llm.tasks import Columns, list_column, text_slices
-from riskloom.llm.words import WordMemo, Words, as_strings, split_words
+from riskloom.llm.words import WordMemo, Words, as_strings, kept, split_words
 
 # Common English insults and profanity. Other words and languages are learnt from the labels.
 INSULTS = frozenset(
@@ -72,7 +72,7 @@ def term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
 def dense_features(lexicon: Lexicon, part: pa.RecordBatch) -> Columns:
     """The ``FEATURES`` of every text, as one array."""
     words = split_words(part["text"])
-    facts = _word_facts(lexicon).lookup(words.values).flatten().to_numpy().reshape(-1, _N_FACTS)
+    facts = kept(_word_facts, lexicon).lookup(words.values).flatten().to_numpy().reshape(-1, _N_FACTS)
     *weights, second_person, capitals, punctuation, disguised = np.ascontiguousarray(facts.T)
     n_words, columns = np.maximum(words.counts, 1), []
     for weight in weights:
@@ -95,7 +95,6 @@ def _near(words: Words, abuse: np.ndarray, second_person: np.ndarray) -> np.ndar
     return np.bincount(rows, abuse[hits] / _FULL * (end > first), len(words.counts))
 
 
-@lru_cache(maxsize=1)
 def _word_facts(lexicon: Lexicon) -> WordMemo:
     return WordMemo(partial(_describe, {term: round(weight * _FULL) for term, weight in lexicon}))
 

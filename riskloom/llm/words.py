@@ -1,7 +1,9 @@
 """Cutting texts into words, and doing costly work once per distinct word."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Hashable
 from dataclasses import dataclass
+from functools import lru_cache
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -9,6 +11,8 @@ import pyarrow.compute as pc
 
 from riskloom.llm.tasks import bounds_of
 
+T = TypeVar("T")
+
 # Unicode's white space, within ASCII and beyond it.
 ASCII_SPACES = " \t\n\v\f\r"
 WIDE_SPACES = "".join(map(chr, [0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]))
@@ -124,6 +128,12 @@ class WordMemo:
         self._entry_at[_slots(self._words)] = np.arange(len(entries))
 
 
+@lru_cache(maxsize=1)
+def kept(make: Callable[..., T], *arguments: Hashable) -> T:
+    """``make(*arguments)``, kept between tasks. A worker keeps only the latest, so memos never pile up."""
+    return make(*arguments)
+
+
 def _slots(words: pa.StringArray) -> np.ndarray:
     """A hash of each word's length and of its first and last eight bytes."""
     data, edges = utf8_bytes(words)
