@@ -1,19 +1,25 @@
 """Reshaping, and small results whose size is checked before they leave the cluster."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from riskloom.errors import TooLargeError
 from riskloom.functions.sql import quoted
+from riskloom.session import tuned
 from riskloom.sources.scratch import materialize
 
+# Together these bound a small table at about 50 MB, whatever free text it holds.
 SMALL_ROWS = 50_000
+SMALL_ROW_BYTES = 1024
+
+_VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
+_COALESCE_CACHE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
 
 def named(columns: Mapping[str, Column]) -> list[Column]:
@@ -55,14 +61,29 @@ def collect_bounded(rows: DataFrame, what: str, limit: int = SMALL_ROWS) -> list
 
 
 def if_small(summary: DataFrame) -> DataFrame | None:
-    """The summary computed into the query plan, or ``None`` if it exceeds ``SMALL_ROWS`` rows."""
-    head = summary.limit(SMALL_ROWS + 1).toArrow()
-    if head.num_rows > SMALL_ROWS:
+    """The summary computed into the query plan, or ``None`` if it has too many rows or too long a row.
+
+    A row with over ``SMALL_ROW_BYTES`` of text or nested values is noticed on the executors and never leaves them.
+    """
+    variable = (F.col(quoted(field.name)) for field in summary.schema if isinstance(field.dataType, _VARIABLE_WIDTH))
+    row_bytes = F.octet_length(F.concat_ws("", *(column.cast("string") for column in variable)))
+    schema = summary.schema.toNullable()
+    short_row = F.when(row_bytes <= SMALL_ROW_BYTES, F.struct("*")).cast(schema)
+    rows = summary.select(short_row).limit(SMALL_ROWS + 1).toArrow()[0]
+    if len(rows) > SMALL_ROWS or rows.null_count:
         return None
-    return summary.sparkSession.createDataFrame(head, summary.schema)
+    return summary.sparkSession.createDataFrame(pa.table(rows.flatten(), summary.columns), schema)
+
 
+def pin(summary: DataFrame, when_small: Callable[[DataFrame], DataFrame] = lambda small: small) -> DataFrame:
+    """Compute a summary once for several uses: into the plan, through ``when_small``, or else into a scratch table.
 
-def pin(summary: DataFrame) -> DataFrame:
-    """Compute a summary once for several uses: into the plan if small, else into a scratch table."""
-    small = if_small(summary)
-    return materialize(summary) if small is None else small
+    It is cached only between the size check and the write, so that a large one is not computed for each of them.
+    """
+    with tuned(summary.sparkSession, _COALESCE_CACHE):
+        summary.persist()
+        try:
+            small = if_small(summary)
+            return materialize(summary) if small is None else when_small(small)
+        finally:
+            summary.unpersist()

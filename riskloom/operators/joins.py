@@ -7,8 +7,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.operators.frames import if_small
-from riskloom.sources.scratch import materialize
+from riskloom.operators.frames import pin
 
 _KEY_HASH = "_key_hash"
 
@@ -32,8 +31,7 @@ def same_key(left: str, right: str) -> Column:
 
 def lookup_table(summary: DataFrame) -> DataFrame:
     """Compute a per-group summary for :func:`attach`: broadcast if checked to be small, else stored."""
-    small = if_small(summary)
-    return materialize(summary) if small is None else F.broadcast(small)
+    return pin(summary, F.broadcast)
 
 
 def attach(rows: DataFrame, summary: DataFrame, by: Sequence[str], how: str = "inner") -> DataFrame:

@@ -263,3 +263,22 @@ def test_a_summary_beyond_the_size_check_is_stored_instead_of_broadcast(spark, m
     assert rows_of(attach(rows, summary, ["id"])) == [(number, 2 * number) for number in range(20)]
     with pytest.raises(TooLargeError):
         collect_bounded(rows, "rows", limit=19)
+
+
+@pytest.mark.parametrize("value", ["text", "array(text)", "struct(text)", "binary(text)"])
+def test_a_few_long_rows_are_stored_whole_instead_of_collected(spark, value):
+    texts = local_frame(spark, [(1, None), (2, "short"), (3, "é" * frames.SMALL_ROW_BYTES)], "id int, text string")
+    rows = texts.selectExpr("id", f"{value} AS value")
+    for kept, stored in ((rows, True), (rows.where("id < 3"), False), (rows.where("id < 0"), False)):
+        pinned = frames.pin(kept)
+        assert bool(pinned.inputFiles()) == stored
+        assert pinned.orderBy("id").collect() == kept.orderBy("id").collect()
+
+
+def test_a_large_summary_is_computed_once_and_leaves_no_cache(spark, monkeypatch):
+    monkeypatch.setattr(frames, "SMALL_ROWS", 5)
+    computed = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda number: computed.add(1) or number, "long")
+    summary = spark.range(20, numPartitions=2).groupBy(counted("id").alias("key")).count()
+    assert frames.pin(summary).count() == 20
+    assert computed.value == 20 and not summary.storageLevel.useMemory
