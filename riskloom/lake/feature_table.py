@@ -4,7 +4,7 @@ from collections.abc import Mapping
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.dates import EXTRACT_DATE
@@ -15,11 +15,11 @@ from riskloom.lake.imputation import fill_nulls
 from riskloom.lake.labels import OverdueWindow, overdue_labels
 from riskloom.lake.ledger import LOAN_KEY
 from riskloom.operators.casting import validly_dated
-from riskloom.operators.joins import splittable_join
 from riskloom.operators.quantiles import lower_medians
 from riskloom.operators.temporal import as_of_join
 from riskloom.schemas import ATTRIBUTES, CLICKSTREAM, FINANCIALS, LOANS, Feed
 from riskloom.session import concurrently
+from riskloom.sources.scratch import temporary_tables
 from riskloom.sources.tables import read_feeds, replace_table
 
 LABEL_TABLE = "loan_labels"
@@ -56,6 +56,7 @@ _REPORTED_FIGURES = (
     "amount_invested_monthly",
 )
 
+_TERMS = ("loan_amt", "tenure")
 _PERSONAL = {"age": "age", "occupation": "occupation"}
 _FINANCIAL = {
     **{name: name for name in (*_REPORTED_FIGURES, "credit_mix")},
@@ -72,8 +73,17 @@ def _history(rows: DataFrame, numbers: tuple[str, ...], features: Mapping[str, s
     )
 
 
+def application_terms() -> dict[str, Column]:
+    """Aggregates over a loan's ledger rows: whether there is an application, and the amount and term asked for."""
+    applied = F.col("installment_num") == 0
+    return {"applied": F.bool_or(applied), **{name: F.max(F.when(applied, F.col(name))) for name in _TERMS}}
+
+
 def feature_table(labels: DataFrame, silver: Mapping[Feed, DataFrame], as_of: date = EXTRACT_DATE) -> DataFrame:
-    """Give labelled loans their features. Loans without an application or attributes drop out."""
+    """Give labelled loans, which carry their :func:`application_terms`, their features.
+
+    Loans without an application or attributes drop out.
+    """
     attributes, financials = concurrently(
         labels.sparkSession,
         [
@@ -81,17 +91,11 @@ def feature_table(labels: DataFrame, silver: Mapping[Feed, DataFrame], as_of: da
             partial(_history, silver[FINANCIALS], (*_REPORTED_FIGURES, "total_emi_per_month"), _FINANCIAL, as_of),
         ],
     )
-    terms = (
-        silver[LOANS]
-        .where(F.col("installment_num") == 0)
-        .groupBy("loan_id")
-        .agg(F.max("loan_amt").alias("loan_amt"), F.max("tenure").alias("tenure"))
-    )
-    with_clicks = with_click_history(labels, silver[CLICKSTREAM], as_of=as_of)
+    with_clicks = with_click_history(labels.where("applied"), silver[CLICKSTREAM], as_of=as_of)
     histories = {"attributes": attributes, "financials": financials}
     known = as_of_join(with_clicks, "customer_id", "prediction_date", histories).dropna(subset="attributes")
     origins = {**dict.fromkeys(_PERSONAL, "attributes."), **dict.fromkeys(_FINANCIAL, "financials.")}
-    return splittable_join(known, terms, ["loan_id"]).select(*(origins.get(name, "") + name for name in COLUMNS))
+    return known.select(*(origins.get(name, "") + name for name in COLUMNS))
 
 
 def refresh_labels(
@@ -109,6 +113,14 @@ def refresh_gold(
     as_of: date = EXTRACT_DATE,
 ) -> DataFrame:
     """Replace the label and feature tables from the silver tables; return the stored feature table."""
-    silver = read_feeds(spark, silver_dir)
-    labels = refresh_labels(silver[LOANS], gold_dir, window, as_of)
-    return replace_table(feature_table(labels, silver, as_of), gold_dir, FEATURE_TABLE)
+    silver, terms = read_feeds(spark, silver_dir), application_terms()
+    with temporary_tables(spark) as store:
+        loans = store(overdue_labels(silver[LOANS], window, as_of, terms))
+        _, features = concurrently(
+            spark,
+            [
+                lambda: replace_table(loans.drop(*terms), gold_dir, LABEL_TABLE),
+                lambda: replace_table(feature_table(loans, silver, as_of), gold_dir, FEATURE_TABLE),
+            ],
+        )
+    return features

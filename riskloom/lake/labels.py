@@ -1,5 +1,6 @@
 """What counts as a default: arrears within a window of instalments, or days past due at one month."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
 
@@ -12,7 +13,7 @@ from riskloom.functions.periods import month_of
 from riskloom.lake.layout import Lake
 from riskloom.lake.ledger import LOAN_KEY, PREDICTION_MOB, SNAPSHOT_KEY, distinct_loans
 from riskloom.operators.casting import validly_dated
-from riskloom.operators.frames import stack
+from riskloom.operators.frames import named, stack
 from riskloom.operators.joins import splittable_join
 from riskloom.schemas import LOANS
 
@@ -55,10 +56,19 @@ class PastDue:
         return F.col("dpd") >= self.dpd
 
 
-def overdue_labels(ledger: DataFrame, window: OverdueWindow = OverdueWindow(), as_of: date = EXTRACT_DATE) -> DataFrame:
-    """Label every loan of the typed ledger. One too young to tell has label 0 and ``is_mature`` false."""
+def overdue_labels(
+    ledger: DataFrame,
+    window: OverdueWindow = OverdueWindow(),
+    as_of: date = EXTRACT_DATE,
+    per_loan: Mapping[str, Column] | None = None,
+) -> DataFrame:
+    """Label every loan of the typed ledger. One too young to tell has label 0 and ``is_mature`` false.
+
+    ``per_loan`` names further aggregates over each loan id's rows, which are computed in the same shuffle.
+    """
+    per_loan = per_loan or {}
     outcomes = ledger.groupBy("loan_id").agg(
-        F.max(window.breached).alias("defaulted"), F.max("installment_num").alias("last_installment")
+        F.max(window.breached).alias("defaulted"), F.max("installment_num").alias("last_installment"), *named(per_loan)
     )
     return splittable_join(distinct_loans(ledger, as_of), outcomes, ["loan_id"]).select(
         *LOAN_KEY,
@@ -66,6 +76,7 @@ def overdue_labels(ledger: DataFrame, window: OverdueWindow = OverdueWindow(), a
         F.add_months("loan_start_date", window.last).alias("observation_date"),
         holds(F.col("defaulted")).cast("int").alias("label"),
         holds(F.col("last_installment") >= window.last).alias("is_mature"),
+        *per_loan,
     )
 
 
