@@ -4,6 +4,8 @@ Each stage takes a session, the documents that the stage before it kept, and the
 the last return the columns that they were given, whatever those are, and no rows for no rows.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,10 +56,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each result is written to the shared folder and read again."""
+    """Apply all stages to the folder's documents. Each result is written to the shared folder and read again.
+
+    A result is removed as soon as the next one is written, so no more than two copies of the corpus are stored.
+    """
     *filters, (_, last) = STAGES
     docs = read_table(spark, sf_dir, "documents")
-    with temporary_tables(spark) as store:
+    with ExitStack() as latest:
         for _, stage in filters:
-            docs = store(stage(spark, docs, sf_dir))
+            with latest.pop_all():
+                store = latest.enter_context(temporary_tables(spark))
+                docs = store(stage(spark, docs, sf_dir))
         return materialize(last(spark, docs, sf_dir))
