@@ -11,6 +11,7 @@ import pytest
 
 import corpus_pipeline
 from riskloom.llm import queries
+from riskloom.sources import files
 from riskloom.sources.scratch import materialize
 from riskloom.sources.tables import read_table
 from tests.compare import rows_of
@@ -59,9 +60,8 @@ def test_each_stage_acts_on_its_own_case_and_the_run_chains_them(spark, planted)
     assert rows_of(docs.where(f"doc_id = {PRIVATE}"), "text", "n_chars") == [(redacted, len(redacted))]
 
     pieces = corpus_pipeline.run(spark, folder).collect()
-    assert Counter(
-        piece.doc_id for piece in pieces if piece.piece == 0
-    ) == Counter(row.doc_id for row in docs.collect())
+    packed = Counter(piece.doc_id for piece in pieces if piece.piece == 0)
+    assert packed == Counter(row.doc_id for row in docs.collect())
     checksums = {piece.doc_id: piece.ids_crc32 for piece in pieces if piece.doc_id in texts}
     assert checksums == {
         doc_id: checksum(queries.WORD_TOKENIZER, text)
@@ -69,6 +69,20 @@ def test_each_stage_acts_on_its_own_case_and_the_run_chains_them(spark, planted)
     }
 
 
+def test_a_stages_table_goes_once_the_next_is_written_and_the_input_stays(spark, planted, monkeypatch):
+    inputs, still_there = [], []
+
+    def stage(spark, docs, folder):
+        inputs.append(docs.inputFiles()[0])
+        still_there.append([files.exists(spark, path) for path in inputs])
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("unchanged", stage)] * 4)
+    assert corpus_pipeline.run(spark, planted[0]).count() == read_table(spark, planted[0], "documents").count()
+    assert still_there == [[True], [True, True], [True, False, True], [True, False, False, True]]
+    assert not files.exists(spark, inputs[-1])
+
+
 def test_every_stage_takes_an_empty_table(spark, planted):
     nothing = materialize(read_table(spark, planted[0], "documents").limit(0))
     assert all(stage(spark, nothing, planted[0]).isEmpty() for _, stage in corpus_pipeline.STAGES)
