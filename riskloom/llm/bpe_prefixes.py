@@ -18,6 +18,7 @@ from itertools import accumulate, pairwise
 from typing import Any
 
 from riskloom.llm.tokenizing import load_tokenizer
+from riskloom.llm.word_encoder import WordEncoder
 from riskloom.llm.words import ASCII_SPACES, WIDE_SPACES
 
 _MEMO_ENTRIES = 200_000
@@ -56,6 +57,7 @@ class PrefixCounter:
         normalizer = self._tokenizer.normalizer
         self._normalize = normalizer.normalize_str if normalizer is not None else str
         self._pre_tokenize = self._tokenizer.pre_tokenizer.pre_tokenize_str
+        self._plain_symbols = WordEncoder(self._tokenizer).symbols
         self._drops_space = not self._encoded_length(ASCII_SPACES)
         self._splitting_marks = ["'", *(token["content"] for token in settings["added_tokens"])]
         self._marker = model.get("end_of_word_suffix") or ""
@@ -75,6 +77,11 @@ class PrefixCounter:
 
     def _regular_counts(self, word: str) -> list[int] | None:
         """Counts for a word whose prefixes are normalised and split just as it is; else ``None``."""
+        if symbols := self._plain_symbols(word):
+            by_byte = self._piece_counts(symbols, 0)
+            if len(symbols) == len(word):
+                return by_byte
+            return [by_byte[size - 1] for size in accumulate(map(len, map(self._plain_symbols, word)))]
         if self._drops_space and _SPACES.issuperset(word):
             return [0] * len(word)
         normal = self._normalize(word)

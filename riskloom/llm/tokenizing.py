@@ -1,7 +1,7 @@
 """Token ids exactly as the ``tokenizers`` library gives them, which is asked only once for each distinct word."""
 
 import os
-from functools import lru_cache, partial
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -9,12 +9,10 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 from riskloom.errors import MissingInputError
-from riskloom.llm.tasks import bounds_of, flattened, list_column
+from riskloom.llm.tasks import flattened
+from riskloom.llm.word_encoder import WordEncoder
 from riskloom.llm.words import WordMemo, kept, split_words
 
-ID = np.dtype("<u4")
-
-_WORDS_PER_CALL = 512
 _PROBE = "It's one  text,\n\n\tcut 4 ways. "
 
 
@@ -28,7 +26,7 @@ def read_tokenizer(path: str) -> str:
         raise MissingInputError(f"there is no tokenizer at {file}")
     definition = file.read_text(encoding="utf-8")
     tokenizer = load_tokenizer(definition)
-    by_word = _encode_words(tokenizer, split_words(pa.array([_PROBE]), stops_apart=True).values.to_pylist())
+    by_word = WordEncoder(tokenizer)(split_words(pa.array([_PROBE]), stops_apart=True).values.to_pylist())
     if by_word.flatten().to_pylist() != tokenizer.encode(_PROBE, add_special_tokens=False).ids:
         raise ValueError(f"{file} does not encode a text word by word")
     return definition
@@ -42,18 +40,8 @@ def load_tokenizer(definition: str) -> Tokenizer:
     return tokenizer
 
 
-def _encode_words(tokenizer: Tokenizer, words: list[str]) -> pa.ListArray:
-    ids, lengths = [np.zeros(0, ID)], [np.zeros(0, np.int64)]
-    for first in range(0, len(words), _WORDS_PER_CALL):
-        some = words[first : first + _WORDS_PER_CALL]
-        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        ids.append(np.array(encoding.ids, ID))
-        lengths.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
-    return list_column(np.concatenate(ids), bounds_of(np.concatenate(lengths)))
-
-
 def _word_ids(definition: str) -> WordMemo:
-    return WordMemo(partial(_encode_words, load_tokenizer(definition)))
+    return WordMemo(WordEncoder(load_tokenizer(definition)))
 
 
 def encode_documents(definition: str, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:

@@ -1,18 +1,22 @@
 """Word splitting, token files and prefix counts, against the tokenizer library itself."""
 
 import random
+import sys
+import unicodedata
 
 import hypothesis
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
 
 from riskloom.errors import MissingInputError
 from riskloom.llm import rans, token_counts, words
 from riskloom.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
 from riskloom.llm.token_files import read_token_files, write_token_files
 from riskloom.llm.tokenizing import encode_documents, load_tokenizer, read_tokenizer
+from riskloom.llm.word_encoder import WordEncoder
 from tests.compare import in_order, rows_of
 from tests.llm.corpus import documents, odd_documents, prose
 
@@ -35,14 +39,41 @@ DEFINITIONS = {name: read_tokenizer(name) for name in (BYTE_TOKENIZER, WORD_TOKE
 @pytest.mark.parametrize("name", DEFINITIONS)
 @hypothesis.settings(deadline=None, max_examples=150, database=None, derandomize=True)
 @hypothesis.given(AWKWARD_TEXTS)
-def test_ids_and_the_count_of_every_prefix_are_the_librarys(name, texts):
+def test_ids_are_the_librarys(name, texts):
     ids, bounds = encode_documents(DEFINITIONS[name], pa.array(texts), 0)
     assert [own.tolist() for own in np.split(ids, bounds[1:-1])] == [[*library_ids(name, text), 0] for text in texts]
+
+
+@pytest.mark.parametrize("name", DEFINITIONS)
+@hypothesis.settings(deadline=None, max_examples=150, database=None, derandomize=True)
+@hypothesis.given(AWKWARD_TEXTS)
+def test_the_count_of_every_prefix_is_the_librarys(name, texts):
     counts = token_counts._prefix_tokens(DEFINITIONS[name], pa.record_batch({"text": texts}))["prefix_tokens"]
     expected = [[len(library_ids(name, text[:end])) for end in range(len(text) + 1)] for text in texts]
     assert counts.to_pylist() == expected
 
 
+@pytest.mark.parametrize("name", DEFINITIONS)
+def test_every_cased_letter_is_encoded_as_the_library_does_in_any_setting(name):
+    letters = [letter for letter in map(chr, range(sys.maxunicode)) if unicodedata.category(letter) in ("Ll", "Lu")]
+    around, chance = ["", "", " ", "  ", "\n", "\r\n\t", ' ("', ".", '?!")', "'", "." * 40], random.Random(2)
+    asked = [
+        f"{chance.choice(around)}{body}{chance.choice(around)}"
+        for letter in letters
+        for body in (letter, f"s{letter}", f"{letter}re{chance.choice(letters)}")
+    ]
+    tokenizer = load_tokenizer(DEFINITIONS[name])
+    assert WordEncoder(tokenizer)(asked).to_pylist() == [tokenizer.encode(word).ids for word in asked]
+
+
+@pytest.mark.parametrize("added", ["zzq", " zzq.", "?!"])
+def test_an_added_token_inside_a_plain_word_is_honoured(added):
+    tokenizer = Tokenizer.from_str(DEFINITIONS[BYTE_TOKENIZER])
+    tokenizer.add_tokens([added])
+    asked = [" azzqb", " zzq.", " what?!"]
+    assert WordEncoder(tokenizer)(asked).to_pylist() == [tokenizer.encode(word).ids for word in asked]
+
+
 def test_a_full_memo_forgets_without_confusing_words(monkeypatch):
     monkeypatch.setattr(words, "MEMO_BYTES", 2000)
     memo, chance = words.WordMemo(lambda some: pa.array([word[::-1] for word in some], pa.string())), random.Random(1)
