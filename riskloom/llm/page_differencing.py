@@ -7,7 +7,9 @@ shares with both are deleted. Two, because a single neighbour often has a paragr
 Differencing cannot see what changes from page to page, such as adverts and comments, and a host may
 have only one page. So the markup is consulted afterwards; see :func:`main_lines`.
 
-Only line hashes are sorted and compared, in runs of bounded length, so the size of a host does not matter.
+Partners are the nearest of the whole host. Up to three passes find them, each for the pages that could still have
+a nearer one: among the pages adjacent in URL order, among those that share a line, and among all usable ones.
+Only line hashes are sorted and compared, in runs of bounded length, so no task holds a whole host.
 """
 
 import os
@@ -23,13 +25,15 @@ from xxhash import xxh3_64_intdigest
 
 from riskloom.llm.alignment import common_subsequence
 from riskloom.llm.html_lines import ARTICLE, PAGE, PROSE, Line, page_lines
+from riskloom.llm.page_neighbours import SEARCHES, nearest_in_lists
 from riskloom.llm.tasks import Columns, bounds_of, digest, flattened, map_groups, map_texts, whole_text
 from riskloom.llm.words import as_strings
-from riskloom.operators.frames import local_frame
+from riskloom.operators.frames import local_frame, union_by_name
 from riskloom.operators.joins import splittable_join
 from riskloom.sources.scratch import Store, materialize, temporary_tables
 
-# A page takes the nearest ``PARTNERS`` usable pages among the ``REACH`` before and after it in URL order.
+# A page takes the nearest ``PARTNERS`` usable pages of its host. A pass tries ``REACH`` candidates on either side;
+# any number from ``PARTNERS`` up gives the same result.
 PARTNERS = 2
 REACH = 4
 
@@ -52,8 +56,8 @@ def extract_main_text(pages: DataFrame, use_markup: bool = True) -> DataFrame:
     rows = rows.select("*", url.alias("address"), digest(F.concat(F.sha2(url, 256), "text")).alias("key"))
     with temporary_tables(pages.sparkSession) as store:
         outlines = map_texts(rows, _outlines, "host string, path string, lines array<long>", ["key"])
-        runs = _in_runs(store(outlines.where("host != ''").dropDuplicates(["key"])), store)
-        shared = materialize(map_groups(runs, ["run"], _difference, "key binary, shared array<int>, n_partners int"))
+        ranked = _ranked(store(outlines.where("host != ''").dropDuplicates(["key"])), store)
+        shared = materialize(_shared_lines(ranked, store))
     paired = splittable_join(rows.drop("address"), shared, ["key"], "left").fillna(0, "n_partners")
     adds = "text string, n_shared_lines int"
     extracted = map_texts(paired, partial(_main_texts, use_markup), adds, ["page_id", "url", "n_partners"])
@@ -88,8 +92,8 @@ def _outlines(part: pa.RecordBatch) -> Columns:
     }
 
 
-def _in_runs(outlines: DataFrame, store: Store) -> DataFrame:
-    """Number the pages in URL order, and put each in its own ``run`` and in any other that it is within reach of."""
+def _ranked(outlines: DataFrame, store: Store) -> DataFrame:
+    """Number the pages in URL order. Copies get the same ``outline``, and versions of a page the same ``base``."""
     places = {"part": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
     ordered = store(outlines.orderBy("host", "path", "key").withColumns(places))
     # One row per partition of the sort.
@@ -98,32 +102,105 @@ def _in_runs(outlines: DataFrame, store: Store) -> DataFrame:
     shifts = [(part, start - first) for (part, first, _), start in zip(parts, starts)]
     ranked = ordered.join(F.broadcast(local_frame(outlines.sparkSession, shifts, "part int, shift long")), "part")
     ranked = ranked.select("key", "host", "path", "lines", (F.col("serial") + F.col("shift")).alias("rank"))
+    base = F.substring_index("path", "?", 1)
+    return ranked.withColumns({"outline": F.xxhash64("host", "lines"), "base": F.xxhash64(base)})
+
+
+def _shared_lines(ranked: DataFrame, store: Store) -> DataFrame:
+    """``key``, ``shared`` and ``n_partners`` of every page that has a partner."""
+
+    def differenced(runs: DataFrame) -> DataFrame:
+        schema = "key binary, rank long, shared array<int>, n_partners int, settled boolean"
+        return store(map_groups(runs.drop("outline", "base"), ["run"], _difference, schema))
+
+    passes = [differenced(_with_adjacent(ranked))]
+    for listing in (_listed_by_line, _listed_by_use):
+        unsettled = passes[-1].where("NOT settled").select("rank", F.lit(True).alias("asks"))
+        if unsettled.isEmpty():
+            break
+        entries = listing(ranked.join(unsettled, "rank", "left").fillna(False, "asks"))
+        passes.append(differenced(_with_found(ranked, nearest_in_lists(entries, REACH, store))))
+    return union_by_name(passes).where("settled AND n_partners > 0").select("key", "shared", "n_partners")
+
+
+def _with_adjacent(ranked: DataFrame) -> DataFrame:
+    """Put each page in its own ``run``, with the ranks ``near`` it, and in any other that it is within reach of."""
     runs = F.sequence(
         F.expr(f"greatest(rank - {REACH}, 0) div {RUN_PAGES}"), F.expr(f"(rank + {REACH}) div {RUN_PAGES}")
     )
-    return ranked.withColumn("run", F.explode(runs)).withColumn("own", F.expr(f"run = rank div {RUN_PAGES}"))
+    sides = f"array(sequence(rank - 1, rank - {REACH}), sequence(rank + 1, rank + {REACH}))"
+    near = F.expr(f"if(run = rank div {RUN_PAGES}, {sides}, NULL)")
+    return ranked.withColumn("run", F.explode(runs)).withColumn("near", near)
+
+
+def _listed_by_line(pages: DataFrame) -> DataFrame:
+    """A list for each line of a host, of the pages that have it."""
+    return pages.withColumn("line", F.explode(F.array_distinct("lines"))).withColumn("list", F.xxhash64("host", "line"))
+
+
+def _listed_by_use(pages: DataFrame) -> DataFrame:
+    """A list for each outline that asks, of its pages and all that are usable for it.
+
+    Only pages that several of their candidates wholly contain get here. Their copies share one scan of the host.
+    """
+    asking = pages.where("asks").withColumn("list", F.col("outline"))
+    wanted = asking.select("host", "list", F.col("lines").alias("wanted")).dropDuplicates(["list"])
+    in_order = "aggregate(lines, 0, (matched, line) -> matched + int(get(wanted, matched) <=> line))"
+    paired = splittable_join(pages.withColumn("asks", F.lit(False)), wanted, ["host"])
+    usable = paired.where(f"arrays_overlap(lines, wanted) AND {in_order} < size(wanted)")
+    return asking.unionByName(usable.drop("wanted"))
+
+
+def _with_found(ranked: DataFrame, found: DataFrame) -> DataFrame:
+    """Put each page in its own ``run``, with the ranks ``near`` it over all its lists, and those pages beside it."""
+    sides = (
+        F.slice(F.sort_array(F.array_distinct(F.flatten(F.collect_list(name))), step > 0), 1, REACH)
+        for name, (step, _) in SEARCHES.items()
+    )
+    members = (
+        found.withColumn("run", F.expr(f"rank div {RUN_PAGES}"))
+        .repartition("run")
+        .groupBy("run", F.col("rank").alias("page"))
+        .agg(F.array(*sides).alias("near"))
+        .withColumn("rank", F.explode(F.array_union(F.array("page"), F.flatten("near"))))
+        .groupBy("run", "rank")
+        .agg(F.first(F.expr("if(rank = page, near, NULL)"), ignorenulls=True).alias("near"))
+    )
+    return splittable_join(members, ranked, ["rank"])
 
 
 def _difference(run: pa.Table) -> Columns:
-    run = run.sort_by("rank")
-    hosts, paths = run["host"].to_pylist(), run["path"].to_pylist()
+    """Align each page with the best of those ``near`` it. It is ``settled`` if none beyond them can be better."""
+    ranks, hosts, paths, near = (run[name].to_pylist() for name in ("rank", "host", "path", "near"))
     hashes, bounds = flattened(run["lines"])
-    lines, own = np.split(hashes, bounds[1:-1]), np.flatnonzero(run["own"].to_numpy())
-    shared, n_partners = [], []
+    lines, own = np.split(hashes, bounds[1:-1]), np.flatnonzero(run["near"].is_valid().to_numpy())
+    places = {(host, rank): at for at, (host, rank) in enumerate(zip(hosts, ranks))}
+    shared, n_partners, settled = [], [], []
     for page in own.tolist():
-        around = range(max(page - REACH, 0), min(page + REACH + 1, len(hosts)))
-        near = [other for other in around if other != page and hosts[other] == hosts[page]]
-        near.sort(key=lambda other: (_remoteness(paths[page], paths[other]), abs(other - page)))
+        sides = [[places[hosts[page], rank] for rank in side if (hosts[page], rank) in places] for side in near[page]]
+        distances = {
+            other: (*_remoteness(paths[page], paths[other]), abs(ranks[other] - ranks[page]), ranks[other])
+            for other in set().union(*sides)
+        }
+        # Pages that a full side leaves out are further away than its last one.
+        horizons = [
+            (versions, *distances[side[-1]][1:])
+            for side, (_, versions) in zip(sides, SEARCHES.values())
+            if len(side) == REACH
+        ]
         alignments = []
-        for other in near:
+        for other in sorted(distances, key=distances.get):
             aligned = common_subsequence(lines[page], lines[other])
             if 0 < len(aligned) < len(lines[page]):
                 alignments.append(set(aligned.tolist()))
             if len(alignments) == PARTNERS:
+                horizons = [horizon for horizon in horizons if horizon < distances[other]]
                 break
         shared.append(sorted(set.intersection(*alignments)) if alignments else [])
         n_partners.append(len(alignments))
-    return {"key": run["key"].take(own), "shared": shared, "n_partners": n_partners}
+        settled.append(not horizons or len(lines[page]) < 2)
+    identity = {name: run[name].take(own) for name in ("key", "rank")}
+    return {**identity, "shared": shared, "n_partners": n_partners, "settled": settled}
 
 
 def _remoteness(path: str, other: str) -> tuple[bool, int]:

@@ -1,12 +1,13 @@
 """Reading HTML, aligning lines, and differencing pages. All sites and pages are made up."""
 
+import os
 import random
 from functools import cache
 
 import numpy as np
 import pytest
 
-from riskloom.llm import page_differencing
+from riskloom.llm import page_differencing, page_neighbours
 from riskloom.llm.alignment import common_subsequence
 from riskloom.llm.html_lines import page_lines
 from riskloom.llm.page_differencing import extract_main_text, main_lines
@@ -97,3 +98,51 @@ def test_copies_chance_repeats_and_odd_rows_keep_their_text(spark):
     ) == in_order((*case[:2], case[3]) for case in cases)
     assert extract_main_text(table, use_markup=False).where("page_id = 6").first().text == "Six"
     assert extract_main_text(table.limit(0)).isEmpty()
+
+
+@pytest.mark.parametrize("stamped", [False, True])
+def test_twenty_versions_of_a_page_lose_the_menu_and_keep_the_story(spark, stamped):
+    stories = {f"story?v={at}": ["Story", f"Seen {at} times"] if stamped else ["Story"] for at in range(20)}
+    stories |= {"about": ["About us"], "terms": ["Our terms"]}
+    rows = [(at, f"http://a.example/{path}", unmarked("Menu", *own)) for at, (path, own) in enumerate(stories.items())]
+    expected = [(at, "\n\n".join(own), 1, 2) for at, own in enumerate(stories.values())]
+    assert rows_of(extract_main_text(pages(spark, rows)).drop("url")) == expected
+
+
+def differenced_with_all(site):
+    """Per path: the unshared text, the number of shared lines and of partners, from trying every other page."""
+    paths = sorted(site)
+    for at, path in enumerate(paths):
+        order = sorted(
+            (path.split("?")[0] == other.split("?")[0], -len(os.path.commonprefix([path, other])), abs(to - at), other)
+            for to, other in enumerate(paths)
+        )
+        aligned = (set(common_subsequence(np.array(site[path]), np.array(site[other]))) for *_, other in order)
+        partners = [each for each in aligned if 0 < len(each) < len(site[path])][:2]
+        shared = set.intersection(*partners) if partners else set()
+        text = "\n\n".join(str(line) for number, line in enumerate(site[path]) if number not in shared)
+        yield path, text, len(shared), len(partners)
+
+
+@pytest.mark.parametrize("block_entries", [page_neighbours.BLOCK_ENTRIES, 64])
+def test_partners_are_the_nearest_usable_pages_of_the_whole_host(spark, monkeypatch, settings, block_entries):
+    monkeypatch.setattr(page_differencing, "RUN_PAGES", 7)
+    monkeypatch.setattr(page_neighbours, "BLOCK_ENTRIES", block_entries)
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    chance = random.Random(9)
+    outlines = {
+        "menus": lambda at: [chance.randrange(40), 100 + at],
+        "copies": lambda at: [1, 2] if chance.random() < 0.97 else [1, 100 + at],
+        "stubs": lambda at: chance.choices([[1, 2], [1, 2, 100 + at], [2, 1]], [20, 80, 2])[0],
+        "mixed": lambda at: chance.choices(range(4), k=chance.randrange(1, 9)),
+    }
+    sites = {
+        f"http://{kind}{n_paths}.example/": {
+            f"{chance.randrange(n_paths) if at % 140 else at}?v={at}": outline(at) for at in range(1, 151)
+        }
+        for kind, outline in outlines.items()
+        for n_paths in (1, 3, 500)
+    }
+    rows = [(0, host + path, unmarked(*lines)) for host, site in sites.items() for path, lines in site.items()]
+    expected = [(host + path, *rest) for host, site in sites.items() for path, *rest in differenced_with_all(site)]
+    assert rows_of(extract_main_text(pages(spark, rows)).drop("page_id")) == in_order(expected)
