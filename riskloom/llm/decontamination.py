@@ -10,7 +10,7 @@ the shingles that its largest item may miss. A contained item can then miss no m
 that, so the search loses nothing. Candidates are verified by exact containment of the shingles' texts.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,8 +32,8 @@ _NOT_WORD = r"[^\p{L}\p{M}\p{N}]+"
 def find_contamination(docs: DataFrame, benchmark: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
     """The pairs ``doc_id``, ``item_id`` with a ``containment`` of ``threshold`` or more, and its two terms.
 
-    These are ``n_shared`` and ``n_item_shingles``. Words are runs of letters and digits, in lower case. A text
-    of fewer than ``width`` words is one shingle, and such an item is found only as a whole document. Null
+    These are ``n_shared`` and ``n_item_shingles``. Words are runs of letters and digits, in lower case. An item
+    of fewer than ``width`` words is one shingle, found wherever a document has those words in a row. Null
     and wordless texts match nothing. Repeated rows count once; rows that share an id, null included, are each
     judged by their own text. Other columns are ignored; an empty table gives no rows.
     """
@@ -52,6 +52,7 @@ def _contained(docs: DataFrame, benchmark: DataFrame, width: int, threshold: flo
     texts = docs.select(_row_identity(), "text")
     with temporary_tables(docs.sparkSession) as store:
         items = store(_items(benchmark, width, share))
+        widths = sorted(row.width for row in items.select("width").distinct().collect()) or [width]
         sketches = _sketches(items, share)
         shingles = items.select("item", F.posexplode("shingles").alias("at", "shingle"))
         index_bytes = shingles.agg(F.sum(F.octet_length("shingle") + _ROW_BYTES)).first()[0] or 0
@@ -60,7 +61,7 @@ def _contained(docs: DataFrame, benchmark: DataFrame, width: int, threshold: flo
         if index_bytes <= BROADCAST_BYTES:
             shingles = F.broadcast(shingles)
 
-        overlaps = _exact_overlaps(texts, _candidates(texts, sketches, width, store), shingles, width)
+        overlaps = _exact_overlaps(texts, _candidates(texts, sketches, widths, store), shingles, widths)
         verified = splittable_join(overlaps, items.drop("shingles"), ["item"]).where("n_shared >= size - may_miss")
         return materialize(
             verified.select(
@@ -88,6 +89,11 @@ def _each_shingle(width: int, form: Callable[[Column], Column]) -> Column:
     return F.when(F.size("words") > 0, F.transform(starts, lambda start: form(F.slice("words", start, width))))
 
 
+def _each_window(widths: Sequence[int], form: Callable[[Column], Column]) -> Column:
+    """:func:`_each_shingle` for every width that the items' shingles have."""
+    return F.concat(*(_each_shingle(width, form) for width in widths))
+
+
 def _joined(words: Column) -> Column:
     return F.concat_ws(" ", words)
 
@@ -98,8 +104,9 @@ def _may_miss(size: str, share: Similarity) -> Column:
 
 def _items(benchmark: DataFrame, width: int, share: Similarity) -> DataFrame:
     worded = _with_words(benchmark.select("item_id", "text").distinct()).where("size(words) > 0")
+    own_width = F.least(F.size("words"), F.lit(width)).alias("width")
     return (
-        worded.select("item_id", F.array_distinct(_each_shingle(width, _joined)).alias("shingles"))
+        worded.select("item_id", own_width, F.array_distinct(_each_shingle(width, _joined)).alias("shingles"))
         .withColumns({"item": F.monotonically_increasing_id(), "size": F.size("shingles").cast("long")})
         .withColumn("may_miss", _may_miss("size", share))
     )
@@ -116,16 +123,16 @@ def _sketches(items: DataFrame, share: Similarity) -> DataFrame:
     )
 
 
-def _candidates(texts: DataFrame, sketches: DataFrame, width: int, store: Store) -> DataFrame:
-    hashes = _with_words(texts).select("row", F.explode(_each_shingle(width, F.xxhash64)).alias("hash"))
+def _candidates(texts: DataFrame, sketches: DataFrame, widths: Sequence[int], store: Store) -> DataFrame:
+    hashes = _with_words(texts).select("row", F.explode(_each_window(widths, F.xxhash64)).alias("hash"))
     hits = hashes.join(sketches, "hash").groupBy("row", "item", "needed").agg(F.collect_set("at").alias("hit"))
     return store(hits.where("size(hit) >= needed").select("row", "item"))
 
 
-def _exact_overlaps(texts: DataFrame, candidates: DataFrame, shingles: DataFrame, width: int) -> DataFrame:
+def _exact_overlaps(texts: DataFrame, candidates: DataFrame, shingles: DataFrame, widths: Sequence[int]) -> DataFrame:
     """``n_shared`` for every candidate. A document is shingled once, however many items it may hold."""
     suspects = _with_words(texts.join(candidates.select("row"), "row", "left_semi"))
-    own = suspects.select("row", F.explode(_each_shingle(width, _joined)).alias("shingle"))
+    own = suspects.select("row", F.explode(_each_window(widths, _joined)).alias("shingle"))
     shared = own.join(shingles, "shingle").groupBy("row", "item")
     overlaps = shared.agg(F.size(F.collect_set("at")).cast("long").alias("n_shared"))
     return overlaps.join(candidates, ["row", "item"], "left_semi")

@@ -168,6 +168,17 @@ class TestDecontamination:
             row for row in rows if row not in {key[:2] for key in expected}
         )
 
+    def test_short_items_are_found_inside_longer_documents(self, spark):
+        # Items and documents are made up for the test.
+        items = ["Zebra", "red fox", "one small step", "to be or not", "今天天气很好，我们去公园。", "a b c d e f"]
+        leaks = [(at, f"It begins like this: {item} And so it ends.") for at, item in enumerate(items)]
+        clean = [(10, "Two zebras and a red old fox took one step, small, to be or"), (11, "one small"), (12, None)]
+        docs = documents(spark, [*leaks, (9, "A red fox"), *clean])
+        benchmark = local_frame(spark, enumerate(items), "item_id long, text string")
+        expected = [*((at, at, 1, 1, 1.0) for at in range(5)), (5, 5, 2, 2, 1.0), (9, 1, 1, 1, 1.0)]
+        assert rows_of(decontamination.find_contamination(docs, benchmark)) == expected
+        assert rows_of(decontamination.drop_contaminated(docs, benchmark), "doc_id", "text") == clean
+
     def test_empty_tables(self, spark):
         docs, items = documents(spark, [(1, "a b c d e")]), local_frame(
             spark, [(1, "a b c d e")], "item_id long, text string"
