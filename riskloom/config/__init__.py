@@ -24,7 +24,7 @@ class TrainingConfig:
     """The monthly models and the windows they are trained and judged on.
 
     Windows are ``train``, ``validation``, ``test`` and any number whose name starts with ``oot``.
-    The ``loan_type_features`` commonest loan types of the train window each become a feature.
+    Every loan type of the train window becomes a feature; if ``loan_type_features`` is set, only so many commonest.
     """
 
     window_mode: str
@@ -32,7 +32,7 @@ class TrainingConfig:
     relative_months: Mapping[str, int]
     min_validation_samples: int
     models: Mapping[str, ModelSpec]
-    loan_type_features: int = 100
+    loan_type_features: int | None = None
     effort: Effort = Effort()
 
     @classmethod

@@ -5,6 +5,7 @@ A vocabulary is a table of any size. Indicator columns are made on request, for
 """
 
 import re
+from collections import defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass
 from itertools import count
@@ -35,24 +36,30 @@ def column_name(term: str) -> str:
     return "has_" + re.sub("[^A-Za-z0-9]", "_", term).lower()
 
 
-def indicators(terms: Iterable[str]) -> dict[str, str]:
-    """SQL for a 0/1 column per term: whether an item of ``loan_types`` holds it as whole words; null without a list.
+def indicator_names(terms: Iterable[str], taken: Iterable[str] = ()) -> dict[str, str]:
+    """A name of its own for each term: in code-point order, one that is taken gets ``_2``, ``_3`` and so on."""
+    names, used, numbers = {}, {*LISTED, *taken}, defaultdict(lambda: count(1))
+    for term in sorted(set(terms)):
+        stem = column_name(term)
+        options = (stem + (f"_{number}" if number > 1 else "") for number in numbers[stem])
+        names[term] = next(name for name in options if name not in used)
+        used.add(names[term])
+    return names
+
 
-    No two terms share a column: in code-point order, a name that is taken gets ``_2``, ``_3`` and so on.
-    """
+def indicators(terms: Iterable[str]) -> dict[str, str]:
+    """SQL for a 0/1 column per term: whether an item of ``loan_types`` holds it as whole words; null without a list."""
     columns, items = {}, f"array_join({TERMS}, ',')"
-    for term in sorted(set(terms)):
-        names = (column_name(term) + (f"_{number}" if number > 1 else "") for number in count(1))
-        name = next(name for name in names if name not in columns and name not in LISTED)
+    for term, name in indicator_names(terms).items():
         pattern = rf"(?<!\w){re.escape(term)}(?!\w)"
         columns[name] = f"int(contains({items}, {literal(term)}) AND {items} RLIKE {literal(pattern)})"
     return columns
 
 
-def commonest_terms(rows: DataFrame, limit: int) -> tuple[str, ...]:
-    """The ``limit`` terms that most rows list in ``loan_types``, ties by name."""
-    listed = rows.select(F.explode(TERMS).alias("term")).groupBy("term").count()
-    return tuple(row.term for row in listed.orderBy(F.desc("count"), "term").limit(limit).collect())
+def commonest_terms(rows: DataFrame, limit: int | None = None) -> tuple[str, ...]:
+    """The terms that rows list in ``loan_types``, commonest first and ties by name; all, unless there is a limit."""
+    listed = rows.select(F.explode(TERMS).alias("term")).groupBy("term").count().orderBy(F.desc("count"), "term")
+    return tuple(row.term for row in (listed if limit is None else listed.limit(limit)).collect())
 
 
 @dataclass(frozen=True)
@@ -83,6 +90,14 @@ class LoanTypes:
         }
         return encoded.withColumns(columns).drop("found")
 
+    def locate(self, rows: DataFrame, output: str) -> DataFrame:
+        """Add the ascending positions of the terms whose :func:`indicators` are 1; null without a list."""
+        items = F.array_join(TERMS, ",") if TERMS in rows.columns else F.lit(None).cast("string")
+        matches = self._matches(rows.select(items.alias("type_of_loan")))
+        positions = matches.select(F.col("type_of_loan").alias("_items"), F.col("found.position").alias(output))
+        located = splittable_join(rows.withColumn("_items", items), positions, ["_items"], "left")
+        return located.withColumn(output, F.when(items.isNotNull(), F.coalesce(output, F.array()))).drop("_items")
+
     def _matches(self, financials: DataFrame) -> DataFrame:
         """The terms ``found`` in each distinct text. A text meets only the terms whose rarest word it has."""
 

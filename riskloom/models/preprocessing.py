@@ -6,13 +6,15 @@ from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
 
+from pyspark.ml.feature import ElementwiseProduct
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, NumericType
+from pyspark.sql.types import BooleanType, NumericType, StructType
 
 from riskloom.functions.sql import expressions, literal, quoted
-from riskloom.lake.loan_types import TERMS, indicators
+from riskloom.lake.loan_types import TERMS, LoanTypes, indicator_names, indicators
 from riskloom.operators.frames import collect_bounded, local_frame, long_form
 from riskloom.operators.numbering import number_rows
 from riskloom.operators.quantiles import median, prepare_median
@@ -25,6 +27,9 @@ log = logging.getLogger(__name__)
 
 UNKNOWN = "Unknown"
 
+# So many loan types are encoded by an expression each, which needs no join. All further ones are sparse entries.
+DENSE_LOAN_TYPES = 100
+
 
 def numeric_columns(rows: DataFrame) -> set[str]:
     return {field.name for field in rows.schema if isinstance(field.dataType, (NumericType, BooleanType))}
@@ -57,6 +62,14 @@ class Scale:
             return cls(seen.middle, seen.middle, 1.0)
         return cls(seen.middle, seen.mean + (1 - present) * gap, math.sqrt(variance))
 
+    @classmethod
+    def of_indicator(cls, ones: int, filled: int, rows: int) -> "Scale":
+        """For a feature that is 0 or 1 in ``filled`` of the rows, and null in the others."""
+        mean = ones / max(filled, 1)
+        middle = 0.5 if mean == 0.5 else float(mean > 0.5)
+        moments = {"middle": middle, "mean": mean, "variance": mean * (1 - mean)}
+        return cls.after_filling(Row(rows=rows, filled=filled, low=float(mean == 1), high=float(mean > 0), **moments))
+
     def standardized(self, value: str, weight: float = 1.0) -> str:
         """SQL for ``weight * (value - mean) / deviation``, with the fill value in place of null."""
         centred = f"(coalesce({value}, {literal(self.fill_value)}) - {literal(self.mean_value)})"
@@ -157,6 +170,63 @@ class CategoryCodes:
         return cls(features, read_table(spark, folder, "category_codes") if features else None)
 
 
+@dataclass(frozen=True, eq=False)
+class SparseLoanTypes:
+    """Indicators for any number of loan types, looked up in a vocabulary table. A row stores only those it has.
+
+    They are filled and scaled like any feature, but not centred, so that zeros stay zeros. That moves a linear
+    model's intercept and a tree's thresholds, and changes no weight or score.
+    """
+
+    scales: Mapping[str, Scale]
+
+    @staticmethod
+    def _located(rows: DataFrame, terms: Sequence[str]) -> DataFrame:
+        vocabulary = local_frame(rows.sparkSession, enumerate(terms), "position int, term string")
+        return LoanTypes(vocabulary).locate(rows, "_positions")
+
+    @classmethod
+    def fit(cls, train: DataFrame, terms: Sequence[str]) -> "SparseLoanTypes":
+        if not terms:
+            return cls({})
+        terms = sorted(set(terms))
+        located = cls._located(train, terms)
+        rows, filled = located.agg(F.count("*"), F.count("_positions")).first()
+        counted = located.select(F.explode("_positions").alias("position")).groupBy("position").count()
+        ones = dict(collect_bounded(counted, "loan types", limit=len(terms)))
+        return cls({term: Scale.of_indicator(ones.get(at, 0), filled, rows) for at, term in enumerate(terms)})
+
+    def vectorize(self, rows: DataFrame, leading: Sequence[str], output: str) -> DataFrame:
+        """Add a sparse vector of the SQL values ``leading``, followed by the indicators."""
+        scales, first = list(self.scales.values()), len(leading)
+        fills = {at: scale.fill_value for at, scale in enumerate(scales) if scale.fill_value}
+        positions = F.transform(F.coalesce("_positions", F.lit(list(fills))), lambda position: position + first)
+        ones = F.transform("_positions", lambda _: F.lit(1.0))
+        # SQL has no constructor for a sparse vector, but reads one from the JSON of its fields.
+        fields = F.struct(
+            F.lit(0).alias("type"),
+            F.lit(first + len(scales)).alias("size"),
+            F.concat(F.lit(list(range(first))), positions).alias("indices"),
+            F.concat(F.array(*map(F.expr, leading)), F.coalesce(ones, F.lit(list(fills.values())))).alias("values"),
+        )
+        parsed = F.from_json(F.to_json(F.struct(fields.alias("vector"))), StructType().add("vector", VectorUDT()))
+        factors = [1.0] * first + [1 / scale.std_value for scale in scales]
+        scaler = ElementwiseProduct(scalingVec=factors, inputCol="_unscaled", outputCol=output)
+        unscaled = self._located(rows, list(self.scales)).withColumn("_unscaled", parsed["vector"])
+        return scaler.transform(unscaled).drop("_positions", "_unscaled")
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        if self.scales:
+            content = {term: asdict(scale) for term, scale in self.scales.items()}
+            files.write_json(spark, files.join(folder, "sparse_loan_types.json"), content)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "SparseLoanTypes":
+        path = files.join(folder, "sparse_loan_types.json")
+        content = files.read_json(spark, path) if files.exists(spark, path) else {}
+        return cls({term: Scale(**scale) for term, scale in content.items()})
+
+
 @dataclass(frozen=True, eq=False)
 class Preprocessor:
     """Everything between feature columns and a model's input vector. It is stored with the model."""
@@ -164,19 +234,22 @@ class Preprocessor:
     standardizer: Standardizer
     categories: CategoryCodes
     loan_types: tuple[str, ...] = ()
+    sparse_loan_types: SparseLoanTypes = SparseLoanTypes({})
 
     @classmethod
     def fit(
         cls, train: DataFrame, numeric: Sequence[str], categorical: Sequence[str] = (), loan_types: Sequence[str] = ()
     ) -> "Preprocessor":
         """Each of ``loan_types`` becomes one more numeric feature, an indicator on the column of that name."""
-        flagged, numeric = _with_indicators(train, loan_types), [*numeric, *indicators(loan_types)]
+        dense, sparse = loan_types[:DENSE_LOAN_TYPES], loan_types[DENSE_LOAN_TYPES:]
+        flagged, numeric = _with_indicators(train, dense), [*numeric, *indicators(dense)]
         fits = [partial(Standardizer.fit, flagged, numeric), partial(CategoryCodes.fit, train, categorical)]
-        return cls(*concurrently(train.sparkSession, fits), tuple(loan_types))
+        return cls(*concurrently(train.sparkSession, fits), tuple(dense), SparseLoanTypes.fit(train, sparse))
 
     @property
     def features(self) -> list[str]:
-        return [*self.standardizer.scales, *self.categories.features]
+        dense = [*self.standardizer.scales, *self.categories.features]
+        return [*dense, *indicator_names(self.sparse_loan_types.scales, taken=dense).values()]
 
     def vectorize(self, rows: DataFrame, output: str = "features") -> DataFrame:
         """Add the input vector. A feature that training never saw a value of is 0 in it."""
@@ -184,12 +257,17 @@ class Preprocessor:
         scaled = self.standardizer.columns(rows)
         numbers = [scaled[name] if scale else "0D" for name, scale in self.standardizer.scales.items()]
         codes = [f"{name}_code" for name in self.categories.features]
-        vector = array_to_vector(F.expr(f"array({', '.join([*numbers, *codes])})"))
-        return self.categories.encode(rows).withColumn(output, vector).drop(*codes, *indicators(self.loan_types))
+        rows = self.categories.encode(rows)
+        if self.sparse_loan_types.scales:
+            rows = self.sparse_loan_types.vectorize(rows, [*numbers, *codes], output)
+        else:
+            rows = rows.withColumn(output, array_to_vector(F.expr(f"array({', '.join([*numbers, *codes])})")))
+        return rows.drop(*codes, *indicators(self.loan_types))
 
     def save(self, spark: SparkSession, folder: str) -> None:
         self.standardizer.save(spark, folder)
         self.categories.save(spark, folder)
+        self.sparse_loan_types.save(spark, folder)
         if self.loan_types:
             files.write_json(spark, files.join(folder, "loan_types.json"), self.loan_types)
 
@@ -197,7 +275,8 @@ class Preprocessor:
     def load(cls, spark: SparkSession, folder: str) -> "Preprocessor":
         listed = files.join(folder, "loan_types.json")
         loan_types = tuple(files.read_json(spark, listed)) if files.exists(spark, listed) else ()
-        return cls(Standardizer.load(spark, folder), CategoryCodes.load(spark, folder), loan_types)
+        sparse = SparseLoanTypes.load(spark, folder)
+        return cls(Standardizer.load(spark, folder), CategoryCodes.load(spark, folder), loan_types, sparse)
 
 
 def _with_indicators(rows: DataFrame, loan_types: Sequence[str]) -> DataFrame:

@@ -17,7 +17,7 @@ from riskloom.lake.direct import gold_lake
 from riskloom.lake.feature_store import feature_names, training_set
 from riskloom.models import inference, queries, retraining, selection
 from riskloom.models.estimators import Boosting, Forest, Logistic, ModelSpec
-from riskloom.models.fitting import IMPORTANCE_TABLE, fit_models, score
+from riskloom.models.fitting import IMPORTANCE_TABLE, FittedModel, fit_models, score
 from riskloom.models.linear import LinearModel, Term, score_linear
 from riskloom.models.monthly_training import SPLIT_PREDICTIONS, registry_of, train_monthly
 from riskloom.models.predictions import PredictionStore, backfill
@@ -218,6 +218,37 @@ class TestMonthlyModels:
         model = train_monthly(lake, RUN_DATE, TrainingConfig.load(), ["model_1"])["model_1"].load()
         assert [model.intercept, *model.weights().values()] == pytest.approx(beta, abs=1e-3)
 
+    def test_every_loan_type_of_the_train_window_is_a_feature(self, spark, book_tables):
+        lake = gold_lake(spark, book_tables)
+        kinds = "transform(sequence(1, 3), seed -> concat('Kind ', pmod(hash(loan_id, seed), 130), ' Loan'))"
+        listed = F.expr(f"if(pmod(hash(loan_id), 10) = 0, NULL, sort_array(array_distinct({kinds})))")
+        lake.feature_store.replace(lake.feature_store.read().withColumn("loan_types", listed).checkpoint())
+        labelled = training_set(lake, RUN_DATE, worst_label_only=True)
+        train = labelled.where("snapshot_date BETWEEN '2023-01-01' AND '2023-12-01'").toPandas()
+        flags = {
+            f"has_kind_{at}_loan": [np.nan if own is None else f"Kind {at} Loan" in own for own in train.loan_types]
+            for at in range(130)
+        }
+        features = [*feature_names(labelled), *flags]
+        beta, _ = newton_logistic(train.join(pd.DataFrame(flags, dtype=float)), features=features)
+        model = train_monthly(lake, RUN_DATE, TrainingConfig.load(), ["model_1"])["model_1"].load()
+        assert model.weights() == pytest.approx(dict(zip(features, beta[1:])), abs=1e-3)
+
+    def test_sparse_loan_types_score_like_dense_ones(self, spark, monkeypatch, tmp_path):
+        lists = [None, [], ["Auto Loan"], ["Auto Loan", "Boat Loan"], ["Loan"], ["Auto Loan"], ["Auto-Loan"]]
+        rows = [(at, at % 5, lists[at % 7], int(at % 11 < at % 7 + 2)) for at in range(210)]
+        train = local_frame(spark, rows, "id int, size int, loan_types array<string>, label int")
+        terms, scores = ["Auto Loan", "Auto-Loan", "Boat Loan", "Loan", "Unused Loan"], []
+        for dense in (len(terms), 0):
+            monkeypatch.setattr("riskloom.models.preprocessing.DENSE_LOAN_TYPES", dense)
+            folder = str(tmp_path / str(dense))
+            linear, trees = fit_models(train, ["id"], [Logistic(), Boosting(trees=2, max_depth=2)], ["size"], [], terms)
+            linear.save(spark, folder)
+            scored = score(train, [({"model": 1}, FittedModel.load(spark, folder)), ({"model": 2}, trees)])
+            scores.append([chance for *_, chance in rows_of(scored, "id", "model", "prediction_proba")])
+            assert len(linear.weights()) == 1 + len(terms)
+        assert len(scores[0]) == 420 and scores[1] == pytest.approx(scores[0], abs=1e-4)
+
     def test_both_models_score_every_application(self, spark, book, book_tables):
         scored = queries.monthly_inference(spark, book_tables).toPandas()
         applications = gold_lake(spark, book_tables).feature_store.read().count()
