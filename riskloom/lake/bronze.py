@@ -20,6 +20,7 @@ from riskloom.operators.frames import local_frame, union_by_name
 from riskloom.schemas import FEEDS, Feed
 from riskloom.session import for_each
 from riskloom.sources.csv_feeds import OVERLONG, Source, read_records
+from riskloom.sources.snapshots import OPEN_FILES, gather, is_large_scan
 from riskloom.sources.tables import replace_table
 
 log = logging.getLogger(__name__)
@@ -76,13 +77,14 @@ def ingest_snapshots(
     date_column: str = "snapshot_date",
     opening: date | None = None,
 ) -> None:
-    """Store the feed's rows of each date as that date's CSV snapshot, in one pass over the feed.
+    """Store the feed's rows of each date as that date's gzipped CSV snapshot, all dates in one job.
 
     Given the ``opening`` run of a monthly schedule, each snapshot also takes the rows dated since the run
     before it, and the opening one all earlier rows. The date is rewritten as ``yyyy-MM-dd``. A feed without
-    a date column is copied whole into each.
+    a date column is copied whole into each. A large feed is written by the tasks that read it, without a shuffle.
     """
     rows, run_date = read_records(lake.spark, source, feed.name), F.col("run_date")
+    in_place = len(snapshot_dates) < OPEN_FILES and is_large_scan(rows)
     if date_column in rows.columns:
         rows = parsed_once(rows.withColumn("run_date", F.expr(feed_date(date_column))), "run_date")
         rows = rows.withColumn(date_column, run_date.cast("string"))
@@ -90,7 +92,10 @@ def ingest_snapshots(
         rows = rows.withColumn("run_date", F.explode(F.lit(list(snapshot_dates))))
     if opening:
         rows = rows.withColumn("run_date", F.when(run_date < opening, opening).otherwise(next_run("run_date")))
-    lake.bronze(feed).replace(rows, snapshot_dates)
+    if in_place and opening and date_column in rows.columns:
+        # The days between runs are many. Left scattered, each would get a silver file from every task.
+        rows = gather(rows, "run_date", staying=F.col(date_column) == run_date.cast("string"))
+    lake.bronze(feed).replace(rows, snapshot_dates, clustered=in_place)
     _report_overlong(feed.name, lake.bronze(feed).read(snapshot_dates))
 
 

@@ -4,16 +4,13 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from riskloom.dates import EXTRACT_DATE
-from riskloom.functions.parsing import feed_date
-from riskloom.lake.feature_store import relevant_clicks, store_features
+from riskloom.lake.feature_store import store_features
 from riskloom.lake.labels import past_due_labels
 from riskloom.lake.layout import Lake
 from riskloom.lake.silver import to_silver
-from riskloom.operators.casting import parsed_once
-from riskloom.schemas import CLICKSTREAM, FEEDS, FINANCIALS, LOANS
+from riskloom.schemas import FEEDS, FINANCIALS, LOANS
 from riskloom.session import concurrently
 from riskloom.sources.tables import has_table, read_declared, spread
 
@@ -28,16 +25,11 @@ def fill_label_store(lake: Lake, data_dir: str) -> None:
 
 
 def fill_feature_store(lake: Lake, data_dir: str) -> None:
-    """Only the ledger is required. Clicks that no application needs leave before their measures are parsed."""
+    """Only the ledger is required."""
     delivered = [feed for feed in FEEDS if has_table(lake.spark, data_dir, feed.name)]
     raw = {feed: read_declared(lake.spark, data_dir, feed.name) for feed in delivered}
     if FINANCIALS in raw:
         raw[FINANCIALS] = spread(raw[FINANCIALS])
-    if LOANS in raw and CLICKSTREAM in raw:
-        dated = parsed_once(raw[CLICKSTREAM].withColumn("day", F.expr(feed_date("snapshot_date"))), "day")
-        ledger = to_silver(raw[LOANS], LOANS, as_of=lake.as_of)
-        # The shuffle keeps the wide parsing out of the scan's stage, which then stays small enough to compile.
-        raw[CLICKSTREAM] = relevant_clicks(ledger, dated, "day", lake.as_of).drop("day").hint("rebalance")
     store_features(lake, {feed: to_silver(rows, feed, lake.as_of) for feed, rows in raw.items()})
 
 

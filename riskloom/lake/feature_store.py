@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame
 from riskloom.dates import EXTRACT_DATE
 from riskloom.errors import MissingInputError
 from riskloom.functions import credit
+from riskloom.functions.packing import pack_ints, unpack_ints
 from riskloom.lake.layout import Lake
 from riskloom.lake.ledger import SNAPSHOT_KEY, applications
 from riskloom.lake.loan_types import LISTED, TERMS
 from riskloom.lake.silver import to_silver
+from riskloom.operators.casting import parsed_once
 from riskloom.operators.frames import local_frame
 from riskloom.operators.joins import splittable_join
 from riskloom.operators.latest import greatest_per_key
@@ -46,10 +48,13 @@ def application_features(silver: Mapping[Feed, DataFrame], as_of: date = EXTRACT
     )
     histories = {"attributes": attributes, "financials": financials}
     spine = applications(silver[LOANS], as_of)
-    known = as_of_join(spine, "customer_id", "snapshot_date", histories)
-    addends = {"clicks": "1", **{measure: measure for measure in CLICK_MEASURES}}
-    summed = sums_in_lookback(known, "customer_id", "snapshot_date", silver[CLICKSTREAM], addends, LOOKBACK_DAYS)
-    return summed.selectExpr(
+    clicks = silver[CLICKSTREAM].selectExpr("customer_id", "snapshot_date", f"{pack_ints(CLICK_MEASURES)} AS measures")
+    clicks = relevant_clicks(silver[LOANS], parsed_once(clicks, "measures"), "snapshot_date", as_of)
+    addends = {"clicks": "1", **unpack_ints("measures", CLICK_MEASURES)}
+    summed = sums_in_lookback(spine, "customer_id", "snapshot_date", clicks, addends, LOOKBACK_DAYS)
+    # The histories are the widest part of a row, so they join last.
+    known = as_of_join(summed, "customer_id", "snapshot_date", histories, cutoffs=spine)
+    return known.selectExpr(
         *spine.columns,
         *(f"{name}.{column}" for name, history in histories.items() for column in history.columns[2:]),
         *(f"{measure} / clicks AS avg_{measure}_last_6m" for measure in CLICK_MEASURES),
@@ -90,8 +95,6 @@ def run_feature_store(lake: Lake, *snapshot_dates: date) -> None:
     }
     stored = [feed for feed in FEEDS if lake.silver(feed).exists()]
     silver = for_each(lake.spark, stored, lambda feed: lake.silver(feed).read(**needed[feed]))
-    if LOANS in silver and CLICKSTREAM in silver:
-        silver[CLICKSTREAM] = relevant_clicks(silver[LOANS], silver[CLICKSTREAM], "snapshot_date", lake.as_of)
     store_features(lake, silver, snapshot_dates)
 
 

@@ -24,9 +24,9 @@ def splittable_join(rows: DataFrame, other: DataFrame, on: Sequence[str], how: s
     return hashed_rows.join(hashed_other, [_KEY_HASH, *on], how).drop(_KEY_HASH)
 
 
-def same_key(left: str, right: str) -> Column:
+def same_key(left: str, right: str, salt: str = "") -> Column:
     """Equality of two keys for a hand-written join condition, splittable in the same way."""
-    return (F.xxhash64(left) == F.xxhash64(right)) & (F.col(left) == F.col(right))
+    return (F.xxhash64(left, F.lit(salt)) == F.xxhash64(right, F.lit(salt))) & (F.col(left) == F.col(right))
 
 
 def lookup_table(summary: DataFrame) -> DataFrame:

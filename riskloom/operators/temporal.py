@@ -2,6 +2,7 @@
 
 Lookups first reduce both sides to one row per key and day, in aggregates that combine before the
 shuffle. Whatever share of the rows a key holds, from then on it has at most one per calendar day.
+Look-backs reduce only the cut-offs in this way, and leave a hot key's events to adaptive execution to split.
 """
 
 from collections.abc import Mapping, Sequence
@@ -49,11 +50,14 @@ def _read_at_cutoffs(
     return timeline.select(key, cutoff, *named(readings)).where(is_cutoff)
 
 
-def as_of_join(spine: DataFrame, key: str, cutoff: str, histories: Mapping[str, DataFrame]) -> DataFrame:
+def as_of_join(
+    spine: DataFrame, key: str, cutoff: str, histories: Mapping[str, DataFrame], cutoffs: DataFrame | None = None
+) -> DataFrame:
     """Add, for each named history, a struct with its latest row dated on or before the cut-off.
 
     Of several rows on one day the greatest wins, columns compared in order and nulls lowest. The
-    struct is null where there is no such row. All histories share one pass over the spine.
+    struct is null where there is no such row. All histories share one pass over the spine, or over
+    ``cutoffs`` if given: rows with the same keys and cut-offs that are cheaper to compute.
     """
     if not histories:
         return spine
@@ -66,7 +70,7 @@ def as_of_join(spine: DataFrame, key: str, cutoff: str, histories: Mapping[str,
         for name, history in histories.items()
     ]
     in_force = {name: F.last(name, ignorenulls=True) for name in histories}
-    known = _read_at_cutoffs(spine, key, cutoff, dailies, in_force, include_cutoff_day=True)
+    known = _read_at_cutoffs(cutoffs or spine, key, cutoff, dailies, in_force, include_cutoff_day=True)
     return splittable_join(spine, known, [key, cutoff], "left")
 
 
@@ -94,7 +98,8 @@ def _join_lookbacks(
 
     touched = F.sequence(block(F.date_sub(cutoff, days)), block(F.col(cutoff)))
     lookbacks = _cutoffs(spine, key, cutoff).select(key, cutoff, F.explode(touched)).toDF("_key", "_cutoff", "_block")
-    same_block = same_key(key, "_key") & (block(F.col(day)) == F.col("_block"))
+    # Spark splits no join whose partitioning the next one relies on, so each kind of join hashes in its own way.
+    same_block = same_key(key, "_key", salt=how) & (block(F.col(day)) == F.col("_block"))
     return events.join(lookbacks, same_block & F.datediff("_cutoff", day).between(0, days), how)
 
 
@@ -106,11 +111,14 @@ def events_in_lookback(spine: DataFrame, key: str, cutoff: str, events: DataFram
 def sums_in_lookback(
     spine: DataFrame, key: str, cutoff: str, events: DataFrame, addends: Mapping[str, str], days: int
 ) -> DataFrame:
-    """Add the sum of each SQL addend over the key's events 0 to ``days`` days before the cut-off."""
+    """Add the sum of each SQL addend over the key's events 0 to ``days`` days before the cut-off.
+
+    Events are shuffled once, as they are, and the addends are worked out after that.
+    """
     totals = (
-        _join_lookbacks(_daily_sums(events, key, addends), "_day", spine, key, cutoff, days, "inner")
+        _join_lookbacks(events, DATED_BY, spine, key, cutoff, days, "inner")
         .groupBy(key, F.col("_cutoff").alias(cutoff))
-        .agg(*_sums({name: name for name in addends}))
+        .agg(*_sums(addends))
     )
     return splittable_join(spine, totals, [key, cutoff], "left")
 

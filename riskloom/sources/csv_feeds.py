@@ -26,6 +26,9 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# Writer options. The higher levels cost several times the CPU for slightly smaller files.
+QUICK_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
+
 # The whole text of a record that has more fields than the header; null for any other.
 OVERLONG = "_overlong_record"
 
@@ -88,14 +91,14 @@ def read_csv(spark: SparkSession, source: Source, name: str, infer_types: bool =
     return _whole(read_records(spark, source, name, infer_types=infer_types), name)
 
 
-def write_csv(rows: DataFrame, folder: str, name: str) -> None:
+def write_csv(rows: DataFrame, folder: str, name: str, compressed: bool = False) -> None:
     """Export rows as a feed that reads back unchanged, except that empty text becomes null."""
     # Reading takes a CR at the very end of a record for half of its line end, so a value's own gets a second one.
     last = rows.columns[-1]
     if rows.schema[last].dataType == StringType():
         value = F.col(quoted(last))
         rows = rows.withColumn(last, F.when(value.endswith("\r"), F.concat(value, F.lit("\r"))).otherwise(value))
-    rows.write.options(**CSV_OPTIONS).csv(Delivery(folder).path(name))
+    rows.write.options(**CSV_OPTIONS, **(QUICK_GZIP if compressed else {})).csv(Delivery(folder).path(name))
 
 
 def _checked_header(spark: SparkSession, path: str, schema: str | None, infer_types: bool) -> StructType:

@@ -22,6 +22,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    system, location = _resolve(spark, path)
+    return system.getFileStatus(location).getLen()
+
+
 def _visible_names(spark: SparkSession, folder: str) -> Iterator[str]:
     system, location = _resolve(spark, folder)
     statuses = system.listStatus(location) if system.exists(location) else ()

@@ -3,6 +3,7 @@
 from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from itertools import accumulate
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,15 +11,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskloom.errors import MissingInputError
+from riskloom.functions.metrics import holds
 from riskloom.functions.periods import month_of
 from riskloom.functions.sql import quoted
-from riskloom.operators.frames import local_frame
+from riskloom.operators.frames import collect_bounded, local_frame
 from riskloom.session import tuned
 from riskloom.sources import files
-from riskloom.sources.csv_feeds import CSV_OPTIONS
+from riskloom.sources.csv_feeds import CSV_OPTIONS, QUICK_GZIP
+
+# A task writes to so many snapshots side by side. Only beyond that does it sort its rows, which may spill.
+OPEN_FILES = 64
+
+# A smaller input is cheap to shuffle, and then gives fewer files.
+LARGE_INPUT_BYTES = 8 << 20
+
+# Every open Parquet file holds a row group in memory.
+_WRITE_OPTIONS = {"parquet": {"compression": "zstd", "parquet.block.size": str(8 << 20)}, "csv": QUICK_GZIP}
 
 _MONTH = "stored_month"
 _SMALLEST_TASK = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+_OPEN_WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
@@ -72,10 +84,13 @@ class SnapshotTable:
         """Bring together the rows of each snapshot, or of those of ``dates``, by the SQL expression ``day``.
 
         :meth:`replace` does this by itself. Do it earlier if the rows are about to get much wider.
+        Of a large input, the few snapshots that are full enough to give every task a file are not shuffled.
         """
         rows = rows.withColumn("_snapshot", F.expr(self._snapshot_of(day)))
         wanted = rows if dates is None else rows.where(self._among("_snapshot", dates))
-        return wanted.hint("rebalance", "_snapshot").drop("_snapshot")
+        full = _full_snapshots(wanted) if is_large_scan(rows) else []
+        staying = self._among("_snapshot", full) if full else None
+        return gather(wanted, "_snapshot", staying).drop("_snapshot")
 
     def replace(
         self,
@@ -119,8 +134,9 @@ class SnapshotTable:
 
     def _write(self, rows: DataFrame, path: str, clustered: bool, overwriting: str) -> None:
         writer = (rows if clustered else rows.hint("rebalance", *self._partitions)).write.partitionBy(*self._partitions)
+        writer = writer.options(**_WRITE_OPTIONS.get(self.file_format, {}))
         # Opening a file costs the same however little goes in, so small tasks are worth keeping apart.
-        with tuned(rows.sparkSession, {_SMALLEST_TASK: "1k"}):
+        with tuned(rows.sparkSession, {_SMALLEST_TASK: "1k", _OPEN_WRITERS: str(OPEN_FILES)}):
             writer.save(path, self.file_format, "overwrite", partitionOverwriteMode=overwriting, **self._options)
 
     @property
@@ -182,6 +198,28 @@ class SnapshotTable:
         return [folder for parent in parents for folder in inside(parent) if is_wanted(_value_of(folder))]
 
 
+def is_large_scan(rows: DataFrame) -> bool:
+    """Whether the rows come from files that are large, and in splits enough to keep the cores busy."""
+    spark = rows.sparkSession
+    sizes = accumulate(files.size(spark, unquote(path)) for path in rows.inputFiles())
+    large = any(size >= LARGE_INPUT_BYTES for size in sizes)
+    return large and 2 * rows.rdd.getNumPartitions() > spark.sparkContext.defaultParallelism
+
+
+def gather(rows: DataFrame, by: str, staying: Column | None = None) -> DataFrame:
+    """All rows, rebalanced by a column; those for which ``staying`` is true remain in their tasks."""
+    if staying is None:
+        return rows.hint("rebalance", by)
+    return rows.where(staying).unionByName(gather(rows.where(~holds(staying)), by))
+
+
+def _full_snapshots(rows: DataFrame) -> list[date]:
+    """The snapshots with more than one in ``OPEN_FILES`` of the rows, of which there are fewer than that."""
+    counts = rows.groupBy("_snapshot").count()
+    full = counts.where(F.col("count") * OPEN_FILES > counts.select(F.sum("count")).scalar())
+    return [day for day, _ in collect_bounded(full, "full snapshots") if day]
+
+
 def _value_of(folder: str) -> str:
     """The value that a partition folder is named after; the folder of nulls is that of empty text too."""
     return unquote(folder.rpartition("=")[2].replace("__HIVE_DEFAULT_PARTITION__", ""))

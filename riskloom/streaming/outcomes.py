@@ -7,38 +7,54 @@ from pyspark.sql.streaming import StreamingQuery
 from riskloom.monitoring.outcomes import by_month
 from riskloom.monitoring.performance import MODEL_MONTH
 from riskloom.operators.classification import CONFUSION_CELLS, confusion_counts, confusion_rates
+from riskloom.operators.frames import union_by_name
+from riskloom.operators.joins import splittable_join
 from riskloom.sources import files
-from riskloom.streaming.arrivals import Pace, RunningTotals, read_inbox, start_job
+from riskloom.streaming.arrivals import BATCH, BatchLog, Pace, RunningTotals, read_inbox, start_job
 
-_KEY = ["loan_id", "customer_id", "salt"]
+_KEY = ["loan_id", "customer_id"]
 _COUNTS = ", ".join(f"{cell} bigint" for cell in CONFUSION_CELLS)
+_ARRIVALS = """
+    loan_id string, customer_id string, is_outcome boolean,
+    model_id string, inference_month date, prediction_label int, label int"""
 
 
 class OutcomeStream:
-    """A stream-to-stream join. Both sides wait in keyed state, so a batch looks up only the loans that it brings.
+    """Both streams are logged in Parquet, and a pair is counted by the batch that brings the later of its two rows.
 
-    No row is too late, so the state is never trimmed; the recommended settings keep it on disk, in RocksDB.
-    A loan's predictions are spread over ``salts`` tasks, each with a copy of its outcome. That number must
-    stay the same across restarts.
+    No row is too late, so the log is never trimmed. Executors hold nothing between batches: a batch scans the
+    log for its partners, and shuffles it only if the batch is too large to broadcast.
     """
 
-    def __init__(self, spark: SparkSession, output_dir: str, salts: int = 4):
-        self.spark, self.output_dir, self.salts = spark, output_dir, salts
+    def __init__(self, spark: SparkSession, output_dir: str):
+        self.spark, self.output_dir = spark, output_dir
+        self._arrivals = BatchLog(spark, files.join(output_dir, "arrivals"), _ARRIVALS)
         self._counts = RunningTotals(
             spark, files.join(output_dir, "counts"), "model_id string, inference_month date", _COUNTS
         )
 
     def start(self, prediction_inbox: str, outcome_inbox: str, pace: Pace = Pace()) -> StreamingQuery:
-        predictions = read_inbox(self.spark, prediction_inbox, "model_predictions", pace)
-        predictions = predictions.withColumn("salt", F.expr(f"int(_metadata.row_index % {self.salts})"))
+        predictions = by_month(read_inbox(self.spark, prediction_inbox, "model_predictions", pace))
         outcomes = read_inbox(self.spark, outcome_inbox, "labelled_loans", pace)
-        outcomes = outcomes.withColumn("salt", F.explode(F.lit(list(range(self.salts)))))
-        waiting = by_month(predictions).select(*_KEY, *MODEL_MONTH, "prediction_label")
-        return start_job(waiting.join(outcomes.select(*_KEY, "label"), _KEY), self.apply_batch, self.output_dir, pace)
-
-    def apply_batch(self, matches: DataFrame, batch_id: int) -> None:
+        sides = [
+            predictions.selectExpr(*_KEY, "false AS is_outcome", *MODEL_MONTH, "prediction_label"),
+            outcomes.selectExpr(*_KEY, "true AS is_outcome", "label"),
+        ]
+        return start_job(union_by_name(sides), self.apply_batch, self.output_dir, pace)
+
+    def apply_batch(self, arrivals: DataFrame, batch_id: int) -> None:
+        self._arrivals.write(arrivals, batch_id)
+        new, logged = self._arrivals.read_batch(batch_id), self._arrivals.read()
+        earlier, so_far = logged.where(F.col(BATCH) < batch_id), logged.where(F.col(BATCH) <= batch_id)
+        matches = _pairs(new, so_far).unionByName(_pairs(earlier, new))
         self._counts.add(matches.groupBy(*MODEL_MONTH).agg(*confusion_counts()), batch_id)
 
     def confusion(self) -> DataFrame:
         """Confusion counts and accuracy per model and month of inference, over all matches so far."""
         return self._counts.read().withColumn("accuracy", confusion_rates()["accuracy"])
+
+
+def _pairs(predicted_in: DataFrame, observed_in: DataFrame) -> DataFrame:
+    """Each prediction in one part of the log with each outcome of its loan in another."""
+    predictions = predicted_in.where("is_outcome = false").select(*_KEY, *MODEL_MONTH, "prediction_label")
+    return splittable_join(predictions, observed_in.where("is_outcome").select(*_KEY, "label"), _KEY)

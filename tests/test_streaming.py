@@ -157,3 +157,14 @@ def test_predictions_and_outcomes_meet_in_either_order(spark, tmp_path):
     query.awaitTermination()
     assert sum(batch.numInputRows for batch in query.recentProgress) == 1
     assert rows_of(job.confusion()) == [("m", JAN, 2, 1, 1, 1, 0.6)]
+
+
+def test_waiting_predictions_and_outcomes_take_no_executor_state(spark, tmp_path):
+    scores, outcomes, job = tmp_path / "scores", tmp_path / "outcomes", OutcomeStream(spark, str(tmp_path / "out"))
+    for deliveries in (1, 2):
+        deliver(scores, "model_predictions", [prediction("m", name, 0.9, JAN) for name in ("a", "a", "waiting")])
+        deliver(outcomes, "labelled_loans", [loan("a", 1), loan("unscored", 0)])
+        query = job.start(str(scores), str(outcomes))
+        query.awaitTermination()
+        assert rows_of(job.confusion()) == [("m", JAN, 2 * deliveries**2, 0, 0, 0, 1.0)]
+        assert sum(state.numRowsTotal for batch in query.recentProgress for state in batch.stateOperators) == 0
