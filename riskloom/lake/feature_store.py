@@ -11,18 +11,19 @@ from riskloom.dates import EXTRACT_DATE
 from riskloom.errors import MissingInputError
 from riskloom.functions import credit
 from riskloom.functions.packing import pack_ints, unpack_ints
+from riskloom.functions.validity import is_customer_id
 from riskloom.lake.layout import Lake
-from riskloom.lake.ledger import SNAPSHOT_KEY, applications
+from riskloom.lake.ledger import SNAPSHOT_KEY, applications, opening_rows
 from riskloom.lake.loan_types import LISTED, TERMS
 from riskloom.lake.silver import to_silver
 from riskloom.operators.casting import parsed_once
 from riskloom.operators.frames import local_frame
-from riskloom.operators.joins import splittable_join
+from riskloom.operators.joins import HOT_KEY_ROWS, KEEP_PARTITIONING, has_hot_key, splittable_join
 from riskloom.operators.latest import greatest_per_key
 from riskloom.operators.temporal import as_of_join, events_in_lookback, sums_in_lookback
 from riskloom.schemas import ATTRIBUTES, CLICK_MEASURES, CLICKSTREAM, FEEDS, FINANCIALS, LOANS, Feed
-from riskloom.session import concurrently, for_each
-from riskloom.sources.scratch import materialize
+from riskloom.session import concurrently, for_each, tuned
+from riskloom.sources.scratch import materialize, temporary_tables
 
 log = logging.getLogger(__name__)
 
@@ -32,8 +33,18 @@ LOOKBACK_DAYS = 180
 _CORE_FINANCIALS = sorted([*FINANCIALS.columns_of("int", "double"), *credit.SALARY_BURDEN])
 
 
-def application_features(silver: Mapping[Feed, DataFrame], as_of: date = EXTRACT_DATE) -> DataFrame:
-    """Numeric features and loan types per application. Names, ssns and raw categories stay behind."""
+def application_features(
+    silver: Mapping[Feed, DataFrame], as_of: date = EXTRACT_DATE, by_customer: bool = False
+) -> DataFrame:
+    """Numeric features and loan types per application. Names, ssns and raw categories stay behind.
+
+    With ``by_customer`` each feed is first partitioned by customer. Under ``KEEP_PARTITIONING`` no lookup
+    then shuffles again, but all rows of a customer meet in one task.
+    """
+
+    def placed(rows: DataFrame) -> DataFrame:
+        return rows.repartition("customer_id") if by_customer else rows
+
     attributes = silver[ATTRIBUTES].selectExpr(
         "customer_id", "snapshot_date", "age_capped", f"{credit.IS_PMET} AS is_pmet"
     )
@@ -46,10 +57,11 @@ def application_features(silver: Mapping[Feed, DataFrame], as_of: date = EXTRACT
         *LISTED,
         *(f"{code} AS {name}" for name, code in credit.PAYMENT_CODES.items()),
     )
-    histories = {"attributes": attributes, "financials": financials}
-    spine = applications(silver[LOANS], as_of)
+    histories = {"attributes": placed(attributes), "financials": placed(financials)}
+    ledger = placed(silver[LOANS])
+    spine = applications(ledger, as_of)
     clicks = silver[CLICKSTREAM].selectExpr("customer_id", "snapshot_date", f"{pack_ints(CLICK_MEASURES)} AS measures")
-    clicks = relevant_clicks(silver[LOANS], parsed_once(clicks, "measures"), "snapshot_date", as_of)
+    clicks = relevant_clicks(ledger, parsed_once(placed(clicks), "measures"), "snapshot_date", as_of)
     addends = {"clicks": "1", **unpack_ints("measures", CLICK_MEASURES)}
     summed = sums_in_lookback(spine, "customer_id", "snapshot_date", clicks, addends, LOOKBACK_DAYS)
     # The histories are the widest part of a row, so they join last.
@@ -77,11 +89,21 @@ def _with_all_columns(lake: Lake, feed: Feed, rows: DataFrame | None) -> DataFra
 
 
 def store_features(lake: Lake, silver: Mapping[Feed, DataFrame], snapshot_dates: Sequence[date] | None = None) -> None:
-    """Replace the feature store's snapshots of these dates, or of all. Only the ledger is required."""
+    """Replace the feature store's snapshots of these dates, or of all. Only the ledger is required.
+
+    All lookups share one partitioning by customer. If a customer has too many rows for one task, each lookup
+    shuffles for itself instead, which moves more data but lets Spark split that customer.
+    """
     if LOANS not in silver:
         raise MissingInputError(f"the feature store in {lake.root} cannot be built without {LOANS.name}")
     complete = {feed: _with_all_columns(lake, feed, silver.get(feed)) for feed in FEEDS}
-    lake.feature_store.replace(application_features(complete, lake.as_of), snapshot_dates)
+    # No application has an invalid id, and a placeholder that many rows share would pass for a hot customer.
+    feeds = {feed: rows.where(is_customer_id("customer_id")) for feed, rows in complete.items()}
+    with temporary_tables(lake.spark) as store:
+        feeds[LOANS] = store(opening_rows(feeds[LOANS]))
+        by_customer = not has_hot_key(feeds.values(), "customer_id", HOT_KEY_ROWS)
+        with tuned(lake.spark, KEEP_PARTITIONING if by_customer else None):
+            lake.feature_store.replace(application_features(feeds, lake.as_of, by_customer), snapshot_dates)
 
 
 def run_feature_store(lake: Lake, *snapshot_dates: date) -> None:

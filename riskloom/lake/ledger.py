@@ -30,10 +30,16 @@ def distinct_loans(ledger: DataFrame, as_of: date = EXTRACT_DATE) -> DataFrame:
     return loans.where(F.col("count") > 0).drop("count")
 
 
+def opening_rows(ledger: DataFrame) -> DataFrame:
+    """The small part of the ledger that :func:`applications` reads."""
+    opening = ledger.where(f"installment_num = 0 AND {_IDENTIFIED}")
+    return opening.select(*SNAPSHOT_KEY, "installment_num", "loan_amt", "tenure")
+
+
 def applications(ledger: DataFrame, as_of: date = EXTRACT_DATE) -> DataFrame:
     """One row per loan, customer and valid day at month 0, with the amount and term applied for."""
     return (
-        validly_dated(ledger.where(f"installment_num = 0 AND {_IDENTIFIED}"), as_of)
+        validly_dated(opening_rows(ledger), as_of)
         .groupBy(*SNAPSHOT_KEY)
         .agg(F.max("loan_amt").alias("loan_amt"), F.max("tenure").alias("tenure"))
     )

@@ -1,15 +1,30 @@
 """Joins for keys that may be hot."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.operators.frames import pin
+from riskloom.operators.frames import pin, union_by_name
+
+# One task sorts so many rows of a key with ease.
+HOT_KEY_ROWS = 1_000_000
+
+# Tables that are partitioned by one key then join on it and on further columns without another shuffle.
+# Spark cannot split a hot key in such a join.
+KEEP_PARTITIONING = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
 
 _KEY_HASH = "_key_hash"
+_SAMPLED_OF_HOT_KEY = 1_000
+
+
+def has_hot_key(tables: Iterable[DataFrame], key: str, hot_rows: int = HOT_KEY_ROWS) -> bool:
+    """Whether any key has more than about ``hot_rows`` rows in the tables together, judged by a sample."""
+    share = min(1.0, _SAMPLED_OF_HOT_KEY / hot_rows)
+    counts = union_by_name(rows.select(key) for rows in tables).sample(share, seed=0).groupBy(key).count()
+    return not counts.where(F.col("count") > share * hot_rows).isEmpty()
 
 
 def splittable_join(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
