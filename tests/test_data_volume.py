@@ -6,8 +6,9 @@ import pytest
 
 from riskloom.lake import feature_store
 from riskloom.lake.layout import Lake
-from riskloom.lake.silver import to_silver
+from riskloom.lake.silver import store_silver, to_silver
 from riskloom.operators.joins import has_hot_key
+from riskloom.plans.restatement import restate_financials
 from riskloom.schemas import ATTRIBUTES, CLICKSTREAM, FINANCIALS, LOANS
 from riskloom.sources.snapshots import SnapshotTable
 from tests.builders import feed_frame, row
@@ -81,3 +82,12 @@ def test_a_sample_tells_a_hot_key_from_many_ordinary_ones(spark):
     even = spark.range(200_000).selectExpr("id % 50 AS key")
     assert not has_hot_key([even, even], "key", hot_rows=20_000)
     assert has_hot_key([even, spark.range(40_000).selectExpr("bigint(NULL) AS key")], "key", hot_rows=20_000)
+
+
+def test_a_restatement_shares_one_partitioning_too(lake, raw, feature_shuffles):
+    for feed, rows in raw.items():
+        store_silver(lake, feed, rows)
+    feature_store.run_feature_store(lake, JAN)
+    assert restate_financials(lake, raw[FINANCIALS].where("annual_income = '20000'")) == [JAN]
+    assert rows_of(lake.feature_store.read(), *HEADLINE) == [("a", 20000.0, 2.0, 3), ("b", None, None, 0)]
+    assert feature_shuffles == [SHARED_SHUFFLES] * 2
