@@ -5,11 +5,13 @@ from datetime import date
 import pytest
 
 from riskloom.lake import feature_store
+from riskloom.lake.bronze import ingest_snapshots
 from riskloom.lake.layout import Lake
 from riskloom.lake.silver import store_silver, to_silver
 from riskloom.operators.joins import has_hot_key
 from riskloom.plans.restatement import restate_financials
 from riskloom.schemas import ATTRIBUTES, CLICKSTREAM, FINANCIALS, LOANS
+from riskloom.sources.csv_feeds import write_csv
 from riskloom.sources.snapshots import SnapshotTable
 from tests.builders import feed_frame, row
 from tests.compare import rows_of
@@ -91,3 +93,17 @@ def test_a_restatement_shares_one_partitioning_too(lake, raw, feature_shuffles):
     assert restate_financials(lake, raw[FINANCIALS].where("annual_income = '20000'")) == [JAN]
     assert rows_of(lake.feature_store.read(), *HEADLINE) == [("a", 20000.0, 2.0, 3), ("b", None, None, 0)]
     assert feature_shuffles == [SHARED_SHUFFLES] * 2
+
+
+@pytest.mark.parametrize(("opening", "days_kept"), [(None, 1), (JAN, 2)])
+def test_a_large_feed_is_stored_compressed_by_the_tasks_that_read_it(lake, tmp_path, monkeypatch, opening, days_kept):
+    monkeypatch.setattr("riskloom.sources.snapshots.LARGE_INPUT_BYTES", 0)
+    tasks = lake.spark.sparkContext.defaultParallelism
+    visits = lake.spark.range(30 * tasks, numPartitions=tasks).selectExpr(
+        "string(id) AS fe_1", "array('1/1/2023', '15/12/2022', 'never')[id % 3] AS snapshot_date"
+    )
+    write_csv(visits, str(tmp_path), CLICKSTREAM.name)
+    ingest_snapshots(lake, str(tmp_path), CLICKSTREAM, JAN, opening=opening)
+    stored = lake.bronze(CLICKSTREAM).read([JAN])
+    assert sorted(int(each.fe_1) for each in stored.collect()) == [n for n in range(30 * tasks) if n % 3 < days_kept]
+    assert 2 * len(stored.inputFiles()) > tasks and all(name.endswith(".csv.gz") for name in stored.inputFiles())
