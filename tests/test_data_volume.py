@@ -1,13 +1,16 @@
 """How much the monthly jobs shuffle and store."""
 
 from datetime import date
+from itertools import product
 
 import pytest
 
+from riskloom.functions.packing import pack_ints, unpack_ints
 from riskloom.lake import feature_store
 from riskloom.lake.bronze import ingest_snapshots
 from riskloom.lake.layout import Lake
 from riskloom.lake.silver import store_silver, to_silver
+from riskloom.operators.frames import local_frame
 from riskloom.operators.joins import has_hot_key
 from riskloom.plans.restatement import restate_financials
 from riskloom.schemas import ATTRIBUTES, CLICKSTREAM, FINANCIALS, LOANS
@@ -107,3 +110,10 @@ def test_a_large_feed_is_stored_compressed_by_the_tasks_that_read_it(lake, tmp_p
     stored = lake.bronze(CLICKSTREAM).read([JAN])
     assert sorted(int(each.fe_1) for each in stored.collect()) == [n for n in range(30 * tasks) if n % 3 < days_kept]
     assert 2 * len(stored.inputFiles()) > tasks and all(name.endswith(".csv.gz") for name in stored.inputFiles())
+
+
+def test_packed_measures_are_short_and_come_back_unchanged(spark):
+    values, names = list(product([None, 0, 7, -1, 120, 2**31 - 1, -(2**31)], repeat=3)), ["a", "b", "c"]
+    packed = local_frame(spark, values, "a int, b int, c int").selectExpr(f"{pack_ints(names)} AS packed")
+    assert list(map(tuple, packed.selectExpr(*unpack_ints("packed", names).values()).collect())) == values
+    assert len(packed.collect()[values.index((120, 7, 0))].packed) == 4
