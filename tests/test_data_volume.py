@@ -8,6 +8,7 @@ import pytest
 from riskloom.functions.packing import pack_ints, unpack_ints
 from riskloom.lake import feature_store
 from riskloom.lake.bronze import ingest_snapshots
+from riskloom.lake.direct import gold_lake
 from riskloom.lake.layout import Lake
 from riskloom.lake.silver import store_silver, to_silver
 from riskloom.operators.frames import local_frame
@@ -16,6 +17,7 @@ from riskloom.plans.restatement import restate_financials
 from riskloom.schemas import ATTRIBUTES, CLICKSTREAM, FINANCIALS, LOANS
 from riskloom.sources.csv_feeds import write_csv
 from riskloom.sources.snapshots import SnapshotTable
+from riskloom.sources.tables import replace_tables
 from tests.builders import feed_frame, row
 from tests.compare import rows_of
 
@@ -117,3 +119,11 @@ def test_packed_measures_are_short_and_come_back_unchanged(spark):
     packed = local_frame(spark, values, "a int, b int, c int").selectExpr(f"{pack_ints(names)} AS packed")
     assert list(map(tuple, packed.selectExpr(*unpack_ints("packed", names).values()).collect())) == values
     assert len(packed.collect()[values.index((120, 7, 0))].packed) == 4
+
+
+def test_a_training_set_from_raw_feeds_shares_one_partitioning_too(spark, raw, tmp_path, feature_shuffles):
+    replace_tables({feed.name: rows.coalesce(1) for feed, rows in raw.items()}, str(tmp_path))
+    matched = feature_store.training_set(gold_lake(spark, str(tmp_path)), JULY)
+    assert rows_of(matched, *HEADLINE, "label_date") == [("a", 30000.0, 2.0, 3, JULY)]
+    # One more deals the single file of financials out over the cores.
+    assert max(feature_shuffles) <= SHARED_SHUFFLES + 1
