@@ -61,7 +61,8 @@ def application_features(
     ledger = placed(silver[LOANS])
     spine = applications(ledger, as_of)
     clicks = silver[CLICKSTREAM].selectExpr("customer_id", "snapshot_date", f"{pack_ints(CLICK_MEASURES)} AS measures")
-    clicks = relevant_clicks(ledger, parsed_once(placed(clicks), "measures"), "snapshot_date", as_of)
+    clicks = placed(parsed_once(clicks, "snapshot_date"))
+    clicks = relevant_clicks(ledger, parsed_once(clicks, "measures"), "snapshot_date", as_of)
     addends = {"clicks": "1", **unpack_ints("measures", CLICK_MEASURES)}
     summed = sums_in_lookback(spine, "customer_id", "snapshot_date", clicks, addends, LOOKBACK_DAYS)
     # The histories are the widest part of a row, so they join last.

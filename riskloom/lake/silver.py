@@ -90,10 +90,15 @@ def normalize_categories(rows: DataFrame) -> DataFrame:
 
 
 def validate_feed(
-    raw: DataFrame, feed: Feed, as_of: date = EXTRACT_DATE, rules: Sequence[Rule] | None = None
+    raw: DataFrame, feed: Feed, as_of: date = EXTRACT_DATE, rules: Sequence[Rule] | None = None, date_first: bool = True
 ) -> Validation:
-    """Type a feed, keeping each number's text for audit, and put it under its rules or under ``rules``."""
-    typed = normalize_categories(apply_schema(raw, feed, keep_originals=True, filtered_on="snapshot_date"))
+    """Type a feed, keeping each number's text for audit, and put it under its rules or under ``rules``.
+
+    ``date_first`` parses the date in a step of its own. That copies every row's text twice, and pays only
+    if rows are then dropped by their date.
+    """
+    filtered_on = "snapshot_date" if date_first else None
+    typed = normalize_categories(apply_schema(raw, feed, keep_originals=True, filtered_on=filtered_on))
     return Validation(typed, rules_for(feed, as_of) if rules is None else rules)
 
 
@@ -108,7 +113,7 @@ def derive(kept: DataFrame, feed: Feed) -> DataFrame:
 
 def to_silver(raw: DataFrame, feed: Feed, as_of: date = EXTRACT_DATE) -> DataFrame:
     """A feed's silver rows, without storing anything."""
-    return derive(validate_feed(raw, feed, as_of).kept(), feed)
+    return derive(validate_feed(raw, feed, as_of, date_first=feed in _STRICT_FEEDS).kept(), feed)
 
 
 def rejected_rows(validation: Validation) -> DataFrame:

@@ -127,3 +127,12 @@ def test_a_training_set_from_raw_feeds_shares_one_partitioning_too(spark, raw, t
     assert rows_of(matched, *HEADLINE, "label_date") == [("a", 30000.0, 2.0, 3, JULY)]
     # One more deals the single file of financials out over the cores.
     assert max(feature_shuffles) <= SHARED_SHUFFLES + 1
+
+
+def test_the_text_of_click_measures_is_parsed_without_being_copied_first(spark, raw, tmp_path):
+    stored = replace_tables({feed.name: rows for feed, rows in raw.items()}, str(tmp_path))
+    features = feature_store.application_features({feed: to_silver(stored[feed.name], feed) for feed in raw})
+    steps = features._jdf.queryExecution().executedPlan().toString().splitlines()
+    copying = [step for step in steps if "Generate explode" in step]
+    assert copying and not [step for step in copying if "fe_1#" in step]
+    assert rows_of(features, *HEADLINE) == [("a", 30000.0, 2.0, 3), ("b", None, None, 0)]
