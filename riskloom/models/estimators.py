@@ -85,6 +85,11 @@ class Boosting(ModelSpec):
     row_share: float = 1.0
     seed: int = 42
 
+    @property
+    def tree_weights(self) -> list[float]:
+        """The first tree fits the labels themselves, and counts in full."""
+        return [1.0] + [self.learning_rate] * (self.trees - 1)
+
     def estimator(self, train_rows: int) -> Estimator:
         return mllib.GBTClassifier(
             maxIter=self.trees,

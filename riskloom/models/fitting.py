@@ -4,6 +4,7 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import filterfalse
 
 from pyspark.ml.classification import ProbabilisticClassificationModel
 from pyspark.ml.functions import vector_to_array
@@ -11,16 +12,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.errors import MissingInputError
+from riskloom.models.binned_trees import can_bin, fit_binned
 from riskloom.models.estimators import Logistic, ModelSpec
 from riskloom.models.preprocessing import Preprocessor, balanced_weight, label_counts
 from riskloom.operators.frames import local_frame, stack
-from riskloom.session import concurrently
+from riskloom.session import concurrently, for_each
 from riskloom.sources import files
 from riskloom.sources.scratch import checkpoint
 from riskloom.sources.tables import replace_table
 
 IMPORTANCE_TABLE = "feature_importances"
 
+# From so many rows on, trees grow on binned blocks. Such a pass takes longer to start than MLlib's, but far less a row.
+BINNED_FROM_ROWS = 100_000
+
 
 @dataclass(frozen=True, eq=False)
 class FittedModel:
@@ -97,7 +102,7 @@ def fit_models(
     loan_types: Sequence[str] = (),
     effort: Effort = Effort(),
 ) -> list[FittedModel]:
-    """Fit the preprocessing once and then every model side by side, on ``train`` alone.
+    """Fit the preprocessing once and then every model, on ``train`` alone.
 
     Tree models draw their samples by position. The training matrix is therefore laid out by the
     unique ``keys`` and checkpointed, so neither the input's order nor a lost executor changes a fit.
@@ -116,12 +121,19 @@ def fit_models(
         .select("features", "label", balanced_weight(counts).alias("weight"))
     )
 
-    def fit(spec: ModelSpec) -> FittedModel:
+    def is_binned(spec: ModelSpec) -> bool:
+        return rows >= BINNED_FROM_ROWS and set(counts) == {0, 1} and can_bin(spec, len(preprocessor.features))
+
+    def fit(spec: ModelSpec) -> ProbabilisticClassificationModel:
+        if is_binned(spec):
+            return fit_binned(spec, matrix, [counts[0], counts[1]], effort.tasks)
         estimator = spec.estimator(rows)
-        weighted = estimator.setWeightCol("weight") if spec.balanced else estimator
-        return FittedModel(spec, preprocessor, weighted.fit(matrix))
+        return (estimator.setWeightCol("weight") if spec.balanced else estimator).fit(matrix)
 
-    return concurrently(spark, [partial(fit, spec) for spec in specs])
+    # A binned fit has one cached partition for each core. Beside other jobs they would be placed unevenly.
+    fitted = for_each(spark, filterfalse(is_binned, specs), fit)
+    fitted |= {spec: fit(spec) for spec in filter(is_binned, specs)}
+    return [FittedModel(spec, preprocessor, fitted[spec]) for spec in specs]
 
 
 def score(rows: DataFrame, models: Sequence[tuple[Mapping[str, object], FittedModel]]) -> DataFrame:
