@@ -18,6 +18,11 @@ FLAGGED_TABLE = "flagged_customers"
 
 _PLACEHOLDERS = {"occupation": OCCUPATION_PLACEHOLDERS, **dict.fromkeys(FINANCIAL_CATEGORIES, CATEGORY_PLACEHOLDERS)}
 
+_NEVER_NEGATIVE = {
+    FINANCIALS: ("annual_income", "monthly_inhand_salary", "outstanding_debt"),
+    LOANS: ("loan_amt", "due_amt", "paid_amt", "overdue_amt"),
+}
+
 
 def clean_feed(raw: DataFrame, feed: Feed) -> DataFrame:
     """Declared types, and null in place of placeholder categories. Every row stays."""
@@ -35,8 +40,8 @@ def _quality_issues(flag_missing_age: bool) -> dict[Feed, dict[str, str]]:
             "age_flag": f"coalesce(age NOT BETWEEN 18 AND 100, {flag_missing_age})",
             "ssn_flag": f"{is_ssn('trim(ssn)')} IS NOT TRUE",
         },
-        FINANCIALS: {"financials_flag": "least(annual_income, monthly_inhand_salary, outstanding_debt) < 0"},
-        LOANS: {"loan_flag": "least(loan_amt, due_amt, paid_amt, overdue_amt) < 0"},
+        FINANCIALS: {"financials_flag": f"least({', '.join(_NEVER_NEGATIVE[FINANCIALS])}) < 0"},
+        LOANS: {"loan_flag": f"least({', '.join(_NEVER_NEGATIVE[LOANS])}) < 0"},
     }
 
 
@@ -58,6 +63,12 @@ def flag_customers(typed: Mapping[Feed, DataFrame], flag_missing_age: bool = Fal
     )
 
 
+def _suspects(raw: DataFrame, feed: Feed) -> DataFrame:
+    """The typed rows that could flag a customer. An amount without a minus in its text need not be parsed for that."""
+    signs = (f"contains({amount}, '-')" for amount in _NEVER_NEGATIVE.get(feed, ()))
+    return clean_feed(raw.where(" OR ".join(signs) or "true"), feed)
+
+
 def remove_customers(rows: DataFrame, customers: DataFrame) -> DataFrame:
     """The rows of everyone else. Spark broadcasts ``customers`` only if they are few enough."""
     return rows.join(customers.select("customer_id"), "customer_id", "left_anti").select(rows.columns)
@@ -71,7 +82,7 @@ def refresh_silver(
     The job reads bronze only, so running it again after a stop leaves the same tables.
     """
     before = read_feeds(spark, bronze_dir)
-    flagged = flag_customers({feed: clean_feed(raw, feed) for feed, raw in before.items()}, flag_missing_age)
+    flagged = flag_customers({feed: _suspects(raw, feed) for feed, raw in before.items()}, flag_missing_age)
     flagged = replace_table(flagged, silver_dir, FLAGGED_TABLE)
     kept = {feed.name: remove_customers(clean_feed(spread(raw), feed), flagged) for feed, raw in before.items()}
     after = replace_tables(kept, silver_dir)

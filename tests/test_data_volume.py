@@ -6,7 +6,7 @@ from itertools import product
 import pytest
 
 from riskloom.functions.packing import pack_ints, unpack_ints
-from riskloom.lake import feature_store
+from riskloom.lake import feature_store, refresh
 from riskloom.lake.bronze import ingest_snapshots
 from riskloom.lake.direct import gold_lake
 from riskloom.lake.layout import Lake
@@ -17,7 +17,7 @@ from riskloom.plans.restatement import restate_financials
 from riskloom.schemas import ATTRIBUTES, CLICKSTREAM, FINANCIALS, LOANS
 from riskloom.sources.csv_feeds import write_csv
 from riskloom.sources.snapshots import SnapshotTable
-from riskloom.sources.tables import replace_tables
+from riskloom.sources.tables import read_table, replace_tables
 from tests.builders import feed_frame, row
 from tests.compare import rows_of
 
@@ -136,3 +136,17 @@ def test_the_text_of_click_measures_is_parsed_without_being_copied_first(spark,
     copying = [step for step in steps if "Generate explode" in step]
     assert copying and not [step for step in copying if "fe_1#" in step]
     assert rows_of(features, *HEADLINE) == [("a", 30000.0, 2.0, 3), ("b", None, None, 0)]
+
+
+def test_only_amounts_with_a_minus_are_parsed_to_flag_customers(spark, raw, tmp_path, monkeypatch):
+    # The corrupted amounts are made up for the test.
+    amounts = ["-5", "$-1,200", "_-.5_", "-0", "1-2", "5", "$7", None]
+    loans = [row(LOANS, customer_id=f"CUS_0xa{place}", paid_amt=paid) for place, paid in enumerate(amounts)]
+    bronze, silver = str(tmp_path / "bronze"), str(tmp_path / "silver")
+    replace_tables({feed.name: rows for feed, rows in (raw | {LOANS: feed_frame(spark, LOANS, loans)}).items()}, bronze)
+    parsed, flag = {}, refresh.flag_customers
+    monkeypatch.setattr(refresh, "flag_customers", lambda typed, *more: parsed.update(typed) or flag(typed, *more))
+    refresh.refresh_silver(spark, bronze, silver)
+    flagged = read_table(spark, silver, refresh.FLAGGED_TABLE).where("loan_flag = 1")
+    assert rows_of(flagged, "customer_id") == [("CUS_0xa0",), ("CUS_0xa1",), ("CUS_0xa2",)]
+    assert parsed[LOANS].count() == 5
