@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from riskloom.errors import MissingInputError
 from riskloom.models.binned_trees import can_bin, fit_binned
-from riskloom.models.estimators import Logistic, ModelSpec
+from riskloom.models.estimators import Forest, Logistic, ModelSpec
 from riskloom.models.preprocessing import Preprocessor, balanced_weight, label_counts
 from riskloom.operators.frames import local_frame, stack
 from riskloom.session import concurrently, for_each
@@ -26,6 +26,8 @@ IMPORTANCE_TABLE = "feature_importances"
 # From so many rows on, trees grow on binned blocks. Such a pass takes longer to start than MLlib's, but far less a row.
 BINNED_FROM_ROWS = 100_000
 
+_ORDERING_FEATURES = 15
+
 
 @dataclass(frozen=True, eq=False)
 class FittedModel:
@@ -136,6 +138,17 @@ def fit_models(
     return [FittedModel(spec, preprocessor, fitted[spec]) for spec in specs]
 
 
+def _similar_together(rows: DataFrame, vector: str, forest: FittedModel) -> DataFrame:
+    """Order each task's rows by their rounded features, the most important first.
+
+    A forest is far larger than a processor's cache. Neighbours in this order mostly walk the same branches.
+    """
+    leading = (-forest.classifier.featureImportances.toArray()).argsort()[:_ORDERING_FEATURES]
+    digits = (f"{8**power}L * floor(least(greatest(_order[{at}], -4), 3))" for power, at in enumerate(leading[::-1]))
+    keyed = rows.withColumn("_order", vector_to_array(vector)).withColumn("_order", F.expr(" + ".join(digits)))
+    return keyed.sortWithinPartitions("_order").drop("_order")
+
+
 def score(rows: DataFrame, models: Sequence[tuple[Mapping[str, object], FittedModel]]) -> DataFrame:
     """One row per input row and model, in a single pass over ``rows``.
 
@@ -147,6 +160,8 @@ def score(rows: DataFrame, models: Sequence[tuple[Mapping[str, object], FittedMo
         if model.preprocessor not in vectors:
             vectors[model.preprocessor] = f"_features_{place}"
             scored = model.preprocessor.vectorize(scored, vectors[model.preprocessor])
+        if isinstance(model.spec, Forest) and not rows.isStreaming:
+            scored = _similar_together(scored, vectors[model.preprocessor], model)
         classifier, chances = model.classifier, f"_chances_{place}"
         wiring = {
             classifier.featuresCol: vectors[model.preprocessor],
